@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from pagesmith.functions.timeutil import iso_date
 
-PAGE_URL = F.col("page_metadata.source_url").alias("page_url")
+def _page_url():
+    return F.col("page_metadata.source_url").alias("page_url")
 
 EBOOK_CHAPTERS_SCHEMA = T.StructType(
     [
@@ -49,7 +50,7 @@ def extracted_pages(records: DataFrame) -> DataFrame:
 
 def extracted_authors(records: DataFrame) -> DataFrame:
     """One row per author per record."""
-    return records.select(PAGE_URL, F.explode_outer("authors").alias("a")).select(
+    return records.select(_page_url(), F.explode_outer("authors").alias("a")).select(
         "page_url",
         F.col("a.name").alias("author_name"),
         F.col("a.title").alias("author_title"),
@@ -61,7 +62,7 @@ def extracted_authors(records: DataFrame) -> DataFrame:
 def extracted_sections(records: DataFrame) -> DataFrame:
     """One row per section, with its 0-based position and the page's content type."""
     return records.select(
-        PAGE_URL,
+        _page_url(),
         F.col("page_metadata.content_type").alias("content_type"),
         F.posexplode_outer("content_body.sections").alias("section_order", "s"),
     ).select(
@@ -76,7 +77,7 @@ def extracted_sections(records: DataFrame) -> DataFrame:
 
 def extracted_quotes(records: DataFrame) -> DataFrame:
     """One row per quote, anonymous quotes included."""
-    return records.select(PAGE_URL, F.explode_outer("content_body.quotes").alias("q")).select(
+    return records.select(_page_url(), F.explode_outer("content_body.quotes").alias("q")).select(
         "page_url",
         F.col("q.text").alias("quote_text"),
         F.col("q.speaker").alias("speaker"),
@@ -89,7 +90,7 @@ def extracted_ebook_chapters(records: DataFrame) -> DataFrame:
     of other types never appear. The schema is fixed, so no ebook gives a typed empty table."""
     ebooks = records.where(F.col("page_metadata.content_type") == "ebook_toc")
     return ebooks.select(
-        PAGE_URL,
+        _page_url(),
         F.col("ebook_structure.ebook_title").alias("ebook_title"),
         F.explode_outer("ebook_structure.chapters").alias("c"),
     ).select(
@@ -103,7 +104,7 @@ def extracted_ebook_chapters(records: DataFrame) -> DataFrame:
 
 def extracted_ctas(records: DataFrame) -> DataFrame:
     """One row per call to action; a button has a null URL."""
-    return records.select(PAGE_URL, F.explode_outer("calls_to_action").alias("c")).select(
+    return records.select(_page_url(), F.explode_outer("calls_to_action").alias("c")).select(
         "page_url",
         F.col("c.cta_text").alias("cta_text"),
         F.col("c.cta_url").alias("cta_url"),
@@ -125,7 +126,7 @@ def related_content_flat(records: DataFrame) -> DataFrame:
     """Staged related-content items, one row per item (position from 0)."""
     return records.select(
         F.col("_pipeline.source_key").alias("source_key"),
-        PAGE_URL,
+        _page_url(),
         F.posexplode_outer("related_content").alias("position", "r"),
     ).select(
         "source_key", "page_url", F.col("position").cast("int").alias("position"),
@@ -137,7 +138,7 @@ def embedded_media_flat(records: DataFrame) -> DataFrame:
     """Staged embedded media, one row per item (position from 0)."""
     return records.select(
         F.col("_pipeline.source_key").alias("source_key"),
-        PAGE_URL,
+        _page_url(),
         F.posexplode_outer("embedded_media").alias("position", "m"),
     ).select(
         "source_key", "page_url", F.col("position").cast("int").alias("position"),
@@ -149,7 +150,7 @@ def compliance_flat(records: DataFrame) -> DataFrame:
     """Staged compliance facts, one row per third-party service."""
     return records.select(
         F.col("_pipeline.source_key").alias("source_key"),
-        PAGE_URL,
+        _page_url(),
         F.col("compliance.privacy_policy_url").alias("privacy_policy_url"),
         F.col("compliance.cookie_consent_required").alias("cookie_consent_required"),
         F.explode_outer("compliance.third_party_services").alias("service"),

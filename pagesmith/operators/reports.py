@@ -15,7 +15,8 @@ from pagesmith.functions.text import collapse_ws
 from pagesmith.functions.timeutil import iso_date
 from pagesmith.operators.enrich import bodies
 
-KEY = F.col("_pipeline.source_key").alias("source_key")
+def _key():
+    return F.col("_pipeline.source_key").alias("source_key")
 
 
 def section_topics(pages: DataFrame, sections: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def cta_targets(ctas: DataFrame, pages: DataFrame) -> DataFrame:
 
 def author_directory(records: DataFrame) -> DataFrame:
     """Authors across records: pages written, organizations and job titles."""
-    a = records.select(KEY, F.explode("authors").alias("a")).select(
+    a = records.select(_key(), F.explode("authors").alias("a")).select(
         "source_key",
         F.nullif(collapse_ws(F.col("a.name")), F.lit("")).alias("author_name"),
         F.trim("a.organization").alias("org"),
@@ -63,7 +64,7 @@ def author_directory(records: DataFrame) -> DataFrame:
 
 def speaker_leaderboard(records: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most quoted speakers (ties by name), with distinct pages quoting them."""
-    q = records.select(KEY, F.explode("content_body.quotes").alias("q")).select(
+    q = records.select(_key(), F.explode("content_body.quotes").alias("q")).select(
         "source_key", F.col("q.speaker").alias("speaker")
     ).where(F.col("speaker").isNotNull() & (F.col("speaker") != ""))
     per = q.groupBy("speaker").agg(F.count(F.lit(1)).alias("quotes"), F.countDistinct("source_key").alias("n_pages"))
@@ -75,7 +76,7 @@ def speaker_leaderboard(records: DataFrame, k: int = 10) -> DataFrame:
 def cta_destinations(records: DataFrame) -> DataFrame:
     """Calls to action with a URL, per target host and page content type."""
     c = records.select(
-        KEY, F.col("page_metadata.content_type").alias("content_type"), F.explode("calls_to_action").alias("c")
+        _key(), F.col("page_metadata.content_type").alias("content_type"), F.explode("calls_to_action").alias("c")
     ).where(F.col("c.cta_url").isNotNull())
     return c.groupBy(url_host(F.col("c.cta_url")).alias("target_host"), "content_type").agg(
         F.count(F.lit(1)).alias("n_ctas"), F.countDistinct("source_key").alias("n_pages")
@@ -99,7 +100,7 @@ def tag_cooccurrence(records: DataFrame) -> DataFrame:
 
     Tags are gathered per page (a bounded list) and paired inside the row with array
     functions, so no join or shuffle of pairs between pages is needed."""
-    t = records.select(KEY, F.explode("page_metadata.tags").alias("tag")).select(
+    t = records.select(_key(), F.explode("page_metadata.tags").alias("tag")).select(
         "source_key", F.trim("tag").alias("tag")
     ).where(F.col("tag").isNotNull() & (F.col("tag") != ""))
     per_page = t.groupBy("source_key").agg(F.array_sort(F.collect_set("tag")).alias("tags"))
@@ -127,7 +128,7 @@ def privacy_gaps(records: DataFrame) -> DataFrame:
     link = F.coalesce(F.col("compliance.privacy_policy_url") != "", F.lit(False))
     banner = F.coalesce(F.col("compliance.cookie_consent_required"), F.lit(False))
     rows = records.select(
-        KEY, F.col("page_metadata.source_url").alias("page_url"),
+        _key(), F.col("page_metadata.source_url").alias("page_url"),
         n.cast("int").alias("n_services"), link.alias("has_privacy_link"), banner.alias("has_cookie_banner"),
     )
     return rows.where((F.col("n_services") > 0) & ~(F.col("has_privacy_link") & F.col("has_cookie_banner")))
@@ -136,7 +137,7 @@ def privacy_gaps(records: DataFrame) -> DataFrame:
 def ebook_section_index(records: DataFrame) -> DataFrame:
     """One row per section title under each chapter of each ``ebook_toc`` record."""
     e = records.where(F.col("page_metadata.content_type") == "ebook_toc").select(
-        KEY, F.col("ebook_structure.ebook_title").alias("ebook_title"),
+        _key(), F.col("ebook_structure.ebook_title").alias("ebook_title"),
         F.explode("ebook_structure.chapters").alias("c"),
     )
     return e.select(
@@ -161,7 +162,7 @@ def normalized_body(records: DataFrame) -> DataFrame:
     """``(source_key, text)``: section bodies joined by a space, lower-cased, white space
     collapsed; empty text is dropped."""
     text = F.nullif(collapse_ws(F.lower(bodies(" "))), F.lit(""))
-    return records.select(KEY, text.alias("text")).where(F.col("text").isNotNull())
+    return records.select(_key(), text.alias("text")).where(F.col("text").isNotNull())
 
 
 def duplicate_content_pages(records: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pagesmith.functions.timeutil import utc_date, utc_minute
 from pagesmith.session import small_side
 
-DAY = utc_date(F.col("ts")).alias("day")
+def _day():
+    return utc_date(F.col("ts")).alias("day")
 
 
 def _tokens() -> Column:
@@ -27,7 +28,7 @@ def _errors() -> Column:
 
 def usage_report(calls: DataFrame) -> DataFrame:
     """Calls, errors, tokens and latency per caller, endpoint and UTC day."""
-    return calls.groupBy("caller", "endpoint", DAY).agg(
+    return calls.groupBy("caller", "endpoint", _day()).agg(
         F.count(F.lit(1)).alias("calls"),
         _errors().alias("errors"),
         F.coalesce(F.sum("input_tokens"), F.lit(0)).cast("long").alias("input_tokens"),
@@ -162,7 +163,7 @@ def error_bursts(calls: DataFrame, min_calls: int = 10, min_error_rate: float =
 def late_log_rows(calls: DataFrame) -> DataFrame:
     """Per UTC day of call start: calls, calls logged over an hour late, longest delay."""
     delay = F.unix_micros("logged_at") - F.unix_micros("ts")
-    return calls.groupBy(DAY).agg(
+    return calls.groupBy(_day()).agg(
         F.count(F.lit(1)).alias("calls"),
         F.count_if(delay > 3_600_000_000).cast("long").alias("late"),
         F.floor(F.max(delay) / 1_000_000).cast("long").alias("max_delay_seconds"),
@@ -173,7 +174,7 @@ def latency_quantiles_approx(calls: DataFrame, accuracy: int = 10_000) -> DataFr
     """Approximate p50, p95 and p99 latency per endpoint and UTC day (rank error about
     ``1/accuracy`` of the group size), from mergeable per-task sketches."""
     q = F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy)
-    return calls.groupBy("endpoint", DAY).agg(F.count(F.lit(1)).alias("calls"), q.alias("q")).select(
+    return calls.groupBy("endpoint", _day()).agg(F.count(F.lit(1)).alias("calls"), q.alias("q")).select(
         "endpoint", "day", "calls",
         F.col("q")[0].cast("long").alias("p50"),
         F.col("q")[1].cast("long").alias("p95"),
@@ -183,7 +184,7 @@ def latency_quantiles_approx(calls: DataFrame, accuracy: int = 10_000) -> DataFr
 
 def distinct_callers_approx(calls: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct callers per endpoint and UTC day (HyperLogLog++)."""
-    return calls.groupBy("endpoint", DAY).agg(
+    return calls.groupBy("endpoint", _day()).agg(
         F.count(F.lit(1)).alias("calls"),
         F.approx_count_distinct("caller", rsd).alias("est"),
     ).select(
@@ -206,7 +207,7 @@ def usage_rollup(calls: DataFrame) -> DataFrame:
 
 def token_budget_breaches(calls: DataFrame, budget: int = 200_000) -> DataFrame:
     """Caller-days whose tokens exceed ``budget``."""
-    per = calls.groupBy("caller", DAY).agg(
+    per = calls.groupBy("caller", _day()).agg(
         F.count(F.lit(1)).alias("calls"), F.sum(_tokens()).cast("long").alias("tokens")
     )
     return per.where(F.col("tokens") > budget).select(

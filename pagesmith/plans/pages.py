@@ -175,3 +175,70 @@ def rerun_pending_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "staged_records"),
         read_table(spark, data_dir, "model_replies"),
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables as views) stating what each job returns.
+
+_GOOD_FETCH_SQL = "status_code = 200 AND html IS NOT NULL AND length(html) > 0"
+
+URL_MANIFEST_SQL = """
+SELECT source_key, min(trim(url)) AS url FROM manifest
+WHERE url IS NOT NULL AND trim(url) <> '' GROUP BY source_key
+"""
+
+LATEST_GOOD_FETCH_SQL = f"""
+SELECT source_key, url, fetch_id, run_id, fetched_at, CAST(length(html) AS INTEGER) AS n_chars, html
+FROM fetches WHERE {_GOOD_FETCH_SQL}
+QUALIFY row_number() OVER (PARTITION BY source_key ORDER BY fetched_at DESC, fetch_id DESC) = 1
+"""
+
+FETCH_SIZES_SQL = """
+SELECT fetch_id, source_key, run_id, CAST(length(html) AS INTEGER) AS n_chars FROM fetches WHERE status_code = 200
+"""
+
+PAGE_CHANGES_SQL = f"""
+WITH g AS (SELECT fetch_id, source_key, run_id, html,
+                  lag(fetch_id) OVER (PARTITION BY source_key ORDER BY fetched_at, fetch_id) AS previous_fetch_id,
+                  lag(html) OVER (PARTITION BY source_key ORDER BY fetched_at, fetch_id) AS prev_html
+           FROM fetches WHERE {_GOOD_FETCH_SQL})
+SELECT fetch_id, source_key, run_id, previous_fetch_id, html <> prev_html AS changed
+FROM g WHERE previous_fetch_id IS NOT NULL
+"""
+
+FETCH_HEALTH_SQL = """
+SELECT lower(regexp_extract(trim(url), '^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)', 1)) AS host,
+       CAST(timezone('UTC', fetched_at) AS DATE) AS day,
+       count(*) AS attempts, count(*) FILTER (WHERE status_code = 200) AS ok,
+       count(*) FILTER (WHERE status_code BETWEEN 400 AND 499) AS client_errors,
+       count(*) FILTER (WHERE status_code BETWEEN 500 AND 599) AS server_errors,
+       count(*) FILTER (WHERE status_code IS NULL) AS no_response,
+       avg(elapsed_ms) AS mean_elapsed_ms
+FROM fetches GROUP BY 1, 2
+"""
+
+RUN_COUNTS_SQL = f"""
+WITH runs AS (SELECT run_id FROM fetches UNION SELECT _pipeline.run_id FROM staged_records
+              UNION SELECT run_id FROM model_replies),
+f AS (SELECT run_id, count(*) AS n_attempts,
+             count(DISTINCT source_key) FILTER (WHERE {_GOOD_FETCH_SQL}) AS n_fetched FROM fetches GROUP BY 1),
+s AS (SELECT _pipeline.run_id AS run_id, count(*) AS n_staged,
+             count(*) FILTER (WHERE page_metadata.content_type = 'ebook_toc') AS n_ebooks FROM staged_records GROUP BY 1),
+r AS (SELECT run_id, count(*) AS n_replies FROM model_replies GROUP BY 1)
+SELECT runs.run_id, coalesce(n_attempts, 0) AS n_attempts, coalesce(n_fetched, 0) AS n_fetched,
+       coalesce(n_staged, 0) AS n_staged, coalesce(n_replies, 0) AS n_replies, coalesce(n_ebooks, 0) AS n_ebooks
+FROM runs LEFT JOIN f ON runs.run_id IS NOT DISTINCT FROM f.run_id
+LEFT JOIN s ON runs.run_id IS NOT DISTINCT FROM s.run_id
+LEFT JOIN r ON runs.run_id IS NOT DISTINCT FROM r.run_id
+"""
+
+PENDING_EXTRACTIONS_SQL = "WITH latest AS (" + LATEST_GOOD_FETCH_SQL + """),
+s AS (SELECT _pipeline.source_key AS k,
+             max(TRY_CAST(regexp_replace(trim(_pipeline.extraction_timestamp), '[Zz]$', '') AS TIMESTAMP) AT TIME ZONE 'UTC') AS s_at
+      FROM staged_records GROUP BY 1),
+r AS (SELECT source_key AS k, max(replied_at) AS r_at FROM model_replies
+      WHERE reply IS NOT NULL AND reply <> '' GROUP BY 1)
+SELECT latest.source_key, latest.url, latest.run_id, latest.fetched_at
+FROM latest LEFT JOIN s ON latest.source_key = s.k LEFT JOIN r ON latest.source_key = r.k
+WHERE NOT coalesce(s.s_at >= latest.fetched_at, false) AND NOT coalesce(r.r_at >= latest.fetched_at, false)
+"""

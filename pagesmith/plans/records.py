@@ -173,3 +173,213 @@ def publish_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_content_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.duplicate_content_pages(records(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables as views) stating what each job returns.
+
+CURRENT_RECORDS_SQL = """
+WITH distinct_records AS (SELECT DISTINCT * FROM staged_records),
+timed AS (
+  SELECT *, (TRY_CAST(regexp_replace(trim(_pipeline.extraction_timestamp), '[Zz]$', '') AS TIMESTAMP)
+             AT TIME ZONE 'UTC') AS extracted_at
+  FROM distinct_records),
+cur AS (
+  SELECT * FROM timed
+  QUALIFY rank() OVER (PARTITION BY _pipeline.source_key
+                       ORDER BY extracted_at DESC NULLS LAST, _pipeline.run_id DESC NULLS LAST) = 1)
+"""
+
+EXTRACTED_PAGES_SQL = CURRENT_RECORDS_SQL + """
+SELECT _pipeline.source_key AS source_key, extracted_at, _pipeline.model_endpoint AS model_endpoint,
+       page_metadata.source_url AS url, page_metadata.title AS title, page_metadata.content_type AS content_type,
+       page_metadata.language AS language,
+       CASE WHEN regexp_full_match(page_metadata.publish_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN TRY_CAST(page_metadata.publish_date AS DATE) END AS publish_date,
+       page_metadata.read_time AS read_time, page_metadata.categories AS categories, page_metadata.tags AS tags,
+       content_body.headline AS headline, content_body.subheadline AS subheadline
+FROM cur
+"""
+
+EXTRACTED_AUTHORS_SQL = CURRENT_RECORDS_SQL + """
+SELECT page_metadata.source_url AS page_url, a.name AS author_name, a.title AS author_title,
+       a.organization AS organization, a.bio AS bio
+FROM cur, LATERAL (SELECT unnest(CASE WHEN len(authors) > 0 THEN authors ELSE [NULL] END) AS a)
+"""
+
+EXTRACTED_SECTIONS_SQL = CURRENT_RECORDS_SQL + """
+SELECT page_metadata.source_url AS page_url, page_metadata.content_type AS content_type,
+       CASE WHEN len(content_body.sections) > 0 THEN CAST(i - 1 AS INTEGER) END AS section_order,
+       s.heading AS heading, s.body_text AS body_text, s.key_points AS key_points
+FROM cur, LATERAL (
+  SELECT unnest(CASE WHEN len(content_body.sections) > 0 THEN content_body.sections ELSE [NULL] END) AS s,
+         unnest(CASE WHEN len(content_body.sections) > 0 THEN range(1, len(content_body.sections) + 1) ELSE [NULL] END) AS i)
+"""
+
+EXTRACTED_QUOTES_SQL = CURRENT_RECORDS_SQL + """
+SELECT page_metadata.source_url AS page_url, q.text AS quote_text, q.speaker AS speaker, q.speaker_title AS speaker_title
+FROM cur, LATERAL (SELECT unnest(CASE WHEN len(content_body.quotes) > 0 THEN content_body.quotes ELSE [NULL] END) AS q)
+"""
+
+EXTRACTED_EBOOK_CHAPTERS_SQL = CURRENT_RECORDS_SQL + """
+SELECT page_metadata.source_url AS page_url, ebook_structure.ebook_title AS ebook_title,
+       CAST(c.chapter_number AS INTEGER) AS chapter_number, c.chapter_title AS chapter_title, c.sections AS section_titles
+FROM cur, LATERAL (SELECT unnest(CASE WHEN len(ebook_structure.chapters) > 0 THEN ebook_structure.chapters ELSE [NULL] END) AS c)
+WHERE page_metadata.content_type = 'ebook_toc'
+"""
+
+EXTRACTED_CTAS_SQL = CURRENT_RECORDS_SQL + """
+SELECT page_metadata.source_url AS page_url, c.cta_text AS cta_text, c.cta_url AS cta_url, c.cta_context AS cta_context
+FROM cur, LATERAL (SELECT unnest(CASE WHEN len(calls_to_action) > 0 THEN calls_to_action ELSE [NULL] END) AS c)
+"""
+
+PUBLISHED_TABLE_COUNTS_SQL = CURRENT_RECORDS_SQL + """
+SELECT 'extracted_pages' AS table_name, count(*) AS n_rows FROM cur
+UNION ALL SELECT 'extracted_authors', sum(greatest(coalesce(len(authors), 0), 1)) FROM cur
+UNION ALL SELECT 'extracted_sections', sum(greatest(coalesce(len(content_body.sections), 0), 1)) FROM cur
+UNION ALL SELECT 'extracted_quotes', sum(greatest(coalesce(len(content_body.quotes), 0), 1)) FROM cur
+UNION ALL SELECT 'extracted_ebook_chapters', coalesce(sum(greatest(coalesce(len(ebook_structure.chapters), 0), 1)), 0)
+          FROM cur WHERE page_metadata.content_type = 'ebook_toc'
+UNION ALL SELECT 'extracted_ctas', sum(greatest(coalesce(len(calls_to_action), 0), 1)) FROM cur
+"""
+
+SECTION_TOPICS_SQL = (
+    "WITH p AS (" + EXTRACTED_PAGES_SQL + "), s AS (" + EXTRACTED_SECTIONS_SQL + """)
+SELECT p.content_type, p.title AS page_title, s.heading AS section_topic, s.key_points
+FROM p JOIN s ON p.url = s.page_url
+WHERE s.heading IS NOT NULL
+ORDER BY p.content_type NULLS FIRST, s.section_order NULLS FIRST, p.url NULLS FIRST
+"""
+)
+
+ATTRIBUTED_QUOTES_SQL = "WITH q AS (" + EXTRACTED_QUOTES_SQL + """)
+SELECT speaker, speaker_title, quote_text FROM q WHERE speaker IS NOT NULL
+"""
+
+CTA_TARGETS_SQL = "WITH p AS (" + EXTRACTED_PAGES_SQL + "), c AS (" + EXTRACTED_CTAS_SQL + """)
+SELECT p.title AS source_page, c.cta_text, c.cta_url, c.cta_context
+FROM c JOIN p ON c.page_url = p.url
+ORDER BY p.title NULLS FIRST, p.url NULLS FIRST
+"""
+
+LATEST_VERSIONS_SQL = """
+WITH timed AS (
+  SELECT *, (TRY_CAST(regexp_replace(trim(_pipeline.extraction_timestamp), '[Zz]$', '') AS TIMESTAMP)
+             AT TIME ZONE 'UTC') AS extracted_at
+  FROM (SELECT DISTINCT * FROM staged_records)),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY _pipeline.source_key
+                         ORDER BY extracted_at DESC NULLS LAST, _pipeline.run_id DESC NULLS LAST) AS rk
+  FROM timed),
+n AS (SELECT _pipeline.source_key AS k, count(*) AS n_rows FROM staged_records GROUP BY 1)
+SELECT r._pipeline.source_key AS source_key, any_value(r._pipeline.run_id) FILTER (WHERE rk = 1) AS run_id,
+       any_value(r.extracted_at) FILTER (WHERE rk = 1) AS extracted_at,
+       max(r._pipeline.model_endpoint) FILTER (WHERE rk = 1) AS model_endpoint,
+       any_value(n.n_rows) AS n_rows, count(*) AS n_versions, count(*) FILTER (WHERE rk = 1) AS n_latest
+FROM ranked r JOIN n ON r._pipeline.source_key IS NOT DISTINCT FROM n.k
+GROUP BY 1
+"""
+
+RELATED_CONTENT_ITEMS_SQL = CURRENT_RECORDS_SQL + """
+SELECT _pipeline.source_key AS source_key, page_metadata.source_url AS page_url,
+       CASE WHEN len(related_content) > 0 THEN CAST(i - 1 AS INTEGER) END AS position,
+       r.title AS title, r.url AS url, r.description AS description, r.content_type AS content_type
+FROM cur, LATERAL (
+  SELECT unnest(CASE WHEN len(related_content) > 0 THEN related_content ELSE [NULL] END) AS r,
+         unnest(CASE WHEN len(related_content) > 0 THEN range(1, len(related_content) + 1) ELSE [NULL] END) AS i)
+"""
+
+EMBEDDED_MEDIA_ITEMS_SQL = CURRENT_RECORDS_SQL + """
+SELECT _pipeline.source_key AS source_key, page_metadata.source_url AS page_url,
+       CASE WHEN len(embedded_media) > 0 THEN CAST(i - 1 AS INTEGER) END AS position,
+       m.media_type AS media_type, m.platform AS platform, m.title AS title, m.embed_url AS embed_url
+FROM cur, LATERAL (
+  SELECT unnest(CASE WHEN len(embedded_media) > 0 THEN embedded_media ELSE [NULL] END) AS m,
+         unnest(CASE WHEN len(embedded_media) > 0 THEN range(1, len(embedded_media) + 1) ELSE [NULL] END) AS i)
+"""
+
+COMPLIANCE_SERVICES_SQL = CURRENT_RECORDS_SQL + """
+SELECT _pipeline.source_key AS source_key, page_metadata.source_url AS page_url,
+       compliance.privacy_policy_url AS privacy_policy_url,
+       compliance.cookie_consent_required AS cookie_consent_required, s AS service
+FROM cur, LATERAL (SELECT unnest(CASE WHEN len(compliance.third_party_services) > 0
+                                      THEN compliance.third_party_services ELSE [NULL] END) AS s)
+"""
+
+AUTHOR_DIRECTORY_SQL = CURRENT_RECORDS_SQL + """,
+a AS (
+  SELECT _pipeline.source_key AS source_key,
+         nullif(trim(regexp_replace(x.name, '\\s+', ' ', 'g')), '') AS author_name,
+         trim(x.organization) AS org, trim(x.title) AS job
+  FROM cur, LATERAL (SELECT unnest(authors) AS x))
+SELECT author_name, count(DISTINCT source_key) AS n_pages,
+       list_sort(list_distinct(list(org))) AS organizations,
+       list_sort(list_distinct(list(job))) AS titles
+FROM a WHERE author_name IS NOT NULL GROUP BY author_name
+"""
+
+SPEAKER_LEADERBOARD_SQL = CURRENT_RECORDS_SQL + """,
+q AS (SELECT _pipeline.source_key AS source_key, x.speaker AS speaker
+      FROM cur, LATERAL (SELECT unnest(content_body.quotes) AS x)),
+per AS (SELECT speaker, count(*) AS quotes, count(DISTINCT source_key) AS n_pages
+        FROM q WHERE speaker IS NOT NULL AND speaker <> '' GROUP BY speaker)
+SELECT CAST(row_number() OVER (ORDER BY quotes DESC, speaker ASC) AS INTEGER) AS rank, speaker, quotes, n_pages
+FROM per ORDER BY quotes DESC, speaker ASC LIMIT 10
+"""
+
+CTA_DESTINATIONS_SQL = CURRENT_RECORDS_SQL + """,
+c AS (SELECT _pipeline.source_key AS source_key, page_metadata.content_type AS content_type, x.cta_url AS u
+      FROM cur, LATERAL (SELECT unnest(calls_to_action) AS x))
+SELECT nullif(lower(regexp_extract(trim(u), '^[Hh][Tt][Tt][Pp][Ss]?://(?:[^/?#@]*@)?([^/?#:]*)', 1)), '') AS target_host,
+       content_type, count(*) AS n_ctas, count(DISTINCT source_key) AS n_pages
+FROM c WHERE u IS NOT NULL GROUP BY 1, 2
+"""
+
+LANGUAGE_CONTENT_MIX_SQL = CURRENT_RECORDS_SQL + """
+SELECT nullif(regexp_extract(lower(trim(page_metadata.language)), '^[^-_]*', 0), '') AS language,
+       page_metadata.content_type AS content_type, count(DISTINCT _pipeline.source_key) AS n_pages
+FROM cur GROUP BY 1, 2
+"""
+
+TAG_PAIRS_SQL = CURRENT_RECORDS_SQL + """,
+t AS (SELECT DISTINCT _pipeline.source_key AS source_key, trim(x) AS tag
+      FROM cur, LATERAL (SELECT unnest(page_metadata.tags) AS x))
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(DISTINCT a.source_key) AS n_pages
+FROM t a JOIN t b ON a.source_key IS NOT DISTINCT FROM b.source_key AND a.tag < b.tag
+WHERE a.tag IS NOT NULL AND a.tag <> '' AND b.tag IS NOT NULL AND b.tag <> ''
+GROUP BY 1, 2
+"""
+
+PRIVACY_GAPS_SQL = CURRENT_RECORDS_SQL + """,
+g AS (SELECT _pipeline.source_key AS source_key, page_metadata.source_url AS page_url,
+             CAST(coalesce(len(list_distinct(list_filter(compliance.third_party_services, lambda x: x IS NOT NULL))), 0) AS INTEGER) AS n_services,
+             coalesce(compliance.privacy_policy_url <> '', false) AS has_privacy_link,
+             coalesce(compliance.cookie_consent_required, false) AS has_cookie_banner
+      FROM cur)
+SELECT * FROM g WHERE n_services > 0 AND NOT (has_privacy_link AND has_cookie_banner)
+"""
+
+EBOOK_SECTION_INDEX_SQL = CURRENT_RECORDS_SQL + """,
+c AS (SELECT _pipeline.source_key AS source_key, ebook_structure.ebook_title AS ebook_title, unnest(ebook_structure.chapters) AS ch
+      FROM cur WHERE page_metadata.content_type = 'ebook_toc')
+SELECT source_key, ebook_title, CAST(ch.chapter_number AS INTEGER) AS chapter_number, ch.chapter_title AS chapter_title,
+       CAST(i AS INTEGER) AS section_position, ch.sections[i] AS section_title
+FROM c, LATERAL (SELECT unnest(range(1, len(ch.sections) + 1)) AS i)
+"""
+
+PUBLISH_CALENDAR_SQL = CURRENT_RECORDS_SQL + """
+SELECT CAST(date_trunc('month', CASE WHEN regexp_full_match(page_metadata.publish_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                     THEN TRY_CAST(page_metadata.publish_date AS DATE) END) AS DATE) AS month,
+       page_metadata.content_type AS content_type, count(DISTINCT _pipeline.source_key) AS n_pages
+FROM cur GROUP BY 1, 2
+"""
+
+DUPLICATE_BODIES_SQL = CURRENT_RECORDS_SQL + """,
+t AS (SELECT DISTINCT _pipeline.source_key AS source_key,
+             nullif(trim(regexp_replace(lower(array_to_string(list_transform(content_body.sections, lambda s: s.body_text), ' ')), '\\s+', ' ', 'g')), '') AS text
+      FROM cur),
+g AS (SELECT text, min(source_key) AS group_key, count(DISTINCT source_key) AS group_size
+      FROM t WHERE text IS NOT NULL GROUP BY text HAVING count(DISTINCT source_key) > 1)
+SELECT t.source_key, min(g.group_key) AS group_key, max(g.group_size) AS group_size
+FROM t JOIN g USING (text) GROUP BY t.source_key
+"""

@@ -114,3 +114,168 @@ def content_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pii_exposure_by_caller(spark: SparkSession, data_dir: str) -> DataFrame:
     return guardrails.pii_exposure_by_caller(payloads(spark, data_dir), calls(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables as views) stating what each job returns.
+
+CALLS_SQL = "WITH calls AS (SELECT DISTINCT * FROM model_calls)\n"
+_DAY_SQL = "CAST(timezone('UTC', ts) AS DATE)"
+_MINUTE_SQL = "(date_trunc('minute', timezone('UTC', ts)) AT TIME ZONE 'UTC')"
+_TOKENS_SQL = "(coalesce(input_tokens, 0) + coalesce(output_tokens, 0))"
+
+CALL_LOG_SQL = CALLS_SQL + "SELECT * FROM calls"
+
+USAGE_REPORT_SQL = CALLS_SQL + f"""
+SELECT caller, endpoint, {_DAY_SQL} AS day, count(*) AS calls,
+       count(*) FILTER (WHERE status_code <> 200) AS errors,
+       CAST(coalesce(sum(input_tokens), 0) AS BIGINT) AS input_tokens,
+       CAST(coalesce(sum(output_tokens), 0) AS BIGINT) AS output_tokens,
+       max(latency_ms) AS max_latency_ms, avg(latency_ms) AS mean_latency_ms
+FROM calls GROUP BY 1, 2, 3
+"""
+
+COST_BY_CALLER_ENDPOINT_SQL = CALLS_SQL + """,
+per AS (SELECT caller, endpoint, count(*) AS calls,
+               CAST(coalesce(sum(input_tokens), 0) AS BIGINT) AS input_tokens,
+               CAST(coalesce(sum(output_tokens), 0) AS BIGINT) AS output_tokens
+        FROM calls GROUP BY 1, 2)
+SELECT per.caller, per.endpoint, per.calls, per.input_tokens, per.output_tokens,
+       CAST(per.input_tokens * e.input_micros + per.output_tokens * e.output_micros AS BIGINT) AS cost_micros
+FROM per LEFT JOIN endpoints e ON per.endpoint = e.endpoint
+"""
+
+RATE_LIMIT_MINUTES_SQL = CALLS_SQL + f""",
+per AS (SELECT endpoint, {_MINUTE_SQL} AS minute, count(*) AS requests, CAST(sum({_TOKENS_SQL}) AS BIGINT) AS tokens
+        FROM calls GROUP BY 1, 2)
+SELECT per.endpoint, per.minute, per.requests, per.tokens,
+       per.requests > e.rpm AS over_rpm, per.tokens > e.tpm AS over_tpm
+FROM per JOIN endpoints e ON per.endpoint = e.endpoint
+"""
+
+LATE_LOG_ROWS_SQL = CALLS_SQL + f"""
+SELECT {_DAY_SQL} AS day, count(*) AS calls,
+       count(*) FILTER (WHERE epoch_us(logged_at) - epoch_us(ts) > 3600000000) AS late,
+       CAST(floor(max(epoch_us(logged_at) - epoch_us(ts)) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM calls GROUP BY 1
+"""
+
+_PRICED_SQL = """priced AS (SELECT endpoint, input_micros, output_micros FROM endpoints
+                WHERE input_micros IS NOT NULL AND output_micros IS NOT NULL)"""
+
+CALLER_DAILY_SPEND_SQL = CALLS_SQL + f""", {_PRICED_SQL}
+SELECT c.caller, CAST(timezone('UTC', c.ts) AS DATE) AS day, count(*) AS calls,
+       CAST(coalesce(sum(coalesce(c.input_tokens, 0) * p.input_micros + coalesce(c.output_tokens, 0) * p.output_micros), 0) AS BIGINT) AS cost_micros,
+       count(*) FILTER (WHERE p.endpoint IS NULL) AS unpriced_calls
+FROM calls c LEFT JOIN priced p ON c.endpoint = p.endpoint
+GROUP BY 1, 2
+"""
+
+TOP_SPENDERS_SQL = CALLS_SQL + f""", {_PRICED_SQL},
+spend AS (SELECT c.endpoint, c.caller,
+                 sum(coalesce(c.input_tokens, 0) * p.input_micros + coalesce(c.output_tokens, 0) * p.output_micros) AS cost
+          FROM calls c JOIN priced p ON c.endpoint = p.endpoint GROUP BY 1, 2)
+SELECT endpoint, CAST(rank AS INTEGER) AS rank, caller, CAST(cost AS BIGINT) AS cost_micros
+FROM (SELECT *, row_number() OVER (PARTITION BY endpoint ORDER BY cost DESC, caller ASC) AS rank FROM spend)
+WHERE rank <= 5
+"""
+
+ERROR_BURSTS_SQL = CALLS_SQL + f""",
+per AS (SELECT endpoint, {_MINUTE_SQL} AS minute, count(*) AS calls,
+               count(*) FILTER (WHERE status_code <> 200) AS errors
+        FROM calls GROUP BY 1, 2)
+SELECT endpoint, minute, calls, errors, errors / calls AS error_rate
+FROM per WHERE calls >= 10 AND errors / calls >= 0.5
+"""
+
+USAGE_ROLLUP_SQL = CALLS_SQL + f"""
+SELECT CASE grouping(endpoint, operation) WHEN 0 THEN 'endpoint_operation' WHEN 1 THEN 'endpoint' ELSE 'total' END AS level,
+       endpoint, operation, count(*) AS calls, CAST(sum({_TOKENS_SQL}) AS BIGINT) AS tokens,
+       count(*) FILTER (WHERE status_code <> 200) AS errors
+FROM calls GROUP BY ROLLUP (endpoint, operation)
+"""
+
+CALLER_SESSIONS_SQL = CALLS_SQL + f""",
+marked AS (
+  SELECT caller, ts, {_TOKENS_SQL} AS tok,
+         CASE WHEN epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY caller ORDER BY ts) <= 1800000000 THEN 0 ELSE 1 END AS new
+  FROM calls),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY caller ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM marked)
+SELECT caller, min(ts) AS session_start, max(ts) AS session_end, count(*) AS calls, CAST(sum(tok) AS BIGINT) AS tokens
+FROM numbered GROUP BY caller, sid
+"""
+
+TOKEN_BUDGET_BREACHES_SQL = CALLS_SQL + f""",
+per AS (SELECT caller, {_DAY_SQL} AS day, count(*) AS calls, CAST(sum({_TOKENS_SQL}) AS BIGINT) AS tokens
+        FROM calls GROUP BY 1, 2)
+SELECT caller, day, calls, tokens, tokens - 200000 AS over_by FROM per WHERE tokens > 200000
+"""
+
+HOT_PAGES_SQL = CALLS_SQL + """,
+per AS (SELECT source_key, count(*) AS calls, count(DISTINCT caller) AS distinct_callers
+        FROM calls WHERE operation <> 'extract' AND source_key IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY calls DESC, source_key ASC) AS INTEGER) AS rank, source_key, calls, distinct_callers
+FROM per ORDER BY calls DESC, source_key ASC LIMIT 20
+"""
+
+PAGE_EXTRACTION_COST_SQL = CALLS_SQL + f""", {_PRICED_SQL}
+SELECT c.source_key, count(*) AS calls, count(*) FILTER (WHERE c.status_code <> 200) AS failed,
+       CAST(coalesce(sum(c.input_tokens), 0) AS BIGINT) AS input_tokens,
+       CAST(coalesce(sum(c.output_tokens), 0) AS BIGINT) AS output_tokens,
+       CAST(coalesce(sum(coalesce(c.input_tokens, 0) * p.input_micros + coalesce(c.output_tokens, 0) * p.output_micros), 0) AS BIGINT) AS cost_micros,
+       count(*) FILTER (WHERE p.endpoint IS NULL) AS unpriced_calls
+FROM calls c LEFT JOIN priced p ON c.endpoint = p.endpoint
+WHERE c.operation = 'extract' AND c.source_key IS NOT NULL
+GROUP BY 1
+"""
+
+RETRY_CHAINS_SQL = """
+WITH RECURSIVE calls AS (SELECT DISTINCT * FROM model_calls),
+nxt AS (SELECT parent_request_id AS cur, min(request_id) AS rid
+        FROM calls WHERE parent_request_id IS NOT NULL GROUP BY 1),
+chain(start_id, cur, endpoints, status, depth) AS (
+  SELECT request_id, request_id, [endpoint], status_code, 1 FROM calls WHERE parent_request_id IS NULL
+  UNION ALL
+  SELECT chain.start_id, c.request_id, list_append(chain.endpoints, c.endpoint), c.status_code, chain.depth + 1
+  FROM chain JOIN nxt ON nxt.cur = chain.cur JOIN calls c ON c.request_id = nxt.rid),
+last AS (SELECT start_id, arg_max(endpoints, depth) AS endpoints, arg_max(status, depth) AS final_status,
+                max(depth) AS n FROM chain GROUP BY 1)
+SELECT s.request_id, s.caller, s.operation, last.endpoints, CAST(last.n AS INTEGER) AS n_attempts,
+       last.final_status, last.final_status = 200 AS served
+FROM last JOIN calls s ON s.request_id = last.start_id
+"""
+
+ENRICHMENT_COVERAGE_SQL = CALLS_SQL + """,
+pages AS (SELECT DISTINCT _pipeline.source_key AS source_key FROM staged_records),
+per AS (SELECT source_key,
+               bool_or(status_code = 200 AND operation = 'classify') AS classified,
+               bool_or(status_code = 200 AND operation = 'summarize') AS summarized,
+               bool_or(status_code = 200 AND operation = 'entities') AS entities,
+               bool_or(status_code = 200 AND operation = 'query') AS queried,
+               count(DISTINCT request_id) FILTER (WHERE operation <> 'extract') AS enrich_calls
+        FROM calls WHERE source_key IS NOT NULL GROUP BY 1)
+SELECT pages.source_key, coalesce(classified, false) AS classified, coalesce(summarized, false) AS summarized,
+       coalesce(entities, false) AS entities, coalesce(queried, false) AS queried,
+       coalesce(enrich_calls, 0) AS enrich_calls
+FROM pages LEFT JOIN per ON pages.source_key = per.source_key
+"""
+
+PAYLOAD_AUDIT_SQL = CALLS_SQL + """,
+p AS (SELECT DISTINCT request_id, request_body, response_body FROM call_payloads)
+SELECT c.request_id, c.ts, c.caller, c.endpoint, c.operation, c.status_code,
+       p.request_id IS NOT NULL AS logged, p.request_body, p.response_body
+FROM calls c LEFT JOIN p ON c.request_id = p.request_id
+"""
+
+BLOCKED_TERMS_SQL = """
+WITH terms AS (SELECT DISTINCT lower(trim(term)) AS t FROM lexicon WHERE kind = 'blocked' AND trim(term) <> ''),
+p AS (SELECT DISTINCT request_id, request_body FROM call_payloads),
+txt AS (SELECT request_id,
+               lower(CASE WHEN json_valid(request_body)
+                          THEN coalesce(array_to_string(CAST(json_extract_string(request_body, '$.messages[*].content') AS VARCHAR[]), chr(10)), '')
+                          ELSE request_body END) AS text
+        FROM p),
+m AS (SELECT request_id, coalesce(list_sort(list(t) FILTER (WHERE t IS NOT NULL)), []) AS matched
+      FROM txt LEFT JOIN terms ON contains(txt.text, terms.t) GROUP BY 1)
+SELECT request_id, len(matched) > 0 AS blocked, matched AS matched_terms FROM m
+"""

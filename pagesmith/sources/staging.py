@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pagesmith.functions.timeutil import utc_text_time
 from pagesmith.schema import STAGED_SCHEMA
 
-KEY = F.col("_pipeline.source_key")
+def _key():
+    return F.col("_pipeline.source_key")
 
 
 def extraction_time() -> Column:
@@ -32,12 +33,12 @@ def current_records(staged: DataFrame) -> DataFrame:
     can split when one key is hot.
     """
     recs = staged.withColumn("extracted_at", extraction_time())
-    newest = recs.groupBy(KEY.alias("_nk")).agg(
+    newest = recs.groupBy(_key().alias("_nk")).agg(
         F.max(F.struct(F.col("extracted_at").alias("t"), F.col("_pipeline.run_id").alias("r"))).alias("_nv")
     )
     joined = recs.join(
         newest,
-        KEY.eqNullSafe(F.col("_nk"))
+        _key().eqNullSafe(F.col("_nk"))
         & F.col("extracted_at").eqNullSafe(F.col("_nv.t"))
         & F.col("_pipeline.run_id").eqNullSafe(F.col("_nv.r")),
         "inner",
