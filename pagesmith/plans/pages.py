@@ -193,6 +193,8 @@ FROM fetches WHERE {_GOOD_FETCH_SQL}
 QUALIFY row_number() OVER (PARTITION BY source_key ORDER BY fetched_at DESC, fetch_id DESC) = 1
 """
 
+LATEST_GOOD_FETCH_ENTRY_SQL = "SELECT * EXCLUDE (html) FROM (" + LATEST_GOOD_FETCH_SQL + ")"
+
 FETCH_SIZES_SQL = """
 SELECT fetch_id, source_key, run_id, CAST(length(html) AS INTEGER) AS n_chars FROM fetches WHERE status_code = 200
 """
