@@ -383,3 +383,18 @@ g AS (SELECT text, min(source_key) AS group_key, count(DISTINCT source_key) AS g
 SELECT t.source_key, min(g.group_key) AS group_key, max(g.group_size) AS group_size
 FROM t JOIN g USING (text) GROUP BY t.source_key
 """
+
+
+def near_duplicate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of pages whose current body texts are near copies (MinHash candidates,
+    verified by true Jaccard similarity of five-word shingles, kept at 0.8 and above)."""
+    from pagesmith.operators.similarity import near_duplicate_pairs, page_texts
+
+    return near_duplicate_pairs(page_texts(read_table(spark, data_dir, "staged_records")))
+
+
+def duplicate_page_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of near-copy pages (similarity 0.8 and above, linked transitively)."""
+    from pagesmith.operators.similarity import duplicate_clusters, page_texts
+
+    return duplicate_clusters(page_texts(read_table(spark, data_dir, "staged_records")))
