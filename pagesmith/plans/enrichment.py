@@ -39,3 +39,27 @@ def topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.topic_label_agreement(ai_classify_topics(spark, data_dir), read_table(spark, data_dir, "topic_labels"))
+
+
+def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn page topics from human labels (newest label per key) and keyword-hit
+    features of the page text; predict a topic for every staged page. The fitted model
+    and its held-out accuracy are saved below the shared work folder."""
+    from pyspark.sql import functions as F
+
+    from pagesmith.operators import learn
+    from pagesmith.operators.lexicon import topic_keywords
+    from pagesmith.session import work_path
+
+    keywords = topic_keywords(_lexicon(spark, data_dir))
+    feats = learn.topic_features(records(spark, data_dir), keywords)
+    feats = feats.groupBy("source_key").agg(*[F.max(c).alias(c) for c in feats.columns if c != "source_key"])
+    feats = learn.topic_shares(feats, len(keywords))
+    labels = enrich.human_topics(read_table(spark, data_dir, "topic_labels")).where(
+        F.col("topic").isin(list(keywords))
+    ).select("source_key", F.col("topic").alias("label_text"))
+    unlabelled = feats.join(labels, "source_key", "left_anti")
+    pseudo = learn.keyword_pseudo_labels(unlabelled, sorted(keywords))
+    trained, preds = learn.train_and_predict(feats, labels, learn.topic_pipeline(len(keywords)), pseudo)
+    learn.save(trained, work_path(spark, "models", "topic_classifier"))
+    return preds.select("source_key", F.col("predicted").alias("topic"))

@@ -244,3 +244,23 @@ SELECT latest.source_key, latest.url, latest.run_id, latest.fetched_at
 FROM latest LEFT JOIN s ON latest.source_key = s.k LEFT JOIN r ON latest.source_key = r.k
 WHERE NOT coalesce(s.s_at >= latest.fetched_at, false) AND NOT coalesce(r.r_at >= latest.fetched_at, false)
 """
+
+
+def content_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the five content types from archived HTML markup, labelled by each key's
+    current staged record, and predict a type for every archived page. The fitted
+    model and its held-out accuracy are saved below the shared work folder."""
+    from pagesmith.operators import learn
+    from pagesmith.plans.records import records
+    from pagesmith.schema import CONTENT_TYPES
+
+    feats = learn.content_type_features(_pages(spark, data_dir))
+    labels = (
+        records(spark, data_dir)
+        .select(F.col("_pipeline.source_key").alias("source_key"), F.col("page_metadata.content_type").alias("label_text"))
+        .where(F.col("label_text").isin(CONTENT_TYPES))
+        .groupBy("source_key").agg(F.min("label_text").alias("label_text"))
+    )
+    trained, preds = learn.train_and_predict(feats, labels, learn.content_type_pipeline())
+    learn.save(trained, work_path(spark, "models", "content_type_classifier"))
+    return preds.select("source_key", F.col("predicted").alias("content_type"))
