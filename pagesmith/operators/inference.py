@@ -98,16 +98,23 @@ class HttpChatBackend:
         return chat
 
 
-def _call_partitions(backend: Backend, messages_col: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _call_partitions(backend: Backend | dict[str, Backend], keep_messages: bool = False,
+                     route_col: str | None = None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        chat = backend()
+        if route_col is None:
+            chats = {None: backend()}
+        else:
+            chats = {name: make() for name, make in backend.items()}
         for pdf in batches:
             out = []
-            for msgs in pdf[messages_col]:
-                messages = [{"role": m["role"], "content": m["content"]} for m in msgs]
+            routes = pdf[route_col] if route_col is not None else [None] * len(pdf)
+            for text, route in zip(pdf["_messages_json"], routes):
+                messages = [{"role": m["role"], "content": m["content"]} for m in json.loads(text)]
                 start = time.monotonic()
                 try:
-                    res = dict(chat(messages))
+                    if route not in chats:
+                        raise LookupError(f"no backend for endpoint {route!r}")
+                    res = dict(chats[route](messages))
                 except Exception as e:  # the row records the failure; the job goes on
                     res = {"status_code": None, "error": f"{type(e).__name__}: {e}"[:500]}
                 res["latency_ms"] = int((time.monotonic() - start) * 1000)
@@ -116,27 +123,51 @@ def _call_partitions(backend: Backend, messages_col: str) -> Callable[[Iterator[
             res_df["status_code"] = res_df["status_code"].astype("Int32")
             for c in ["input_tokens", "output_tokens", "latency_ms"]:
                 res_df[c] = res_df[c].astype("Int64")
-            yield pd.concat([pdf.reset_index(drop=True), res_df], axis=1)
+            for c in ["reply", "error"]:
+                res_df[c] = res_df[c].astype(object).where(res_df[c].notna(), None)
+            passed = pdf if keep_messages else pdf.drop(columns=["_messages_json"])
+            yield pd.concat([_plain(passed), res_df], axis=1)
 
     return run
 
 
-def batch_infer(requests: DataFrame, backend: Backend, messages_col: str = "messages",
-                partitions: int | None = None) -> DataFrame:
+def _plain(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Pass-through columns as plain object columns, which Arrow converts back whatever
+    string storage pandas chose on the way in."""
+    pdf = pdf.reset_index(drop=True)
+    for c in pdf.columns:
+        if not pd.api.types.is_numeric_dtype(pdf[c]) and not pd.api.types.is_datetime64_any_dtype(pdf[c]):
+            pdf[c] = pdf[c].astype(object)
+    return pdf
+
+
+MESSAGES_SCHEMA = "array<struct<role: string, content: string>>"
+
+
+def batch_infer(requests: DataFrame, backend: Backend | dict[str, Backend], messages_col: str = "messages",
+                partitions: int | None = None, keep_messages: bool = False, route_col: str | None = None) -> DataFrame:
     """One chat call per row; adds reply, status_code, tokens, latency_ms and error.
 
-    ``partitions`` sets how many calls run at once. ``mapInPandas`` is opaque to the
+    Messages travel to the Python worker as JSON text, one backend is made per task, and
+    ``partitions`` sets how many calls run at once. With ``route_col``, ``backend`` maps
+    endpoint names to backends and each row goes to the one its column names (every
+    backend is made once per task). ``mapInPandas`` is opaque to the
     optimizer, so no filter is pushed below it or evaluated twice around it."""
+    from pyspark.sql.types import StructType
+
     from pagesmith.session import ship_package
 
     ship_package(requests.sparkSession)
     if partitions:
         requests = requests.repartition(partitions)
-    schema = requests.schema
-    from pyspark.sql.types import StructType
-
-    out_schema = StructType(schema.fields + StructType.fromDDL(CALL_SCHEMA).fields)
-    return requests.mapInPandas(_call_partitions(backend, messages_col), out_schema)
+    req = requests.withColumn("_messages_json", F.to_json(F.col(messages_col)))
+    passed = req.drop(messages_col)
+    kept = passed if keep_messages else passed.drop("_messages_json")
+    out_schema = StructType(kept.schema.fields + StructType.fromDDL(CALL_SCHEMA).fields)
+    out = passed.mapInPandas(_call_partitions(backend, keep_messages, route_col), out_schema)
+    if keep_messages:
+        out = out.withColumn(messages_col, F.from_json("_messages_json", MESSAGES_SCHEMA)).drop("_messages_json")
+    return out
 
 
 def parse_replies(replies: DataFrame, reply_col: str = "reply") -> DataFrame:
@@ -210,39 +241,32 @@ def ai_query(df: DataFrame, prompt: Column, backend: Backend, system: str | None
 
 def fallback_infer(requests: DataFrame, backends: dict[str, Backend], routes: dict[str, str | None],
                    start_col: str = "endpoint", messages_col: str = "messages",
-                   checkpoint: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                   checkpoint: Callable[[DataFrame], DataFrame] | None = None, first_attempt: int = 1) -> DataFrame:
     """Call each row's endpoint; rows that fail move on to the endpoint's configured
     fallback until one succeeds or the chain ends.
 
-    Only failed rows are sent on, and each attempt's results are materialized
-    (``checkpoint``) before the next, so a later action never repeats a paid call. Adds
-    ``served_by`` (null when no endpoint succeeded) and ``attempt``."""
-    pending = requests.withColumn("attempt", F.lit(1)).withColumn("_ep", F.col(start_col))
+    Each round is one distributed pass in which every row goes to its current
+    endpoint's backend. Only failed rows are sent on, and each round's results are
+    materialized (``checkpoint``) before the next, so a later action never repeats a
+    paid call. A chain can be no longer than the number of endpoints, which bounds the
+    rounds even if routes form a cycle. Adds ``served_by`` (null when no endpoint
+    succeeded) and ``attempt``."""
+    route_map = F.create_map(*[x for k, v in routes.items() for x in (F.lit(k), F.lit(v))]) if routes else None
+    last = first_attempt + len(routes)
+    pending = requests.withColumn("attempt", F.lit(first_attempt)).withColumn("_ep", F.col(start_col).cast("string"))
     done: list[DataFrame] = []
     while True:
-        parts = []
-        for ep, backend in backends.items():
-            part = pending.where(F.col("_ep") == ep)
-            parts.append(batch_infer(part, backend, messages_col))
-        unknown = pending.join(
-            pending.sparkSession.createDataFrame([(e,) for e in backends] or [("",)], "_ep string"), "_ep", "left_anti"
-        ).select("*", *[F.lit(None).cast(t).alias(n) for n, t in
-                        [("reply", "string"), ("status_code", "int"), ("input_tokens", "bigint"),
-                         ("output_tokens", "bigint"), ("latency_ms", "bigint"), ("error", "string")]])
-        result = unknown
-        for p in parts:
-            result = result.unionByName(p)
+        result = batch_infer(pending, backends, messages_col, keep_messages=True, route_col="_ep")
         if checkpoint is not None:
             result = checkpoint(result)
-        ok = F.col("status_code") == 200
+        ok = F.coalesce(F.col("status_code") == 200, F.lit(False))
         done.append(result.where(ok).withColumn("served_by", F.col("_ep")))
-        nxt = F.element_at(F.create_map(*[x for k, v in routes.items() for x in (F.lit(k), F.lit(v))]), F.col("_ep")) if routes else F.lit(None)
-        failed = result.where(~F.coalesce(ok, F.lit(False)))
-        moving = failed.withColumn("_next", nxt.cast("string"))
-        ended = moving.where(F.col("_next").isNull() | (F.col("attempt") >= len(routes) + 1))
-        done.append(ended.drop("_next").withColumn("served_by", F.lit(None).cast("string")))
+        nxt = F.element_at(route_map, F.col("_ep")) if route_map is not None else F.lit(None)
+        moving = result.where(~ok).withColumn("_next", nxt.cast("string"))
+        stop = F.col("_next").isNull() | (F.col("attempt") >= last)
+        done.append(moving.where(stop).drop("_next").withColumn("served_by", F.lit(None).cast("string")))
         pending = (
-            moving.where(F.col("_next").isNotNull() & (F.col("attempt") < len(routes) + 1))
+            moving.where(~stop)
             .drop("reply", "status_code", "input_tokens", "output_tokens", "latency_ms", "error")
             .withColumn("_ep", F.col("_next")).drop("_next")
             .withColumn("attempt", F.col("attempt") + 1)

@@ -72,6 +72,8 @@ def _fetch_partitions(transport: Transport, headers: dict, timeout: float):
                 })
             out = pd.DataFrame(rows, columns=["source_key", "url", "fetched_at", "status_code", "error", "elapsed_ms", "html"])
             out["status_code"] = out["status_code"].astype("Int32")
+            for c in ["error", "html"]:
+                out[c] = out[c].astype(object).where(out[c].notna(), None)
             yield out
 
     return run
