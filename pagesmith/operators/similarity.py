@@ -10,10 +10,10 @@ never fills a band bucket.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagesmith.functions.text import collapse_ws
 from pagesmith.operators.enrich import bodies
 from pagesmith.sources.staging import extraction_time
 
@@ -39,23 +39,30 @@ def page_texts(staged: DataFrame) -> DataFrame:
     return top.groupBy("source_key").agg(F.min("text").alias("text"))
 
 
-def shingle_hashes(text: Column, n: int = SHINGLE_WORDS) -> Column:
-    """Distinct 64-bit hashes of the text's runs of ``n`` consecutive words."""
-    words = F.filter(F.split(collapse_ws(F.coalesce(text, F.lit(""))), " "), lambda w: w != "")
-    count = F.size(words) - n + 1
-    return F.when(
-        count > 0,
-        F.array_sort(
-            F.array_distinct(
-                F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))), lambda i: F.xxhash64(F.array_join(F.slice(words, i, n), " ")))
-            )
-        ),
-    ).otherwise(F.array().cast("array<bigint>"))
+def shingle_set(text: str | None, n: int = SHINGLE_WORDS) -> list[int]:
+    """Sorted distinct signed 64-bit hashes (xxh64) of the runs of ``n`` consecutive
+    white-space separated words of ``text``; empty under ``n`` words."""
+    import xxhash
+
+    words = (text or "").split()
+    out = set()
+    for i in range(len(words) - n + 1):
+        h = xxhash.xxh64_intdigest(" ".join(words[i : i + n]).encode("utf-8"))
+        out.add(h - (1 << 64) if h >= 1 << 63 else h)
+    return sorted(out)
+
+
+def _shingle_batch(texts: pd.Series) -> pd.Series:
+    return pd.Series([shingle_set(None if t is None else str(t)) for t in texts])
 
 
 def shingled(texts: DataFrame) -> DataFrame:
-    """``(source_key, sh)`` for pages with at least one shingle."""
-    return texts.select("source_key", shingle_hashes(F.col("text")).alias("sh")).where(F.size("sh") > 0)
+    """``(source_key, sh)`` for pages with at least one shingle (Arrow-batched Python)."""
+    from pagesmith.session import ship_package
+
+    ship_package(texts.sparkSession)
+    hashes = F.pandas_udf(_shingle_batch, "array<bigint>")
+    return texts.select("source_key", hashes("text").alias("sh")).where(F.size("sh") > 0)
 
 
 def copy_groups(sh: DataFrame) -> DataFrame:
@@ -72,20 +79,44 @@ def copy_groups(sh: DataFrame) -> DataFrame:
     ).select("source_key", "rep", "group_size")
 
 
+_MASK = (1 << 64) - 1
+
+
+def _seeds(k: int) -> "np.ndarray":
+    import numpy as np
+
+    return np.array([((i + 1) * 0x9E3779B97F4A7C15) & _MASK for i in range(k)], dtype=np.uint64)
+
+
+def band_keys(shingles: pd.Series, bands: int, rows: int) -> pd.Series:
+    """MinHash band keys of each shingle set: ``bands * rows`` seeded 64-bit mixes of the
+    shingle hashes, minimised per seed, then each band's ``rows`` minima folded into one
+    key. Vectorised with numpy over the whole set (a shingles x seeds matrix per page)."""
+    import numpy as np
+
+    seeds = _seeds(bands * rows)
+    out = []
+    with np.errstate(over="ignore"):
+        for arr in shingles:
+            x = np.asarray(arr, dtype=np.int64).view(np.uint64)[:, None] ^ seeds[None, :]
+            x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+            x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+            x = x ^ (x >> np.uint64(31))
+            sig = x.min(axis=0).reshape(bands, rows)
+            key = np.zeros(bands, dtype=np.uint64)
+            for r in range(rows):
+                key = (key ^ sig[:, r]) * np.uint64(0x100000001B3)
+            out.append(key.view(np.int64))
+    return pd.Series(out)
+
+
 def candidate_pairs(reps: DataFrame, bands: int, rows: int) -> DataFrame:
     """Representative pairs ``(a, b)``, ``a < b``, sharing at least one MinHash band."""
-    k = bands * rows
-    sig = F.transform(
-        F.sequence(F.lit(0), F.lit(k - 1)),
-        lambda i: F.array_min(F.transform("sh", lambda h: F.xxhash64(h, i))),
-    )
-    signed = reps.select("source_key", sig.alias("sig"))
-    banded = signed.select(
-        "source_key",
-        F.posexplode(
-            F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))
-        ).alias("band", "bucket"),
-    )
+    from pagesmith.session import ship_package
+
+    ship_package(reps.sparkSession)
+    keys = F.pandas_udf(lambda s: band_keys(s, bands, rows), "array<bigint>")
+    banded = reps.select("source_key", F.posexplode(keys("sh")).alias("band", "bucket"))
     a = banded.select(F.col("source_key").alias("a"), "band", "bucket")
     b = banded.select(F.col("source_key").alias("b"), "band", "bucket")
     return a.join(b, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
@@ -105,7 +136,9 @@ def near_duplicate_pairs(texts: DataFrame, threshold: float = 0.8, bands: int =
     """Pairs ``key_a < key_b`` whose shingle sets have Jaccard similarity >= ``threshold``
     (the true value, as ``similarity``). With the default banding a pair at 0.8 is
     missed with probability about 5e-8, at 0.9 about 1e-15."""
-    sh = shingled(texts)
+    from pagesmith.session import checkpointed
+
+    sh = checkpointed(shingled(texts))
     groups = copy_groups(sh)
     reps = sh.join(groups.where(F.col("source_key") == F.col("rep")).select("source_key"), "source_key")
     rep_pairs = verified_pairs(reps, candidate_pairs(reps, bands, rows), threshold)
@@ -132,7 +165,7 @@ def duplicate_clusters(texts: DataFrame, threshold: float = 0.8, bands: int = 32
     no whole component is ever gathered in one place."""
     from pagesmith.session import checkpointed
 
-    sh = shingled(texts)
+    sh = checkpointed(shingled(texts))
     groups = copy_groups(sh)
     reps = sh.join(groups.where(F.col("source_key") == F.col("rep")).select("source_key"), "source_key")
     edges = verified_pairs(reps, candidate_pairs(reps, bands, rows), threshold).select("a", "b")

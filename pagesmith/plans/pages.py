@@ -86,7 +86,10 @@ def ebook_structure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline, subheadline and each ordered section (body and key points) of every page."""
-    p = _pages(spark, data_dir).select("source_key", fields.page_sections(F.col("html")).alias("b"))
+    from pagesmith.functions.html import strip_noise
+
+    p = _pages(spark, data_dir).select("source_key", strip_noise(F.col("html")).alias("_h"))
+    p = fields.with_content_body(p, "_h", "b")
     return p.select("source_key", "b.headline", "b.subheadline", F.posexplode_outer("b.sections").alias("section_order", "s")).select(
         "source_key", "headline", "subheadline", F.col("section_order").cast("int").alias("section_order"),
         F.col("s.heading").alias("heading"), F.col("s.body_text").alias("body_text"), F.col("s.key_points").alias("key_points"),
@@ -96,10 +99,9 @@ def page_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 def rules_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full records built from archived HTML by markup rules, stamped ``rules-v1`` and
     with the run of the fetch they were read from."""
-    fetches = read_table(spark, data_dir, "fetches")
-    latest = latest_good_fetch(fetches)
-    rec = fields.rules_record(latest.select("source_key", "url", "html"))
-    rec = rec.join(latest.select("source_key", "run_id", "fetched_at"), "source_key")
+    spark_n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    latest = latest_good_fetch(read_table(spark, data_dir, "fetches")).repartition(spark_n, "source_key")
+    rec = fields.rules_record(latest.select("source_key", "url", "html", "run_id", "fetched_at"))
     return stamp_lineage(rec, fields.RULES_ENDPOINT, F.col("run_id"), F.col("fetched_at")).drop("run_id", "fetched_at")
 
 
@@ -130,12 +132,13 @@ def html_section_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     p = p.select("url", "html", strip_noise(F.col("html")).alias("_h"))
     url, html, h = F.col("url"), F.col("html"), F.col("_h")
     meta = fields.page_metadata(url, html, h)
+    p = fields.with_content_body(p, "_h", "b")
     narrow = checkpointed(
         p.select(
             "url",
             meta["title"].alias("title"),
             meta["content_type"].alias("content_type"),
-            fields.page_sections(html, h)["sections"].alias("sections"),
+            F.col("b.sections").alias("sections"),
         )
     )
     page_rows = narrow.select("url", "title", "content_type")

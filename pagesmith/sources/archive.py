@@ -48,5 +48,11 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archived_pages(fetches: DataFrame) -> DataFrame:
-    """``(source_key, url, html)`` of each page's latest good fetch: the input of extraction."""
-    return latest_good_fetch(fetches).select("source_key", "url", "html")
+    """``(source_key, url, html)`` of each page's latest good fetch: the input of extraction.
+
+    Extraction is CPU work per page, so the pages are spread over a fixed number of
+    partitions (at least the cluster's parallelism and the shuffle width) instead of
+    the few large ones that size-based coalescing would make of them."""
+    spark = fetches.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return latest_good_fetch(fetches).select("source_key", "url", "html").repartition(n, "source_key")
