@@ -49,7 +49,7 @@ def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     from pagesmith.operators import learn
     from pagesmith.operators.lexicon import topic_keywords
-    from pagesmith.session import work_path
+    from pagesmith.session import job_path
 
     keywords = topic_keywords(_lexicon(spark, data_dir))
     feats = learn.topic_features(records(spark, data_dir), keywords)
@@ -61,5 +61,5 @@ def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     unlabelled = feats.join(labels, "source_key", "left_anti")
     pseudo = learn.keyword_pseudo_labels(unlabelled, sorted(keywords))
     trained, preds = learn.train_and_predict(feats, labels, learn.topic_pipeline(len(keywords)), pseudo)
-    learn.save(trained, work_path(spark, "models", "topic_classifier"))
+    learn.save(trained, job_path(spark, data_dir, "models", "topic_classifier"))
     return preds.select("source_key", F.col("predicted").alias("topic"))

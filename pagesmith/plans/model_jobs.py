@@ -16,7 +16,7 @@ from pagesmith.operators.lexicon import caseless_terms, topic_keywords
 from pagesmith.plans.records import records
 from pagesmith.plans.replies import write_quarantine
 from pagesmith.schema import STAGED_SCHEMA
-from pagesmith.session import read_table, work_path
+from pagesmith.session import job_path, read_table
 from pagesmith.sources.archive import archived_pages
 from pagesmith.sources.catalog import DEFAULT_NAMESPACE, save_table
 from pagesmith.sources.fetch import Transport, fetch_pages, url_manifest
@@ -27,7 +27,7 @@ def fetch_manifest_pages(spark: SparkSession, data_dir: str, transport: Transpor
     """Resolve the manifest, fetch every page (browser headers, 30 s timeout) and write
     each attempt, with status, error and raw HTML, to the fetch log under its run."""
     attempts = fetch_pages(url_manifest(read_table(spark, data_dir, "manifest")), transport, partitions=partitions)
-    path = work_path(spark, "fetch_log")
+    path = job_path(spark, data_dir, "fetch_log")
     (
         attempts.withColumn("run_id", F.lit(run_id))
         .write.mode("overwrite")
@@ -44,14 +44,14 @@ def extract_records_with_model(spark: SparkSession, data_dir: str, backend: Back
     rejects and stage accepted records as JSON under the run; returns the staged run."""
     calls = extract_with_model(archived_pages(read_table(spark, data_dir, "fetches")), backend, endpoint, run_id,
                                partitions=partitions)
-    calls_path = work_path(spark, "model_calls_out", run_id)
+    calls_path = job_path(spark, data_dir, "model_calls_out", run_id)
     calls.write.mode("overwrite").parquet(calls_path)
     done = spark.read.parquet(calls_path)
     rejected = done.withColumn("request_id", F.xxhash64("source_key", F.lit(run_id))).withColumn("run_id", F.lit(run_id)).withColumn(
         "endpoint", F.lit(endpoint)
     )
-    write_quarantine(rejected, work_path(spark, "quarantine"))
-    staging = work_path(spark, "staging")
+    write_quarantine(rejected, job_path(spark, data_dir, "quarantine"))
+    staging = job_path(spark, data_dir, "staging")
     (
         done.where("accepted")
         .select(*[f.name for f in STAGED_SCHEMA.fields], F.lit(run_id).alias("run_id"))
@@ -77,7 +77,7 @@ def run_ai_query(spark: SparkSession, data_dir: str, backend: Backend,
         _prompt(question, F.col("page_metadata.title"), enrich.bodies("\n")).alias("prompt"),
     )
     out = ai_query(recs, F.col("prompt"), backend)
-    path = work_path(spark, "ai_query")
+    path = job_path(spark, data_dir, "ai_query")
     out.select("source_key", "prompt", "answer", "status_code", "error").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -113,7 +113,7 @@ def web_content_enriched(spark: SparkSession, data_dir: str, backend: Backend) -
     questions = base.select(
         "_row", F.explode(F.array(*[F.struct(F.lit(k).alias("ask"), v.alias("prompt")) for k, v in asks.items()])).alias("q")
     ).select("_row", "q.ask", "q.prompt")
-    answers_path = work_path(spark, "enrichment_answers")
+    answers_path = job_path(spark, data_dir, "enrichment_answers")
     ai_query(questions, F.col("prompt"), backend).select("_row", "ask", "answer").write.mode("overwrite").parquet(
         answers_path
     )
@@ -132,7 +132,7 @@ def competitive_report(spark: SparkSession, data_dir: str, backend: Backend) ->
         F.col("page_metadata.source_url").alias("source_url"),
         _prompt(VALUE_PROP_PROMPT, F.col("page_metadata.title"), enrich.bodies("\n")).alias("prompt"),
     )
-    path = work_path(spark, "value_props")
+    path = job_path(spark, data_dir, "value_props")
     ai_query(pages, F.col("prompt"), backend).select("source_key", "source_url", F.col("answer").alias("value_prop")).write.mode(
         "overwrite"
     ).parquet(path)
@@ -160,7 +160,7 @@ def retry_failed_calls(spark: SparkSession, data_dir: str, backends: dict[str, B
         "request_id", "caller", "operation", "endpoint", F.coalesce(logged, fallback_msgs).alias("messages")
     )
     routes = {r["endpoint"]: r["fallback_endpoint"] for r in read_table(spark, data_dir, "endpoints").select("endpoint", "fallback_endpoint").collect()}
-    out_path = work_path(spark, "fallback_attempts")
+    out_path = job_path(spark, data_dir, "fallback_attempts")
 
     def materialize(df: DataFrame) -> DataFrame:
         from pagesmith.session import checkpointed

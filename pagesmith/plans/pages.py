@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pagesmith.operators import fetch_reports, fields, normalize, reports
 from pagesmith.operators.inference import stamp_lineage
-from pagesmith.session import read_table, work_path
+from pagesmith.session import job_path, read_table
 from pagesmith.sources.archive import archived_pages, latest_good_fetch, write_archive
 from pagesmith.sources.fetch import url_manifest as _url_manifest
 
@@ -24,7 +24,7 @@ def url_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_latest_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's latest good fetch, written as Parquet partitioned by run and read back."""
     archive = latest_good_fetch(read_table(spark, data_dir, "fetches"))
-    return write_archive(archive, work_path(spark, "html_archive"))
+    return write_archive(archive, job_path(spark, data_dir, "html_archive"))
 
 
 def page_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def rules_extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     from pagesmith.schema import STAGED_SCHEMA
 
     rec = rules_records(spark, data_dir)
-    path = work_path(spark, "rules_staging")
+    path = job_path(spark, data_dir, "rules_staging")
     rec.select(*[f.name for f in STAGED_SCHEMA.fields]).write.mode("overwrite").option(
         "ignoreNullFields", False
     ).json(path)
@@ -265,5 +265,5 @@ def content_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("source_key").agg(F.min("label_text").alias("label_text"))
     )
     trained, preds = learn.train_and_predict(feats, labels, learn.content_type_pipeline())
-    learn.save(trained, work_path(spark, "models", "content_type_classifier"))
+    learn.save(trained, job_path(spark, data_dir, "models", "content_type_classifier"))
     return preds.select("source_key", F.col("predicted").alias("content_type"))

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesmith.operators import guardrails, usage
-from pagesmith.session import read_table, work_path
+from pagesmith.session import job_path, read_table
 from pagesmith.sources.tables import calls, endpoints, payloads
 
 
 def call_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usage log of record: appended to a date-partitioned log table, where each
     request id is kept once however often it is delivered or appended."""
-    return usage.append_to_log(calls(spark, data_dir), work_path(spark, "call_log"))
+    return usage.append_to_log(calls(spark, data_dir), job_path(spark, data_dir, "call_log"))
 
 
 def usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call with its logged bodies, appended to an audit table keyed by request id."""
     audit = usage.payload_audit(calls(spark, data_dir), payloads(spark, data_dir))
-    path = work_path(spark, "payload_audit")
+    path = job_path(spark, data_dir, "payload_audit")
     return append_by_request_id(audit, path)
 
 

@@ -86,3 +86,12 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(stem, "zip", root_dir=os.path.dirname(pkg_dir), base_dir="pagesmith")
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_FLAG, "true")
+
+
+def job_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A path below the shared root for one job's output over one input folder, so jobs
+    over different inputs never share a table."""
+    import hashlib
+
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    return work_path(spark, *parts, tag)

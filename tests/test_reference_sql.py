@@ -1,0 +1,93 @@
+"""Every job with reference SQL returns exactly what the SQL states, on the small
+tables and on the copy with nulls, repeated rows and repeated keys."""
+
+import pytest
+
+from pagesmith.plans import pages, records, replies, usage
+from pagesmith.streaming import archive_stream, usage_stream
+from tests.compare import assert_same, duck
+
+CASES = [
+    (records.extracted_pages, records.EXTRACTED_PAGES_SQL),
+    (records.extracted_authors, records.EXTRACTED_AUTHORS_SQL),
+    (records.extracted_sections, records.EXTRACTED_SECTIONS_SQL),
+    (records.extracted_quotes, records.EXTRACTED_QUOTES_SQL),
+    (records.extracted_ebook_chapters, records.EXTRACTED_EBOOK_CHAPTERS_SQL),
+    (records.extracted_ctas, records.EXTRACTED_CTAS_SQL),
+    (records.publish_extracted_tables, records.PUBLISHED_TABLE_COUNTS_SQL),
+    (records.section_topics, records.SECTION_TOPICS_SQL),
+    (records.attributed_quotes, records.ATTRIBUTED_QUOTES_SQL),
+    (records.cta_targets, records.CTA_TARGETS_SQL),
+    (records.latest_records, records.LATEST_VERSIONS_SQL),
+    (records.related_content_flat, records.RELATED_CONTENT_ITEMS_SQL),
+    (records.embedded_media_flat, records.EMBEDDED_MEDIA_ITEMS_SQL),
+    (records.compliance_flat, records.COMPLIANCE_SERVICES_SQL),
+    (records.author_directory, records.AUTHOR_DIRECTORY_SQL),
+    (records.speaker_leaderboard, records.SPEAKER_LEADERBOARD_SQL),
+    (records.cta_destinations, records.CTA_DESTINATIONS_SQL),
+    (records.language_content_mix, records.LANGUAGE_CONTENT_MIX_SQL),
+    (records.tag_cooccurrence, records.TAG_PAIRS_SQL),
+    (records.privacy_gaps, records.PRIVACY_GAPS_SQL),
+    (records.ebook_section_index, records.EBOOK_SECTION_INDEX_SQL),
+    (records.publish_calendar, records.PUBLISH_CALENDAR_SQL),
+    (records.duplicate_content_pages, records.DUPLICATE_BODIES_SQL),
+    (usage.call_log, usage.CALL_LOG_SQL),
+    (usage.usage_report, usage.USAGE_REPORT_SQL),
+    (usage.cost_attribution, usage.COST_BY_CALLER_ENDPOINT_SQL),
+    (usage.rate_limit_audit, usage.RATE_LIMIT_MINUTES_SQL),
+    (usage.late_log_rows, usage.LATE_LOG_ROWS_SQL),
+    (usage.caller_daily_spend, usage.CALLER_DAILY_SPEND_SQL),
+    (usage.top_spenders, usage.TOP_SPENDERS_SQL),
+    (usage.error_bursts, usage.ERROR_BURSTS_SQL),
+    (usage.usage_rollup, usage.USAGE_ROLLUP_SQL),
+    (usage.caller_sessions, usage.CALLER_SESSIONS_SQL),
+    (usage.token_budget_breaches, usage.TOKEN_BUDGET_BREACHES_SQL),
+    (usage.hot_pages_top, usage.HOT_PAGES_SQL),
+    (usage.page_extraction_cost, usage.PAGE_EXTRACTION_COST_SQL),
+    (usage.fallback_chains, usage.RETRY_CHAINS_SQL),
+    (usage.enrichment_coverage, usage.ENRICHMENT_COVERAGE_SQL),
+    (usage.payload_audit, usage.PAYLOAD_AUDIT_SQL),
+    (usage.content_filter, usage.BLOCKED_TERMS_SQL),
+    (pages.url_manifest, pages.URL_MANIFEST_SQL),
+    (pages.archive_latest_html, pages.LATEST_GOOD_FETCH_SQL),
+    (pages.page_sizes, pages.FETCH_SIZES_SQL),
+    (pages.page_change_log, pages.PAGE_CHANGES_SQL),
+    (pages.fetch_health, pages.FETCH_HEALTH_SQL),
+    (pages.run_counts, pages.RUN_COUNTS_SQL),
+    (pages.rerun_pending_extractions, pages.PENDING_EXTRACTIONS_SQL),
+    (replies.strip_fence, replies.FENCE_REMOVAL_SQL),
+    (usage_stream.usage_stream_minutely, usage_stream.MINUTE_USAGE_SQL),
+    (usage_stream.rate_limit_alerts_stream, usage_stream.CAP_BREACHES_SQL),
+    (archive_stream.fetch_archive_stream, pages.LATEST_GOOD_FETCH_ENTRY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, small_dir, odd_dir, job, sql):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for data_dir in (small_dir, odd_dir):
+        assert_same(job(spark, data_dir), duck(data_dir, sql))
+
+
+def _as_instants(df):
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import TimestampType
+
+    return df.select(
+        *[F.unix_micros(f.name).alias(f.name) if isinstance(f.dataType, TimestampType) else F.col(f.name) for f in df.schema.fields]
+    )
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
+    from tests.compare import rows
+
+    jobs = [usage.usage_report, records.extracted_pages, usage.rate_limit_audit, usage.caller_sessions, usage.late_log_rows]
+    try:
+        for job in jobs:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+            utc = rows(_as_instants(job(spark, small_dir)).toPandas())
+            spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+            local = rows(_as_instants(job(spark, small_dir)).toPandas())
+            assert utc == local, job.__name__
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
