@@ -3,7 +3,7 @@ rule-based field extraction and fetch reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesmith.operators import fetch_reports, fields, normalize, reports
@@ -267,3 +267,50 @@ def content_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     trained, preds = learn.train_and_predict(feats, labels, learn.content_type_pipeline())
     learn.save(trained, job_path(spark, data_dir, "models", "content_type_classifier"))
     return preds.select("source_key", F.col("predicted").alias("content_type"))
+
+
+def rules_vs_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the markup-rule record of each page's latest good fetch agrees with its
+    current model-made staged record, per field: pages compared, pages agreeing, rate.
+
+    Text fields are compared after white-space collapsing; list fields by their length.
+    Both sides are one row per key before the join, so the join is key-to-key."""
+    from pagesmith.functions.text import collapse_ws
+    from pagesmith.plans.records import records
+
+    def facts(df: DataFrame, prefix: str) -> DataFrame:
+        def n(c: str) -> Column:
+            return F.coalesce(F.size(c), F.lit(0)).cast("string")
+
+        return df.select(
+            F.col("_pipeline.source_key").alias("source_key"),
+            F.struct(
+                collapse_ws(F.col("page_metadata.title")).alias("title"),
+                F.col("page_metadata.content_type").alias("content_type"),
+                F.lower(F.col("page_metadata.language")).alias("language"),
+                F.col("page_metadata.publish_date").alias("publish_date"),
+                collapse_ws(F.col("content_body.headline")).alias("headline"),
+                n("content_body.sections").alias("n_sections"),
+                n("content_body.quotes").alias("n_quotes"),
+                n("authors").alias("n_authors"),
+                n("calls_to_action").alias("n_ctas"),
+                n("ebook_structure.chapters").alias("n_chapters"),
+            ).alias(prefix),
+        )
+
+    rules = facts(rules_records(spark, data_dir), "r")
+    model = facts(records(spark, data_dir), "m")
+    names = ["title", "content_type", "language", "publish_date", "headline",
+             "n_sections", "n_quotes", "n_authors", "n_ctas", "n_chapters"]
+    joined = rules.join(model, "source_key", "inner")
+    per_field = joined.select(
+        "source_key",
+        F.explode(F.array(*[
+            F.struct(F.lit(n).alias("field"), F.col(f"r.{n}").eqNullSafe(F.col(f"m.{n}")).alias("agree"))
+            for n in names
+        ])).alias("x"),
+    )
+    return per_field.groupBy(F.col("x.field").alias("field")).agg(
+        F.countDistinct("source_key").alias("pages"),
+        F.countDistinct(F.when(F.col("x.agree"), F.col("source_key"))).alias("agreeing"),
+    ).withColumn("agreement", F.col("agreeing") / F.col("pages"))
