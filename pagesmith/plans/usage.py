@@ -17,75 +17,78 @@ def call_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.usage_report(calls(spark, data_dir))
+    return usage.usage_report(calls(spark, data_dir, ["caller", "endpoint", "ts", "status_code", "input_tokens", "output_tokens", "latency_ms"]))
 
 
 def cost_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.cost_attribution(calls(spark, data_dir), endpoints(spark, data_dir))
+    return usage.cost_attribution(calls(spark, data_dir, ["caller", "endpoint", "input_tokens", "output_tokens"]), endpoints(spark, data_dir))
 
 
 def rate_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.rate_limit_audit(calls(spark, data_dir), endpoints(spark, data_dir))
+    return usage.rate_limit_audit(calls(spark, data_dir, ["endpoint", "ts", "input_tokens", "output_tokens"]), endpoints(spark, data_dir))
 
 
 def late_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.late_log_rows(calls(spark, data_dir))
+    return usage.late_log_rows(calls(spark, data_dir, ["ts", "logged_at"]))
 
 
 def latency_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.latency_quantiles_approx(calls(spark, data_dir))
+    return usage.latency_quantiles_approx(calls(spark, data_dir, ["endpoint", "ts", "latency_ms"]))
 
 
 def distinct_callers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.distinct_callers_approx(calls(spark, data_dir))
+    return usage.distinct_callers_approx(calls(spark, data_dir, ["endpoint", "ts", "caller"]))
 
 
 def caller_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.caller_daily_spend(calls(spark, data_dir), endpoints(spark, data_dir))
+    return usage.caller_daily_spend(calls(spark, data_dir, ["caller", "ts", "endpoint", "input_tokens", "output_tokens"]), endpoints(spark, data_dir))
 
 
 def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.top_spenders(calls(spark, data_dir), endpoints(spark, data_dir))
+    return usage.top_spenders(calls(spark, data_dir, ["caller", "endpoint", "input_tokens", "output_tokens"]), endpoints(spark, data_dir))
 
 
 def error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.error_bursts(calls(spark, data_dir))
+    return usage.error_bursts(calls(spark, data_dir, ["endpoint", "ts", "status_code", "input_tokens", "output_tokens"]))
 
 
 def usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.usage_rollup(calls(spark, data_dir))
+    return usage.usage_rollup(calls(spark, data_dir, ["endpoint", "operation", "status_code", "input_tokens", "output_tokens"]))
 
 
 def caller_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.caller_sessions(calls(spark, data_dir))
+    return usage.caller_sessions(calls(spark, data_dir, ["caller", "ts", "input_tokens", "output_tokens"]))
 
 
 def token_budget_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.token_budget_breaches(calls(spark, data_dir))
+    return usage.token_budget_breaches(calls(spark, data_dir, ["caller", "ts", "input_tokens", "output_tokens"]))
 
 
 def hot_pages_top(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.hot_pages_top(calls(spark, data_dir))
+    return usage.hot_pages_top(calls(spark, data_dir, ["operation", "source_key", "caller"]))
 
 
 def page_extraction_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.page_extraction_cost(calls(spark, data_dir), endpoints(spark, data_dir))
+    return usage.page_extraction_cost(calls(spark, data_dir, ["operation", "source_key", "endpoint", "status_code", "input_tokens", "output_tokens"]), endpoints(spark, data_dir))
 
 
 def fallback_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.fallback_chains(calls(spark, data_dir))
+    return usage.fallback_chains(calls(spark, data_dir, ["parent_request_id", "endpoint", "status_code", "caller", "operation"]))
 
 
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = read_table(spark, data_dir, "staged_records").select(
         F.col("_pipeline.source_key").alias("source_key")
     ).distinct()
-    return usage.enrichment_coverage(keys, calls(spark, data_dir))
+    return usage.enrichment_coverage(keys, calls(spark, data_dir, ["source_key", "status_code", "operation"]))
 
 
 def payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call with its logged bodies, appended to an audit table keyed by request id."""
-    audit = usage.payload_audit(calls(spark, data_dir), payloads(spark, data_dir))
+    audit = usage.payload_audit(
+        calls(spark, data_dir, ["ts", "caller", "endpoint", "operation", "status_code"]),
+        payloads(spark, data_dir, ["request_body", "response_body"]),
+    )
     path = job_path(spark, data_dir, "payload_audit")
     return append_by_request_id(audit, path)
 
@@ -105,15 +108,15 @@ def append_by_request_id(rows: DataFrame, path: str) -> DataFrame:
 
 
 def redact_pii(spark: SparkSession, data_dir: str) -> DataFrame:
-    return guardrails.redact_pii(payloads(spark, data_dir))
+    return guardrails.redact_pii(payloads(spark, data_dir, ["request_body"]))
 
 
 def content_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    return guardrails.content_filter(payloads(spark, data_dir), read_table(spark, data_dir, "lexicon"))
+    return guardrails.content_filter(payloads(spark, data_dir, ["request_body"]), read_table(spark, data_dir, "lexicon"))
 
 
 def pii_exposure_by_caller(spark: SparkSession, data_dir: str) -> DataFrame:
-    return guardrails.pii_exposure_by_caller(payloads(spark, data_dir), calls(spark, data_dir))
+    return guardrails.pii_exposure_by_caller(payloads(spark, data_dir, ["request_body"]), calls(spark, data_dir, ["caller"]))
 
 
 # ---------------------------------------------------------------------------------------
