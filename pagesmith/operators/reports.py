@@ -1,6 +1,6 @@
 """Queries over the normalized tables and current records.
 
-The first three are the reference content queries (section topics, attributed quotes,
+The first three are the core content queries (section topics, attributed quotes,
 call-to-action targets); the rest summarise current records. Wide page text is never
 carried into a join or sort: only the columns a report needs are projected first.
 """

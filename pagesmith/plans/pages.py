@@ -181,7 +181,7 @@ def rerun_pending_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, raw tables as views) stating what each job returns.
+# SQL stating what each job returns (DuckDB, with the raw tables as views).
 
 _GOOD_FETCH_SQL = "status_code = 200 AND html IS NOT NULL AND length(html) > 0"
 

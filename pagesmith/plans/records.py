@@ -176,7 +176,7 @@ def duplicate_content_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, raw tables as views) stating what each job returns.
+# SQL stating what each job returns (DuckDB, with the raw tables as views).
 
 CURRENT_RECORDS_SQL = """
 WITH distinct_records AS (SELECT DISTINCT * FROM staged_records),

@@ -120,7 +120,7 @@ def pii_exposure_by_caller(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, raw tables as views) stating what each job returns.
+# SQL stating what each job returns (DuckDB, with the raw tables as views).
 
 CALLS_SQL = "WITH calls AS (SELECT DISTINCT * FROM model_calls)\n"
 _DAY_SQL = "CAST(timezone('UTC', ts) AS DATE)"

@@ -75,7 +75,7 @@ def rate_limit_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, raw tables as views): the final tables equal these batch results.
+# SQL stating the final tables (DuckDB, with the raw tables as views): they equal these batch results.
 MINUTE_USAGE_SQL = """
 WITH calls AS (SELECT DISTINCT * FROM model_calls)
 SELECT endpoint, (date_trunc('minute', timezone('UTC', ts)) AT TIME ZONE 'UTC') AS minute, count(*) AS calls,

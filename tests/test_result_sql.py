@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL states, on the small
+"""Every job with a SQL statement of its result returns exactly what the SQL states, on the small
 tables and on the copy with nulls, repeated rows and repeated keys."""
 
 import pytest
@@ -63,7 +63,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small_dir, odd_dir, job, sql):
+def test_matches_result_sql(spark, small_dir, odd_dir, job, sql):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     for data_dir in (small_dir, odd_dir):
         assert_same(job(spark, data_dir), duck(data_dir, sql))
