@@ -43,9 +43,34 @@ def classify_by_keywords(text: Column, keywords: dict[str, list[str]]) -> Column
     return F.struct(F.when(hits > 0, best["label"]).alias("topic"), F.coalesce(hits, F.lit(0)).alias("hits"))
 
 
+def _keyed(records: DataFrame, text: Column, *cols: Column) -> DataFrame:
+    """Records with a ``key`` naming each (page key, text) pair, for the join path."""
+    base = records.select(F.col("_pipeline.source_key").alias("source_key"), text.alias("text"), *cols)
+    return base.withColumn("key", F.concat_ws("#", "source_key", F.sha2(F.coalesce("text", F.lit("")), 256)))
+
+
+def _topic_by_join(records: DataFrame, lexicon: DataFrame, text: Column) -> DataFrame:
+    """``(source_key, topic, hits)`` per record for a topic lexicon of any size."""
+    from pagesmith.operators.lexicon import term_table, word_hits
+
+    keyed = _keyed(records, text)
+    hits = word_hits(keyed.select("key", "text").distinct(), term_table(lexicon, "topic", lower=True), False)
+    per = hits.groupBy("key", "label").agg(F.sum("hits").alias("h"))
+    best = per.groupBy("key").agg(F.min(F.struct((-F.col("h")).alias("neg"), F.col("label"))).alias("b"))
+    return keyed.join(best, "key", "left").select(
+        "source_key",
+        F.when(F.col("text") != "", F.col("b.label")).alias("topic"),
+        F.when(F.col("text") != "", F.coalesce(-F.col("b.neg"), F.lit(0))).otherwise(F.lit(0)).cast("int").alias("hits"),
+    )
+
+
 def ai_classify_topics(records: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Topic of each record from the lexicon's topic keywords, over lower-cased section text."""
+    from pagesmith.operators.lexicon import fits_in_plan
+
     text = F.lower(bodies("\n"))
+    if not fits_in_plan(lexicon, "topic"):
+        return _topic_by_join(records, lexicon, text)
     c = classify_by_keywords(text, topic_keywords(lexicon))
     return records.select(
         F.col("_pipeline.source_key").alias("source_key"),
@@ -89,9 +114,32 @@ def entity_struct(text: Column, terms: dict[str, list[str]], types: list[str]) -
     return F.struct(*fields)
 
 
+def _caseless_term_table(lexicon: DataFrame, kind: str) -> DataFrame:
+    """``(label, term)`` with terms equal ignoring case collapsed to the smallest spelling."""
+    from pagesmith.operators.lexicon import term_table
+
+    t = term_table(lexicon, kind, lower=False)
+    return t.groupBy("label", F.lower("term").alias("_l")).agg(F.min("term").alias("term")).select("label", "term")
+
+
+def _entities_by_join(records: DataFrame, lexicon: DataFrame, types: list[str]) -> DataFrame:
+    from pagesmith.operators.lexicon import word_hits
+
+    keyed = _keyed(records, page_text())
+    terms = _caseless_term_table(lexicon, "entity").where(F.col("label").isin(types))
+    found = word_hits(keyed.select("key", "text").distinct(), terms, True)
+    per = found.groupBy("key").agg(*[F.array_sort(F.collect_set(F.when(F.col("label") == t, F.col("term")))).alias(t) for t in types])
+    ents = F.struct(*[F.coalesce(F.col(t), F.array().cast("array<string>")).alias(t) for t in types])
+    return keyed.join(per, "key", "left").select("source_key", F.to_json(ents).alias("entities"))
+
+
 def ai_extract_entities(records: DataFrame, lexicon: DataFrame, types: list[str] | None = None) -> DataFrame:
     """Entities of each record as compact JSON keyed by type, from the lexicon's term lists."""
+    from pagesmith.operators.lexicon import fits_in_plan
+
     types = list(types or DEFAULT_ENTITY_TYPES)
+    if not fits_in_plan(lexicon, "entity"):
+        return _entities_by_join(records, lexicon, types)
     ents = entity_struct(page_text(), caseless_terms(lexicon, "entity", types), types)
     return records.select(F.col("_pipeline.source_key").alias("source_key"), F.to_json(ents).alias("entities"))
 
@@ -108,6 +156,16 @@ def entity_report(entities: DataFrame, types: list[str] | None = None) -> DataFr
 
 def competitor_mentions(records: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Mentions of each lexicon competitor per record (case-insensitive, word-bounded)."""
+    from pagesmith.operators.lexicon import fits_in_plan, word_hits
+
+    if not fits_in_plan(lexicon, "competitor"):
+        keyed = _keyed(records, page_text(), F.col("page_metadata.source_url").alias("source_url"))
+        terms = _caseless_term_table(lexicon, "competitor").select(F.lit("competitor").alias("label"), "term")
+        terms = terms.groupBy("label", F.lower("term").alias("_l")).agg(F.min("term").alias("term")).select("label", "term")
+        hits = word_hits(keyed.select("key", "text").distinct(), terms, True)
+        return keyed.join(hits, "key").select(
+            "source_key", "source_url", F.col("term").alias("competitor"), F.col("hits").cast("int").alias("mentions")
+        )
     comps = sorted({t for ts in caseless_terms(lexicon, "competitor").values() for t in ts}, key=str)
     # collapse again across labels, ignoring case
     smallest: dict[str, str] = {}
