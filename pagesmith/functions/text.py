@@ -24,13 +24,22 @@ def term_pattern(term: str, ignore_case: bool = False) -> str:
     return flags + _EDGE_BEFORE + literal(term) + _EDGE_AFTER
 
 
+def _may_contain(text: Column, term: str, ignore_case: bool) -> Column:
+    """Cheap literal pre-check: the regex only runs where the term occurs as a substring."""
+    if ignore_case:
+        return F.instr(F.lower(text), term.lower()) > 0
+    return F.instr(text, term) > 0
+
+
 def count_term(text: Column, term: str, ignore_case: bool = False) -> Column:
     """Non-overlapping, word-bounded occurrences of ``term`` in ``text`` (0 for null text)."""
-    return F.coalesce(F.regexp_count(text, F.lit(term_pattern(term, ignore_case))), F.lit(0))
+    counted = F.regexp_count(text, F.lit(term_pattern(term, ignore_case)))
+    return F.coalesce(F.when(_may_contain(text, term, ignore_case), counted).otherwise(F.lit(0)), F.lit(0))
 
 
 def has_term(text: Column, term: str, ignore_case: bool = False) -> Column:
-    return F.coalesce(text.rlike(term_pattern(term, ignore_case)), F.lit(False))
+    found = text.rlike(term_pattern(term, ignore_case))
+    return F.coalesce(F.when(_may_contain(text, term, ignore_case), found).otherwise(F.lit(False)), F.lit(False))
 
 
 def collapse_ws(text: Column) -> Column:

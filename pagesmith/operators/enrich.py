@@ -39,8 +39,12 @@ def classify_by_keywords(text: Column, keywords: dict[str, list[str]]) -> Column
             hits = hits + count_term(text, kw)
         scores.append(F.struct((-hits).alias("neg"), F.lit(label).alias("label")))
     best = F.array_min(F.array(*scores))
-    hits = (-best["neg"]).cast("int")
-    return F.struct(F.when(hits > 0, best["label"]).alias("topic"), F.coalesce(hits, F.lit(0)).alias("hits"))
+    # one evaluation of ``best``: a null label marks "no hits"
+    return F.transform(
+        F.array(best), lambda b: F.struct(
+            F.when(b["neg"] < 0, b["label"]).alias("topic"), F.coalesce((-b["neg"]).cast("int"), F.lit(0)).alias("hits")
+        )
+    )[0]
 
 
 def _keyed(records: DataFrame, text: Column, *cols: Column) -> DataFrame:
@@ -71,11 +75,14 @@ def ai_classify_topics(records: DataFrame, lexicon: DataFrame) -> DataFrame:
     text = F.lower(bodies("\n"))
     if not fits_in_plan(lexicon, "topic"):
         return _topic_by_join(records, lexicon, text)
-    c = classify_by_keywords(text, topic_keywords(lexicon))
-    return records.select(
-        F.col("_pipeline.source_key").alias("source_key"),
-        F.when(text != "", c["topic"]).alias("topic"),
-        F.when(text != "", c["hits"]).otherwise(F.lit(0)).cast("int").alias("hits"),
+    # the text is its own projection, so it is built once per record, not once per keyword
+    staged = records.select(F.col("_pipeline.source_key").alias("source_key"), text.alias("_text"))
+    t = F.col("_text")
+    scored = staged.select("source_key", "_text", classify_by_keywords(t, topic_keywords(lexicon)).alias("_c"))
+    return scored.select(
+        "source_key",
+        F.when(t != "", F.col("_c.topic")).alias("topic"),
+        F.when(t != "", F.col("_c.hits")).otherwise(F.lit(0)).cast("int").alias("hits"),
     )
 
 
@@ -140,8 +147,9 @@ def ai_extract_entities(records: DataFrame, lexicon: DataFrame, types: list[str]
     types = list(types or DEFAULT_ENTITY_TYPES)
     if not fits_in_plan(lexicon, "entity"):
         return _entities_by_join(records, lexicon, types)
-    ents = entity_struct(page_text(), caseless_terms(lexicon, "entity", types), types)
-    return records.select(F.col("_pipeline.source_key").alias("source_key"), F.to_json(ents).alias("entities"))
+    staged = records.select(F.col("_pipeline.source_key").alias("source_key"), page_text().alias("_text"))
+    ents = entity_struct(F.col("_text"), caseless_terms(lexicon, "entity", types), types)
+    return staged.select("source_key", F.to_json(ents).alias("entities"))
 
 
 def entity_report(entities: DataFrame, types: list[str] | None = None) -> DataFrame:
@@ -173,14 +181,15 @@ def competitor_mentions(records: DataFrame, lexicon: DataFrame) -> DataFrame:
         if t.lower() not in smallest or t < smallest[t.lower()]:
             smallest[t.lower()] = t
     comps = sorted(smallest.values())
-    text = page_text()
+    staged = records.select(
+        F.col("_pipeline.source_key").alias("source_key"),
+        F.col("page_metadata.source_url").alias("source_url"),
+        page_text().alias("_text"),
+    )
+    text = F.col("_text")
     counts = F.array(*[F.struct(F.lit(c).alias("competitor"), count_term(text, c, ignore_case=True).alias("mentions")) for c in comps]) if comps else F.array()
     return (
-        records.select(
-            F.col("_pipeline.source_key").alias("source_key"),
-            F.col("page_metadata.source_url").alias("source_url"),
-            F.explode(counts).alias("m"),
-        )
+        staged.select("source_key", "source_url", F.explode(counts).alias("m"))
         .where(F.col("m.mentions") > 0)
         .select("source_key", "source_url", "m.competitor", F.col("m.mentions").cast("int").alias("mentions"))
     )
@@ -192,14 +201,15 @@ def topic_report(records: DataFrame, lexicon: DataFrame) -> DataFrame:
     Per-topic counts come from a partially aggregated ``groupBy`` (topics are few and
     hot) and join back as a checked-size small side, not through a window on the topic.
     """
-    text = F.lower(bodies("\n"))
-    c = classify_by_keywords(text, topic_keywords(lexicon))
-    rows = records.select(
+    staged = records.select(
         F.col("_pipeline.source_key").alias("source_key"),
         F.col("page_metadata.source_url").alias("source_url"),
         F.col("page_metadata.title").alias("title"),
-        F.when(text != "", c["topic"]).alias("topic"),
+        F.lower(bodies("\n")).alias("_text"),
     )
+    text = F.col("_text")
+    scored = staged.select("*", classify_by_keywords(text, topic_keywords(lexicon)).alias("_c"))
+    rows = scored.select("source_key", "source_url", "title", F.when(text != "", F.col("_c.topic")).alias("topic"))
     counts = rows.groupBy(F.col("topic").alias("_topic")).agg(F.count(F.lit(1)).alias("n_pages_in_topic"))
     return rows.join(small_side(counts), F.col("topic").eqNullSafe(F.col("_topic")), "inner").select(
         "source_key", "source_url", "title", "topic", "n_pages_in_topic"

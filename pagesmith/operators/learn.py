@@ -97,11 +97,12 @@ def topic_features(records: DataFrame, keywords: dict[str, list[str]]) -> DataFr
     text = F.lower(
         F.concat_ws("\n", page_text(), points, quotes, F.col("page_metadata.meta_description"), labels, key_words)
     )
+    staged = records.select(F.col("_pipeline.source_key").alias("source_key"), text.alias("_text"))
     hits = [
-        sum((count_term(text, k) for k in keywords[label]), F.lit(0)).cast("double").alias(f"hits_{i}")
+        sum((count_term(F.col("_text"), k) for k in keywords[label]), F.lit(0)).cast("double").alias(f"hits_{i}")
         for i, label in enumerate(sorted(keywords))
     ]
-    return records.select(F.col("_pipeline.source_key").alias("source_key"), *hits)
+    return staged.select("source_key", *hits)
 
 
 def topic_shares(features: DataFrame, n_labels: int) -> DataFrame:
