@@ -113,15 +113,26 @@ def page_extraction_cost(calls: DataFrame, endpoints: DataFrame) -> DataFrame:
     )
 
 
+def top_per_group(df: DataFrame, group: str, order: list[Column], k: int, spread: int = 64,
+                  salt_by: str | None = None) -> DataFrame:
+    """The first ``k`` rows of each ``group`` by ``order`` (ties broken by the order's last
+    term), with ``rank`` from 1.
+
+    Skew-safe in two passes: rows are first ranked within (group, salt) slices, where
+    the salt spreads a large group over ``spread`` tasks, and only each slice's first
+    ``k`` rows go on to the final per-group ranking, so no task sees a whole hot group."""
+    salt = F.pmod(F.xxhash64(F.col(salt_by or group)), F.lit(spread))
+    w1 = Window.partitionBy(group, "_salt").orderBy(*order)
+    local = df.withColumn("_salt", salt).withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k)
+    w2 = Window.partitionBy(group).orderBy(*order)
+    return local.withColumn("rank", F.row_number().over(w2).cast("int")).where(F.col("rank") <= k).drop("_salt", "_r")
+
+
 def top_spenders(calls: DataFrame, endpoints: DataFrame, k: int = 5) -> DataFrame:
     """For each priced endpoint, the ``k`` callers who spent most (ties by caller)."""
     parts = _priced_parts(calls, endpoints, ["caller"]).where(F.col("cost").isNotNull())
-    w = Window.partitionBy("endpoint").orderBy(F.col("cost").desc(), F.col("caller").asc())
-    return (
-        parts.withColumn("rank", F.row_number().over(w).cast("int"))
-        .where(F.col("rank") <= k)
-        .select("endpoint", "rank", "caller", F.col("cost").cast("long").alias("cost_micros"))
-    )
+    top = top_per_group(parts, "endpoint", [F.col("cost").desc(), F.col("caller").asc()], k, salt_by="caller")
+    return top.select("endpoint", "rank", "caller", F.col("cost").cast("long").alias("cost_micros"))
 
 
 def rate_limit_audit(calls: DataFrame, endpoints: DataFrame) -> DataFrame:
