@@ -53,16 +53,18 @@ def _keyed(records: DataFrame, text: Column, *cols: Column) -> DataFrame:
     return base.withColumn("key", F.concat_ws("#", "source_key", F.sha2(F.coalesce("text", F.lit("")), 256)))
 
 
-def _topic_by_join(records: DataFrame, lexicon: DataFrame, text: Column) -> DataFrame:
-    """``(source_key, topic, hits)`` per record for a topic lexicon of any size."""
+def _topic_by_join(records: DataFrame, lexicon: DataFrame, text: Column, *extra: Column) -> DataFrame:
+    """``(source_key, *extra, topic, hits)`` per record for a topic lexicon of any size."""
     from pagesmith.operators.lexicon import term_table, word_hits
 
-    keyed = _keyed(records, text)
+    keyed = _keyed(records, text, *extra)
     hits = word_hits(keyed.select("key", "text").distinct(), term_table(lexicon, "topic", lower=True), False)
     per = hits.groupBy("key", "label").agg(F.sum("hits").alias("h"))
     best = per.groupBy("key").agg(F.min(F.struct((-F.col("h")).alias("neg"), F.col("label"))).alias("b"))
+    names = [c for c in keyed.columns if c not in ("source_key", "text", "key")]
     return keyed.join(best, "key", "left").select(
         "source_key",
+        *names,
         F.when(F.col("text") != "", F.col("b.label")).alias("topic"),
         F.when(F.col("text") != "", F.coalesce(-F.col("b.neg"), F.lit(0))).otherwise(F.lit(0)).cast("int").alias("hits"),
     )
@@ -201,15 +203,16 @@ def topic_report(records: DataFrame, lexicon: DataFrame) -> DataFrame:
     Per-topic counts come from a partially aggregated ``groupBy`` (topics are few and
     hot) and join back as a checked-size small side, not through a window on the topic.
     """
-    staged = records.select(
-        F.col("_pipeline.source_key").alias("source_key"),
-        F.col("page_metadata.source_url").alias("source_url"),
-        F.col("page_metadata.title").alias("title"),
-        F.lower(bodies("\n")).alias("_text"),
-    )
-    text = F.col("_text")
-    scored = staged.select("*", classify_by_keywords(text, topic_keywords(lexicon)).alias("_c"))
-    rows = scored.select("source_key", "source_url", "title", F.when(text != "", F.col("_c.topic")).alias("topic"))
+    from pagesmith.operators.lexicon import fits_in_plan
+
+    url, title = F.col("page_metadata.source_url").alias("source_url"), F.col("page_metadata.title").alias("title")
+    if not fits_in_plan(lexicon, "topic"):
+        rows = _topic_by_join(records, lexicon, F.lower(bodies("\n")), url, title).drop("hits")
+    else:
+        staged = records.select(F.col("_pipeline.source_key").alias("source_key"), url, title, F.lower(bodies("\n")).alias("_text"))
+        text = F.col("_text")
+        scored = staged.select("*", classify_by_keywords(text, topic_keywords(lexicon)).alias("_c"))
+        rows = scored.select("source_key", "source_url", "title", F.when(text != "", F.col("_c.topic")).alias("topic"))
     counts = rows.groupBy(F.col("topic").alias("_topic")).agg(F.count(F.lit(1)).alias("n_pages_in_topic"))
     return rows.join(small_side(counts), F.col("topic").eqNullSafe(F.col("_topic")), "inner").select(
         "source_key", "source_url", "title", "topic", "n_pages_in_topic"
