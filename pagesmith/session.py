@@ -30,9 +30,13 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Version of the folder layout below the shared root.
+LAYOUT = "v1"
+
+
 def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     """A path below the shared root. ``fresh=True`` appends a unique run folder."""
-    path = "/".join([shared_root(spark), "pagesmith", *parts])
+    path = "/".join([shared_root(spark), "pagesmith", LAYOUT, *parts])
     if fresh:
         path = f"{path}/run-{uuid.uuid4().hex[:12]}"
     return path
