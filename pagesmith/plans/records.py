@@ -69,10 +69,43 @@ def publish_extracted_tables(spark: SparkSession, data_dir: str, namespace: str
     return out
 
 
+def _narrow_records(spark: SparkSession, data_dir: str, *cols) -> DataFrame:
+    """Current records resolved once and cut to the columns a two-sided query needs,
+    checkpointed so both sides of its join read them instead of resolving twice."""
+    from pagesmith.session import checkpointed
+
+    return checkpointed(records(spark, data_dir).select(*cols))
+
+
 def section_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """First content query: section headings and key points by content type and page."""
-    recs = records(spark, data_dir)
-    return reports.section_topics(normalize.extracted_pages(recs), normalize.extracted_sections(recs))
+    recs = _narrow_records(
+        spark, data_dir,
+        F.struct(
+            F.col("page_metadata.source_url").alias("source_url"),
+            F.col("page_metadata.title").alias("title"),
+            F.col("page_metadata.content_type").alias("content_type"),
+        ).alias("page_metadata"),
+        F.struct(
+            F.transform(
+                "content_body.sections",
+                lambda x: F.struct(x["heading"].alias("heading"), x["key_points"].alias("key_points")),
+            ).alias("sections")
+        ).alias("content_body"),
+    )
+    pages_side = recs.select(
+        F.col("page_metadata.source_url").alias("url"),
+        F.col("page_metadata.title").alias("title"),
+        F.col("page_metadata.content_type").alias("content_type"),
+    )
+    sections_side = recs.select(
+        F.col("page_metadata.source_url").alias("page_url"),
+        F.posexplode_outer("content_body.sections").alias("section_order", "s"),
+    ).select(
+        "page_url", F.col("section_order").cast("int").alias("section_order"),
+        F.col("s.heading").alias("heading"), F.col("s.key_points").alias("key_points"),
+    )
+    return reports.section_topics(pages_side, sections_side)
 
 
 def attributed_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +115,9 @@ def attributed_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cta_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Third content query: calls to action labelled by their page's title."""
-    recs = records(spark, data_dir)
-    return reports.cta_targets(normalize.extracted_ctas(recs), normalize.extracted_pages(recs))
+    recs = _narrow_records(spark, data_dir, "page_metadata", "calls_to_action")
+    pages_side = recs.select(F.col("page_metadata.source_url").alias("url"), F.col("page_metadata.title").alias("title"))
+    return reports.cta_targets(normalize.extracted_ctas(recs), pages_side)
 
 
 def related_content_flat(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,3 +101,14 @@ def test_classifiers_report_holdout_accuracy(spark, mid_dir):
     assert {r.topic for r in topics.collect()} <= labels
     keys = read_table(spark, mid_dir, "staged_records").select("_pipeline.source_key").distinct().count()
     assert topics.count() == keys
+
+
+def test_content_queries_are_ordered(spark, mid_dir):
+    from pagesmith.plans import records
+
+    types = [r.content_type for r in records.section_topics(spark, mid_dir).collect()]
+    key = [(t is not None, t or "") for t in types]
+    assert key == sorted(key)
+    titles = [r.source_page for r in records.cta_targets(spark, mid_dir).collect()]
+    key = [(t is not None, t or "") for t in titles]
+    assert key == sorted(key)
