@@ -51,8 +51,16 @@ def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     from pagesmith.operators.lexicon import topic_keywords
     from pagesmith.session import job_path
 
-    keywords = topic_keywords(_lexicon(spark, data_dir))
-    feats = learn.topic_features(records(spark, data_dir), keywords)
+    from pagesmith.operators.lexicon import fits_in_plan, term_table
+
+    lex = _lexicon(spark, data_dir)
+    if fits_in_plan(lex, "topic"):
+        keywords = topic_keywords(lex)
+        feats = learn.topic_features(records(spark, data_dir), keywords)
+    else:
+        feats = learn.topic_features(records(spark, data_dir), None, lex)
+        names = sorted(r["label"] for r in term_table(lex, "topic", lower=True).select("label").distinct().collect())
+        keywords = {n: [] for n in names}
     feats = feats.groupBy("source_key").agg(*[F.max(c).alias(c) for c in feats.columns if c != "source_key"])
     feats = learn.topic_shares(feats, len(keywords))
     labels = enrich.human_topics(read_table(spark, data_dir, "topic_labels")).where(
