@@ -27,8 +27,9 @@ Transport = Callable[[str, dict, float], tuple[int, str]]
 
 
 def url_manifest(manifest: DataFrame) -> DataFrame:
-    """One URL per page key: trimmed, empty dropped, the smallest (code-point order) kept."""
-    url = F.nullif(F.trim("url"), F.lit(""))
+    """One URL per page key: surrounding white space removed, empty dropped, the smallest
+    (code-point order) kept."""
+    url = F.nullif(F.regexp_replace("url", r"^\s+|\s+$", ""), F.lit(""))
     return (
         manifest.select("source_key", url.alias("url"))
         .where(F.col("url").isNotNull())
