@@ -269,12 +269,12 @@ FROM cur, LATERAL (SELECT unnest(CASE WHEN len(calls_to_action) > 0 THEN calls_t
 
 PUBLISHED_TABLE_COUNTS_SQL = CURRENT_RECORDS_SQL + """
 SELECT 'extracted_pages' AS table_name, count(*) AS n_rows FROM cur
-UNION ALL SELECT 'extracted_authors', sum(greatest(coalesce(len(authors), 0), 1)) FROM cur
-UNION ALL SELECT 'extracted_sections', sum(greatest(coalesce(len(content_body.sections), 0), 1)) FROM cur
-UNION ALL SELECT 'extracted_quotes', sum(greatest(coalesce(len(content_body.quotes), 0), 1)) FROM cur
-UNION ALL SELECT 'extracted_ebook_chapters', coalesce(sum(greatest(coalesce(len(ebook_structure.chapters), 0), 1)), 0)
+UNION ALL SELECT 'extracted_authors', CAST(sum(greatest(coalesce(len(authors), 0), 1)) AS BIGINT) FROM cur
+UNION ALL SELECT 'extracted_sections', CAST(sum(greatest(coalesce(len(content_body.sections), 0), 1)) AS BIGINT) FROM cur
+UNION ALL SELECT 'extracted_quotes', CAST(sum(greatest(coalesce(len(content_body.quotes), 0), 1)) AS BIGINT) FROM cur
+UNION ALL SELECT 'extracted_ebook_chapters', CAST(coalesce(sum(greatest(coalesce(len(ebook_structure.chapters), 0), 1)), 0) AS BIGINT)
           FROM cur WHERE page_metadata.content_type = 'ebook_toc'
-UNION ALL SELECT 'extracted_ctas', sum(greatest(coalesce(len(calls_to_action), 0), 1)) FROM cur
+UNION ALL SELECT 'extracted_ctas', CAST(sum(greatest(coalesce(len(calls_to_action), 0), 1)) AS BIGINT) FROM cur
 """
 
 SECTION_TOPICS_SQL = (
