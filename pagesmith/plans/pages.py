@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesmith.operators import fetch_reports, fields, normalize, reports
+from pagesmith.operators import fetch_reports, fields, reports
 from pagesmith.operators.inference import stamp_lineage
 from pagesmith.session import job_path, read_table
 from pagesmith.sources.archive import archived_pages, latest_good_fetch, write_archive

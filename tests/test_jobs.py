@@ -4,7 +4,6 @@ aggregates within their bounds, and the learned classifiers' held-out accuracy."
 
 import json
 import math
-from collections import Counter
 
 from pyspark.sql import functions as F
 
