@@ -316,8 +316,10 @@ def fallback_chains(calls: DataFrame) -> DataFrame:
 
     A chain starts at a call with no parent and follows the retry whose parent is the
     previous call. Chains are extended one hop per round with an equi-join on the
-    request id, so the work is distributed and rounds stop when no chain grows; the
-    chain table is checkpointed each round, so a round never recomputes earlier ones.
+    request id, so the work is distributed and rounds stop when no chain grows. Chains
+    that stop are set aside, and only the growing ones are checkpointed for the next
+    round, so each round works on the chains still open and never recomputes earlier
+    rounds.
     """
     from pagesmith.session import checkpointed
 
@@ -328,29 +330,35 @@ def fallback_chains(calls: DataFrame) -> DataFrame:
         .groupBy(F.col("parent_request_id").alias("cur"))
         .agg(F.min_by(F.struct("request_id", "endpoint", "status_code"), F.col("request_id")).alias("n"))
     )
+    nxt = checkpointed(nxt)
     chains = calls.where(F.col("parent_request_id").isNull()).select(
         "request_id", "caller", "operation",
         F.col("request_id").alias("cur"),
         F.array("endpoint").alias("endpoints"),
         F.array("request_id").alias("seen"),
         F.col("status_code").alias("final_status"),
-        F.lit(True).alias("open"),
     )
+    finished: list[DataFrame] = []
     while True:
         step = chains.join(nxt, "cur", "left")
-        grows = F.col("open") & F.col("n").isNotNull() & ~F.array_contains("seen", F.col("n.request_id"))
-        chains = step.select(
-            "request_id", "caller", "operation",
-            F.when(grows, F.col("n.request_id")).otherwise(F.col("cur")).alias("cur"),
-            F.when(grows, F.concat("endpoints", F.array("n.endpoint"))).otherwise(F.col("endpoints")).alias("endpoints"),
-            F.when(grows, F.concat("seen", F.array("n.request_id"))).otherwise(F.col("seen")).alias("seen"),
-            F.when(grows, F.col("n.status_code")).otherwise(F.col("final_status")).alias("final_status"),
-            grows.alias("open"),
+        grows = F.col("n").isNotNull() & ~F.array_contains("seen", F.col("n.request_id"))
+        # chains that end here are set aside; only growing ones go to the next round
+        finished.append(step.where(~grows).drop("n"))
+        chains = checkpointed(
+            step.where(grows).select(
+                "request_id", "caller", "operation",
+                F.col("n.request_id").alias("cur"),
+                F.concat("endpoints", F.array("n.endpoint")).alias("endpoints"),
+                F.concat("seen", F.array("n.request_id")).alias("seen"),
+                F.col("n.status_code").alias("final_status"),
+            )
         )
-        chains = checkpointed(chains)
-        if chains.where("open").limit(1).count() == 0:
+        if chains.limit(1).count() == 0:
             break
-    return chains.select(
+    out = finished[0]
+    for f in finished[1:]:
+        out = out.unionByName(f)
+    return out.select(
         "request_id", "caller", "operation", "endpoints",
         F.size("endpoints").cast("int").alias("n_attempts"),
         "final_status",
