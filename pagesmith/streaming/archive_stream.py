@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesmith.sources.archive import is_good_fetch
-from pagesmith.streaming.common import read_batches, run_until_caught_up, stream_home, stream_table, write_batch
+from pagesmith.streaming.common import compacted_view, run_until_caught_up, stream_home, stream_table, write_batch
 
 ENTRY_SCHEMA = "source_key string, url string, fetch_id bigint, run_id string, fetched_at timestamp, n_chars int, html string"
 
@@ -35,5 +35,5 @@ def fetch_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     stream = stream_table(spark, data_dir, "fetches")
     run_until_caught_up(stream, on_batch, f"{home}/checkpoint", output_mode="append")
-    archive = newest_entries(read_batches(spark, upserts, ENTRY_SCHEMA).drop("batch_id"))
+    archive = compacted_view(spark, upserts, ENTRY_SCHEMA, lambda rows: newest_entries(rows.drop("batch_id")))
     return archive.drop("html")

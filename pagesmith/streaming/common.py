@@ -56,3 +56,30 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.read.parquet(path)
     except Exception:
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("int"))
+
+
+def compacted_view(spark: SparkSession, updates: str, schema, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The current table of an update log, read from its newest snapshot plus the batches
+    after it, and snapshotted again when new batches exist.
+
+    ``reduce`` turns rows with a ``batch_id`` into the current rows (newest per key);
+    a snapshot keeps that result under ``<updates>_snapshots/upto=<last batch>``, so a
+    later read prunes every batch folder it already covers instead of reading them all."""
+    snaps = f"{updates}_snapshots"
+    batches = read_batches(spark, updates, schema)
+    last = batches.agg(F.max("batch_id")).first()[0]
+    try:
+        snap = spark.read.parquet(snaps)
+        upto = snap.agg(F.max("upto")).first()[0]
+    except Exception:
+        snap, upto = None, None
+    if upto is not None:
+        base = snap.where(F.col("upto") == upto).drop("upto").withColumn("batch_id", F.lit(upto).cast("int"))
+        rows = base.unionByName(batches.where(F.col("batch_id") > upto), allowMissingColumns=True)
+    else:
+        rows = batches
+    current = reduce(rows)
+    if last is not None and (upto is None or last > upto):
+        current.write.mode("overwrite").parquet(f"{snaps}/upto={last}")
+        return spark.read.parquet(f"{snaps}/upto={last}")
+    return current

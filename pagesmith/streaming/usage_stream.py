@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pagesmith.functions.timeutil import utc_minute
 from pagesmith.session import read_table, small_side
-from pagesmith.streaming.common import read_batches, run_until_caught_up, stream_home, stream_table, write_batch
+from pagesmith.streaming.common import compacted_view, run_until_caught_up, stream_home, stream_table, write_batch
 
 # Log rows may arrive up to this late and still count.
 ALLOWED_LATENESS = "4 days"
@@ -46,9 +46,8 @@ def usage_stream_minutely(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = f"{home}/updates"
     stream = minute_counts_stream(stream_table(spark, data_dir, "model_calls"))
     run_until_caught_up(stream, lambda df, bid: write_batch(df, updates, bid), f"{home}/checkpoint")
-    return current_rows(read_batches(spark, updates, MINUTE_SCHEMA), ["endpoint", "minute"]).select(
-        "endpoint", utc_minute(F.col("minute")).alias("minute"), "calls", "errors", "tokens"
-    )
+    view = compacted_view(spark, updates, MINUTE_SCHEMA, lambda rows: current_rows(rows, ["endpoint", "minute"]))
+    return view.select("endpoint", utc_minute(F.col("minute")).alias("minute"), "calls", "errors", "tokens")
 
 
 ALERT_SCHEMA = "endpoint string, minute timestamp, requests bigint, tokens bigint, over_rpm boolean, over_tpm boolean"
@@ -70,9 +69,8 @@ def rate_limit_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     stream = minute_counts_stream(stream_table(spark, data_dir, "model_calls"))
     run_until_caught_up(stream, on_batch, f"{home}/checkpoint")
-    return current_rows(read_batches(spark, alerts, ALERT_SCHEMA), ["endpoint", "minute"]).select(
-        "endpoint", utc_minute(F.col("minute")).alias("minute"), "requests", "tokens", "over_rpm", "over_tpm"
-    )
+    view = compacted_view(spark, alerts, ALERT_SCHEMA, lambda rows: current_rows(rows, ["endpoint", "minute"]))
+    return view.select("endpoint", utc_minute(F.col("minute")).alias("minute"), "requests", "tokens", "over_rpm", "over_tpm")
 
 
 # SQL stating the final tables (DuckDB, with the raw tables as views): they equal these batch results.
