@@ -111,3 +111,18 @@ def test_content_queries_are_ordered(spark, mid_dir):
     titles = [r.source_page for r in records.cta_targets(spark, mid_dir).collect()]
     key = [(t is not None, t or "") for t in titles]
     assert key == sorted(key)
+
+
+def test_rules_vs_model_agreement_counts(spark, small_dir):
+    from pagesmith.plans import pages as page_jobs
+    from pagesmith.plans.records import records as current
+
+    rows = {r.field: r for r in page_jobs.rules_vs_model_agreement(spark, small_dir).collect()}
+    assert set(rows) == {"title", "content_type", "language", "publish_date", "headline",
+                         "n_sections", "n_quotes", "n_authors", "n_ctas", "n_chapters"}
+    staged_keys = {r.k for r in current(spark, small_dir).selectExpr("_pipeline.source_key AS k").collect()}
+    fetched_keys = {r.source_key for r in page_jobs.archive_latest_html(spark, small_dir).select("source_key").collect()}
+    both = len(staged_keys & fetched_keys)
+    for r in rows.values():
+        assert r.pages == both and 0 <= r.agreeing <= r.pages
+        assert abs(r.agreement - r.agreeing / r.pages) < 1e-12
