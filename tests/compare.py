@@ -44,6 +44,8 @@ def norm(v):
         return v.isoformat()
     if isinstance(v, datetime.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
