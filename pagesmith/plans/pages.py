@@ -314,3 +314,33 @@ def rules_vs_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.countDistinct("source_key").alias("pages"),
         F.countDistinct(F.when(F.col("x.agree"), F.col("source_key"))).alias("agreeing"),
     ).withColumn("agreement", F.col("agreeing") / F.col("pages"))
+
+
+# Privacy link, cookie banner and external script hosts of each archived page.
+PAGE_COMPLIANCE_SQL = r"""
+WITH latest AS (
+  SELECT source_key, html FROM fetches
+  WHERE status_code = 200 AND html IS NOT NULL AND length(html) > 0
+  QUALIFY row_number() OVER (PARTITION BY source_key ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+c AS (
+  SELECT source_key, html,
+         regexp_replace(regexp_replace(regexp_replace(html, '(?s)<!--.*?-->', ' ', 'g'),
+             '(?is)<script\b[^>]*>.*?</script\s*>', ' ', 'g'), '(?is)<style\b[^>]*>.*?</style\s*>', ' ', 'g') AS h
+  FROM latest),
+links AS (
+  SELECT source_key, list_filter(
+           list_transform(regexp_extract_all(h, '(?is)<a\b[^>]*>', 0),
+                          lambda t: coalesce(nullif(regexp_extract(t, '(?is)\shref\s*=\s*"([^"]*)"', 1), ''),
+                                             regexp_extract(t, '(?is)\shref\s*=\s*''([^'']*)''', 1))),
+           lambda u: contains(lower(u), 'privacy')) AS hrefs,
+         regexp_matches(h, '(?is)<[a-z][a-z0-9]*\b[^>]*\sid\s*=\s*["'']cookie-consent["'']') AS cookie,
+         list_transform(regexp_extract_all(html, '(?is)<script\b[^>]*>', 0),
+                        lambda t: coalesce(nullif(regexp_extract(t, '(?is)\ssrc\s*=\s*"([^"]*)"', 1), ''),
+                                           regexp_extract(t, '(?is)\ssrc\s*=\s*''([^'']*)''', 1))) AS srcs
+  FROM c)
+SELECT source_key, hrefs[1] AS privacy_policy_url, cookie AS cookie_consent_required,
+       list_sort(list_distinct(list_filter(list_transform(srcs,
+           lambda s: CASE WHEN regexp_matches(trim(s), '(?i)^https?://') THEN nullif(lower(regexp_extract(trim(s), '(?i)^https?://(?:[^/?#@]*@)?([^/?#:]*)', 1)), '') END),
+           lambda x: x IS NOT NULL))) AS third_party_services
+FROM links
+"""
