@@ -344,3 +344,28 @@ SELECT source_key, hrefs[1] AS privacy_policy_url, cookie AS cookie_consent_requ
            lambda x: x IS NOT NULL))) AS third_party_services
 FROM links
 """
+
+
+# Audio, video, frame and image elements with a source, in page order.
+EMBEDDED_MEDIA_SQL = r"""
+WITH latest AS (
+  SELECT source_key, html FROM fetches
+  WHERE status_code = 200 AND html IS NOT NULL AND length(html) > 0
+  QUALIFY row_number() OVER (PARTITION BY source_key ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+c AS (
+  SELECT source_key,
+         regexp_replace(regexp_replace(regexp_replace(html, '(?s)<!--.*?-->', ' ', 'g'),
+             '(?is)<script\b[^>]*>.*?</script\s*>', ' ', 'g'), '(?is)<style\b[^>]*>.*?</style\s*>', ' ', 'g') AS h
+  FROM latest),
+tags AS (
+  SELECT source_key, list_filter(regexp_extract_all(h, '(?is)<(?:audio|video|iframe|img)\b[^>]*>', 0),
+                                 lambda t: regexp_matches(t, '(?is)\ssrc\s*=\s*["'']')) AS ts
+  FROM c),
+items AS (SELECT source_key, unnest(ts) AS t, unnest(range(len(ts))) AS i FROM tags)
+SELECT source_key, CAST(i AS INTEGER) AS position,
+       CASE lower(regexp_extract(t, '^<\s*([A-Za-z0-9]+)', 1)) WHEN 'audio' THEN 'podcast' WHEN 'img' THEN 'image' ELSE 'video' END AS media_type,
+       CASE WHEN regexp_matches(trim(replace(replace(replace(replace(replace(replace(replace(replace(CASE WHEN regexp_matches(t, '(?is)\ssrc\s*=\s*"') AND (NOT regexp_matches(t, '(?is)\ssrc\s*=\s*''') OR strpos(lower(t), ' src="') > 0) THEN regexp_extract(t, '(?is)\ssrc\s*=\s*"([^"]*)"', 1) WHEN regexp_matches(t, '(?is)\ssrc\s*=\s*''') THEN regexp_extract(t, '(?is)\ssrc\s*=\s*''([^'']*)''', 1) END, '&quot;', '"'), '&lt;', '<'), '&gt;', '>'), '&#39;', ''''), '&copy;', '©'), '&middot;', '·'), '&nbsp;', chr(160)), '&amp;', '&')), '(?i)^https?://') THEN nullif(lower(regexp_extract(trim(replace(replace(replace(replace(replace(replace(replace(replace(CASE WHEN regexp_matches(t, '(?is)\ssrc\s*=\s*"') AND (NOT regexp_matches(t, '(?is)\ssrc\s*=\s*''') OR strpos(lower(t), ' src="') > 0) THEN regexp_extract(t, '(?is)\ssrc\s*=\s*"([^"]*)"', 1) WHEN regexp_matches(t, '(?is)\ssrc\s*=\s*''') THEN regexp_extract(t, '(?is)\ssrc\s*=\s*''([^'']*)''', 1) END, '&quot;', '"'), '&lt;', '<'), '&gt;', '>'), '&#39;', ''''), '&copy;', '©'), '&middot;', '·'), '&nbsp;', chr(160)), '&amp;', '&')), '(?i)^https?://(?:[^/?#@]*@)?([^/?#:]*)', 1)), '') END AS platform,
+       replace(replace(replace(replace(replace(replace(replace(replace(CASE WHEN regexp_matches(t, '(?is)\stitle\s*=\s*"') AND (NOT regexp_matches(t, '(?is)\stitle\s*=\s*''') OR strpos(lower(t), ' title="') > 0) THEN regexp_extract(t, '(?is)\stitle\s*=\s*"([^"]*)"', 1) WHEN regexp_matches(t, '(?is)\stitle\s*=\s*''') THEN regexp_extract(t, '(?is)\stitle\s*=\s*''([^'']*)''', 1) END, '&quot;', '"'), '&lt;', '<'), '&gt;', '>'), '&#39;', ''''), '&copy;', '©'), '&middot;', '·'), '&nbsp;', chr(160)), '&amp;', '&') AS title,
+       replace(replace(replace(replace(replace(replace(replace(replace(CASE WHEN regexp_matches(t, '(?is)\ssrc\s*=\s*"') AND (NOT regexp_matches(t, '(?is)\ssrc\s*=\s*''') OR strpos(lower(t), ' src="') > 0) THEN regexp_extract(t, '(?is)\ssrc\s*=\s*"([^"]*)"', 1) WHEN regexp_matches(t, '(?is)\ssrc\s*=\s*''') THEN regexp_extract(t, '(?is)\ssrc\s*=\s*''([^'']*)''', 1) END, '&quot;', '"'), '&lt;', '<'), '&gt;', '>'), '&#39;', ''''), '&copy;', '©'), '&middot;', '·'), '&nbsp;', chr(160)), '&amp;', '&') AS embed_url
+FROM items
+"""
