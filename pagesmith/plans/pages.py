@@ -369,3 +369,23 @@ SELECT source_key, CAST(i AS INTEGER) AS position,
        replace(replace(replace(replace(replace(replace(replace(replace(CASE WHEN regexp_matches(t, '(?is)\ssrc\s*=\s*"') AND (NOT regexp_matches(t, '(?is)\ssrc\s*=\s*''') OR strpos(lower(t), ' src="') > 0) THEN regexp_extract(t, '(?is)\ssrc\s*=\s*"([^"]*)"', 1) WHEN regexp_matches(t, '(?is)\ssrc\s*=\s*''') THEN regexp_extract(t, '(?is)\ssrc\s*=\s*''([^'']*)''', 1) END, '&quot;', '"'), '&lt;', '<'), '&gt;', '>'), '&#39;', ''''), '&copy;', '©'), '&middot;', '·'), '&nbsp;', chr(160)), '&amp;', '&') AS embed_url
 FROM items
 """
+
+
+# Author blocks of each archived page: name, job title, organization and bio spans.
+AUTHOR_BLOCKS_SQL = r"""
+WITH latest AS (
+  SELECT source_key, html FROM fetches
+  WHERE status_code = 200 AND html IS NOT NULL AND length(html) > 0
+  QUALIFY row_number() OVER (PARTITION BY source_key ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+c AS (
+  SELECT source_key,
+         regexp_replace(regexp_replace(regexp_replace(html, '(?s)<!--.*?-->', ' ', 'g'),
+             '(?is)<script\b[^>]*>.*?</script\s*>', ' ', 'g'), '(?is)<style\b[^>]*>.*?</style\s*>', ' ', 'g') AS h
+  FROM latest),
+blocks AS (
+  SELECT source_key, regexp_extract_all(h, '(?is)<address\b[^>]*?\sclass\s*=\s*["''][^"'']*?\bauthor\b[^>]*>(.*?)</address\s*>', 1) AS bs
+  FROM c),
+items AS (SELECT source_key, unnest(bs) AS b, unnest(range(len(bs))) AS i FROM blocks)
+SELECT source_key, CAST(i AS INTEGER) AS position, CASE WHEN regexp_matches(b, '(?is)<span\b[^>]*?\sclass\s*=\s*["''][^"'']*?\bname\b[^>]*>(.*?)</span\s*>') THEN nullif(trim(regexp_replace(replace(replace(replace(replace(replace(replace(replace(replace(regexp_replace(regexp_extract(b, '(?is)<span\b[^>]*?\sclass\s*=\s*["''][^"'']*?\bname\b[^>]*>(.*?)</span\s*>', 1), '(?s)<[^>]*>', '', 'g'), '&quot;', '"'), '&lt;', '<'), '&gt;', '>'), '&#39;', ''''), '&copy;', '©'), '&middot;', '·'), '&nbsp;', chr(160)), '&amp;', '&'), '[\s\x{a0}]+', ' ', 'g')), '') END AS name, CASE WHEN regexp_matches(b, '(?is)<span\b[^>]*?\sclass\s*=\s*["''][^"'']*?\btitle\b[^>]*>(.*?)</span\s*>') THEN nullif(trim(regexp_replace(replace(replace(replace(replace(replace(replace(replace(replace(regexp_replace(regexp_extract(b, '(?is)<span\b[^>]*?\sclass\s*=\s*["''][^"'']*?\btitle\b[^>]*>(.*?)</span\s*>', 1), '(?s)<[^>]*>', '', 'g'), '&quot;', '"'), '&lt;', '<'), '&gt;', '>'), '&#39;', ''''), '&copy;', '©'), '&middot;', '·'), '&nbsp;', chr(160)), '&amp;', '&'), '[\s\x{a0}]+', ' ', 'g')), '') END AS title, CASE WHEN regexp_matches(b, '(?is)<span\b[^>]*?\sclass\s*=\s*["''][^"'']*?\borg\b[^>]*>(.*?)</span\s*>') THEN nullif(trim(regexp_replace(replace(replace(replace(replace(replace(replace(replace(replace(regexp_replace(regexp_extract(b, '(?is)<span\b[^>]*?\sclass\s*=\s*["''][^"'']*?\borg\b[^>]*>(.*?)</span\s*>', 1), '(?s)<[^>]*>', '', 'g'), '&quot;', '"'), '&lt;', '<'), '&gt;', '>'), '&#39;', ''''), '&copy;', '©'), '&middot;', '·'), '&nbsp;', chr(160)), '&amp;', '&'), '[\s\x{a0}]+', ' ', 'g')), '') END AS organization, CASE WHEN regexp_matches(b, '(?is)<span\b[^>]*?\sclass\s*=\s*["''][^"'']*?\bbio\b[^>]*>(.*?)</span\s*>') THEN nullif(trim(regexp_replace(replace(replace(replace(replace(replace(replace(replace(replace(regexp_replace(regexp_extract(b, '(?is)<span\b[^>]*?\sclass\s*=\s*["''][^"'']*?\bbio\b[^>]*>(.*?)</span\s*>', 1), '(?s)<[^>]*>', '', 'g'), '&quot;', '"'), '&lt;', '<'), '&gt;', '>'), '&#39;', ''''), '&copy;', '©'), '&middot;', '·'), '&nbsp;', chr(160)), '&amp;', '&'), '[\s\x{a0}]+', ' ', 'g')), '') END AS bio
+FROM items
+"""

@@ -59,6 +59,7 @@ CASES = [
     (replies.build_requests, replies.BUILD_REQUESTS_SQL),
     (pages.page_compliance, pages.PAGE_COMPLIANCE_SQL),
     (pages.embedded_media, pages.EMBEDDED_MEDIA_SQL),
+    (pages.page_authors, pages.AUTHOR_BLOCKS_SQL),
     (usage_stream.usage_stream_minutely, usage_stream.MINUTE_USAGE_SQL),
     (usage_stream.rate_limit_alerts_stream, usage_stream.CAP_BREACHES_SQL),
     (archive_stream.fetch_archive_stream, pages.LATEST_GOOD_FETCH_ENTRY_SQL),
