@@ -36,7 +36,8 @@ SEGMENT_TOKENS = 1 << 19
 PART_BYTES = 128 << 20
 #: Bytes of text that are scored together with one copy of their words' counts.
 GROUP_BYTES = 16 << 20
-KEPT_WORDS = 500_000
+KEPT_WORDS = 300_000
+TEXT_AT_ONCE = 2 << 20
 KEYS_AT_ONCE = 1 << 23
 
 
@@ -102,7 +103,7 @@ def word_counts(train: DataFrame) -> DataFrame:
 
         kept, size = [], 0
         for whole in batches:
-            for batch in by_bytes(whole, "text"):
+            for batch in by_bytes(whole, "text", TEXT_AT_ONCE):
                 kept.append(token_keys(utf8(batch.column("text")))[0])
                 size += len(kept[-1])
                 if size >= KEYS_AT_ONCE:
@@ -141,7 +142,7 @@ def pair_filter(train: DataFrame, segment_bits: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, size = [], 0
         for whole in batches:
-            for batch in by_bytes(whole, "text"):
+            for batch in by_bytes(whole, "text", TEXT_AT_ONCE):
                 kept.append(pair_keys(token_keys(utf8(batch.column("text")))[0], segment_bits))
                 size += len(kept[-1])
                 if size >= KEYS_AT_ONCE:
@@ -183,12 +184,13 @@ class FilterPart:
         for row in rows:
             self.first[row.segment], self.blocks[row.segment] = at, len(row.bits) * 8 // BLOCK_BITS
             at += len(row.bits) * 8 // BLOCK_BITS
-        self.bits = np.frombuffer(b"".join([row.bits for row in rows]), np.uint8)
+        self.bits = b"".join([row.bits for row in rows])  # bytes are loaded without a second copy
 
     def counts(self, pairs):
         """Each pair's count as its levels tell it; zero for pairs not found."""
         import numpy as np
 
+        bits = np.frombuffer(self.bits, np.uint8)
         segment = (pairs >> np.uint64(40)).astype(np.int64)
         found, here, level = np.zeros(len(pairs)), np.flatnonzero(self.blocks[segment]), 1
         while len(here):
@@ -197,7 +199,7 @@ class FilterPart:
             start, alive = (block + self.first[at]) * np.uint64(BLOCK_BITS // 8), np.arange(len(here))
             for mark in marks:
                 m = mark[alive]
-                byte = self.bits[(start[alive] + (m >> np.uint64(3))).astype(np.int64)]
+                byte = bits[(start[alive] + (m >> np.uint64(3))).astype(np.int64)]
                 alive = alive[(byte >> (m & np.uint64(7)).astype(np.uint8)) & 1 == 1]
             here = here[alive]
             found[here] = (2 ** (level - 1) + 2**level - 1) / 2
@@ -217,7 +219,7 @@ def _scored(docs: DataFrame, counts: DataFrame, part, segment_bits: int, tokens:
 
         met: dict[int, list] = {}
         for whole in batches:
-            for batch in by_bytes(whole, "text"):
+            for batch in by_bytes(whole, "text", TEXT_AT_ONCE):
                 keys, lengths = token_keys(utf8(batch.column("text")))
                 groups = np.repeat(batch.column("group").to_numpy(), lengths)
                 for group in np.unique(groups).tolist():
@@ -233,7 +235,7 @@ def _scored(docs: DataFrame, counts: DataFrame, part, segment_bits: int, tokens:
         known, n = known[order], right.column("n").to_numpy()[order]
         pairs_of, out = part.value, []
         for whole in left.to_batches():
-            for batch in by_bytes(whole, "text"):
+            for batch in by_bytes(whole, "text", TEXT_AT_ONCE):
                 keys, lengths = token_keys(utf8(batch.column("text")))
                 at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
                 c = np.where(known[at] == keys, n[at], 0) if len(known) else np.zeros(len(keys), np.int64)
