@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesmith.llm.batches import by_bytes, utf8
-from pagesmith.session import checkpointed, ship_package
+from pagesmith.session import ship_package, work_path
 
 MIX = 0.3
 #: Bits of the filter for each stored level, and how many of them mark one.
@@ -79,11 +79,12 @@ def _mixed(x):
 
 def pair_keys(keys, segment_bits: int):
     """For each token of ``keys`` the pair that it forms with the one before: its segment
-    in the upper part of the number, 40 bits of hash below."""
+    in the upper part of the number, 32 bits of hash below. Segments grow in number, not in
+    size, so the few pairs that share a hash stay as rare."""
     import numpy as np
 
     before = np.concatenate([[_hashes[b""]], keys[:-1]]).astype(np.uint64)
-    return _mixed(before * np.uint64(0x94D049BB133111EB) + keys) >> np.uint64(24 - segment_bits)
+    return _mixed(before * np.uint64(0x94D049BB133111EB) + keys) >> np.uint64(32 - segment_bits)
 
 
 def _marks(low, level: int, blocks):
@@ -124,14 +125,14 @@ def _counted(keys) -> pa.RecordBatch:
 
 def pair_filter(train: DataFrame, segment_bits: int) -> DataFrame:
     """``(segment, bits)``: the filter over all word pairs of column ``text``. Tasks count
-    their own pairs first and send five bytes of hash for each."""
+    their own pairs first and send four bytes of hash for each."""
 
     def packed(pairs: list) -> pa.RecordBatch:
         import numpy as np
 
         found, n = np.unique(np.concatenate(pairs), return_counts=True)
-        low = found.view(np.uint8).reshape(-1, 8)[:, :5]
-        segments, first = np.unique(found >> np.uint64(40), return_index=True)
+        low = found.astype(np.uint32)
+        segments, first = np.unique(found >> np.uint64(32), return_index=True)
         edges = [*first.tolist(), len(found)]
         spans = list(zip(edges, edges[1:]))
         return pa.RecordBatch.from_arrays(
@@ -154,10 +155,8 @@ def pair_filter(train: DataFrame, segment_bits: int) -> DataFrame:
     def build(table: pa.Table) -> pa.Table:
         import numpy as np
 
-        raw = np.frombuffer(b"".join(table.column("low").to_pylist()), np.uint8).reshape(-1, 5)
-        low = np.zeros((len(raw), 8), np.uint8)
-        low[:, :5] = raw
-        pairs, where = np.unique(low.view(np.uint64).ravel(), return_inverse=True)
+        low = np.frombuffer(b"".join(table.column("low").to_pylist()), np.uint32)
+        pairs, where = np.unique(low.astype(np.uint64), return_inverse=True)
         n = np.bincount(where, np.frombuffer(b"".join(table.column("n").to_pylist()), np.uint32))
         levels = 1 + np.floor(np.log2(n)).astype(np.int64)
         blocks = -(-int(levels.sum()) * ENTRY_BITS // BLOCK_BITS)
@@ -191,11 +190,11 @@ class FilterPart:
         import numpy as np
 
         bits = np.frombuffer(self.bits, np.uint8)
-        segment = (pairs >> np.uint64(40)).astype(np.int64)
+        segment = (pairs >> np.uint64(32)).astype(np.int64)
         found, here, level = np.zeros(len(pairs)), np.flatnonzero(self.blocks[segment]), 1
         while len(here):
             at = segment[here]
-            block, marks = _marks(pairs[here] & np.uint64((1 << 40) - 1), level, self.blocks[at])
+            block, marks = _marks(pairs[here] & np.uint64((1 << 32) - 1), level, self.blocks[at])
             start, alive = (block + self.first[at]) * np.uint64(BLOCK_BITS // 8), np.arange(len(here))
             for mark in marks:
                 m = mark[alive]
@@ -246,7 +245,7 @@ def _scored(docs: DataFrame, counts: DataFrame, part, segment_bits: int, tokens:
                 pairs = pair_keys(keys, segment_bits)
                 seen = np.minimum(pairs_of.counts(pairs), before) / np.maximum(before, 1)
                 likely = np.where(before > 0, (1 - mix) * base + mix * seen, base)
-                here = pairs_of.blocks[(pairs >> np.uint64(40)).astype(np.int64)] > 0
+                here = pairs_of.blocks[(pairs >> np.uint64(32)).astype(np.int64)] > 0
                 starts = np.cumsum(lengths) - lengths
                 sums = [np.add.reduceat(x, starts) for x in ((c > 0).astype(np.int64), np.log10(base), np.where(here, np.log10(likely), 0.0))]
                 out.append(pa.table([batch.column("doc_id"), batch.column("digest"), batch.column("held_out"), pa.array(lengths), *map(pa.array, sums)], names=["doc_id", "digest", "held_out", "n_tokens", "n_known", "base_score", "part_score"]))
@@ -261,6 +260,13 @@ SCHEMA = pa.schema(
 )
 
 
+def _stored(table: DataFrame) -> DataFrame:
+    """``table`` written below the shared folder and read from there."""
+    path = work_path(table.sparkSession, "ngram_model", fresh=True)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def scores(docs: DataFrame, held_out: Column, mix: float = MIX) -> DataFrame:
     """``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)`` for every row
     of ``docs`` (``doc_id``, ``text``; other columns are left out).
@@ -273,10 +279,10 @@ def scores(docs: DataFrame, held_out: Column, mix: float = MIX) -> DataFrame:
     ship_package(spark)
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     train = rows.where(~F.col("held_out"))
-    counts = checkpointed(word_counts(train))
+    counts = _stored(word_counts(train))
     words, tokens = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     segment_bits = max(0, (tokens // SEGMENT_TOKENS).bit_length())
-    pairs = checkpointed(pair_filter(train, segment_bits))
+    pairs = _stored(pair_filter(train, segment_bits))
 
     sizes = pairs.select("segment", F.length("bits").alias("size")).orderBy("segment").collect()  # a row per segment
     parts, room = [[]], PART_BYTES

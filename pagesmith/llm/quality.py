@@ -19,8 +19,8 @@ from pagesmith.llm.columns import computed, once
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[^#*$%&|<>]+"
 WINDOW = 8
-#: Each share with the least spread assumed for it, so that a group of equal documents
-#: does not reject all others.
+#: Each share with the least spread assumed for it (a tenth of the median at least), so
+#: that a group of equal documents does not reject all others.
 SHARES = {"symbol_share": 0.003, "capital_share": 0.012, "repeated_line_share": 0.1, "echoed_word_share": 0.03}
 #: A share may exceed its group's median by so many times the spread below the median.
 REACH = 6.0
@@ -94,7 +94,7 @@ def thresholds(signalled: DataFrame) -> DataFrame:
     def limits(of: DataFrame, prefix: str) -> DataFrame:
         def limit(name: str) -> Column:
             middle, low = (F.kll_sketch_get_quantile_double(F.col(name), F.lit(q)) for q in (0.5, 0.1))
-            return middle + REACH * F.greatest(middle - low, F.lit(SHARES[name]))
+            return middle + REACH * F.greatest(middle - low, middle / 10, F.lit(SHARES[name]))
 
         rest = [c for c in ("lang", "source") if c in of.columns]
         return of.select(*rest, F.col("n").alias(f"{prefix}_n"), F.struct(*[limit(s).alias(s) for s in SHARES]).alias(prefix))
