@@ -7,9 +7,6 @@ no digits or ``@``, so masking twice changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # 16 digits, or four groups of four joined by single spaces or by single hyphens.
 CARD = r"(?<!\d)(?:\d{16}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?!\d)"
 # local part, @, dot-separated labels ending in a dot and two or more letters.
@@ -18,23 +15,17 @@ EMAIL = r"(?i)[\p{L}\p{Nd}._%+-]+@(?:[\p{L}\p{Nd}-]+\.)+\p{L}{2,}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 IPV4 = rf"(?<!\d)(?<!\d\.){_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}(?!\d)(?!\.\d)"
 # optional +, then 7 to 15 digits in groups split by single spaces or hyphens, or with
-# parentheses around the first group; the lookahead bounds the digit count.
+# parentheses around the first group. Digits are counted only as far as one number goes.
 PHONE = (
-    r"(?<!\d)(?=\+?(?:[ ()-]{0,2}\d){7,15}(?!\d)(?![ ()-]{1,2}\d))"
-    r"\+?(?:\(\d+\)[ -]?|\d+[ -]?)(?:\d+[ -])*\d+(?!\d)"
+    r"(?<!\d)(?:"
+    r"\+?\((?=(?:\d(?:\)[ -]?|[ -])?){7,15}+(?!\d))\d+\)[ -]?(?:\d+[ -])*\d+"
+    r"|\+?\d(?:[ -]?\d){6,14}(?![ -]?\d)"
+    r")(?!\d)"
 )
 
 # Kinds in the order they are applied, with their masks.
 KINDS = [("card", CARD, "[CARD]"), ("email", EMAIL, "[EMAIL]"), ("ipv4", IPV4, "[IPV4]"), ("phone", PHONE, "[PHONE]")]
 
 
-def redact(text: Column) -> tuple[Column, dict[str, Column]]:
-    """The masked text and, per kind, how many matches were masked."""
-    counts: dict[str, Column] = {}
-    for kind, pattern, mask in KINDS:
-        counts[kind] = F.coalesce(F.regexp_count(text, F.lit(pattern)), F.lit(0)).cast("int")
-        text = F.regexp_replace(text, pattern, mask)
-    return text, counts
-
 # Output columns of the per-kind counts, in alphabetical order.
 PATTERN_COUNT_COLUMNS = ["n_card", "n_email", "n_ipv4", "n_phone"]

@@ -116,7 +116,7 @@ def _call_partitions(backend: Backend | dict[str, Backend], keep_messages: bool
                         raise LookupError(f"no backend for endpoint {route!r}")
                     res = dict(chats[route](messages))
                 except Exception as e:  # the row records the failure; the job goes on
-                    res = {"status_code": None, "error": f"{type(e).__name__}: {e}"[:500]}
+                    res = {"status_code": None, "error": f"{type(e).__name__}: {e}"}
                 res["latency_ms"] = int((time.monotonic() - start) * 1000)
                 out.append(res)
             res_df = pd.DataFrame(out, columns=["reply", "status_code", "input_tokens", "output_tokens", "latency_ms", "error"])
@@ -241,19 +241,21 @@ def ai_query(df: DataFrame, prompt: Column, backend: Backend, system: str | None
 
 def fallback_infer(requests: DataFrame, backends: dict[str, Backend], routes: dict[str, str | None],
                    start_col: str = "endpoint", messages_col: str = "messages",
-                   checkpoint: Callable[[DataFrame], DataFrame] | None = None, first_attempt: int = 1) -> DataFrame:
+                   checkpoint: Callable[[DataFrame], DataFrame] | None = None, first_attempt: int = 1,
+                   tried_col: str | None = None) -> DataFrame:
     """Call each row's endpoint; rows that fail move on to the endpoint's configured
     fallback until one succeeds or the chain ends.
 
     Each round is one distributed pass in which every row goes to its current
     endpoint's backend. Only failed rows are sent on, and each round's results are
     materialized (``checkpoint``) before the next, so a later action never repeats a
-    paid call. A chain can be no longer than the number of endpoints, which bounds the
-    rounds even if routes form a cycle. Adds ``served_by`` (null when no endpoint
+    paid call. A row never returns to an endpoint that it has tried (``tried_col`` names
+    one tried before), so routes that form a cycle end. Adds ``served_by`` (null when no endpoint
     succeeded) and ``attempt``."""
     route_map = F.create_map(*[x for k, v in routes.items() for x in (F.lit(k), F.lit(v))]) if routes else None
-    last = first_attempt + len(routes)
     pending = requests.withColumn("attempt", F.lit(first_attempt)).withColumn("_ep", F.col(start_col).cast("string"))
+    before = F.array(F.col(tried_col).cast("string")) if tried_col else F.array().cast("array<string>")
+    pending = pending.withColumn("_tried", F.concat(before, F.array("_ep")))
     done: list[DataFrame] = []
     while True:
         result = batch_infer(pending, backends, messages_col, keep_messages=True, route_col="_ep")
@@ -263,12 +265,13 @@ def fallback_infer(requests: DataFrame, backends: dict[str, Backend], routes: di
         done.append(result.where(ok).withColumn("served_by", F.col("_ep")))
         nxt = F.element_at(route_map, F.col("_ep")) if route_map is not None else F.lit(None)
         moving = result.where(~ok).withColumn("_next", nxt.cast("string"))
-        stop = F.col("_next").isNull() | (F.col("attempt") >= last)
+        stop = F.col("_next").isNull() | F.coalesce(F.array_contains("_tried", F.col("_next")), F.lit(False))
         done.append(moving.where(stop).drop("_next").withColumn("served_by", F.lit(None).cast("string")))
         pending = (
             moving.where(~stop)
             .drop("reply", "status_code", "input_tokens", "output_tokens", "latency_ms", "error")
             .withColumn("_ep", F.col("_next")).drop("_next")
+            .withColumn("_tried", F.array_append("_tried", F.col("_ep")))
             .withColumn("attempt", F.col("attempt") + 1)
         )
         if pending.limit(1).count() == 0:
@@ -276,4 +279,4 @@ def fallback_infer(requests: DataFrame, backends: dict[str, Backend], routes: di
     out = done[0]
     for d in done[1:]:
         out = out.unionByName(d)
-    return out.drop("_ep")
+    return out.drop("_ep", "_tried")

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagesmith.operators.components import component_roots
 from pagesmith.operators.enrich import bodies
 from pagesmith.sources.staging import extraction_time
 
@@ -160,8 +161,8 @@ def duplicate_clusters(texts: DataFrame, threshold: float = 0.8, bands: int = 32
     smallest key: ``(source_key, cluster_key, cluster_size)`` for clusters of two or more.
 
     Copies are linked through their group's representative, and components of the
-    representative graph are found by distributed min-label propagation (one join per
-    round, checkpointed, until no label changes), so no pair list within a group and
+    representative graph are found in about as many joins as a chain's length has digits in
+    base two, so no pair list within a group and
     no whole component is ever gathered in one place."""
     from pagesmith.session import checkpointed
 
@@ -169,20 +170,8 @@ def duplicate_clusters(texts: DataFrame, threshold: float = 0.8, bands: int = 32
     groups = copy_groups(sh)
     reps = sh.join(groups.where(F.col("source_key") == F.col("rep")).select("source_key"), "source_key")
     edges = verified_pairs(reps, candidate_pairs(reps, bands, rows), threshold).select("a", "b")
-    edges = checkpointed(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))))
-    labels = checkpointed(reps.select(F.col("source_key").alias("v"), F.col("source_key").alias("label")))
-    while True:
-        proposals = edges.join(labels.withColumnRenamed("v", "b"), "b").groupBy(F.col("a").alias("v")).agg(
-            F.min("label").alias("cand")
-        )
-        updated = labels.join(proposals, "v", "left").select(
-            "v", F.least("label", F.coalesce("cand", "label")).alias("label"), (F.col("cand") < F.col("label")).alias("moved")
-        )
-        updated = checkpointed(updated)
-        labels = updated.select("v", "label")
-        if updated.where("moved").limit(1).count() == 0:
-            break
-    members = groups.join(labels.withColumnRenamed("v", "rep"), "rep").select("source_key", F.col("label").alias("cluster_key"))
+    roots = component_roots(edges).withColumnRenamed("node", "rep")
+    members = groups.join(roots, "rep", "left").select("source_key", F.coalesce("root", "rep").alias("cluster_key"))
     sizes = members.groupBy("cluster_key").agg(F.count(F.lit(1)).alias("cluster_size"))
     return members.join(sizes, "cluster_key").where(F.col("cluster_size") >= 2).select(
         "source_key", "cluster_key", "cluster_size"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pagesmith.operators import enrich, normalize
 from pagesmith.operators.inference import Backend, ai_query, extract_with_model, fallback_infer
 from pagesmith.operators.lexicon import caseless_terms, topic_keywords
+from pagesmith.operators.usage import fallback_chains
 from pagesmith.plans.records import records
 from pagesmith.plans.replies import write_quarantine
 from pagesmith.schema import STAGED_SCHEMA
@@ -50,8 +51,8 @@ def extract_records_with_model(spark: SparkSession, data_dir: str, backend: Back
     rejected = done.withColumn("request_id", F.xxhash64("source_key", F.lit(run_id))).withColumn("run_id", F.lit(run_id)).withColumn(
         "endpoint", F.lit(endpoint)
     )
-    write_quarantine(rejected, job_path(spark, data_dir, "quarantine"))
-    staging = job_path(spark, data_dir, "staging")
+    write_quarantine(rejected, job_path(spark, data_dir, "model_quarantine", run_id))
+    staging = job_path(spark, data_dir, "model_staging")
     (
         done.where("accepted")
         .select(*[f.name for f in STAGED_SCHEMA.fields], F.lit(run_id).alias("run_id"))
@@ -148,16 +149,16 @@ def competitive_report(spark: SparkSession, data_dir: str, backend: Backend) ->
 def retry_failed_calls(spark: SparkSession, data_dir: str, backends: dict[str, Backend]) -> DataFrame:
     """Send the log's failed first attempts on along each endpoint's configured fallback
     until one succeeds or the chain ends; records which endpoint served each call and on
-    which attempt. Requests reuse the logged messages when a payload was logged."""
+    which attempt. Requests reuse the logged messages. A call without a fallback or without
+    logged messages stays at its first attempt, and one that a logged retry has already
+    served is left out."""
     calls = read_table(spark, data_dir, "model_calls").distinct()
     payloads = read_table(spark, data_dir, "call_payloads").distinct()
-    failed = calls.where((F.col("status_code") != 200) & F.col("parent_request_id").isNull())
+    served = fallback_chains(calls).where("served").select("request_id")
+    failed = calls.where((F.col("status_code") != 200) & F.col("parent_request_id").isNull()).join(served, "request_id", "left_anti")
     logged = F.from_json("request_body", "struct<messages: array<struct<role: string, content: string>>>")["messages"]
-    fallback_msgs = F.array(
-        F.struct(F.lit("user").alias("role"), F.format_string("%s request about page %s", "operation", F.coalesce("source_key", F.lit("-"))).alias("content"))
-    )
     req = failed.join(payloads.select("request_id", "request_body"), "request_id", "left").select(
-        "request_id", "caller", "operation", "endpoint", F.coalesce(logged, fallback_msgs).alias("messages")
+        "request_id", "caller", "operation", "endpoint", "status_code", logged.alias("messages")
     )
     routes = {r["endpoint"]: r["fallback_endpoint"] for r in read_table(spark, data_dir, "endpoints").select("endpoint", "fallback_endpoint").collect()}
     out_path = job_path(spark, data_dir, "fallback_attempts")
@@ -169,8 +170,10 @@ def retry_failed_calls(spark: SparkSession, data_dir: str, backends: dict[str, B
 
     route = F.element_at(F.create_map(*[x for k, v in routes.items() for x in (F.lit(k), F.lit(v))]), F.col("endpoint"))
     req = req.withColumn("first_fallback", route.cast("string"))
-    result = fallback_infer(req, backends, routes, start_col="first_fallback", checkpoint=materialize, first_attempt=2)
-    result.select("request_id", "caller", "operation", "endpoint", "served_by", "attempt", "status_code", "error").write.mode(
-        "overwrite"
-    ).parquet(out_path)
+    can_go_on = F.col("first_fallback").isNotNull() & F.col("messages").isNotNull()
+    sent = fallback_infer(req.where(can_go_on).drop("status_code"), backends, routes, start_col="first_fallback",
+                          checkpoint=materialize, first_attempt=2, tried_col="endpoint")
+    columns = ["request_id", "caller", "operation", "endpoint", "served_by", "attempt", "status_code", "error"]
+    kept = req.where(~can_go_on).withColumns({"served_by": F.lit(None).cast("string"), "attempt": F.lit(1), "error": F.lit(None).cast("string")})
+    sent.select(columns).unionByName(kept.select(columns)).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesmith.operators import guardrails, usage
-from pagesmith.session import job_path, read_table
+from pagesmith.session import job_path, path_exists, read_table
 from pagesmith.sources.tables import calls, endpoints, payloads
 
 
@@ -84,25 +84,23 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each call with its logged bodies, appended to an audit table keyed by request id."""
-    audit = usage.payload_audit(
-        calls(spark, data_dir, ["ts", "caller", "endpoint", "operation", "status_code"]),
-        payloads(spark, data_dir, ["request_body", "response_body"]),
+    """Each call with its logged bodies. Calls and bodies are appended to audit tables of
+    their own, keyed by request id, and joined when read, so that a body that arrives
+    after its call still shows."""
+    seen = append_by_request_id(
+        calls(spark, data_dir, ["ts", "caller", "endpoint", "operation", "status_code"]), job_path(spark, data_dir, "audited_calls")
     )
-    path = job_path(spark, data_dir, "payload_audit")
-    return append_by_request_id(audit, path)
+    bodies = append_by_request_id(
+        payloads(spark, data_dir, ["request_body", "response_body"]), job_path(spark, data_dir, "audited_bodies")
+    )
+    return usage.payload_audit(seen, bodies)
 
 
 def append_by_request_id(rows: DataFrame, path: str) -> DataFrame:
     """Append rows whose request id is not yet in the Parquet table at ``path``."""
-    from pyspark.sql.utils import AnalysisException
-
     spark = rows.sparkSession
-    try:
-        have = spark.read.parquet(path).select("request_id")
-        rows = rows.join(have, "request_id", "left_anti")
-    except AnalysisException:
-        pass
+    if path_exists(spark, path):
+        rows = rows.join(spark.read.parquet(path).select("request_id"), "request_id", "left_anti")
     rows.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 

@@ -64,7 +64,7 @@ def _fetch_partitions(transport: Transport, headers: dict, timeout: float):
                     if status >= 400:
                         error = f"HTTP {status}"
                 except Exception as e:  # recorded per row; other pages go on
-                    error = f"{type(e).__name__}: {e}"[:500]
+                    error = f"{type(e).__name__}: {e}"
                 rows.append({
                     "source_key": key, "url": url,
                     "fetched_at": pd.Timestamp(_dt.datetime.now(_dt.timezone.utc)),

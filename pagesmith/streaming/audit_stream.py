@@ -9,7 +9,7 @@ from pagesmith.operators.guardrails import redact_pii
 from pagesmith.operators.inference import parse_replies
 from pagesmith.plans.replies import current_by_key, newest_per_key, read_staging, stage_replies
 from pagesmith.schema import STAGED_SCHEMA
-from pagesmith.session import read_table
+from pagesmith.session import path_exists, read_table
 from pagesmith.streaming.common import read_batches, run_until_caught_up, stream_home, stream_table, write_batch
 
 REDACTED_SCHEMA = "request_id bigint, redacted_body string, n_card int, n_email int, n_ipv4 int, n_phone int"
@@ -56,9 +56,7 @@ def reply_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     stream = stream_table(spark, data_dir, "model_replies")
     run_until_caught_up(stream, on_batch, f"{home}/checkpoint", output_mode="append")
-    try:
-        new = current_by_key(read_staging(spark, f"{staging}/*"), "reply")
-    except Exception:
-        new = current_by_key(spark.createDataFrame([], STAGED_SCHEMA), "reply")
+    staged = read_staging(spark, staging) if path_exists(spark, staging) else spark.createDataFrame([], STAGED_SCHEMA)
+    new = current_by_key(staged, "reply")
     old = current_by_key(read_table(spark, data_dir, "staged_records"), "staged")
     return newest_per_key(old.unionByName(new))

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesmith.session import work_path
+from pagesmith.session import path_exists, work_path
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -52,10 +52,9 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """All written batches (with ``batch_id``), or an empty frame when none exist yet."""
-    try:
+    if path_exists(spark, path):
         return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("int"))
+    return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("int"))
 
 
 def compacted_view(spark: SparkSession, updates: str, schema, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -68,11 +67,8 @@ def compacted_view(spark: SparkSession, updates: str, schema, reduce: Callable[[
     snaps = f"{updates}_snapshots"
     batches = read_batches(spark, updates, schema)
     last = batches.agg(F.max("batch_id")).first()[0]
-    try:
-        snap = spark.read.parquet(snaps)
-        upto = snap.agg(F.max("upto")).first()[0]
-    except Exception:
-        snap, upto = None, None
+    snap = spark.read.parquet(snaps) if path_exists(spark, snaps) else None
+    upto = snap.agg(F.max("upto")).first()[0] if snap else None
     if upto is not None:
         base = snap.where(F.col("upto") == upto).drop("upto").withColumn("batch_id", F.lit(upto).cast("int"))
         rows = base.unionByName(batches.where(F.col("batch_id") > upto), allowMissingColumns=True)
