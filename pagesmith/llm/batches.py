@@ -11,11 +11,14 @@ PIECE_BYTES = 8 << 20
 
 
 def by_bytes(batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` whose ``column`` holds about ``limit`` bytes at most; a single
+    """Slices of ``batch`` whose ``column`` (text, or lists of 32-bit
+    numbers) holds about ``limit`` bytes at most; a single
     longer value makes a slice of its own. No rows are copied."""
     import numpy as np
 
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    values = batch.column(column)
+    sizes = pc.multiply(pc.list_value_length(values), 4) if pa.types.is_list(values.type) else pc.binary_length(values)
+    sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
     first = 0
     while first < batch.num_rows:
@@ -40,4 +43,4 @@ def lists(values, lengths, kind: pa.DataType) -> pa.Array:
     import numpy as np
 
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=kind))
+    return pa.ListArray.from_arrays(pa.array(offsets), values if isinstance(values, pa.Array) else pa.array(values, type=kind))

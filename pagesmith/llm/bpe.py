@@ -9,12 +9,13 @@ skipped when they come up. Decoding concatenates the ids' vocabulary strings.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagesmith.llm.batches import lists, utf8
+from pagesmith.llm.batches import by_bytes, lists, utf8
 from pagesmith.llm.encoder import WordIds, word_ids
 
 
@@ -58,31 +59,39 @@ class Bpe(WordIds):
                 heapq.heappush(queue, (new[0], before))
         return [s for s in symbols if s >= 0]
 
-    def decode(self, ids: list[int], separator: str = " ") -> str:
-        return separator.join(map(self.strings.__getitem__, ids))
 
+def encoded(docs: DataFrame, vocabulary) -> DataFrame:
+    """``(doc_id, ids)`` for every row of ``docs`` (``doc_id``, ``text``; other columns are
+    left out). Null and blank texts give an empty array. ``vocabulary`` is the file's text
+    as a broadcast variable."""
 
-def encode(text: Column | str, vocabulary) -> Column:
-    """``array<int>`` of a text's ids; null and blank texts give an empty array.
-    ``vocabulary`` is the file's text as a broadcast variable."""
-
-    def run(column: pa.Array) -> pa.Array:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import numpy as np
 
         model = word_ids(vocabulary.value, Bpe)
-        rows = [model.encode(t) for t in utf8(column)]
-        return lists(np.frombuffer(b"".join(rows), np.int32), [len(r) // 4 for r in rows], pa.int32())
+        for whole in batches:
+            for batch in by_bytes(whole, "text"):
+                rows = [model.encode(t) for t in utf8(batch.column("text"))]
+                ids = lists(np.frombuffer(b"".join(rows), np.int32), [len(r) // 4 for r in rows], pa.int32())
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], names=["doc_id", "ids"])
 
-    return F.arrow_udf(run, "array<int>")(text)
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(run, "doc_id bigint, ids array<int>")
 
 
-def decode(ids: Column | str, vocabulary, separator: str = " ") -> Column:
-    """The vocabulary strings of an ``array<int>`` column, in order. This vocabulary's
-    strings mark word ends themselves and have no decoder, so they are set apart by
-    ``separator``. A null array gives null."""
+def decoded(rows: DataFrame, vocabulary, separator: str = " ") -> DataFrame:
+    """``(doc_id, ids, text)``: the vocabulary strings of each row's ``ids``, in order. This
+    vocabulary's strings mark word ends themselves and have no decoder, so they are set
+    apart by ``separator``. Null ids give a null text."""
 
-    def run(column: pa.Array) -> pa.Array:
-        model = word_ids(vocabulary.value, Bpe)
-        return pa.array([None if row is None else model.decode(row, separator) for row in column.to_pylist()], type=pa.string())
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.compute as pc
+
+        strings = pa.array(word_ids(vocabulary.value, Bpe).strings)
+        for whole in batches:
+            for batch in by_bytes(whole, "ids", 2 << 20):
+                ids = batch.column("ids")
+                parts = lists(strings.take(ids.flatten()), pc.fill_null(pc.list_value_length(ids), 0).to_numpy(), pa.string())
+                text = pc.if_else(ids.is_valid(), pc.binary_join(parts, separator), None)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, text], names=["doc_id", "ids", "text"])
 
-    return F.arrow_udf(run, "string")(ids)
+    return rows.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, text string")

@@ -34,12 +34,12 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as digests of the ids and of the text."""
     ship_package(spark)
     shared = shared_vocabulary(spark)
-    ids = documents(spark, data_dir).select("doc_id", bpe.encode("text", shared).alias("ids"))
-    return ids.select(
+    rows = bpe.decoded(bpe.encoded(documents(spark, data_dir), shared), shared)
+    return rows.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", shared), 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 

@@ -26,9 +26,9 @@ def test_ids_equal_the_librarys(tokenizer):
 
 def test_encode_and_decode(spark, docs, none, ids, tokenizer):
     shared = shared_vocabulary(spark)
-    run = lambda df: df.select("doc_id", bpe.encode("text", shared).alias("ids")).select("*", bpe.decode("ids", shared).alias("t")).collect()
+    run = lambda df: bpe.decoded(bpe.encoded(df, shared), shared).collect()
     expected = Counter((i, tuple(x), tokenizer.decode(x, skip_special_tokens=False)) for i, x in ids)
-    assert Counter((r.doc_id, tuple(r.ids), r.t) for r in run(docs)) == expected
+    assert Counter((r.doc_id, tuple(r.ids), r.text) for r in run(docs)) == expected
     assert run(none) == []
 
 
