@@ -18,6 +18,7 @@ token, which also stands before its first word. Words are known by 64-bit hashes
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -36,7 +37,7 @@ SEGMENT_TOKENS = 1 << 19
 PART_BYTES = 128 << 20
 #: Bytes of text that are scored together with one copy of their words' counts.
 GROUP_BYTES = 16 << 20
-KEPT_WORDS = 300_000
+KEPT_WORDS = 500_000
 TEXT_AT_ONCE = 2 << 20
 KEYS_AT_ONCE = 1 << 23
 
@@ -65,7 +66,7 @@ def token_keys(texts: list[bytes]):
     for w in words:
         w.append(b"")
     lengths = np.array([len(w) for w in words], np.int64)
-    keys = np.fromiter((h for w in words for h in map(_hashes.__getitem__, w)), np.uint64, int(lengths.sum()))
+    keys = np.fromiter(map(_hashes.__getitem__, chain.from_iterable(words)), np.uint64, int(lengths.sum()))
     return keys, lengths
 
 
