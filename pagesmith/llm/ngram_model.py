@@ -33,8 +33,8 @@ ENTRY_BITS, MARKS = 12, 6
 BLOCK_BITS = 512
 #: Training tokens for each segment of the filter.
 SEGMENT_TOKENS = 1 << 19
-#: Largest part of the filter that is broadcast.
-PART_BYTES = 128 << 20
+#: Largest part of the filter that is broadcast, and how much of it is fetched at once.
+PART_BYTES, FETCH_BYTES = 128 << 20, 16 << 20
 #: Bytes of text that are scored together with one copy of their words' counts.
 GROUP_BYTES = 16 << 20
 KEPT_WORDS = 500_000
@@ -172,19 +172,35 @@ def pair_filter(train: DataFrame, segment_bits: int) -> DataFrame:
     return counted.groupBy("segment").applyInArrow(build, "segment int, bits binary")
 
 
+def in_parts(sizes: list, limit: int) -> Iterator[list]:
+    """Runs of ``(segment, size)`` rows of ``limit`` bytes at most; a larger row is a run of its own."""
+    part, room = [], limit
+    for row in sizes:
+        if row["size"] > room and part:
+            yield part
+            part, room = [], limit
+        part.append(row)
+        room -= row["size"]
+    if part:
+        yield part
+
+
 class FilterPart:
-    """Some segments of the filter, and where each begins."""
+    """The segments of the filter named in ``sizes``, and where each begins. They are
+    fetched little by little into one buffer, so the filter is held only once."""
 
-    def __init__(self, rows: list, segments: int) -> None:
+    def __init__(self, pairs: DataFrame, sizes: list, segments: int) -> None:
         import numpy as np
 
         self.blocks = np.zeros(segments, np.uint64)
         self.first = np.zeros(segments, np.uint64)
-        at = 0
-        for row in rows:
-            self.first[row.segment], self.blocks[row.segment] = at, len(row.bits) * 8 // BLOCK_BITS
-            at += len(row.bits) * 8 // BLOCK_BITS
-        self.bits = b"".join([row.bits for row in rows])  # bytes are loaded without a second copy
+        self.bits, at = bytearray(sum(row["size"] for row in sizes)), 0
+        for few in in_parts(sizes, FETCH_BYTES):
+            for row in pairs.where(F.col("segment").between(few[0].segment, few[-1].segment)).collect():
+                size = len(row.bits)
+                self.first[row.segment], self.blocks[row.segment] = at * 8 // BLOCK_BITS, size * 8 // BLOCK_BITS
+                self.bits[at : at + size] = row.bits
+                at += size
 
     def counts(self, pairs):
         """Each pair's count as its levels tell it; zero for pairs not found."""
@@ -286,24 +302,17 @@ def scores(docs: DataFrame, held_out: Column, mix: float = MIX) -> DataFrame:
     pairs = _stored(pair_filter(train, segment_bits))
 
     sizes = pairs.select("segment", F.length("bits").alias("size")).orderBy("segment").collect()  # a row per segment
-    parts, room = [[]], PART_BYTES
-    for row in sizes:
-        if row["size"] > room and parts[-1]:
-            parts, room = [*parts, []], PART_BYTES
-        parts[-1].append(row.segment)
-        room -= row["size"]
-
+    parts = list(in_parts(sizes, PART_BYTES)) or [[]]
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // GROUP_BYTES + 1)
     digest = F.xxhash64("text")
     dealt = rows.select("*", digest.alias("digest"), F.pmod(F.xxhash64("doc_id", digest), F.lit(groups)).cast("int").alias("group")).repartition("group")
-    passes = None
+    path = work_path(spark, "ngram_scores", fresh=True)
     for segments in parts:
-        found = pairs.where(F.col("segment").between(segments[0], segments[-1])).collect() if segments else []
-        part = spark.sparkContext.broadcast(FilterPart(found, 1 << segment_bits))
-        del found
-        one = _scored(dealt, counts, part, segment_bits, tokens, words, mix)
-        passes = one if passes is None else passes.unionByName(one)
+        part = spark.sparkContext.broadcast(FilterPart(pairs, segments, 1 << segment_bits))
+        _scored(dealt, counts, part, segment_bits, tokens, words, mix).write.mode("append").parquet(path)
+        part.destroy()  # its scores are written: no later job asks for it
+    passes = spark.read.schema(SCORES).parquet(path)
     # equal rows have equal scores: they are summed as one and told apart by number again
     same = passes.groupBy("doc_id", "digest", "held_out", "n_tokens", "n_known").agg(
         F.max("base_score").alias("base_score"), F.sum("part_score").alias("score"), (F.count(F.lit(1)) / len(parts)).cast("int").alias("copies")
