@@ -1,46 +1,10 @@
-"""Word-bounded term matching and counting, as JVM regular expressions.
-
-A term matches where it occurs in the text and is neither preceded nor followed by a
-letter or digit of any script. Occurrences of one term are counted left to right
-without overlap.
-"""
+"""Text helpers as column expressions."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EDGE_BEFORE = r"(?<![\p{L}\p{N}])"
-_EDGE_AFTER = r"(?![\p{L}\p{N}])"
-
-
-def literal(term: str) -> str:
-    """A Java regex that matches ``term`` literally."""
-    return r"\Q" + term.replace(r"\E", r"\E\\E\Q") + r"\E"
-
-
-def term_pattern(term: str, ignore_case: bool = False) -> str:
-    flags = "(?iu)" if ignore_case else ""
-    return flags + _EDGE_BEFORE + literal(term) + _EDGE_AFTER
-
-
-def _may_contain(text: Column, term: str, ignore_case: bool) -> Column:
-    """Cheap literal pre-check: the regex only runs where the term occurs as a substring."""
-    if ignore_case:
-        return F.instr(F.lower(text), term.lower()) > 0
-    return F.instr(text, term) > 0
-
-
-def count_term(text: Column, term: str, ignore_case: bool = False) -> Column:
-    """Non-overlapping, word-bounded occurrences of ``term`` in ``text`` (0 for null text)."""
-    counted = F.regexp_count(text, F.lit(term_pattern(term, ignore_case)))
-    return F.coalesce(F.when(_may_contain(text, term, ignore_case), counted).otherwise(F.lit(0)), F.lit(0))
-
-
-def has_term(text: Column, term: str, ignore_case: bool = False) -> Column:
-    found = text.rlike(term_pattern(term, ignore_case))
-    return F.coalesce(F.when(_may_contain(text, term, ignore_case), found).otherwise(F.lit(False)), F.lit(False))
-
 
 def collapse_ws(text: Column) -> Column:
     """White-space runs (any script) collapsed to one space, trimmed."""

@@ -2,7 +2,7 @@
 
 These are the checkable forms of the model-backed functions in ``inference``: the
 same questions answered by keyword hits, leading sentences and term lists, so results
-are deterministic and can be compared with SQL. All run in the JVM, one pass per page.
+are deterministic and can be compared with SQL. All run in the JVM.
 """
 
 from __future__ import annotations
@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagesmith.functions.text import collapse_ws, count_term, has_term
-from pagesmith.operators.lexicon import caseless_terms, topic_keywords
-from pagesmith.session import small_side
+from pagesmith.functions.text import collapse_ws
+from pagesmith.operators.lexicon import term_table, word_hits
+from pagesmith.session import checkpointed
 
 DEFAULT_ENTITY_TYPES = ["person", "organization", "product", "technology"]
 
@@ -27,36 +27,15 @@ def page_text() -> Column:
     return F.concat_ws("\n", F.col("page_metadata.title"), F.col("content_body.headline"), bodies("\n"))
 
 
-def classify_by_keywords(text: Column, keywords: dict[str, list[str]]) -> Column:
-    """``struct(topic, hits)``: the label whose keywords occur most often in ``text``
-    (word-bounded); ties go to the label first in ascending order, no hits give null."""
-    if not keywords:
-        return F.struct(F.lit(None).cast("string").alias("topic"), F.lit(0).alias("hits"))
-    scores = []
-    for label in sorted(keywords):
-        hits = F.lit(0)
-        for kw in keywords[label]:
-            hits = hits + count_term(text, kw)
-        scores.append(F.struct((-hits).alias("neg"), F.lit(label).alias("label")))
-    best = F.array_min(F.array(*scores))
-    # one evaluation of ``best``: a null label marks "no hits"
-    return F.transform(
-        F.array(best), lambda b: F.struct(
-            F.when(b["neg"] < 0, b["label"]).alias("topic"), F.coalesce((-b["neg"]).cast("int"), F.lit(0)).alias("hits")
-        )
-    )[0]
-
-
 def _keyed(records: DataFrame, text: Column, *cols: Column) -> DataFrame:
-    """Records with a ``key`` naming each (page key, text) pair, for the join path."""
+    """Records with a ``key`` naming each (page key, text) pair."""
     base = records.select(F.col("_pipeline.source_key").alias("source_key"), text.alias("text"), *cols)
     return base.withColumn("key", F.concat_ws("#", "source_key", F.sha2(F.coalesce("text", F.lit("")), 256)))
 
 
-def _topic_by_join(records: DataFrame, lexicon: DataFrame, text: Column, *extra: Column) -> DataFrame:
-    """``(source_key, *extra, topic, hits)`` per record for a topic lexicon of any size."""
-    from pagesmith.operators.lexicon import term_table, word_hits
-
+def _topics(records: DataFrame, lexicon: DataFrame, text: Column, *extra: Column) -> DataFrame:
+    """``(source_key, *extra, topic, hits)`` per record: the label whose keywords occur most
+    often in ``text`` (word-bounded); ties go to the label first in ascending order."""
     keyed = _keyed(records, text, *extra)
     hits = word_hits(keyed.select("key", "text").distinct(), term_table(lexicon, "topic", lower=True), False)
     per = hits.groupBy("key", "label").agg(F.sum("hits").alias("h"))
@@ -72,20 +51,7 @@ def _topic_by_join(records: DataFrame, lexicon: DataFrame, text: Column, *extra:
 
 def ai_classify_topics(records: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Topic of each record from the lexicon's topic keywords, over lower-cased section text."""
-    from pagesmith.operators.lexicon import fits_in_plan
-
-    text = F.lower(bodies("\n"))
-    if not fits_in_plan(lexicon, "topic"):
-        return _topic_by_join(records, lexicon, text)
-    # the text is its own projection, so it is built once per record, not once per keyword
-    staged = records.select(F.col("_pipeline.source_key").alias("source_key"), text.alias("_text"))
-    t = F.col("_text")
-    scored = staged.select("source_key", "_text", classify_by_keywords(t, topic_keywords(lexicon)).alias("_c"))
-    return scored.select(
-        "source_key",
-        F.when(t != "", F.col("_c.topic")).alias("topic"),
-        F.when(t != "", F.col("_c.hits")).otherwise(F.lit(0)).cast("int").alias("hits"),
-    )
+    return _topics(records, lexicon, F.lower(bodies("\n")))
 
 
 def summarize(text: Column, n_words: int) -> Column:
@@ -113,27 +79,16 @@ def ai_summarize(records: DataFrame, n_words: int = 100) -> DataFrame:
     return records.select(F.col("_pipeline.source_key").alias("source_key"), s["summary"].alias("summary"), s["word_count"].alias("word_count"))
 
 
-def entity_struct(text: Column, terms: dict[str, list[str]], types: list[str]) -> Column:
-    """Per requested type, the sorted terms found in ``text`` (case-insensitive, word-bounded)."""
-    fields = []
-    for t in types:
-        found = [F.when(has_term(text, term, ignore_case=True), F.lit(term)) for term in terms.get(t, [])]
-        arr = F.array(*found) if found else F.array().cast("array<string>")
-        fields.append(F.array_sort(F.filter(arr, lambda x: x.isNotNull())).alias(t))
-    return F.struct(*fields)
-
-
 def _caseless_term_table(lexicon: DataFrame, kind: str) -> DataFrame:
     """``(label, term)`` with terms equal ignoring case collapsed to the smallest spelling."""
-    from pagesmith.operators.lexicon import term_table
-
     t = term_table(lexicon, kind, lower=False)
     return t.groupBy("label", F.lower("term").alias("_l")).agg(F.min("term").alias("term")).select("label", "term")
 
 
-def _entities_by_join(records: DataFrame, lexicon: DataFrame, types: list[str]) -> DataFrame:
-    from pagesmith.operators.lexicon import word_hits
-
+def ai_extract_entities(records: DataFrame, lexicon: DataFrame, types: list[str] | None = None) -> DataFrame:
+    """Entities of each record as compact JSON keyed by type, from the lexicon's term lists
+    (case-insensitive, word-bounded)."""
+    types = list(types or DEFAULT_ENTITY_TYPES)
     keyed = _keyed(records, page_text())
     terms = _caseless_term_table(lexicon, "entity").where(F.col("label").isin(types))
     found = word_hits(keyed.select("key", "text").distinct(), terms, True)
@@ -142,18 +97,6 @@ def _entities_by_join(records: DataFrame, lexicon: DataFrame, types: list[str])
     return keyed.join(per, "key", "left").select("source_key", F.to_json(ents).alias("entities"))
 
 
-def ai_extract_entities(records: DataFrame, lexicon: DataFrame, types: list[str] | None = None) -> DataFrame:
-    """Entities of each record as compact JSON keyed by type, from the lexicon's term lists."""
-    from pagesmith.operators.lexicon import fits_in_plan
-
-    types = list(types or DEFAULT_ENTITY_TYPES)
-    if not fits_in_plan(lexicon, "entity"):
-        return _entities_by_join(records, lexicon, types)
-    staged = records.select(F.col("_pipeline.source_key").alias("source_key"), page_text().alias("_text"))
-    ents = entity_struct(F.col("_text"), caseless_terms(lexicon, "entity", types), types)
-    return staged.select("source_key", F.to_json(ents).alias("entities"))
-
-
 def entity_report(entities: DataFrame, types: list[str] | None = None) -> DataFrame:
     """One row per page, entity type and entity found, from ``ai_extract_entities`` rows."""
     types = list(types or DEFAULT_ENTITY_TYPES)
@@ -166,55 +109,22 @@ def entity_report(entities: DataFrame, types: list[str] | None = None) -> DataFr
 
 def competitor_mentions(records: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Mentions of each lexicon competitor per record (case-insensitive, word-bounded)."""
-    from pagesmith.operators.lexicon import fits_in_plan, word_hits
-
-    if not fits_in_plan(lexicon, "competitor"):
-        keyed = _keyed(records, page_text(), F.col("page_metadata.source_url").alias("source_url"))
-        terms = _caseless_term_table(lexicon, "competitor").select(F.lit("competitor").alias("label"), "term")
-        terms = terms.groupBy("label", F.lower("term").alias("_l")).agg(F.min("term").alias("term")).select("label", "term")
-        hits = word_hits(keyed.select("key", "text").distinct(), terms, True)
-        return keyed.join(hits, "key").select(
-            "source_key", "source_url", F.col("term").alias("competitor"), F.col("hits").cast("int").alias("mentions")
-        )
-    comps = sorted({t for ts in caseless_terms(lexicon, "competitor").values() for t in ts}, key=str)
-    # collapse again across labels, ignoring case
-    smallest: dict[str, str] = {}
-    for t in comps:
-        if t.lower() not in smallest or t < smallest[t.lower()]:
-            smallest[t.lower()] = t
-    comps = sorted(smallest.values())
-    staged = records.select(
-        F.col("_pipeline.source_key").alias("source_key"),
-        F.col("page_metadata.source_url").alias("source_url"),
-        page_text().alias("_text"),
-    )
-    text = F.col("_text")
-    counts = F.array(*[F.struct(F.lit(c).alias("competitor"), count_term(text, c, ignore_case=True).alias("mentions")) for c in comps]) if comps else F.array()
-    return (
-        staged.select("source_key", "source_url", F.explode(counts).alias("m"))
-        .where(F.col("m.mentions") > 0)
-        .select("source_key", "source_url", "m.competitor", F.col("m.mentions").cast("int").alias("mentions"))
+    keyed = _keyed(records, page_text(), F.col("page_metadata.source_url").alias("source_url"))
+    terms = _caseless_term_table(lexicon.withColumn("label", F.lit("competitor")), "competitor")
+    hits = word_hits(keyed.select("key", "text").distinct(), terms, True)
+    return keyed.join(hits, "key").select(
+        "source_key", "source_url", F.col("term").alias("competitor"), F.col("hits").cast("int").alias("mentions")
     )
 
 
 def topic_report(records: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Topic of every record with the number of records sharing it.
-
-    Per-topic counts come from a partially aggregated ``groupBy`` (topics are few and
-    hot) and join back as a checked-size small side, not through a window on the topic.
-    """
-    from pagesmith.operators.lexicon import fits_in_plan
-
+    """Topic of every record with the number of records sharing it. The topics are saved
+    once; topics are few and hot, so they are counted by a partially aggregated ``groupBy``
+    and not through a window."""
     url, title = F.col("page_metadata.source_url").alias("source_url"), F.col("page_metadata.title").alias("title")
-    if not fits_in_plan(lexicon, "topic"):
-        rows = _topic_by_join(records, lexicon, F.lower(bodies("\n")), url, title).drop("hits")
-    else:
-        staged = records.select(F.col("_pipeline.source_key").alias("source_key"), url, title, F.lower(bodies("\n")).alias("_text"))
-        text = F.col("_text")
-        scored = staged.select("*", classify_by_keywords(text, topic_keywords(lexicon)).alias("_c"))
-        rows = scored.select("source_key", "source_url", "title", F.when(text != "", F.col("_c.topic")).alias("topic"))
+    rows = checkpointed(_topics(records, lexicon, F.lower(bodies("\n")), url, title).drop("hits"))
     counts = rows.groupBy(F.col("topic").alias("_topic")).agg(F.count(F.lit(1)).alias("n_pages_in_topic"))
-    return rows.join(small_side(counts), F.col("topic").eqNullSafe(F.col("_topic")), "inner").select(
+    return rows.join(counts, F.col("topic").eqNullSafe(F.col("_topic")), "inner").select(
         "source_key", "source_url", "title", "topic", "n_pages_in_topic"
     )
 

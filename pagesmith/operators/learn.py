@@ -24,8 +24,8 @@ from pyspark.ml.feature import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesmith.functions.text import count_term
 from pagesmith.operators.enrich import page_text
+from pagesmith.operators.lexicon import term_table, word_hits
 
 HOLDOUT_FOLDS = 5
 
@@ -77,52 +77,15 @@ def save(trained: Trained, path: str) -> None:
     )
 
 
-def _topic_features_by_join(staged: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Keyword hits per topic for a lexicon too large to fold into the plan: a word join
-    (see ``word_hits``) then a pivot over the sorted topic labels (the classes)."""
-    from pagesmith.operators.lexicon import term_table, word_hits
-
-    labels = sorted(r["label"] for r in term_table(lexicon, "topic", lower=True).select("label").distinct().limit(10_001).collect())
-    if len(labels) > 10_000:
-        raise ValueError("more than 10,000 topic labels")
-    keyed = staged.withColumn("key", F.concat_ws("#", "source_key", F.sha2(F.coalesce("_text", F.lit("")), 256)))
-    hits = word_hits(keyed.select("key", F.col("_text").alias("text")).distinct(), term_table(lexicon, "topic", lower=True), False)
-    wide = hits.groupBy("key").pivot("label", labels).agg(F.sum("hits"))
-    out = keyed.join(wide, "key", "left")
-    return out.select(
-        "source_key", *[F.coalesce(F.col(f"`{label}`"), F.lit(0)).cast("double").alias(f"hits_{i}") for i, label in enumerate(labels)]
-    )
-
-
-def topic_features(records: DataFrame, keywords: dict[str, list[str]] | None, lexicon: DataFrame | None = None) -> DataFrame:
+def topic_features(records: DataFrame, lexicon: DataFrame, labels: list[str]) -> DataFrame:
     """Per current record: ``source_key`` and one keyword-hit count per topic label, over
-    the page's title, headline, section bodies, key points, quotes, description, tags,
-    categories and the words of its key. With ``keywords=None`` the lexicon is matched
-    by a word join instead of in-plan patterns."""
-    points = F.array_join(
-        F.flatten(F.transform("content_body.sections", lambda s: F.coalesce(s["key_points"], F.array().cast("array<string>")))),
-        "\n",
-    )
-    quotes = F.array_join(F.transform("content_body.quotes", lambda q: q["text"]), "\n")
-    labels = F.array_join(
-        F.concat(
-            F.coalesce(F.col("page_metadata.tags"), F.array().cast("array<string>")),
-            F.coalesce(F.col("page_metadata.categories"), F.array().cast("array<string>")),
-        ),
-        "\n",
-    )
-    key_words = F.regexp_replace(F.col("_pipeline.source_key"), "[_-]", " ")
-    text = F.lower(
-        F.concat_ws("\n", page_text(), points, quotes, F.col("page_metadata.meta_description"), labels, key_words)
-    )
-    staged = records.select(F.col("_pipeline.source_key").alias("source_key"), text.alias("_text"))
-    if keywords is None:
-        return _topic_features_by_join(staged, lexicon)
-    hits = [
-        sum((count_term(F.col("_text"), k) for k in keywords[label]), F.lit(0)).cast("double").alias(f"hits_{i}")
-        for i, label in enumerate(sorted(keywords))
-    ]
-    return staged.select("source_key", *hits)
+    the page's title, headline and section bodies."""
+    staged = records.select(F.col("_pipeline.source_key").alias("source_key"), F.lower(page_text()).alias("_text"))
+    keyed = staged.withColumn("key", F.concat_ws("#", "source_key", F.sha2("_text", 256)))
+    hits = word_hits(keyed.select("key", F.col("_text").alias("text")).distinct(), term_table(lexicon, "topic", lower=True), False)
+    wide = keyed.join(hits.groupBy("key").pivot("label", labels).agg(F.sum("hits")), "key", "left")
+    counts = [F.coalesce(F.col(f"`{label}`"), F.lit(0)).cast("double").alias(f"hits_{i}") for i, label in enumerate(labels)]
+    return wide.select("source_key", *counts)
 
 
 def topic_shares(features: DataFrame, n_labels: int) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesmith.functions.timeutil import utc_date, utc_minute
-from pagesmith.session import small_side
 
 def _day():
     return utc_date(F.col("ts")).alias("day")
@@ -49,7 +48,7 @@ def cost_attribution(calls: DataFrame, endpoints: DataFrame) -> DataFrame:
         F.coalesce(F.sum("input_tokens"), F.lit(0)).cast("long").alias("input_tokens"),
         F.coalesce(F.sum("output_tokens"), F.lit(0)).cast("long").alias("output_tokens"),
     )
-    prices = small_side(endpoints.select("endpoint", "input_micros", "output_micros"))
+    prices = endpoints.select("endpoint", "input_micros", "output_micros")
     return per.join(prices, "endpoint", "left").select(
         "caller", "endpoint", "calls", "input_tokens", "output_tokens",
         _cost(F.col("input_tokens"), F.col("output_tokens")).cast("long").alias("cost_micros"),
@@ -63,7 +62,7 @@ def _priced_parts(calls: DataFrame, endpoints: DataFrame, keys: list[str]) -> Da
         F.coalesce(F.sum("input_tokens"), F.lit(0)).alias("in_tok"),
         F.coalesce(F.sum("output_tokens"), F.lit(0)).alias("out_tok"),
     )
-    prices = small_side(
+    prices = (
         endpoints.where(F.col("input_micros").isNotNull() & F.col("output_micros").isNotNull())
         .select("endpoint", "input_micros", "output_micros")
     )
@@ -97,7 +96,7 @@ def page_extraction_cost(calls: DataFrame, endpoints: DataFrame) -> DataFrame:
         F.coalesce(F.sum("input_tokens"), F.lit(0)).alias("in_tok"),
         F.coalesce(F.sum("output_tokens"), F.lit(0)).alias("out_tok"),
     )
-    prices = small_side(
+    prices = (
         endpoints.where(F.col("input_micros").isNotNull() & F.col("output_micros").isNotNull())
         .select("endpoint", "input_micros", "output_micros")
     )
@@ -145,7 +144,7 @@ def rate_limit_audit(calls: DataFrame, endpoints: DataFrame) -> DataFrame:
 
 
 def flag_caps(per_minute: DataFrame, endpoints: DataFrame) -> DataFrame:
-    caps = small_side(endpoints.select("endpoint", "rpm", "tpm"))
+    caps = endpoints.select("endpoint", "rpm", "tpm")
     return per_minute.join(caps, "endpoint", "inner").select(
         "endpoint", "minute", "requests", "tokens",
         (F.col("requests") > F.col("rpm")).alias("over_rpm"),

@@ -49,25 +49,18 @@ def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     from pagesmith.operators import learn
     from pagesmith.operators.lexicon import topic_keywords
-    from pagesmith.session import job_path
-
-    from pagesmith.operators.lexicon import fits_in_plan, term_table
+    from pagesmith.session import checkpointed, job_path
 
     lex = _lexicon(spark, data_dir)
-    if fits_in_plan(lex, "topic"):
-        keywords = topic_keywords(lex)
-        feats = learn.topic_features(records(spark, data_dir), keywords)
-    else:
-        feats = learn.topic_features(records(spark, data_dir), None, lex)
-        names = sorted(r["label"] for r in term_table(lex, "topic", lower=True).select("label").distinct().collect())
-        keywords = {n: [] for n in names}
+    topics = sorted(topic_keywords(lex))
+    feats = learn.topic_features(records(spark, data_dir), lex, topics)
     feats = feats.groupBy("source_key").agg(*[F.max(c).alias(c) for c in feats.columns if c != "source_key"])
-    feats = learn.topic_shares(feats, len(keywords))
+    feats = checkpointed(learn.topic_shares(feats, len(topics)))
     labels = enrich.human_topics(read_table(spark, data_dir, "topic_labels")).where(
-        F.col("topic").isin(list(keywords))
+        F.col("topic").isin(topics)
     ).select("source_key", F.col("topic").alias("label_text"))
     unlabelled = feats.join(labels, "source_key", "left_anti")
-    pseudo = learn.keyword_pseudo_labels(unlabelled, sorted(keywords))
-    trained, preds = learn.train_and_predict(feats, labels, learn.topic_pipeline(len(keywords)), pseudo)
+    pseudo = learn.keyword_pseudo_labels(unlabelled, topics)
+    trained, preds = learn.train_and_predict(feats, labels, learn.topic_pipeline(len(topics)), pseudo)
     learn.save(trained, job_path(spark, data_dir, "models", "topic_classifier"))
     return preds.select("source_key", F.col("predicted").alias("topic"))

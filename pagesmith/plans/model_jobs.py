@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagesmith.functions.fence import strip_fence
 from pagesmith.operators import enrich, normalize
 from pagesmith.operators.inference import Backend, ai_query, extract_with_model, fallback_infer
 from pagesmith.operators.lexicon import caseless_terms, topic_keywords
@@ -95,20 +96,24 @@ ENTITY_PROMPT = (
 COMPETITOR_PROMPT = "Which of these competitors does the page mention: %s? Answer with a JSON list of names.\n\n%s"
 
 
+def _competitors(lexicon: DataFrame) -> list[str]:
+    return sorted({t for ts in caseless_terms(lexicon, "competitor").values() for t in ts})
+
+
 def web_content_enriched(spark: SparkSession, data_dir: str, backend: Backend) -> DataFrame:
     """The wide table with model-made topic, summary, entities, value proposition and
-    competitor mentions for every page, materialized with full replacement."""
+    competitor mentions for every page, materialized with full replacement. A topic that is
+    not among the lexicon's labels counts as no answer."""
     lex = read_table(spark, data_dir, "lexicon")
-    labels = ", ".join(sorted(topic_keywords(lex)))
-    competitors = ", ".join(sorted({t for ts in caseless_terms(lex, "competitor").values() for t in ts}))
+    labels, competitors = sorted(topic_keywords(lex)), _competitors(lex)
     raw = normalize.web_content_raw(records(spark, data_dir))
     text = F.coalesce(F.col("full_text"), F.col("title"))
     asks = {
-        "topic": _prompt(TOPIC_PROMPT, F.lit(labels), text),
+        "topic": _prompt(TOPIC_PROMPT, F.lit(", ".join(labels)), text),
         "summary": _prompt(SUMMARY_PROMPT, text),
         "entities": _prompt(ENTITY_PROMPT, text),
         "value_prop": _prompt(VALUE_PROP_PROMPT, F.col("title"), text),
-        "competitors": _prompt(COMPETITOR_PROMPT, F.lit(competitors), text),
+        "competitors": _prompt(COMPETITOR_PROMPT, F.lit(", ".join(competitors)), text),
     }
     base = raw.withColumn("_row", F.xxhash64("source_key", "source_url", "raw_json"))
     questions = base.select(
@@ -119,31 +124,31 @@ def web_content_enriched(spark: SparkSession, data_dir: str, backend: Backend) -
         answers_path
     )
     answers = spark.read.parquet(answers_path).groupBy("_row").pivot("ask", list(asks)).agg(F.first("answer"))
-    enriched = base.join(answers, "_row", "left").drop("_row")
+    given = F.when(F.trim("topic").isin(labels), F.trim("topic"))
+    enriched = base.join(answers.withColumn("topic", given), "_row", "left").drop("_row")
     return save_table(enriched, "web_content_enriched", DEFAULT_NAMESPACE)
 
 
 def competitive_report(spark: SparkSession, data_dir: str, backend: Backend) -> DataFrame:
-    """Each page's model-made value proposition for a chief information officer beside
-    its competitor mentions (one row per competitor, or one row with none)."""
-    recs = records(spark, data_dir)
-    lex = read_table(spark, data_dir, "lexicon")
-    pages = recs.select(
-        F.col("_pipeline.source_key").alias("source_key"),
-        F.col("page_metadata.source_url").alias("source_url"),
-        _prompt(VALUE_PROP_PROMPT, F.col("page_metadata.title"), enrich.bodies("\n")).alias("prompt"),
-    )
-    path = job_path(spark, data_dir, "value_props")
-    ai_query(pages, F.col("prompt"), backend).select("source_key", "source_url", F.col("answer").alias("value_prop")).write.mode(
-        "overwrite"
-    ).parquet(path)
-    props = spark.read.parquet(path)
-    mentions = enrich.competitor_mentions(recs, lex).groupBy("source_key").agg(
-        F.array_sort(F.collect_set("competitor")).alias("competitors")
-    )
-    return props.join(mentions, "source_key", "left").select(
-        "source_key", "source_url", "value_prop", F.explode_outer("competitors").alias("competitor")
-    )
+    """Each page's value proposition for a chief information officer beside the competitors
+    it mentions, both as the model answers (one row per competitor, or one row with none).
+    Only names from the lexicon count; an answer that is not a JSON list has none."""
+    names = _competitors(read_table(spark, data_dir, "lexicon"))
+    text = enrich.bodies("\n")
+    asks = {
+        "value_prop": _prompt(VALUE_PROP_PROMPT, F.col("page_metadata.title"), text),
+        "competitors": _prompt(COMPETITOR_PROMPT, F.lit(", ".join(names)), text),
+    }
+    page = [F.col("_pipeline.source_key").alias("source_key"), F.col("page_metadata.source_url").alias("source_url")]
+    questions = records(spark, data_dir).select(
+        *page, F.explode(F.array(*[F.struct(F.lit(k).alias("ask"), v.alias("prompt")) for k, v in asks.items()])).alias("q")
+    ).select("source_key", "source_url", "q.ask", "q.prompt")
+    path = job_path(spark, data_dir, "competitive_answers")
+    ai_query(questions, F.col("prompt"), backend).select("source_key", "source_url", "ask", "answer").write.mode("overwrite").parquet(path)
+    answers = spark.read.parquet(path).groupBy("source_key", "source_url").pivot("ask", list(asks)).agg(F.first("answer"))
+    listed = F.from_json(strip_fence(F.col("competitors")), "array<string>")
+    known = F.array_intersect(listed, F.array(*map(F.lit, names)).cast("array<string>"))
+    return answers.select("source_key", "source_url", "value_prop", F.explode_outer(known).alias("competitor"))
 
 
 def retry_failed_calls(spark: SparkSession, data_dir: str, backends: dict[str, Backend]) -> DataFrame:

@@ -56,19 +56,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
 
 
-# Largest dimension table (rows) that joins broadcast instead of shuffling.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for a broadcast join only after checking that it has at most ``max_rows``
-    rows; a larger table is returned unmarked and joins by shuffle."""
-    from pyspark.sql import functions as F
-
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 _SHIPPED_FLAG = "pagesmith.python.shipped"
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesmith.functions.timeutil import utc_minute
-from pagesmith.session import read_table, small_side
+from pagesmith.session import read_table
 from pagesmith.streaming.common import compacted_view, run_until_caught_up, stream_home, stream_table, write_batch
 
 # Log rows may arrive up to this late and still count.
@@ -61,7 +61,7 @@ def rate_limit_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     caps = read_table(spark, data_dir, "endpoints").select("endpoint", "rpm", "tpm")
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        flagged = df.join(small_side(caps), "endpoint", "inner").select(
+        flagged = df.join(caps, "endpoint", "inner").select(
             "endpoint", "minute", F.col("calls").alias("requests"), "tokens",
             (F.col("calls") > F.col("rpm")).alias("over_rpm"), (F.col("tokens") > F.col("tpm")).alias("over_tpm"),
         ).where(F.col("over_rpm") | F.col("over_tpm"))
