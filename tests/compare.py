@@ -13,7 +13,7 @@ import pandas as pd
 
 TABLES = [
     "manifest", "fetches", "staged_records", "model_replies", "model_calls",
-    "call_payloads", "endpoints", "lexicon", "topic_labels", "pages",
+    "call_payloads", "endpoints", "lexicon", "topic_labels", "pages", "payload_logging_history",
 ]
 
 

@@ -3,7 +3,7 @@ tables and on the copy with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from pagesmith.plans import pages, records, replies, usage
+from pagesmith.plans import call_reports, pages, records, replies, usage
 from pagesmith.streaming import archive_stream, usage_stream
 from tests.compare import assert_same, duck
 
@@ -60,6 +60,11 @@ CASES = [
     (pages.page_compliance, pages.PAGE_COMPLIANCE_SQL),
     (pages.embedded_media, pages.EMBEDDED_MEDIA_SQL),
     (pages.page_authors, pages.AUTHOR_BLOCKS_SQL),
+    (call_reports.enrichment_latency_by_operation, call_reports.LATENCY_BY_OPERATION_SQL),
+    (call_reports.payload_audit_coverage, call_reports.PAYLOAD_COVERAGE_SQL),
+    (call_reports.model_swap_report, call_reports.ENDPOINT_SWAPS_SQL),
+    (call_reports.record_provenance, call_reports.RECORD_PROVENANCE_SQL),
+    (call_reports.enrichment_from_audit, call_reports.LOGGED_ENRICHMENT_SQL),
     (usage_stream.usage_stream_minutely, usage_stream.MINUTE_USAGE_SQL),
     (usage_stream.rate_limit_alerts_stream, usage_stream.CAP_BREACHES_SQL),
     (archive_stream.fetch_archive_stream, pages.LATEST_GOOD_FETCH_ENTRY_SQL),
