@@ -1,6 +1,6 @@
 """The enrichment functions under their SQL names, for use in ``spark.sql``.
 
-``ai_classify`` and ``ai_summarize`` are SQL functions (bodies in Spark SQL, so they
+``ai_classify``, ``ai_summarize`` and ``ai_extract`` are SQL functions (bodies in Spark SQL, so they
 run in the JVM); ``ai_query`` calls a model backend through an Arrow-batched pandas UDF
 marked non-deterministic, so a plan never calls it twice for one row.
 """
@@ -8,22 +8,39 @@ marked non-deterministic, so a plan never calls it twice for one row.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_EDGE_BEFORE = "(?<![\\\\p{L}\\\\p{N}])"
-_EDGE_AFTER = "(?![\\\\p{L}\\\\p{N}])"
+from pagesmith.operators.enrich import caseless_term_table
+from pagesmith.operators.lexicon import bounded, term_table
 
-# Best label by word-bounded, case-insensitive occurrences of the label in the text;
-# ties go to the earlier label; no occurrence gives null.
-AI_CLASSIFY_SQL = f"""
+# The label whose terms occur most often in the text as whole words; ties go to the earlier
+# label; no occurrence gives null. A label without terms in the lexicon is its own term.
+AI_CLASSIFY_SQL = r"""
 CREATE OR REPLACE TEMPORARY FUNCTION ai_classify(text STRING, labels ARRAY<STRING>)
 RETURNS STRING
 RETURN (
   SELECT CASE WHEN best.neg < 0 THEN best.label END
-  FROM (SELECT array_min(transform(labels, (l, i) -> named_struct(
-          'neg', -regexp_count(lower(text), concat('{_EDGE_BEFORE}', '\\\\Q', lower(l), '\\\\E', '{_EDGE_AFTER}')),
-          'pos', i, 'label', l))) AS best)
+  FROM (
+    SELECT array_min(transform(labels, (l, i) -> named_struct(
+      'neg', -aggregate(
+        CASE WHEN exists(known, k -> k.label = l) THEN filter(known, k -> k.label = l AND contains(body, k.term))
+             ELSE array(named_struct('label', l, 'term', lower(l), 'pattern', concat('(?<![\\p{L}\\p{N}])\\Q', lower(l), '\\E(?![\\p{L}\\p{N}])'))) END,
+        0, (n, k) -> n + regexp_count(body, k.pattern)),
+      'pos', i, 'label', l))) AS best
+    FROM (SELECT lower(text) AS body, (SELECT collect_list(struct(label, term, pattern)) FROM ai_topic_terms) AS known))
+)
+"""
+
+# Lexicon terms of the given entity types found in the text, as JSON text keyed by type.
+AI_EXTRACT_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION ai_extract(text STRING, types ARRAY<STRING>)
+RETURNS STRING
+RETURN (
+  SELECT CASE WHEN body IS NOT NULL THEN to_json(map_from_entries(transform(types, t -> struct(t, array_sort(transform(
+      filter(known, k -> k.label = t AND contains(lower(body), lower(k.term)) AND regexp_count(body, k.pattern) > 0),
+      k -> k.term)))))) END
+  FROM (SELECT text AS body, (SELECT collect_list(struct(label, term, pattern)) FROM ai_entity_terms) AS known)
 )
 """
 
@@ -46,10 +63,18 @@ RETURN (
 """
 
 
-def register_offline(spark: SparkSession) -> None:
-    """Register ``ai_classify(text, labels)`` and ``ai_summarize(text, n_words)``."""
-    spark.sql(AI_CLASSIFY_SQL)
-    spark.sql(AI_SUMMARIZE_SQL)
+def register_offline(spark: SparkSession, lexicon: DataFrame | None = None) -> None:
+    """Register ``ai_classify(text, labels)``, ``ai_summarize(text, n_words)`` and
+    ``ai_extract(text, types)``. The terms of labels and entity types come from ``lexicon``
+    (kind, label, term); without one, labels stand for themselves and no entity is known."""
+    if lexicon is None:
+        lexicon = spark.createDataFrame([], "kind string, label string, term string")
+    topics = term_table(lexicon, "topic", lower=True).withColumn("pattern", bounded(False))
+    entities = caseless_term_table(lexicon, "entity").withColumn("pattern", bounded(True))
+    topics.createOrReplaceTempView("ai_topic_terms")
+    entities.createOrReplaceTempView("ai_entity_terms")
+    for statement in (AI_CLASSIFY_SQL, AI_SUMMARIZE_SQL, AI_EXTRACT_SQL):
+        spark.sql(statement)
 
 
 def register_ai_query(spark: SparkSession, backends: dict) -> None:

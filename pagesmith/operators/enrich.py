@@ -79,7 +79,7 @@ def ai_summarize(records: DataFrame, n_words: int = 100) -> DataFrame:
     return records.select(F.col("_pipeline.source_key").alias("source_key"), s["summary"].alias("summary"), s["word_count"].alias("word_count"))
 
 
-def _caseless_term_table(lexicon: DataFrame, kind: str) -> DataFrame:
+def caseless_term_table(lexicon: DataFrame, kind: str) -> DataFrame:
     """``(label, term)`` with terms equal ignoring case collapsed to the smallest spelling."""
     t = term_table(lexicon, kind, lower=False)
     return t.groupBy("label", F.lower("term").alias("_l")).agg(F.min("term").alias("term")).select("label", "term")
@@ -90,7 +90,7 @@ def ai_extract_entities(records: DataFrame, lexicon: DataFrame, types: list[str]
     (case-insensitive, word-bounded)."""
     types = list(types or DEFAULT_ENTITY_TYPES)
     keyed = _keyed(records, page_text())
-    terms = _caseless_term_table(lexicon, "entity").where(F.col("label").isin(types))
+    terms = caseless_term_table(lexicon, "entity").where(F.col("label").isin(types))
     found = word_hits(keyed.select("key", "text").distinct(), terms, True)
     per = found.groupBy("key").agg(*[F.array_sort(F.collect_set(F.when(F.col("label") == t, F.col("term")))).alias(t) for t in types])
     ents = F.struct(*[F.coalesce(F.col(t), F.array().cast("array<string>")).alias(t) for t in types])
@@ -110,7 +110,7 @@ def entity_report(entities: DataFrame, types: list[str] | None = None) -> DataFr
 def competitor_mentions(records: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Mentions of each lexicon competitor per record (case-insensitive, word-bounded)."""
     keyed = _keyed(records, page_text(), F.col("page_metadata.source_url").alias("source_url"))
-    terms = _caseless_term_table(lexicon.withColumn("label", F.lit("competitor")), "competitor")
+    terms = caseless_term_table(lexicon.withColumn("label", F.lit("competitor")), "competitor")
     hits = word_hits(keyed.select("key", "text").distinct(), terms, True)
     return keyed.join(hits, "key").select(
         "source_key", "source_url", F.col("term").alias("competitor"), F.col("hits").cast("int").alias("mentions")

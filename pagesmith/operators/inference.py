@@ -98,6 +98,19 @@ class HttpChatBackend:
         return chat
 
 
+def _timed_call(chats: dict[str | None, ChatFn], route: str | None, messages: list[dict[str, str]]) -> dict[str, Any]:
+    """One chat call with its latency; a failure is recorded in the result, so the job goes on."""
+    start = time.monotonic()
+    try:
+        if route not in chats:
+            raise LookupError(f"no backend for endpoint {route!r}")
+        res = dict(chats[route](messages))
+    except Exception as e:
+        res = {"status_code": None, "error": f"{type(e).__name__}: {e}"}
+    res["latency_ms"] = int((time.monotonic() - start) * 1000)
+    return res
+
+
 def _call_partitions(backend: Backend | dict[str, Backend], keep_messages: bool = False,
                      route_col: str | None = None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -110,14 +123,7 @@ def _call_partitions(backend: Backend | dict[str, Backend], keep_messages: bool
             routes = pdf[route_col] if route_col is not None else [None] * len(pdf)
             for text, route in zip(pdf["_messages_json"], routes):
                 messages = [{"role": m["role"], "content": m["content"]} for m in json.loads(text)]
-                start = time.monotonic()
-                try:
-                    if route not in chats:
-                        raise LookupError(f"no backend for endpoint {route!r}")
-                    res = dict(chats[route](messages))
-                except Exception as e:  # the row records the failure; the job goes on
-                    res = {"status_code": None, "error": f"{type(e).__name__}: {e}"}
-                res["latency_ms"] = int((time.monotonic() - start) * 1000)
+                res = _timed_call(chats, route, messages)
                 out.append(res)
             res_df = pd.DataFrame(out, columns=["reply", "status_code", "input_tokens", "output_tokens", "latency_ms", "error"])
             res_df["status_code"] = res_df["status_code"].astype("Int32")
@@ -170,6 +176,49 @@ def batch_infer(requests: DataFrame, backend: Backend | dict[str, Backend], mess
     return out
 
 
+ATTEMPTS_SCHEMA = (
+    "array<struct<endpoint string, started_micros bigint, reply string, status_code int, input_tokens bigint, "
+    "output_tokens bigint, latency_ms bigint, error string>>"
+)
+
+
+def infer_with_failover(requests: DataFrame, backends: dict[str, Backend], routes: dict[str, str | None],
+                        endpoint: str, messages_col: str = "messages") -> DataFrame:
+    """Ask ``endpoint`` for every row; a failed call goes on along ``routes`` in the same task
+    until one succeeds, no endpoint is left or one would repeat.
+
+    Replaces the messages by ``request_body`` (JSON text) and adds ``attempts``, one entry per
+    call made. Rows leave the task one by one, so a task holds a single reply at a time.
+    It works on streams too, where every finished batch is kept if a later one fails."""
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from pagesmith.session import ship_package
+
+    if endpoint not in backends:
+        raise ValueError(f"no backend for endpoint {endpoint!r}")
+    ship_package(requests.sparkSession)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        chats = {name: make() for name, make in backends.items()}
+        for pdf in batches:
+            for i in range(len(pdf)):
+                row = pdf.iloc[[i]]
+                messages = json.loads(row["request_body"].iloc[0])["messages"]
+                attempts: dict[str, dict[str, Any]] = {}
+                at: str | None = endpoint
+                while at in chats and at not in attempts:
+                    started = time.time_ns() // 1000
+                    attempts[at] = {"endpoint": at, "started_micros": started} | _timed_call(chats, at, messages)
+                    if attempts[at]["status_code"] == 200:
+                        break
+                    at = routes.get(at)
+                yield _plain(row).assign(attempts=json.dumps(list(attempts.values())))
+
+    asked = requests.withColumn("request_body", F.to_json(F.struct(F.col(messages_col).alias("messages")))).drop(messages_col)
+    answered = asked.mapInPandas(run, StructType([*asked.schema.fields, StructField("attempts", StringType())]))
+    return answered.withColumn("attempts", F.from_json("attempts", ATTEMPTS_SCHEMA))
+
+
 def parse_replies(replies: DataFrame, reply_col: str = "reply") -> DataFrame:
     """Add ``body`` (fence removed), ``accepted``, ``reject_reason``, ``has_type_error``
     and ``record`` (the parsed record, null for rejects)."""

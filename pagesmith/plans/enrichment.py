@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagesmith.operators import enrich
+from pagesmith.functions.sql import register_offline
+from pagesmith.operators import enrich, normalize
 from pagesmith.plans.records import records
 from pagesmith.session import read_table
 
@@ -25,6 +26,23 @@ def ai_extract_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.ai_extract_entities(records(spark, data_dir), _lexicon(spark, data_dir))
 
 
+ENRICH_PAGES_SQL = """
+SELECT source_key, source_url,
+       ai_classify(full_text, (SELECT array_sort(collect_set(label)) FROM page_lexicon WHERE kind = 'topic')) AS topic,
+       ai_summarize(full_text, 100) AS summary,
+       ai_extract(full_text, array('person', 'organization', 'product')) AS entities
+FROM wide_pages
+"""
+
+
+def enrich_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic, summary and entities of every page from one SQL statement over the wide table."""
+    register_offline(spark, _lexicon(spark, data_dir))
+    _lexicon(spark, data_dir).createOrReplaceTempView("page_lexicon")
+    normalize.web_content_raw(records(spark, data_dir)).createOrReplaceTempView("wide_pages")
+    return spark.sql(ENRICH_PAGES_SQL)
+
+
 def entity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.entity_report(ai_extract_entities(spark, data_dir))
 

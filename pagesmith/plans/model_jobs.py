@@ -66,7 +66,7 @@ def extract_records_with_model(spark: SparkSession, data_dir: str, backend: Back
     return spark.read.schema(STAGED_SCHEMA).json(f"{staging}/run_id={run_id}")
 
 
-def _prompt(template: str, *cols: Column) -> Column:
+def prompt_text(template: str, *cols: Column) -> Column:
     return F.format_string(template, *[F.coalesce(c, F.lit("")) for c in cols])
 
 
@@ -76,7 +76,7 @@ def run_ai_query(spark: SparkSession, data_dir: str, backend: Backend,
     read back."""
     recs = records(spark, data_dir).select(
         F.col("_pipeline.source_key").alias("source_key"),
-        _prompt(question, F.col("page_metadata.title"), enrich.bodies("\n")).alias("prompt"),
+        prompt_text(question, F.col("page_metadata.title"), enrich.bodies("\n")).alias("prompt"),
     )
     out = ai_query(recs, F.col("prompt"), backend)
     path = job_path(spark, data_dir, "ai_query")
@@ -109,11 +109,11 @@ def web_content_enriched(spark: SparkSession, data_dir: str, backend: Backend) -
     raw = normalize.web_content_raw(records(spark, data_dir))
     text = F.coalesce(F.col("full_text"), F.col("title"))
     asks = {
-        "topic": _prompt(TOPIC_PROMPT, F.lit(", ".join(labels)), text),
-        "summary": _prompt(SUMMARY_PROMPT, text),
-        "entities": _prompt(ENTITY_PROMPT, text),
-        "value_prop": _prompt(VALUE_PROP_PROMPT, F.col("title"), text),
-        "competitors": _prompt(COMPETITOR_PROMPT, F.lit(", ".join(competitors)), text),
+        "topic": prompt_text(TOPIC_PROMPT, F.lit(", ".join(labels)), text),
+        "summary": prompt_text(SUMMARY_PROMPT, text),
+        "entities": prompt_text(ENTITY_PROMPT, text),
+        "value_prop": prompt_text(VALUE_PROP_PROMPT, F.col("title"), text),
+        "competitors": prompt_text(COMPETITOR_PROMPT, F.lit(", ".join(competitors)), text),
     }
     base = raw.withColumn("_row", F.xxhash64("source_key", "source_url", "raw_json"))
     questions = base.select(
@@ -136,8 +136,8 @@ def competitive_report(spark: SparkSession, data_dir: str, backend: Backend) ->
     names = _competitors(read_table(spark, data_dir, "lexicon"))
     text = enrich.bodies("\n")
     asks = {
-        "value_prop": _prompt(VALUE_PROP_PROMPT, F.col("page_metadata.title"), text),
-        "competitors": _prompt(COMPETITOR_PROMPT, F.lit(", ".join(names)), text),
+        "value_prop": prompt_text(VALUE_PROP_PROMPT, F.col("page_metadata.title"), text),
+        "competitors": prompt_text(COMPETITOR_PROMPT, F.lit(", ".join(names)), text),
     }
     page = [F.col("_pipeline.source_key").alias("source_key"), F.col("page_metadata.source_url").alias("source_url")]
     questions = records(spark, data_dir).select(
