@@ -11,23 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pagesmith.functions.timeutil import iso_date
 
 def _page_url():
     return F.col("page_metadata.source_url").alias("page_url")
 
-EBOOK_CHAPTERS_SCHEMA = T.StructType(
-    [
-        T.StructField("page_url", T.StringType()),
-        T.StructField("ebook_title", T.StringType()),
-        T.StructField("chapter_number", T.IntegerType()),
-        T.StructField("chapter_title", T.StringType()),
-        T.StructField("section_titles", T.ArrayType(T.StringType())),
-    ]
-)
-
 
 def extracted_pages(records: DataFrame) -> DataFrame:
     """One row per record: lineage, metadata and headline; time and date typed."""
@@ -157,11 +146,6 @@ def compliance_flat(records: DataFrame) -> DataFrame:
     )
 
 
-def section_bodies(sep: str) -> "F.Column":
-    """Section body texts of a record in order, joined by ``sep`` (null bodies skipped)."""
-    return F.array_join(F.transform("content_body.sections", lambda s: s["body_text"]), sep)
-
-
 def web_content_raw(records: DataFrame) -> DataFrame:
     """One wide row per record: parsed columns beside the whole record as JSON."""
     from pagesmith.schema import STAGED_SCHEMA

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pagesmith.operators import fetch_reports, fields, reports
 from pagesmith.operators.inference import stamp_lineage
+from pagesmith.operators.review import field_accuracy
 from pagesmith.session import job_path, read_table
 from pagesmith.sources.archive import archived_pages, latest_good_fetch, write_archive
 from pagesmith.sources.fetch import url_manifest as _url_manifest
@@ -269,6 +270,11 @@ def content_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return preds.select("source_key", F.col("predicted").alias("content_type"))
 
 
+def extraction_field_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the markup rules per record field and content type, on reviewed pages."""
+    return field_accuracy(read_table(spark, data_dir, "reviewed_records"), read_table(spark, data_dir, "fetches"))
+
+
 def rules_vs_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the markup-rule record of each page's latest good fetch agrees with its
     current model-made staged record, per field: pages compared, pages agreeing, rate.

@@ -91,15 +91,13 @@ def schema_text() -> str:
 
 
 def extraction_prompt() -> str:
-    """System prompt for model extraction, written from the declared schema."""
+    """System prompt for model extraction, written from the declared schema: its shape, and
+    what the reply parser accepts for each kind of value in it."""
     return (
-        "Read the raw HTML of one web page and return a single JSON object with the shape shown "
-        "below, filling in everything the page provides.\n\n"
-        "Follow these rules:\n"
-        "- Copy text as it is written on the page; do not translate, shorten or reword it.\n"
-        "- Use null for any value the page does not have.\n"
-        "- Use an empty list for any list with no entries.\n"
-        "- Reply with the JSON object alone: no code fences, comments or explanations.\n"
-        "- Decide content_type from how the page is built.\n\n"
-        "Shape:\n" + schema_text()
+        "You are given the address and the raw HTML of a web page. Describe the page as one JSON object "
+        "that a program will parse against this shape:\n\n" + schema_text() + "\n\n"
+        "Every key of the shape must be there. A text is the page's own wording, or null where the page has none; "
+        "a list may be empty but not null; an integer or boolean is not put in quotes. "
+        f"content_type is one of {', '.join(CONTENT_TYPES)}, judged by the page's layout, and media_type is one of "
+        f"{', '.join(MEDIA_TYPES)}. The program reads your whole answer, so write nothing before or after the object."
     )

@@ -51,31 +51,44 @@ def http_transport(url: str, headers: dict, timeout: float) -> tuple[int, str]:
         return e.code, e.read().decode("utf-8", "replace")
 
 
+# A task passes fetched pages on once it holds this many characters of HTML.
+HELD_CHARS = 8_000_000
+
+
+def _attempts(rows: list[dict]) -> pd.DataFrame:
+    out = pd.DataFrame(rows, columns=["source_key", "url", "fetched_at", "status_code", "error", "elapsed_ms", "html"])
+    out["status_code"] = out["status_code"].astype("Int32")
+    for c in ["error", "html"]:
+        out[c] = out[c].astype(object).where(out[c].notna(), None)
+    return out
+
+
 def _fetch_partitions(transport: Transport, headers: dict, timeout: float):
+    def fetched(key: str, url: str) -> dict:
+        start = time.monotonic()
+        status, html, error = None, None, None
+        try:
+            status, html = transport(url, headers, timeout)
+            if status >= 400:
+                error = f"HTTP {status}"
+        except Exception as e:  # recorded per row; other pages go on
+            error = f"{type(e).__name__}: {e}"
+        return {
+            "source_key": key, "url": url, "fetched_at": pd.Timestamp(_dt.datetime.now(_dt.timezone.utc)),
+            "status_code": status, "error": error, "elapsed_ms": int((time.monotonic() - start) * 1000), "html": html,
+        }
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
+            rows, held = [], 0
             for key, url in zip(pdf["source_key"], pdf["url"]):
-                start = time.monotonic()
-                status, html, error = None, None, None
-                try:
-                    status, text = transport(url, headers, timeout)
-                    html = text
-                    if status >= 400:
-                        error = f"HTTP {status}"
-                except Exception as e:  # recorded per row; other pages go on
-                    error = f"{type(e).__name__}: {e}"
-                rows.append({
-                    "source_key": key, "url": url,
-                    "fetched_at": pd.Timestamp(_dt.datetime.now(_dt.timezone.utc)),
-                    "status_code": status, "error": error,
-                    "elapsed_ms": int((time.monotonic() - start) * 1000), "html": html,
-                })
-            out = pd.DataFrame(rows, columns=["source_key", "url", "fetched_at", "status_code", "error", "elapsed_ms", "html"])
-            out["status_code"] = out["status_code"].astype("Int32")
-            for c in ["error", "html"]:
-                out[c] = out[c].astype(object).where(out[c].notna(), None)
-            yield out
+                rows.append(fetched(key, url))
+                held += len(rows[-1]["html"] or "")
+                if held >= HELD_CHARS:
+                    yield _attempts(rows)
+                    rows, held = [], 0
+            if rows:
+                yield _attempts(rows)
 
     return run
 

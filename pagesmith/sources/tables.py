@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pagesmith.session import read_table
 
@@ -40,10 +39,3 @@ def payloads(spark: SparkSession, data_dir: str, columns: list[str] | None = Non
 
 def endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "endpoints")
-
-
-def priced_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Endpoints with both token prices set."""
-    return endpoints(spark, data_dir).where(
-        F.col("input_micros").isNotNull() & F.col("output_micros").isNotNull()
-    ).select("endpoint", "input_micros", "output_micros")
