@@ -2,15 +2,20 @@
 
 Known forms are assignments to secret names, access keys and long hexadecimal runs. Other
 long strings go through a battery of tests. The characters' encoding is inferred; a
-chi-squared test then asks whether the string is as uneven over its alphabet as written
-text would be, and a runs test and a serial-correlation test whether its order is that of
-chance. Long strings give strong evidence and short ones little, so the share of false
-finds is held within each class of encoding and length. All work is done by DataFrame
-functions; positions count code points.
+likelihood ratio then compares an even draw from that alphabet with written text, whose
+letters follow each other as in the documents' own words and which seldom changes between
+capitals, small letters, digits and signs. A chi-squared, a runs and a serial-correlation
+test ask whether the string is as even and as unordered as chance would make it. Long
+strings give strong evidence and short ones little, so the share of false finds is held
+within each class of encoding and length. All work is done by DataFrame functions;
+positions count code points.
 """
 
 from __future__ import annotations
 
+import math
+from string import ascii_lowercase, ascii_uppercase, digits
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,15 +28,20 @@ FORMS = {
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
-#: Encodings in order of choice: pattern, alphabet, and how often two letters of written
-#: text agree in it. Digits alone are numbers, not secrets.
+#: Encodings in order of choice: pattern and alphabet. Digits alone are numbers, not secrets.
 ENCODINGS = {
-    "hex": (r"^(?=.*\d)(?=.*[a-f])[0-9a-f]+$", "0123456789abcdef", 0.26),
-    "letters": (r"^([A-Za-z]?[a-z]+|[A-Z]+)$", "abcdefghijklmnopqrstuvwxyz", 0.066),
-    "upper": (r"^(?=.*\d)(?=.*[A-Z])[A-Z0-9]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", 0.066),
-    "lower": (r"^(?=.*\d)(?=.*[a-z])[a-z0-9]+$", "0123456789abcdefghijklmnopqrstuvwxyz", 0.066),
-    "base64": (r"[A-Za-z]", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_=", 0.05),
+    "hex": (r"^(?=.*\d)(?=.*[a-f])[0-9a-f]+$", "0123456789abcdef"),
+    "letters": (r"^([A-Za-z]?[a-z]+|[A-Z]+)$", ascii_lowercase),
+    "upper": (r"^(?=.*\d)(?=.*[A-Z])[A-Z0-9]+$", digits + ascii_uppercase),
+    "lower": (r"^(?=.*\d)(?=.*[a-z])[a-z0-9]+$", digits + ascii_lowercase),
+    "base64": (r"[A-Za-z]", ascii_uppercase + ascii_lowercase + digits + "+/-_="),
 }
+#: All characters of a candidate.
+CHARACTERS = ENCODINGS["base64"][1]
+#: How often written text, names in code included, goes on with the same kind of character.
+SAME_KIND = 0.75
+#: Share of letters that written text takes evenly, for words of languages the documents lack.
+ANY_LETTER = 0.2
 #: Share of false finds accepted in each class.
 FALSE_SHARE = 0.001
 SPANS = "array<struct<start:int,end:int,kind:string,rank:int,value:string>>"
@@ -57,28 +67,57 @@ def matches(text: Column, pattern: str, kind: str, rank: int, group: int = 0, le
     return F.when(F.rlike(text, F.lit(pattern)), spans).otherwise(F.array().cast(SPANS))
 
 
-def _tail(z: Column) -> Column:
-    """Probability that a standard normal value is below ``z`` (logistic approximation)."""
-    bounded = F.greatest(F.lit(-12.0), F.least(F.lit(12.0), z))
-    return 1 / (1 + F.exp(-1.5976 * bounded - 0.07056 * bounded * bounded * bounded))
-
-
-def tested(span: Column) -> Column:
-    """A candidate span with its encoding, length class and probability ``p`` of being
-    written text; ``p`` is 1 where its order is not that of chance."""
+def letter_pairs(docs: DataFrame, text: str = "text") -> dict[tuple[str, str], int]:
+    """How often each small letter follows another, or a space at the start, in the words of
+    ``docs``. Only words shorter than any candidate count, so that keys teach nothing."""
+    words = docs.select(F.explode(F.split(F.lower(F.col(text)), "[^a-z0-9]+")).alias("word")).where(F.rlike("word", F.lit("^[a-z]{2,15}$")))
+    each = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    pairs = F.transform(F.sequence(F.lit(1), F.length("word")), lambda i: F.substring(F.concat(F.lit(" "), "word"), i, F.lit(2)))
+    counts = each.select("n", F.explode(pairs).alias("pair")).groupBy("pair").agg(F.sum("n").alias("n"))
+    return {(r.pair[0], r.pair[1]): r.n for r in counts.collect()}
+
+
+def written_costs(pairs: dict[tuple[str, str], int]) -> list[float]:
+    """``-ln`` of the probability that written text goes on with a character, for each
+    character (and the start, which comes last) and each next one."""
+    kinds = {c: kind for kind, of in (("upper", ascii_uppercase), ("lower", ascii_lowercase), ("digit", digits), ("sign", "+/-_=")) for c in of}
+    sizes = {"digit": len(digits), "sign": 5}
+    goes_on = {"upper": ("upper", "lower"), "lower": ("lower",), "digit": ("digit",), "sign": ("sign",), None: ()}
+    totals = {a: sum(pairs.get((a, b), 0) + 1 for b in ascii_lowercase) for a in " " + ascii_lowercase}
+
+    def cost(a: str, b: str) -> float:
+        same = goes_on[kinds.get(a)]
+        on = kinds[b] in same
+        kind = SAME_KIND / len(same) if on else (1 - SAME_KIND if same else 1) / (4 - len(same))
+        if kinds[b] in sizes:
+            return -math.log(kind / sizes[kinds[b]])
+        before = a.lower() if on else " "
+        follows = (pairs.get((before, b.lower()), 0) + 1) / totals[before]
+        return -math.log(kind * ((1 - ANY_LETTER) * follows + ANY_LETTER / 26))
+
+    return [cost(a, b) for a in CHARACTERS + " " for b in CHARACTERS]
+
+
+def tested(span: Column, costs: Column) -> Column:
+    """A candidate span with its encoding, length class and a bound ``p`` on the probability
+    that written text looks as random; ``p`` is 1 where chance would not make the string.
+    ``costs`` is the array of ``written_costs``."""
     value = span["value"]
-    name, alphabet, agree = F.lit(None).cast("string"), F.lit(""), F.lit(0.0)
-    for encoding, (pattern, letters, kappa) in reversed(ENCODINGS.items()):
+    name, alphabet = F.lit(None).cast("string"), F.lit("")
+    for encoding, (pattern, letters) in reversed(ENCODINGS.items()):
         fits = F.rlike(value, F.lit(pattern))
-        name, alphabet, agree = (F.when(fits, F.lit(x)).otherwise(y) for x, y in ((encoding, name), (letters, alphabet), (kappa, agree)))
+        name, alphabet = (F.when(fits, F.lit(x)).otherwise(y) for x, y in ((encoding, name), (letters, alphabet)))
+    places = lambda text, of: F.transform(F.split(text, ""), lambda c: F.instr(of, c) - 1)
 
     def battery(x: Column) -> Column:
         n, k = F.size(x["at"]).cast("double"), F.length(x["alphabet"]).cast("double")
+        steps = F.transform(x["all"], lambda b, i: F.get(costs, F.coalesce(F.get(x["all"], i - 1), F.lit(len(CHARACTERS))) * len(CHARACTERS) + b))
+        written = F.aggregate(steps, F.lit(0.0), lambda total, c: total + c)
+        # A ratio of likelihoods exceeds 1 / p with probability p at most; any encoding could have been the one.
+        ratio = written - n * F.log(k) - math.log(len(ENCODINGS))
         counts = F.transform(F.array_distinct(x["at"]), lambda a: F.size(F.filter(x["at"], lambda b: a == b)).cast("double"))
         squares = F.aggregate(counts, F.lit(0.0), lambda total, c: total + c * c)
-        chi = k * squares / n - n
-        written = (k - 1) + (k * x["agree"] - 1) * (n - 1)
-        uneven = _tail((chi - written) / (F.sqrt(2 * (k - 1)) * k * x["agree"]))
+        uneven = (k * squares / n - n - (k - 1)) / F.sqrt(2 * (k - 1))
         middle = (k - 1) / 2
         next_to = F.transform(F.slice(x["at"], 2, F.size(x["at"])), lambda b, i: F.struct(F.get(x["at"], i).alias("a"), b.alias("b")))
         high = F.size(F.filter(x["at"], lambda a: a > middle)).cast("double")
@@ -87,30 +126,32 @@ def tested(span: Column) -> Column:
         runs = F.abs(turns - expected) / F.sqrt(F.greatest(F.lit(1.0), expected * (expected - 1) / (n - 1)))
         product = F.aggregate(next_to, F.lit(0.0), lambda t, p: t + (p["a"] - middle) * (p["b"] - middle))
         serial = F.abs(product) / F.sqrt(n - 1) / ((k * k - 1) / 12)
-        by_chance = (runs < 3.5) & (serial < 3.5)
+        by_chance = (uneven < 4.5) & (runs < 3.5) & (serial < 3.5)
         return F.struct(
             span["start"].alias("start"),
             span["end"].alias("end"),
             x["name"].alias("encoding"),
             F.floor(F.log2(n) * 2).cast("int").alias("length_class"),
-            F.when(by_chance, uneven).otherwise(1.0).alias("p"),
+            F.when(by_chance, F.exp(-F.greatest(F.lit(0.0), F.least(F.lit(600.0), ratio)))).otherwise(1.0).alias("p"),
         )
 
     folded = F.when(name == "letters", F.lower(value)).otherwise(value)
-    read = F.struct(name.alias("name"), alphabet.alias("alphabet"), agree.alias("agree"), folded.alias("value"))
-    placed = once(read, lambda r: r.withField("at", F.transform(F.split(r["value"], ""), lambda c: (F.instr(r["alphabet"], c) - 1).cast("double"))))
+    read = F.struct(name.alias("name"), alphabet.alias("alphabet"), folded.alias("folded"), places(value, F.lit(CHARACTERS)).alias("all"))
+    placed = once(read, lambda r: r.withField("at", F.transform(places(r["folded"], r["alphabet"]), lambda a: a.cast("double"))))
     return once(placed, battery)
 
 
 def with_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``known`` (spans of known forms by start, then kind) and ``tested``
-    (other long strings with their test results). A null text has none."""
+    (other long strings with their test results, held against the words of all ``docs``).
+    A null text has none."""
+    costs = F.split(F.lit(" ".join(f"{c:.4f}" for c in written_costs(letter_pairs(docs, text)))), " ").cast("array<double>")
     body = F.coalesce(F.col(text), F.lit(""))
     forms = [matches(body, pattern, kind, rank, group, least) for rank, (kind, (pattern, group, least)) in enumerate(FORMS.items())]
     known = F.array_sort(F.concat(*forms), lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["rank"] - b["rank"]))
     found = computed(docs, known=known, _other=matches(body, CANDIDATE, "random", len(FORMS)))
     free = F.filter("_other", lambda c: F.rlike(c["value"], F.lit("[A-Za-z]")) & ~F.exists("known", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
-    return computed(found, tested=F.transform(free, tested)).drop("_other")
+    return computed(found, tested=F.transform(free, lambda c: tested(c, costs))).drop("_other")
 
 
 def cutoffs(found: DataFrame, false_share: float = FALSE_SHARE) -> dict[tuple[str, int], float]:
