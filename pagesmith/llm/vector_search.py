@@ -57,8 +57,9 @@ class KdTree:
         self.low, self.high = np.array(low), np.array(high)
 
     def top(self, query, own: int, k: int, floor: int | None) -> list[tuple[int, int]]:
-        """The ``k`` best ``(score, id)`` of rows other than ``own``, ties to smaller ids,
-        leaving out those known to score under ``floor``."""
+        """The ``k`` best ``(score, id)`` of ids other than ``own``, ties to smaller ids,
+        leaving out those known to score under ``floor``. An id stored several times takes
+        one place, with its best score."""
         import numpy as np
 
         bounds = (np.maximum(query, 0) @ self.high.T + np.minimum(query, 0) @ self.low.T).tolist()
@@ -76,7 +77,10 @@ class KdTree:
             take = ids != own
             if kth is not None:
                 take &= scores >= kth
-            best = sorted(best + list(zip((-scores[take]).tolist(), ids[take].tolist())))[:k]
+            each = {}
+            for score, i in sorted(best + list(zip((-scores[take]).tolist(), ids[take].tolist()))):
+                each.setdefault(i, score)
+            best = [(score, i) for i, score in each.items()][:k]
             if len(best) == k:
                 kth = -best[-1][0] if kth is None else max(kth, -best[-1][0])
         return [(-score, i) for score, i in best]
@@ -114,7 +118,8 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, shard_rows: i
 
     ``vectors`` needs ``vec_id`` and ``vector`` (``array<bigint>``); rows with null in
     either take no part, and vectors are compared with those of their own length. Rows
-    with the query's own id are not its matches. One task holds about ``shard_rows``
+    with the query's own id are not its matches, and an id stored several times is one
+    match, with its highest product. One task holds about ``shard_rows``
     vectors and ``block_queries`` queries; past that the shards and blocks grow in number."""
     ship_package(vectors.sparkSession)
     valid = vectors.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & (F.size("vector") > 0))
@@ -125,13 +130,14 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, shard_rows: i
     def part(of: str, count: int) -> Column:
         return F.pmod(F.xxhash64(F.col("vec_id"), F.lit(of)), F.lit(count)).cast("int")
 
+    once_each = lambda found: found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     stored = rows.select("vec_id", "v", "dims", part("shard", shards).alias("shard"), every(blocks).alias("block"))
     queries = rows.where("asks").select("vec_id", "v", "dims", part("first", shards).alias("home"), part("block", blocks).alias("block"))
-    at_home = checkpointed(_searched(stored, queries.select("*", F.col("home").alias("shard"), F.lit(None).cast("bigint").alias("floor")), k))
+    at_home = checkpointed(once_each(_searched(stored, queries.select("*", F.col("home").alias("shard"), F.lit(None).cast("bigint").alias("floor")), k)))
     kth = at_home.groupBy("query_id").agg(F.when(F.count("score") >= k, F.min("score")).alias("floor"))
     onward = queries.join(kth, queries["vec_id"] == kth["query_id"], "left").select("*", every(shards).alias("shard"))
     found = at_home.unionByName(_searched(stored, onward.where(F.col("shard") != F.col("home")), k))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ranked = once_each(found).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -22,6 +22,14 @@ def test_top_matches_equal_all_products(spark):
     assert vector_search.top_matches(vectors.limit(0), F.lit(True)).collect() == []
 
 
+def test_repeated_rows_take_one_place(spark):
+    rows = [(0, [1])] * 3 + [(1, [90])] * 12 + [(1, [95]), (2, [80])] + [(i, [i]) for i in range(3, 60)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>")
+    for sizes in ({}, {"shard_rows": 10}):
+        found = vector_search.top_matches(vectors, F.col("vec_id") == 0, k=5, **sizes)
+        assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 95), (0, 2, 2, 80), (0, 3, 59, 59), (0, 4, 58, 58), (0, 5, 57, 57)]
+
+
 def test_listed_rules(spark):
     urls = ["http://a.example.com/en/1?x", "https://WWW.Example.COM/en/", "http://example.com/de", "http://notexample.com/en/", "x", None, "ftp://h.org?q=/en/"]
     pages = spark.createDataFrame([(i, u, "own") for i, u in enumerate(urls)], "page_id int, url string, host string")
