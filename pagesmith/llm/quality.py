@@ -2,8 +2,8 @@
 
 Every document gets a few shares that junk text drives up: symbols, capitals, repeated
 lines, words that echo the one before. Mergeable quantile sketches of each share are kept per language and source. A
-document is rejected when a share lies far above the middle half of its own group. Groups
-that are too small to speak for themselves use the merged sketches of their language, and
+document is rejected when a share lies far above the middle half of its own group. The
+fewer documents a group has, the more the merged sketches of its language count, and for
 small languages those of all documents. All work is done by DataFrame functions.
 
 Words are runs of characters other than ASCII white space.
@@ -24,8 +24,8 @@ WINDOW = 8
 SHARES = {"symbol_share": 0.003, "capital_share": 0.012, "repeated_line_share": 0.1, "echoed_word_share": 0.03}
 #: A share may exceed its group's median by so many times the spread below the median.
 REACH = 6.0
-#: Documents from which a group uses its own sketches.
-ENOUGH = 200
+#: Documents with which a group's own limits weigh as much as those of what it is part of.
+HALFWAY = 20
 
 
 def repeated_words(words: Column) -> Column:
@@ -102,8 +102,15 @@ def thresholds(signalled: DataFrame) -> DataFrame:
     own, language = limits(sketches, "own"), limits(sketches.groupBy("lang").agg(*merged), "language").withColumnRenamed("lang", "of")
     whole = limits(sketches.agg(*merged).where("n > 0"), "whole")
     known = own.join(language, F.col("lang").eqNullSafe(F.col("of")), "left").join(whole, F.lit(True), "left")
-    chosen = F.when(F.col("own_n") >= ENOUGH, F.col("own")).when(F.col("language_n") >= ENOUGH, F.col("language")).otherwise(F.col("whole"))
-    return known.select("lang", "source", chosen.alias("limits"))
+
+    def blended(name: str) -> Column:
+        limit = F.col(f"whole.{name}")
+        for part in ("language", "own"):
+            weight = F.col(f"{part}_n") / (F.col(f"{part}_n") + HALFWAY)
+            limit = weight * F.col(f"{part}.{name}") + (1 - weight) * limit
+        return limit
+
+    return known.select("lang", "source", F.struct(*[blended(s).alias(s) for s in SHARES]).alias("limits"))
 
 
 def judged(signalled: DataFrame, limits: DataFrame) -> DataFrame:
