@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesmith.llm import bpe, edit_counts, ngram_model, packing, quality, secrets, simhash, token_files, url_rules, vector_search
+from pagesmith.llm import bpe, edit_counts, ngram_model, packing, quality, secrets, sentence_pieces, simhash, token_files, url_rules, vector_search
 from pagesmith.llm.encoder import shared_vocabulary
 from pagesmith.session import checkpointed, read_table, ship_package, work_path
 
@@ -108,3 +108,16 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a model of four fifths of the documents."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return ngram_model.scores(documents(spark, data_dir), held_out)
+
+
+def piece_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded to sentence pieces and decoded again, as digests of both."""
+    ship_package(spark)
+    shared = sentence_pieces.shared_pieces(spark)
+    rows = sentence_pieces.decoded(sentence_pieces.encoded(documents(spark, data_dir), shared), shared)
+    return rows.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
