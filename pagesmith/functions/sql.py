@@ -7,6 +7,8 @@ marked non-deterministic, so a plan never calls it twice for one row.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,28 +79,28 @@ def register_offline(spark: SparkSession, lexicon: DataFrame | None = None) -> N
         spark.sql(statement)
 
 
-def register_ai_query(spark: SparkSession, backends: dict) -> None:
+def register_ai_query(spark: SparkSession, backends: dict, in_flight: int = 8) -> None:
     """Register ``ai_query(endpoint, prompt)``: one chat call per row through the backend
-    named by ``endpoint`` (each backend is made once per batch of rows)."""
+    named by ``endpoint`` (made once per batch of rows), ``in_flight`` at once in each task.
+    A failed call, an unknown endpoint and a null prompt answer null."""
     from pagesmith.session import ship_package
 
     ship_package(spark)
 
     def run(endpoints: pd.Series, prompts: pd.Series) -> pd.Series:
-        chats: dict = {}
-        out = []
-        for ep, prompt in zip(endpoints, prompts):
-            if ep not in backends or prompt is None:
-                out.append(None)
-                continue
-            if ep not in chats:
-                chats[ep] = backends[ep]()
+        chats = {name: backends[name]() for name in set(endpoints) if name in backends}
+
+        def answer(endpoint: str, prompt: str) -> str | None:
+            if endpoint not in chats or prompt is None:
+                return None
             try:
-                res = chats[ep]([{"role": "user", "content": prompt}])
-                out.append(res.get("reply") if res.get("status_code") == 200 else None)
-            except Exception:  # a failed call answers null; the query goes on
-                out.append(None)
-        return pd.Series(out, dtype=object)
+                res = chats[endpoint]([{"role": "user", "content": prompt}])
+            except Exception:  # the query goes on
+                return None
+            return res.get("reply") if res.get("status_code") == 200 else None
+
+        with ThreadPoolExecutor(in_flight) as pool:
+            return pd.Series(list(pool.map(answer, endpoints, prompts)), dtype=object)
 
     udf = F.pandas_udf(run, "string").asNondeterministic()
     spark.udf.register("ai_query", udf)

@@ -138,10 +138,10 @@ def page_progress(manifest: DataFrame, fetches: DataFrame, staged: DataFrame, re
 
 def _is_json_object(text: Column) -> Column:
     """Whether the text is one JSON object and nothing else. A JSON reader stops after the
-    first value, so the text is read as the first item of a list that must go on to its end."""
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",true]")))
-    whole = F.coalesce(F.try_variant_get(listed, "$[1]", "boolean"), F.lit(False))
-    return whole & F.startswith(F.ltrim(text), F.lit("{"))
+    first value, so the text is read as the first of two items of a list."""
+    listed = F.concat(F.lit("["), text, F.lit(",true]"))
+    items = F.when(F.try_parse_json(listed).isNotNull(), F.size(F.from_json(listed, "array<string>")))
+    return F.coalesce(items == 2, F.lit(False)) & F.startswith(F.ltrim(text), F.lit("{"))
 
 
 def logged_enrichment(calls: DataFrame, payloads: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -1,22 +1,24 @@
 """Model extraction and model-backed functions as DataFrame operators.
 
 A *backend* is a picklable factory: called once per task, it returns a function that
-answers one chat request. Requests run on executors through ``mapInPandas`` (one
-backend per task, ``repartition`` sets the concurrency), and each call's reply,
-status, tokens, latency and error are kept per row, so a failed call never stops the
-job. Replies should be written once (``stage_json`` or a table) and read back: every
-action on an uncached plan would call the model again.
+answers one chat request. Requests run on executors, several at a time in each task, and
+every call's reply, status, tokens, latency and error are kept, so a failed call never
+stops the job. Results should be written once and read back: every action on an uncached
+plan would call the model again.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import json
 import time
+import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +31,6 @@ from pagesmith.schema import RECORD_FIELDS, RECORD_SCHEMA, extraction_prompt
 ChatFn = Callable[[list[dict[str, str]]], dict[str, Any]]
 Backend = Callable[[], ChatFn]
 
-CALL_SCHEMA = (
-    "reply string, status_code int, input_tokens bigint, output_tokens bigint, latency_ms bigint, error string"
-)
-
-
 def build_requests(pages: DataFrame, prompt: str | None = None) -> DataFrame:
     """Add ``messages``: the system prompt, then the labelled URL and the untrimmed HTML."""
     prompt = extraction_prompt() if prompt is None else prompt
@@ -98,127 +95,167 @@ class HttpChatBackend:
         return chat
 
 
-def _timed_call(chats: dict[str | None, ChatFn], route: str | None, messages: list[dict[str, str]]) -> dict[str, Any]:
-    """One chat call with its latency; a failure is recorded in the result, so the job goes on."""
-    start = time.monotonic()
+def _timed_call(chats: dict[str, ChatFn], endpoint: str, messages: list[dict[str, str]]) -> dict[str, Any]:
+    """One chat call with its start and latency; a failure is recorded in the result, so the job goes on."""
+    started, clock = time.time_ns() // 1000, time.monotonic()
     try:
-        if route not in chats:
-            raise LookupError(f"no backend for endpoint {route!r}")
-        res = dict(chats[route](messages))
+        if endpoint not in chats:
+            raise LookupError(f"no backend for endpoint {endpoint!r}")
+        res = dict(chats[endpoint](messages))
     except Exception as e:
         res = {"status_code": None, "error": f"{type(e).__name__}: {e}"}
-    res["latency_ms"] = int((time.monotonic() - start) * 1000)
-    return res
-
-
-def _call_partitions(backend: Backend | dict[str, Backend], keep_messages: bool = False,
-                     route_col: str | None = None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if route_col is None:
-            chats = {None: backend()}
-        else:
-            chats = {name: make() for name, make in backend.items()}
-        for pdf in batches:
-            out = []
-            routes = pdf[route_col] if route_col is not None else [None] * len(pdf)
-            for text, route in zip(pdf["_messages_json"], routes):
-                messages = [{"role": m["role"], "content": m["content"]} for m in json.loads(text)]
-                res = _timed_call(chats, route, messages)
-                out.append(res)
-            res_df = pd.DataFrame(out, columns=["reply", "status_code", "input_tokens", "output_tokens", "latency_ms", "error"])
-            res_df["status_code"] = res_df["status_code"].astype("Int32")
-            for c in ["input_tokens", "output_tokens", "latency_ms"]:
-                res_df[c] = res_df[c].astype("Int64")
-            for c in ["reply", "error"]:
-                res_df[c] = res_df[c].astype(object).where(res_df[c].notna(), None)
-            passed = pdf if keep_messages else pdf.drop(columns=["_messages_json"])
-            yield pd.concat([_plain(passed), res_df], axis=1)
-
-    return run
-
-
-def _plain(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Pass-through columns as plain object columns, which Arrow converts back whatever
-    string storage pandas chose on the way in."""
-    pdf = pdf.reset_index(drop=True)
-    for c in pdf.columns:
-        if not pd.api.types.is_numeric_dtype(pdf[c]) and not pd.api.types.is_datetime64_any_dtype(pdf[c]):
-            pdf[c] = pdf[c].astype(object)
-    return pdf
+    latency = int((time.monotonic() - clock) * 1000)
+    return {"endpoint": endpoint, "started_micros": started} | res | {"latency_ms": latency}
 
 
 MESSAGES_SCHEMA = "array<struct<role: string, content: string>>"
 
 
-def batch_infer(requests: DataFrame, backend: Backend | dict[str, Backend], messages_col: str = "messages",
-                partitions: int | None = None, keep_messages: bool = False, route_col: str | None = None) -> DataFrame:
-    """One chat call per row; adds reply, status_code, tokens, latency_ms and error.
+class SavedCalls:
+    """The attempts made for each request, in one small file per request below a folder that
+    all workers reach (any store that Arrow opens). A request's file is replaced as soon as
+    its calls have finished, so a lost task or a stopped job loses only calls in flight."""
 
-    Messages travel to the Python worker as JSON text, one backend is made per task, and
-    ``partitions`` sets how many calls run at once. With ``route_col``, ``backend`` maps
-    endpoint names to backends and each row goes to the one its column names (every
-    backend is made once per task). ``mapInPandas`` is opaque to the
-    optimizer, so no filter is pushed below it or evaluated twice around it."""
-    from pyspark.sql.types import StructType
+    def __init__(self, folder: str) -> None:
+        from pyarrow import fs
 
-    from pagesmith.session import ship_package
+        self.store, self.root = fs.FileSystem.from_uri(folder if "://" in folder else folder.removeprefix("file:"))
+
+    def _path(self, key: str) -> str:
+        name = hashlib.sha256(key.encode()).hexdigest()
+        return f"{self.root}/{name[:2]}/{name}.json"
+
+    def read(self, key: str) -> list[dict[str, Any]]:
+        try:
+            with self.store.open_input_stream(self._path(key)) as f:
+                return json.loads(f.read())
+        except FileNotFoundError:
+            return []
+
+    def write(self, key: str, attempts: list[dict[str, Any]]) -> None:
+        path = self._path(key)
+        part = f"{path}.{uuid.uuid4().hex}"
+        self.store.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        with self.store.open_output_stream(part) as f:
+            f.write(json.dumps(attempts).encode())
+        self.store.move(part, path)
+
+
+class _Outages:
+    """Endpoints that a task leaves alone for a while, as they failed ``patience`` times in a row."""
+
+    def __init__(self, patience: int | None, pause: float) -> None:
+        self.patience, self.pause = patience, pause
+        self.failures: dict[str, int] = {}
+        self.until: dict[str, float] = {}
 
-    ship_package(requests.sparkSession)
-    if partitions:
-        requests = requests.repartition(partitions)
-    req = requests.withColumn("_messages_json", F.to_json(F.col(messages_col)))
-    passed = req.drop(messages_col)
-    kept = passed if keep_messages else passed.drop("_messages_json")
-    out_schema = StructType(kept.schema.fields + StructType.fromDDL(CALL_SCHEMA).fields)
-    out = passed.mapInPandas(_call_partitions(backend, keep_messages, route_col), out_schema)
-    if keep_messages:
-        out = out.withColumn(messages_col, F.from_json("_messages_json", MESSAGES_SCHEMA)).drop("_messages_json")
-    return out
+    def resting(self, endpoint: str) -> bool:
+        return time.monotonic() < self.until.get(endpoint, 0.0)
+
+    def note(self, endpoint: str, ok: bool) -> None:
+        self.failures[endpoint] = 0 if ok else self.failures.get(endpoint, 0) + 1
+        if self.patience and self.failures[endpoint] >= self.patience:
+            self.until[endpoint] = time.monotonic() + self.pause
 
 
 ATTEMPTS_SCHEMA = (
-    "array<struct<endpoint string, started_micros bigint, reply string, status_code int, input_tokens bigint, "
+    "array<struct<turn int, endpoint string, started_micros bigint, reply string, status_code int, input_tokens bigint, "
     "output_tokens bigint, latency_ms bigint, error string>>"
 )
 
 
-def infer_with_failover(requests: DataFrame, backends: dict[str, Backend], routes: dict[str, str | None],
-                        endpoint: str, messages_col: str = "messages") -> DataFrame:
-    """Ask ``endpoint`` for every row; a failed call goes on along ``routes`` in the same task
-    until one succeeds, no endpoint is left or one would repeat.
+def ask(requests: DataFrame, backends: dict[str, Backend], start: Column | str, routes: dict[str, str | None] | None = None,
+        messages_col: str = "messages", in_flight: int = 8, saved: str | None = None, tried: Column | None = None,
+        patience: int | None = None, pause: float = 60.0, partitions: int | None = None) -> DataFrame:
+    """Send every row's messages to the endpoint that ``start`` names; a failed call goes on
+    along ``routes`` until one succeeds, none is left or an endpoint would repeat.
+
+    Each task keeps up to ``in_flight`` requests under way at once, so a backend's function
+    must bear calls from several threads; rows leave the task as they finish. Replaces the
+    messages by ``request_body`` (JSON text) and adds ``attempts``, one entry per call; a row
+    without messages or endpoint has none.
 
-    Replaces the messages by ``request_body`` (JSON text) and adds ``attempts``, one entry per
-    call made. Rows leave the task one by one, so a task holds a single reply at a time.
-    It works on streams too, where every finished batch is kept if a later one fails."""
+    ``saved`` names a shared folder where each request's attempts are kept under its
+    ``call_key``: one that was served before is not sent again, and one that failed is sent
+    anew as its next ``turn``, behind the attempts it had. ``tried`` names an endpoint not
+    to go back to. With ``patience``, an endpoint that failed so many times in a row is
+    passed over for ``pause`` seconds by requests that have another to go to."""
     from pyspark.sql.types import StringType, StructField, StructType
 
     from pagesmith.session import ship_package
 
-    if endpoint not in backends:
-        raise ValueError(f"no backend for endpoint {endpoint!r}")
-    ship_package(requests.sparkSession)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        chats = {name: make() for name, make in backends.items()}
-        for pdf in batches:
-            for i in range(len(pdf)):
-                row = pdf.iloc[[i]]
-                messages = json.loads(row["request_body"].iloc[0])["messages"]
-                attempts: dict[str, dict[str, Any]] = {}
-                at: str | None = endpoint
-                while at in chats and at not in attempts:
-                    started = time.time_ns() // 1000
-                    attempts[at] = {"endpoint": at, "started_micros": started} | _timed_call(chats, at, messages)
-                    if attempts[at]["status_code"] == 200:
+    spark = requests.sparkSession
+    ship_package(spark)
+    routes = routes or {}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chats, outages = {name: make() for name, make in backends.items()}, _Outages(patience, pause)
+        kept = SavedCalls(saved) if saved else None
+
+        def answer(row: dict[str, Any]) -> list[dict[str, Any]]:
+            earlier = kept.read(row["call_key"]) if kept else []
+            if earlier and earlier[-1]["status_code"] == 200:
+                return earlier
+            turn, calls = (earlier[-1]["turn"] if earlier else 0) + 1, []
+            messages = json.loads(row["request_body"]).get("messages")
+            at, passed = row["_start"] if messages else None, {row["_tried"]}
+            while at is not None and at not in passed and (at in chats or not calls):
+                passed.add(at)
+                onward = routes.get(at)
+                if not (outages.resting(at) and onward in chats and onward not in passed):
+                    calls.append({"turn": turn} | _timed_call(chats, at, messages))
+                    ok = calls[-1].get("status_code") == 200
+                    outages.note(at, ok)
+                    if ok:
                         break
-                    at = routes.get(at)
-                yield _plain(row).assign(attempts=json.dumps(list(attempts.values())))
-
-    asked = requests.withColumn("request_body", F.to_json(F.struct(F.col(messages_col).alias("messages")))).drop(messages_col)
-    answered = asked.mapInPandas(run, StructType([*asked.schema.fields, StructField("attempts", StringType())]))
+                at = onward
+            if kept:
+                kept.write(row["call_key"], earlier + calls)
+            return earlier + calls
+
+        def finished(under_way: dict, least: int) -> Iterator[pa.RecordBatch]:
+            while len(under_way) > least:
+                for call in wait(under_way, return_when=FIRST_COMPLETED).done:
+                    row = under_way.pop(call).drop_columns(["_start", "_tried"])
+                    yield pa.RecordBatch.from_arrays([*row.columns, pa.array([json.dumps(call.result())])], names=[*row.schema.names, "attempts"])
+
+        with ThreadPoolExecutor(in_flight) as pool:
+            under_way: dict = {}
+            for batch in batches:
+                for i in range(batch.num_rows):
+                    row = batch.slice(i, 1)
+                    sent = row.select([c for c in ("call_key", "request_body", "_start", "_tried") if c in row.schema.names])
+                    under_way[pool.submit(answer, sent.to_pylist()[0])] = row
+                    yield from finished(under_way, in_flight - 1)
+            yield from finished(under_way, 0)
+
+    body = F.to_json(F.struct(F.col(messages_col).alias("messages")))
+    asked = requests.withColumn("request_body", body).drop(messages_col)
+    start = F.col(start) if isinstance(start, str) else start
+    tried = F.lit(None) if tried is None else tried
+    # a fixed number of tasks: few bytes can be many calls, so Spark must not merge them
+    spread = asked.withColumns({"_start": start.cast("string"), "_tried": tried.cast("string")}).repartition(
+        partitions or 2 * spark.sparkContext.defaultParallelism
+    )
+    answered = spread.mapInArrow(run, StructType([*asked.schema.fields, StructField("attempts", StringType())]))
     return answered.withColumn("attempts", F.from_json("attempts", ATTEMPTS_SCHEMA))
 
 
+def last_call(attempts: Column | str = "attempts") -> dict[str, Column]:
+    """What came of a request in the end, from its attempts: ``served_by`` and ``reply``
+    (null unless served), the last call's status and error, and the calls of its last turn."""
+    column = F.col(attempts) if isinstance(attempts, str) else attempts
+    last = F.try_element_at(column, F.lit(-1))
+    served = F.coalesce(last["status_code"] == 200, F.lit(False))
+    return {
+        "served_by": F.when(served, last["endpoint"]),
+        "reply": F.when(served, last["reply"]),
+        "status_code": last["status_code"],
+        "error": last["error"],
+        "calls": F.size(F.filter(column, lambda a: a["turn"] == last["turn"])),
+    }
+
+
 def parse_replies(replies: DataFrame, reply_col: str = "reply") -> DataFrame:
     """Add ``body`` (fence removed), ``accepted``, ``reject_reason``, ``has_type_error``
     and ``record`` (the parsed record, null for rejects)."""
@@ -266,66 +303,24 @@ def records_from_replies(parsed: DataFrame) -> DataFrame:
     return parsed.where("accepted").select("*", *[F.col(f"record.{f}").alias(f) for f in RECORD_FIELDS]).drop("record")
 
 
-def extract_with_model(pages: DataFrame, backend: Backend, endpoint: str, run_id: str,
-                       prompt: str | None = None, partitions: int | None = None) -> DataFrame:
-    """Pages -> requests -> one model call each -> parsed, lineage-stamped rows.
-
-    Returns every call with ``accepted``/``reject_reason`` beside the record branches and
-    ``_pipeline``; rejected rows keep null branches so they can be quarantined."""
-    calls = batch_infer(build_requests(pages, prompt), backend, partitions=partitions)
-    parsed = parse_replies(calls.drop("messages", "html"))
-    rows = parsed.select("*", *[F.col(f"record.{f}").alias(f) for f in RECORD_FIELDS]).drop("record")
-    return stamp_lineage(rows, endpoint, run_id)
-
-
 def ai_query(df: DataFrame, prompt: Column, backend: Backend, system: str | None = None,
-             partitions: int | None = None) -> DataFrame:
-    """Run a free-form prompt per row; adds the model's answer and call status."""
+             partitions: int | None = None, in_flight: int = 8) -> DataFrame:
+    """Run a free-form prompt per row; adds the model's answer, status and error."""
     msgs = [F.struct(F.lit("user").alias("role"), prompt.alias("content"))]
     if system:
         msgs.insert(0, F.struct(F.lit("system").alias("role"), F.lit(system).alias("content")))
-    out = batch_infer(df.withColumn("_messages", F.array(*msgs)), backend, "_messages", partitions)
-    return out.drop("_messages").withColumnRenamed("reply", "answer")
+    out = ask(df.withColumn("_messages", F.array(*msgs)), {"model": backend}, F.lit("model"), messages_col="_messages",
+              in_flight=in_flight, partitions=partitions)
+    last = last_call()
+    return out.select(*df.columns, last["reply"].alias("answer"), last["status_code"].alias("status_code"), last["error"].alias("error"))
 
 
 def fallback_infer(requests: DataFrame, backends: dict[str, Backend], routes: dict[str, str | None],
-                   start_col: str = "endpoint", messages_col: str = "messages",
-                   checkpoint: Callable[[DataFrame], DataFrame] | None = None, first_attempt: int = 1,
-                   tried_col: str | None = None) -> DataFrame:
-    """Call each row's endpoint; rows that fail move on to the endpoint's configured
-    fallback until one succeeds or the chain ends.
-
-    Each round is one distributed pass in which every row goes to its current
-    endpoint's backend. Only failed rows are sent on, and each round's results are
-    materialized (``checkpoint``) before the next, so a later action never repeats a
-    paid call. A row never returns to an endpoint that it has tried (``tried_col`` names
-    one tried before), so routes that form a cycle end. Adds ``served_by`` (null when no endpoint
-    succeeded) and ``attempt``."""
-    route_map = F.create_map(*[x for k, v in routes.items() for x in (F.lit(k), F.lit(v))]) if routes else None
-    pending = requests.withColumn("attempt", F.lit(first_attempt)).withColumn("_ep", F.col(start_col).cast("string"))
-    before = F.array(F.col(tried_col).cast("string")) if tried_col else F.array().cast("array<string>")
-    pending = pending.withColumn("_tried", F.concat(before, F.array("_ep")))
-    done: list[DataFrame] = []
-    while True:
-        result = batch_infer(pending, backends, messages_col, keep_messages=True, route_col="_ep")
-        if checkpoint is not None:
-            result = checkpoint(result)
-        ok = F.coalesce(F.col("status_code") == 200, F.lit(False))
-        done.append(result.where(ok).withColumn("served_by", F.col("_ep")))
-        nxt = F.element_at(route_map, F.col("_ep")) if route_map is not None else F.lit(None)
-        moving = result.where(~ok).withColumn("_next", nxt.cast("string"))
-        stop = F.col("_next").isNull() | F.coalesce(F.array_contains("_tried", F.col("_next")), F.lit(False))
-        done.append(moving.where(stop).drop("_next").withColumn("served_by", F.lit(None).cast("string")))
-        pending = (
-            moving.where(~stop)
-            .drop("reply", "status_code", "input_tokens", "output_tokens", "latency_ms", "error")
-            .withColumn("_ep", F.col("_next")).drop("_next")
-            .withColumn("_tried", F.array_append("_tried", F.col("_ep")))
-            .withColumn("attempt", F.col("attempt") + 1)
-        )
-        if pending.limit(1).count() == 0:
-            break
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out.drop("_ep", "_tried")
+                   start_col: str = "endpoint", messages_col: str = "messages", **options) -> DataFrame:
+    """Call each row's endpoint; a failed call moves on to the endpoint's configured fallback
+    until one succeeds or the chain ends. Adds ``served_by`` (null when no endpoint
+    succeeded), ``attempt``, ``reply``, ``status_code`` and ``error``; ``options`` are those of ``ask``."""
+    out = ask(requests, backends, start_col, routes, messages_col, **options)
+    last = last_call()
+    columns = [c for c in requests.columns if c != messages_col]
+    return out.select(*columns, *[last[c].alias(c) for c in ("served_by", "reply", "status_code", "error")], last["calls"].alias("attempt"))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagesmith.functions.sql import register_offline
+from pagesmith.functions.sql import register_ai_query, register_offline
 from pagesmith.operators import enrich, normalize
+from pagesmith.operators.inference import Backend
 from pagesmith.plans.records import records
 from pagesmith.session import read_table
 
@@ -35,9 +36,11 @@ FROM wide_pages
 """
 
 
-def enrich_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic, summary and entities of every page from one SQL statement over the wide table."""
+def enrich_in_sql(spark: SparkSession, data_dir: str, backends: dict[str, Backend] | None = None) -> DataFrame:
+    """Topic, summary and entities of every page from one SQL statement over the wide table.
+    ``ai_query`` is registered beside the functions it calls, for the given backends."""
     register_offline(spark, _lexicon(spark, data_dir))
+    register_ai_query(spark, backends or {})
     _lexicon(spark, data_dir).createOrReplaceTempView("page_lexicon")
     normalize.web_content_raw(records(spark, data_dir)).createOrReplaceTempView("wide_pages")
     return spark.sql(ENRICH_PAGES_SQL)

@@ -1,114 +1,45 @@
-"""Model jobs whose every call is logged: resumable extraction, and enrichment with it.
-
-The service's own calls have a usage log and a payload audit of their own, shaped like the
-delivered ones. Their request ids are negative, so they never meet a delivered id.
-"""
+"""Model jobs around the call log: resumable extraction, repairs after an outage, and a
+report of the service's own calls."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesmith.operators import enrich, fetch_reports
-from pagesmith.operators.inference import Backend, build_requests, infer_with_failover, parse_replies, records_from_replies, stamp_lineage
+from pagesmith.operators.inference import MESSAGES_SCHEMA, Backend, build_requests, last_call
 from pagesmith.operators.lexicon import topic_keywords
+from pagesmith.plans.model_calls import ask_and_log, fallback_routes, log_calls, resume_calls, stage_answers
 from pagesmith.plans.model_jobs import ENTITY_PROMPT, SUMMARY_PROMPT, TOPIC_PROMPT, VALUE_PROP_PROMPT, prompt_text
 from pagesmith.plans.records import records
-from pagesmith.plans.replies import write_quarantine
-from pagesmith.plans.usage import append_by_request_id
-from pagesmith.schema import STAGED_SCHEMA
-from pagesmith.session import job_path, path_exists, read_table
+from pagesmith.session import read_table
 from pagesmith.sources.archive import archived_pages
 
 
-def fallback_routes(spark: SparkSession, data_dir: str, backends: dict[str, Backend]) -> dict[str, str | None]:
-    """The configured fallback of every endpoint that has a backend."""
-    rows = read_table(spark, data_dir, "endpoints").where(F.col("endpoint").isin(list(backends)))
-    return {r["endpoint"]: r["fallback_endpoint"] for r in rows.select("endpoint", "fallback_endpoint").collect()}
-
-
-def _request_id(attempt: Column) -> Column:
-    return -F.shiftrightunsigned(F.xxhash64("run_id", "operation", "source_key", attempt), 1) - 1
-
-
-def log_calls(answers: DataFrame, caller: str, log_path: str, audit_path: str) -> tuple[DataFrame, DataFrame]:
-    """Add every attempt of ``answers`` to the usage log and its bodies to the payload audit;
-    attempts already there are left alone. Returns both as read back.
-
-    ``answers`` comes from ``infer_with_failover`` with run_id, operation and source_key."""
-    tries = answers.select("run_id", "operation", "source_key", "request_body", F.posexplode("attempts").alias("i", "a"))
-    tries = tries.withColumn("attempt", F.col("i") + 1).withColumn("request_id", _request_id(F.col("attempt")))
-    started = F.timestamp_micros("a.started_micros")
-    usage = tries.select(
-        "request_id", "run_id", started.alias("ts"), F.current_timestamp().alias("logged_at"), F.lit(caller).alias("caller"), "a.endpoint",
-        "operation", "source_key", "a.status_code", "a.input_tokens", "a.output_tokens", "a.latency_ms", "attempt",
-        F.when(F.col("i") > 0, _request_id(F.col("i"))).alias("parent_request_id"),
-    )
-    message = F.struct(F.lit("assistant").alias("role"), F.col("a.reply").alias("content"))
-    tokens = F.struct(F.col("a.input_tokens").alias("prompt_tokens"), F.col("a.output_tokens").alias("completion_tokens"))
-    response = F.to_json(F.struct(F.array(F.struct(message.alias("message"))).alias("choices"), tokens.alias("usage")))
-    bodies = tries.select(
-        "request_id", started.alias("logged_at"), "request_body", F.when(F.col("a.status_code") == 200, response).alias("response_body")
-    )
-    return append_by_request_id(usage, log_path), append_by_request_id(bodies, audit_path)
-
-
-def _log_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return job_path(spark, data_dir, "own_usage_log"), job_path(spark, data_dir, "own_payload_audit")
-
-
-def extract_pending_pages(spark: SparkSession, data_dir: str, backends: dict[str, Backend], endpoint: str,
-                          run_id: str = "run-pending", pages_per_file: int = 50, files_per_save: int = 64) -> DataFrame:
+def extract_pending_pages(spark: SparkSession, data_dir: str, backends: dict[str, Backend], endpoint: str, **options) -> DataFrame:
     """Send only pages without a current extraction to the model and return what became of each.
 
-    Pending pages join a queue of files, and a stream works through it: after every
-    ``files_per_save`` files of ``pages_per_file`` pages the replies are saved for good. A
-    restart goes on behind the last saved batch and never asks for a saved page again. All
-    attempts are then logged, accepted records staged and rejected replies quarantined."""
+    Each page's reply is saved as it comes in, so a stop loses only the calls in flight. The
+    next run never asks for a served page again and sends those whose calls all failed
+    anew. All attempts are logged, accepted records staged and rejected replies
+    quarantined. ``options`` are those of ``ask``, such as ``in_flight``."""
+    if endpoint not in backends:
+        raise ValueError(f"no backend for endpoint {endpoint!r}")
     pending = fetch_reports.pending_pages(
         read_table(spark, data_dir, "fetches"), read_table(spark, data_dir, "staged_records"), read_table(spark, data_dir, "model_replies"),
         "fetch_id", "html",
-    )
-    page = ["source_key", "fetch_id"]
-    queue, saved = job_path(spark, data_dir, "extraction_queue"), job_path(spark, data_dir, "extraction_answers")
-    new = pending.select(*page, "url", "fetched_at", "html")
-    if path_exists(spark, queue):
-        new = new.join(spark.read.parquet(queue).select(*page), page, "left_anti")
-    new.write.mode("append").option("maxRecordsPerFile", pages_per_file).parquet(queue)
-
-    waiting = spark.readStream.schema(new.schema).option("maxFilesPerTrigger", files_per_save).parquet(queue)
-    asked = build_requests(waiting).drop("html").withColumns({"run_id": F.lit(run_id), "operation": F.lit("extract")})
-    answers = infer_with_failover(asked, backends, fallback_routes(spark, data_dir, backends), endpoint)
-    last = F.element_at("attempts", -1)
-    served = last["status_code"] == 200
-    stream = (
-        answers.withColumns({"reply": F.when(served, last["reply"]), "served_by": F.when(served, last["endpoint"])})
-        .writeStream.format("parquet").option("checkpointLocation", f"{saved}-progress").trigger(availableNow=True).start(saved)
-    )
-    stream.awaitTermination()
-
-    done = spark.read.parquet(saved)
-    log_calls(done, "svc-content-extract", *_log_paths(spark, data_dir))
+    ).withColumn("call_key", F.concat_ws(" ", F.lit("extract"), "fetch_id", "source_key"))
+    requests = build_requests(pending).select("call_key", "source_key", "url", "fetch_id", "fetched_at", F.lit("extract").alias("operation"), "messages")
+    routes = fallback_routes(spark, data_dir, backends)
+    states = resume_calls(spark, data_dir, "extraction", requests, backends, endpoint, "svc-content-extract", routes=routes, **options)
     # a page fetched anew since its last extraction counts with its newest fetch
-    newest = done.groupBy("source_key").agg(F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"))
-    parsed_path = job_path(spark, data_dir, "extraction_parsed")
-    parse_replies(done.join(newest, page, "left_semi")).write.mode("overwrite").parquet(parsed_path)
-    parsed = spark.read.parquet(parsed_path)
-    answered = parsed.where(F.col("served_by").isNotNull())
-    write_quarantine(
-        answered.withColumns({"request_id": _request_id(F.size("attempts")), "endpoint": F.col("served_by")}),
-        job_path(spark, data_dir, "extraction_quarantine"),
-    )
-    finished = F.timestamp_micros(last["started_micros"] + last["latency_ms"] * 1000)
-    staged = stamp_lineage(records_from_replies(answered), F.col("served_by"), F.col("run_id"), finished)
-    staged.select(*STAGED_SCHEMA.fieldNames()).write.mode("overwrite").option("ignoreNullFields", False).json(
-        job_path(spark, data_dir, "extraction_staging")
-    )
+    newest = states.groupBy("source_key").agg(F.max_by(F.struct(*states.columns), F.struct("fetched_at", "fetch_id")).alias("s")).select("s.*")
+    accepted = stage_answers(newest, "extraction", data_dir).select("call_key", "accepted")
+    served, calls = last_call()["served_by"], last_call()["calls"]
     outcome = F.when(F.col("served_by").isNull(), "failed").when(F.col("accepted"), "staged").otherwise("rejected")
-    return parsed.join(pending.select(*page), page, "left_semi").select(
-        "source_key", "url", "fetch_id", outcome.alias("outcome"), "served_by", F.size("attempts").alias("attempts")
+    became = newest.select("call_key", served.alias("served_by"), calls.alias("attempts")).join(accepted, "call_key", "left")
+    return pending.select("call_key", "source_key", "url", "fetch_id").join(became, "call_key").select(
+        "source_key", "url", "fetch_id", outcome.alias("outcome"), "served_by", "attempts"
     )
 
 
@@ -116,7 +47,6 @@ def own_call_log(spark: SparkSession, data_dir: str, backends: dict[str, Backend
                  caller: str = "svc-content-extract") -> DataFrame:
     """Extract every archived page and enrich every staged one with the model, log each call
     attempt and return this run's attempts as the usage log and the payload audit hold them."""
-    run_id = f"run-{uuid.uuid4().hex}"
     labels = ", ".join(sorted(topic_keywords(read_table(spark, data_dir, "lexicon"))))
     text = F.max(F.struct(F.col("page_metadata.title").alias("title"), enrich.bodies("\n").alias("text"))).alias("p")
     pages = records(spark, data_dir).groupBy(F.col("_pipeline.source_key").alias("source_key")).agg(text)
@@ -132,10 +62,40 @@ def own_call_log(spark: SparkSession, data_dir: str, backends: dict[str, Backend
         "source_key", "operation", F.array(F.struct(F.lit("user").alias("role"), F.col("prompt").alias("content"))).alias("messages")
     )
     extraction = build_requests(archived_pages(read_table(spark, data_dir, "fetches"))).select("source_key", F.lit("extract").alias("operation"), "messages")
-    requests = extraction.unionByName(enrichment).withColumn("run_id", F.lit(run_id))
-    path = job_path(spark, data_dir, "own_answers", run_id)
-    infer_with_failover(requests, backends, fallback_routes(spark, data_dir, backends), endpoint).write.parquet(path)
-    log, audit = log_calls(spark.read.parquet(path), caller, *_log_paths(spark, data_dir))
-    return log.where(F.col("run_id") == run_id).join(audit, "request_id").select(
+    requests = extraction.unionByName(enrichment).withColumn("call_key", F.concat_ws(" ", "operation", "source_key"))
+    answers = ask_and_log(spark, data_dir, requests, backends, endpoint, caller, routes=fallback_routes(spark, data_dir, backends))
+    log, audit = log_calls(answers.limit(0), caller, data_dir)
+    mine = log.join(answers.select("run_id").distinct(), "run_id", "left_semi")
+    return mine.join(audit, "request_id").select(
         "request_id", "ts", "caller", "endpoint", "operation", "source_key", "attempt", "status_code", "request_body", "response_body"
     )
+
+
+def logged_messages(body: Column) -> Column:
+    """The messages of a logged request body; one that is not such JSON is a message itself."""
+    parsed = F.from_json(body, f"struct<messages: {MESSAGES_SCHEMA}>")["messages"]
+    whole = F.array(F.struct(F.lit("user").alias("role"), body.alias("content")))
+    return F.when(body.isNotNull(), F.coalesce(parsed, whole))
+
+
+def resend_unserved_calls(spark: SparkSession, data_dir: str, backends: dict[str, Backend], **options) -> DataFrame:
+    """Send every logged enrichment call that neither succeeded nor was retried again, to its
+    own endpoint and on along the fallbacks, and return what became of each.
+
+    Answers are saved as they come in, and a later run sends only calls not yet served. A
+    call without a logged body, or of an endpoint that is not configured, is not sent."""
+    calls = read_table(spark, data_dir, "model_calls").select("request_id", "operation", "source_key", "endpoint", "status_code", "parent_request_id")
+    retried = calls.select(F.col("parent_request_id").alias("request_id")).where("request_id is not null")
+    unserved = calls.where("operation <> 'extract' and not status_code <=> 200").join(retried, "request_id", "left_anti").distinct()
+    bodies = read_table(spark, data_dir, "call_payloads").select("request_id", "request_body").distinct()
+    known = read_table(spark, data_dir, "endpoints").select("endpoint", F.lit(True).alias("configured"))
+    rows = unserved.join(bodies, "request_id", "left").join(known, "endpoint", "left").withColumn("call_key", F.concat_ws(" ", F.lit("resend"), "request_id"))
+    sendable = rows.where("configured and request_body is not null")
+    requests = sendable.select("call_key", "operation", "source_key", "endpoint", logged_messages(F.col("request_body")).alias("messages"))
+    states = resume_calls(spark, data_dir, "unserved", requests, backends, F.col("endpoint"), "svc-resend", routes=fallback_routes(spark, data_dir, backends), **options)
+    last = last_call()
+    became = states.select("call_key", last["served_by"].alias("served_by"), last["reply"].alias("answer"), last["calls"].alias("attempts"))
+    outcome = F.when(F.col("attempts").isNull(), "unsendable").when(F.col("served_by").isNull(), "failed").otherwise("served")
+    return rows.join(became, "call_key", "left").select(
+        "request_id", "operation", "source_key", "request_body", outcome.alias("outcome"), F.coalesce("attempts", F.lit(0)).alias("attempts"), "served_by", "answer"
+    )

@@ -88,21 +88,26 @@ def payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     their own, keyed by request id, and joined when read, so that a body that arrives
     after its call still shows."""
     seen = append_by_request_id(
-        calls(spark, data_dir, ["ts", "caller", "endpoint", "operation", "status_code"]), job_path(spark, data_dir, "audited_calls")
+        calls(spark, data_dir, ["ts", "caller", "endpoint", "operation", "status_code"]), job_path(spark, data_dir, "audited_calls"), "ts"
     )
     bodies = append_by_request_id(
-        payloads(spark, data_dir, ["request_body", "response_body"]), job_path(spark, data_dir, "audited_bodies")
+        payloads(spark, data_dir, ["request_body", "response_body", "logged_at"]), job_path(spark, data_dir, "audited_bodies"), "logged_at"
     )
-    return usage.payload_audit(seen, bodies)
+    return usage.payload_audit(seen, bodies.drop("logged_at"))
 
 
-def append_by_request_id(rows: DataFrame, path: str) -> DataFrame:
-    """Append rows whose request id is not yet in the Parquet table at ``path``."""
+def append_by_request_id(rows: DataFrame, path: str, time: str) -> DataFrame:
+    """Append rows whose request id is not yet in the Parquet table at ``path``, and return the
+    table. Copies of a row have one ``time``; the table has a folder for each day, and only
+    those of the new rows' days are read for known ids."""
     spark = rows.sparkSession
+    dated = rows.withColumn("_day", F.to_date(time))
     if path_exists(spark, path):
-        rows = rows.join(spark.read.parquet(path).select("request_id"), "request_id", "left_anti")
-    rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+        days = [r[0] for r in dated.select("_day").distinct().collect()]
+        known = spark.read.parquet(path).where(F.col("_day").isin(days)).select("_day", "request_id")
+        dated = dated.join(known, ["_day", "request_id"], "left_anti")
+    dated.select(*rows.columns, "_day").write.mode("append").partitionBy("_day").parquet(path)
+    return spark.read.schema(dated.select(*rows.columns, "_day").schema).parquet(path).drop("_day")
 
 
 def redact_pii(spark: SparkSession, data_dir: str) -> DataFrame:

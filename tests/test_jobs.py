@@ -4,6 +4,8 @@ aggregates within their bounds, and the learned classifiers' held-out accuracy."
 
 import json
 import math
+import threading
+import time
 
 from pyspark.sql import functions as F
 
@@ -57,6 +59,40 @@ def test_batch_infer_calls_each_row_once(spark):
     assert all(r.answer is None for r in out if r.status_code == 503)
 
 
+def _slow_backend():
+    # a made-up model that takes its time and tells how many calls it had under way
+    lock, under_way = threading.Lock(), [0]
+
+    def chat(messages):
+        with lock:
+            under_way[0] += 1
+            seen = under_way[0]
+        time.sleep(0.2)
+        with lock:
+            under_way[0] -= 1
+        return {"reply": str(seen), "status_code": 200}
+
+    return chat
+
+
+def test_calls_run_side_by_side_in_a_task(spark):
+    df = spark.range(32).withColumn("prompt", F.lit("hi"))
+    rows = inference.ai_query(df, F.col("prompt"), _slow_backend, partitions=1, in_flight=8).collect()
+    assert sorted(r.id for r in rows) == list(range(32)) and max(int(r.answer) for r in rows) == 8
+
+
+def test_calls_pass_over_an_endpoint_that_keeps_failing(spark):
+    def fails():
+        return lambda messages: {"status_code": 503, "error": "HTTP 503"}
+
+    message = F.array(F.struct(F.lit("user").alias("role"), F.lit("hi").alias("content")))
+    df = spark.range(50).select("id", F.lit("a").alias("endpoint"), message.alias("messages"))
+    ask = lambda patience: inference.ask(df, {"a": fails, "b": _echo_backend}, "endpoint", {"a": "b"}, in_flight=1, partitions=1, patience=patience).collect()
+    assert sum(len(r.attempts) for r in ask(None)) == 100
+    rows = ask(5)
+    assert sum(len(r.attempts) for r in rows) == 55 and all(r.attempts[-1].endpoint == "b" for r in rows)
+
+
 def test_fallback_sends_only_failures_on(spark):
     def fails():
         return lambda messages: {"status_code": 500, "error": "HTTP 500"}
