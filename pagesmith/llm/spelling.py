@@ -15,16 +15,20 @@ from collections.abc import Iterator
 from string import digits
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagesmith.llm.batches import by_bytes, utf8
+from pagesmith.llm.batches import by_bytes, lists, utf8
 from pagesmith.session import checkpointed, ship_package
 
 #: Letters of a word: A-Z, and U+00C0 to U+00FF.
 LETTERS = "a-zÀ-ÿ"
 #: Words longer than this are matched by their halves.
 LONG = 64
+#: An odd multiplier, and its inverse modulo 2^64.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 #: Distinct words that a task counts before it passes them on, and characters it splits at once.
 COUNTED, TEXT_AT_ONCE = 300_000, 1 << 20
 
@@ -70,22 +74,47 @@ def reduced_alphabet(words: DataFrame, symbols: int) -> tuple[str, str]:
     return "".join(dealt), "".join(dealt.values())
 
 
-def one_edit_away(word: Column, symbols: str) -> Column:
-    """``word`` and every string of ``symbols`` one edit from it, each once."""
-    before = lambda i: F.substring(word, F.lit(1), i - 1)
-    after = lambda i: F.substring(word, i, F.length(word))
-    places, choices = F.sequence(F.lit(1), F.length(word)), F.array(*map(F.lit, symbols))
-    shorter = F.transform(places, lambda i: F.concat(before(i), after(i + 1)))
-    replaced = F.flatten(F.transform(places, lambda i: F.transform(choices, lambda c: F.concat(before(i), c, after(i + 1)))))
-    longer = F.flatten(F.transform(F.sequence(F.lit(1), F.length(word) + 1), lambda i: F.transform(choices, lambda c: F.concat(before(i), c, after(i)))))
-    return F.array_distinct(F.concat(F.array(word), shorter, replaced, longer))
+def string_keys(words: pa.Array, symbols: int, edited: bool) -> pa.Array:
+    """64-bit keys of each string of digits below ``symbols``: its own, or, if ``edited``,
+    those of all strings of digits one edit from it as well, each once. Null gives none.
+
+    A key is the polynomial sum(symbol * BASE^place), places counted from the end, so an
+    edited string's key comes from the sums before and after the edit."""
+    import numpy as np
+
+    sizes = pc.fill_null(pc.binary_length(words), 0).to_numpy()
+    parts, order = [], []
+    with np.errstate(over="ignore"):
+        for n in np.unique(sizes).tolist():
+            rows = np.flatnonzero(sizes == n)
+            order.append(rows)
+            if not n:
+                parts.append(lists(np.empty(0, np.int64), [0] * len(rows), pa.int64()))
+                continue
+            text = "".join(words.take(pa.array(rows)).to_pylist()).encode()
+            power = np.uint64(BASE) ** np.arange(n + 2, dtype=np.uint64)
+            terms = (np.frombuffer(text, np.uint8).reshape(-1, n).astype(np.uint64) - 47) * power[n - 1 :: -1][:n]
+            before = np.concatenate([np.zeros((len(rows), 1), np.uint64), terms.cumsum(axis=1, dtype=np.uint64)], axis=1)
+            own = before[:, -1:]
+            after = own - before  # after[:, i] sums the places from i on
+            found = [own]
+            if edited:
+                # symbols before a deleted one move one place down: times the inverse of BASE
+                found.append(before[:, :-1] * np.uint64(INVERSE) + after[:, 1:])
+                for c in range(1, symbols + 1):
+                    found.append(own - terms + power[n - 1 :: -1][:n] * np.uint64(c))
+                    found.append(before * np.uint64(BASE) + power[n::-1][: n + 1] * np.uint64(c) + after)
+            keys = np.sort(np.concatenate(found, axis=1), axis=1)
+            new = np.concatenate([np.ones((len(rows), 1), bool), keys[:, 1:] != keys[:, :-1]], axis=1)
+            parts.append(lists(keys[new].view(np.int64), new.sum(axis=1), pa.int64()))
+    return pa.concat_arrays(parts).take(pa.array(np.argsort(np.concatenate(order)))) if parts else pa.array([], pa.list_(pa.int64()))
 
 
 def halves(word: Column) -> Column:
     """The first and last half of a word, and of one a letter shorter: words one edit apart
-    have one of these in common."""
+    have one of these in common. Each as a 64-bit key."""
     parts = [F.concat(F.lit(side), cut(word, F.floor((F.length(word) - less) / 2).cast("int"))) for side, cut in (("<", F.left), (">", F.right)) for less in (0, 1)]
-    return F.array_distinct(F.array(*parts))
+    return F.array_distinct(F.array(*map(F.xxhash64, parts)))
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -94,15 +123,19 @@ def near_words(words: DataFrame) -> DataFrame:
 
     More words take more symbols (the eighth root of their number), so the pairs to check
     grow about as the words do."""
-    symbols = min(10, max(4, 1 + int(words.count() ** 0.125)))
+    symbols = min(10, max(4, round(words.count() ** 0.125)))
     letters, dealt = reduced_alphabet(words, symbols)
     if not letters:
         return words.select("word", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    reduced, size = F.translate("word", letters, dealt), F.length("word")
-    by_halves = lambda keys, others: F.concat(F.when(size <= LONG, keys).otherwise(F.array()), F.when(size >= LONG, others).otherwise(F.array()))
-    hashed = lambda keys: F.explode(F.array_distinct(F.transform(keys, lambda k: F.xxhash64(k)))).alias("key")
-    asks = words.select("word", hashed(by_halves(one_edit_away(reduced, digits[:symbols]), halves(F.col("word")))))
-    holds = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"), hashed(by_halves(F.array(reduced), halves(F.col("word")))))
+    size = F.length("word")
+    reduced = F.when(size <= LONG, F.translate("word", letters, dealt))
+
+    def keyed(edited: bool) -> Column:
+        keys = F.arrow_udf(lambda words: string_keys(words, symbols, edited), "array<bigint>")(reduced)
+        return F.explode(F.concat(keys, F.when(size >= LONG, halves(F.col("word"))).otherwise(F.array().cast("array<bigint>")))).alias("key")
+
+    asks = words.select("word", keyed(edited=True))
+    holds = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"), keyed(edited=False))
     found = asks.join(holds, "key").where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
     return found.select("word", "near", "near_n").distinct()
 

@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from pagesmith.llm import spelling
 from tests.llm.conftest import ROWS
 
@@ -38,6 +40,14 @@ def test_variants_equal_all_pairs(spark, docs, none):
     assert spelling.variants(none).collect() == []
 
 
+def test_keys_cover_every_edit():
+    words = ["010", "", None, "22", "0", "1201", "012"]
+    own = lambda w: spelling.string_keys(pa.array([w]), 3, edited=False)[0].as_py()[0]
+    for word, keys in zip(words, spelling.string_keys(pa.array(words), 3, edited=True).to_pylist()):
+        edits = {word} | {word[:i] + c + word[j:] for i in range(len(word) + 1) for j in (i, i + 1) for c in ["", *"012"] if j <= len(word)} if word else set()
+        assert sorted(keys) == sorted(own(e) if e else 0 for e in edits)
+
+
 def test_long_texts_are_split_between_words(spark, monkeypatch):
     text = " ".join(f"word{'abcdefghij'[i % 10]}" for i in range(1000))
     expected = {(f"word{c}", 100) for c in "abcdefghij"}
