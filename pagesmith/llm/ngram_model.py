@@ -8,8 +8,10 @@ back by probing level after level until one is missing. Probabilities mix the tw
 
 where P(w) is the additively smoothed word frequency. The filter is made of segments, each
 built by one task from the pairs that hash to it, and sent to the workers in parts of
-bounded size, one scoring pass for each part, so no task holds more than one part however
-large the corpus. Word counts reach the documents by a join, never by a broadcast.
+bounded size, so no task holds more than one part however large the corpus. The texts are
+read once, with the first part; pairs that belong to later parts are stored by part, and
+each of these is then probed for its own pairs alone. Word counts reach the documents by a
+join, never by a broadcast.
 
 Text is lower-cased (A-Z) and split at ASCII white space; every document ends in an end
 token, which also stands before its first word. Words are known by 64-bit hashes.
@@ -17,6 +19,7 @@ token, which also stands before its first word. Words are known by 64-bit hashes
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
@@ -31,15 +34,16 @@ MIX = 0.3
 #: Bits of the filter for each stored level, and how many of them mark one.
 ENTRY_BITS, MARKS = 12, 6
 BLOCK_BITS = 512
-#: Training tokens for each segment of the filter.
-SEGMENT_TOKENS = 1 << 19
-#: Largest part of the filter that is broadcast, and how much of it is fetched at once.
-PART_BYTES, FETCH_BYTES = 128 << 20, 16 << 20
+#: Training tokens for each segment of the filter, which makes 0.75 MB at most and mostly
+#: a third of that; segments in a part that is broadcast, and those fetched at once.
+SEGMENT_TOKENS, PART_SEGMENTS, FETCHED = 1 << 19, 256, 16
 #: Bytes of text that are scored together with one copy of their words' counts.
 GROUP_BYTES = 16 << 20
 KEPT_WORDS = 500_000
 TEXT_AT_ONCE = 2 << 20
 KEYS_AT_ONCE = 1 << 23
+#: What the score of a pair needs beside its count.
+PAIR = [("pair", "<u8"), ("base", "<f4"), ("before", "<f4")]
 
 
 class _Hashes(dict):
@@ -57,6 +61,13 @@ class _Hashes(dict):
 _hashes = _Hashes()
 
 
+def hashed(words):
+    """The words' hashes as an array."""
+    import numpy as np
+
+    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+
+
 def token_keys(texts: list[bytes]):
     """Hashes of all the texts' tokens one after another, and each text's number of them.
     The end token has the hash of the empty word, which no text holds."""
@@ -101,29 +112,27 @@ def word_counts(train: DataFrame) -> DataFrame:
     """``(key, n)``: exact counts of all tokens of column ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import numpy as np
+        met: Counter = Counter()
+
+        def counted() -> pa.RecordBatch:
+            keys = hashed(met).view("int64")
+            batch = pa.RecordBatch.from_arrays([pa.array(keys), pa.array(list(met.values()), pa.int64())], names=["key", "n"])
+            met.clear()
+            return batch
 
-        kept, size = [], 0
         for whole in batches:
             for batch in by_bytes(whole, "text", TEXT_AT_ONCE):
-                kept.append(token_keys(utf8(batch.column("text")))[0])
-                size += len(kept[-1])
-                if size >= KEYS_AT_ONCE:
-                    yield _counted(np.concatenate(kept))
-                    kept, size = [], 0
-        if kept:
-            yield _counted(np.concatenate(kept))
+                for text in utf8(batch.column("text")):
+                    met.update(text.lower().split())
+                met[b""] += batch.num_rows
+                if len(met) >= KEPT_WORDS:
+                    yield counted()
+        if met:
+            yield counted()
 
     return train.select("text").mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _counted(keys) -> pa.RecordBatch:
-    import numpy as np
-
-    found, n = np.unique(keys, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], names=["key", "n"])
-
-
 def pair_filter(train: DataFrame, segment_bits: int) -> DataFrame:
     """``(segment, bits)``: the filter over all word pairs of column ``text``. Tasks count
     their own pairs first and send four bytes of hash for each."""
@@ -172,42 +181,27 @@ def pair_filter(train: DataFrame, segment_bits: int) -> DataFrame:
     return counted.groupBy("segment").applyInArrow(build, "segment int, bits binary")
 
 
-def in_parts(sizes: list, limit: int) -> Iterator[list]:
-    """Runs of ``(segment, size)`` rows of ``limit`` bytes at most; a larger row is a run of its own."""
-    part, room = [], limit
-    for row in sizes:
-        if row["size"] > room and part:
-            yield part
-            part, room = [], limit
-        part.append(row)
-        room -= row["size"]
-    if part:
-        yield part
-
-
 class FilterPart:
-    """The segments of the filter named in ``sizes``, and where each begins. They are
-    fetched little by little into one buffer, so the filter is held only once."""
+    """``size`` segments of the filter from ``start`` on. They are fetched little by little
+    into one buffer, so the filter is held only once."""
 
-    def __init__(self, pairs: DataFrame, sizes: list, segments: int) -> None:
+    def __init__(self, pairs: DataFrame, start: int, size: int) -> None:
         import numpy as np
 
-        self.blocks = np.zeros(segments, np.uint64)
-        self.first = np.zeros(segments, np.uint64)
-        self.bits, at = bytearray(sum(row["size"] for row in sizes)), 0
-        for few in in_parts(sizes, FETCH_BYTES):
-            for row in pairs.where(F.col("segment").between(few[0].segment, few[-1].segment)).collect():
-                size = len(row.bits)
-                self.first[row.segment], self.blocks[row.segment] = at * 8 // BLOCK_BITS, size * 8 // BLOCK_BITS
-                self.bits[at : at + size] = row.bits
-                at += size
+        self.start = np.uint64(start)
+        self.blocks, self.first, self.bits = np.zeros(size, np.uint64), np.zeros(size, np.uint64), bytearray()
+        for at in range(start, start + size, FETCHED):
+            for row in pairs.where(F.col("segment").between(at, min(at + FETCHED, start + size) - 1)).collect():
+                place = row.segment - start
+                self.first[place], self.blocks[place] = len(self.bits) * 8 // BLOCK_BITS, len(row.bits) * 8 // BLOCK_BITS
+                self.bits += row.bits
 
     def counts(self, pairs):
-        """Each pair's count as its levels tell it; zero for pairs not found."""
+        """The count of each pair of this part's segments as its levels tell it; zero for pairs not found."""
         import numpy as np
 
         bits = np.frombuffer(self.bits, np.uint8)
-        segment = (pairs >> np.uint64(32)).astype(np.int64)
+        segment = ((pairs >> np.uint64(32)) - self.start).astype(np.int64)
         found, here, level = np.zeros(len(pairs)), np.flatnonzero(self.blocks[segment]), 1
         while len(here):
             at = segment[here]
@@ -223,12 +217,30 @@ class FilterPart:
         return found
 
 
-SCORES = "doc_id bigint, digest bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, part_score double"
+SCORES = "doc_id bigint, digest bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, part_score double, part int, pairs binary"
+COLUMNS = ["doc_id", "digest", "held_out", "n_tokens", "n_known", "base_score", "part_score", "part", "pairs"]
 
 
-def _scored(docs: DataFrame, counts: DataFrame, part, segment_bits: int, tokens: int, words: int, mix: float) -> DataFrame:
-    """A pass over all documents for one part of the filter. ``part_score`` sums the pairs
-    that belong to it; the passes' sums add up to the score."""
+def _likely(pairs, counts, mix: float):
+    """log10 probability of each pair (``PAIR``) with its count; by its last word alone where
+    the first is unknown."""
+    import numpy as np
+
+    before = pairs["before"]
+    seen = np.minimum(counts, before) / np.maximum(before, 1)
+    return np.log10(np.where(before > 0, (1 - mix) * pairs["base"] + mix * seen, pairs["base"]))
+
+
+def _sums(values, lengths):
+    """Sums of consecutive runs, none of them empty."""
+    import numpy as np
+
+    return np.add.reduceat(values, np.cumsum(lengths) - lengths)
+
+
+def _scored(docs: DataFrame, counts: DataFrame, part, part_segments: int, segment_bits: int, tokens: int, words: int, mix: float) -> DataFrame:
+    """One row per document with its scores by the first part of the filter (``part`` 0), and
+    one for each later part that some of its pairs belong to, with these ``pairs``."""
 
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import numpy as np
@@ -236,10 +248,11 @@ def _scored(docs: DataFrame, counts: DataFrame, part, segment_bits: int, tokens:
         met: dict[int, list] = {}
         for whole in batches:
             for batch in by_bytes(whole, "text", TEXT_AT_ONCE):
-                keys, lengths = token_keys(utf8(batch.column("text")))
-                groups = np.repeat(batch.column("group").to_numpy(), lengths)
-                for group in np.unique(groups).tolist():
-                    met.setdefault(group, []).append(np.unique(keys[groups == group]))
+                here: dict[int, set] = {}
+                for group, text in zip(batch.column("group").to_pylist(), utf8(batch.column("text"))):
+                    here.setdefault(group, {b""}).update(text.lower().split())
+                for group, found in here.items():
+                    met.setdefault(group, []).append(hashed(found))
         for group, parts in met.items():
             keys = np.unique(np.concatenate(parts)).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), group, np.int32)), pa.array(keys)], names=["to", "key"])
@@ -249,32 +262,57 @@ def _scored(docs: DataFrame, counts: DataFrame, part, segment_bits: int, tokens:
 
         order = np.argsort(known := right.column("key").to_numpy().view(np.uint64))
         known, n = known[order], right.column("n").to_numpy()[order]
-        pairs_of, out = part.value, []
+        out = []
         for whole in left.to_batches():
             for batch in by_bytes(whole, "text", TEXT_AT_ONCE):
                 keys, lengths = token_keys(utf8(batch.column("text")))
                 at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
                 c = np.where(known[at] == keys, n[at], 0) if len(known) else np.zeros(len(keys), np.int64)
-                base = (c + 0.5) / (tokens + 0.5 * (words + 1))
                 end = np.searchsorted(known, np.uint64(_hashes[b""]))
                 first = n[end] if end < len(known) and known[end] == _hashes[b""] else 0
-                before = np.concatenate([[first], c[:-1]])
-                pairs = pair_keys(keys, segment_bits)
-                seen = np.minimum(pairs_of.counts(pairs), before) / np.maximum(before, 1)
-                likely = np.where(before > 0, (1 - mix) * base + mix * seen, base)
-                here = pairs_of.blocks[(pairs >> np.uint64(32)).astype(np.int64)] > 0
-                starts = np.cumsum(lengths) - lengths
-                sums = [np.add.reduceat(x, starts) for x in ((c > 0).astype(np.int64), np.log10(base), np.where(here, np.log10(likely), 0.0))]
-                out.append(pa.table([batch.column("doc_id"), batch.column("digest"), batch.column("held_out"), pa.array(lengths), *map(pa.array, sums)], names=["doc_id", "digest", "held_out", "n_tokens", "n_known", "base_score", "part_score"]))
-        return pa.concat_tables(out) if out else SCHEMA.empty_table()
+                pairs = np.empty(len(keys), PAIR)
+                base = (c + 0.5) / (tokens + 0.5 * (words + 1))
+                pairs["pair"], pairs["base"], pairs["before"] = pair_keys(keys, segment_bits), base, np.concatenate([[first], c[:-1]])
+                place = (pairs["pair"] >> np.uint64(32)).astype(np.int64) // part_segments
+                place[pairs["before"] == 0] = 0  # no part is asked for their count
+                found, here = np.zeros(len(keys)), np.flatnonzero((place == 0) & (pairs["before"] > 0))
+                found[here] = part.value.counts(pairs["pair"][here])
+                now = np.where(place == 0, _likely(pairs, found, mix), 0.0)
+                about = [batch.column(c) for c in ("doc_id", "digest", "held_out")]
+                about += [pa.array(lengths), *(pa.array(_sums(x, lengths)) for x in ((c > 0).astype(np.int64), np.log10(base)))]
+                none = pa.nulls(len(lengths), pa.binary())
+                out.append(pa.table([*about, pa.array(_sums(now, lengths)), pa.array(np.zeros(len(lengths), np.int32)), none], names=COLUMNS))
+                for later in np.unique(place[place > 0]).tolist():
+                    belongs = place == later
+                    size = _sums(belongs.astype(np.int64), lengths)
+                    edges = pa.py_buffer(np.concatenate([[0], np.cumsum(size * pairs.itemsize)]).astype(np.int32))
+                    packed = pa.BinaryArray.from_buffers(pa.binary(), len(size), [None, edges, pa.py_buffer(pairs[belongs].tobytes())])
+                    rows = pa.table([*about, pa.nulls(len(size), pa.float64()), pa.array(np.full(len(size), later, np.int32)), packed], names=COLUMNS)
+                    out.append(rows.filter(pa.array(size > 0)))
+        return pa.concat_tables(out) if out else pa.table([[]] * len(COLUMNS), schema=SCHEMA)
 
     needed = docs.mapInArrow(wanted, "to int, key bigint").join(counts, "key")
     return docs.groupBy("group").cogroup(needed.groupBy("to")).applyInArrow(score, SCORES)
 
 
-SCHEMA = pa.schema(
-    [("doc_id", pa.int64()), ("digest", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("part_score", pa.float64())]
-)
+SCHEMA = pa.schema(list(zip(COLUMNS, [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int32(), pa.binary()])))
+
+
+def _probed(rows: DataFrame, part, mix: float) -> DataFrame:
+    """``rows`` of a later part with ``part_score`` filled in from their ``pairs``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import numpy as np
+
+        for whole in batches:
+            for batch in by_bytes(whole, "pairs", TEXT_AT_ONCE):
+                packed = batch.column("pairs").to_pylist()
+                pairs = np.frombuffer(b"".join(packed), PAIR)
+                lengths = np.array([len(x) for x in packed], np.int64) // pairs.itemsize
+                score = pa.array(_sums(_likely(pairs, part.value.counts(pairs["pair"]), mix), lengths))
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in COLUMNS[:6]), score], names=COLUMNS[:7])
+
+    return rows.select(*COLUMNS[:6], "pairs").mapInArrow(run, rows.select(COLUMNS[:7]).schema)
 
 
 def _stored(table: DataFrame) -> DataFrame:
@@ -284,7 +322,7 @@ def _stored(table: DataFrame) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def scores(docs: DataFrame, held_out: Column, mix: float = MIX) -> DataFrame:
+def scores(docs: DataFrame, held_out: Column, mix: float = MIX, segment_tokens: int = SEGMENT_TOKENS, part_segments: int = PART_SEGMENTS) -> DataFrame:
     """``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)`` for every row
     of ``docs`` (``doc_id``, ``text``; other columns are left out).
 
@@ -298,24 +336,32 @@ def scores(docs: DataFrame, held_out: Column, mix: float = MIX) -> DataFrame:
     train = rows.where(~F.col("held_out"))
     counts = _stored(word_counts(train))
     words, tokens = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    segment_bits = max(0, (tokens // SEGMENT_TOKENS).bit_length())
+    segment_bits = max(0, (tokens // segment_tokens).bit_length())
+    segments = 1 << segment_bits
     pairs = _stored(pair_filter(train, segment_bits))
 
-    sizes = pairs.select("segment", F.length("bits").alias("size")).orderBy("segment").collect()  # a row per segment
-    parts = list(in_parts(sizes, PART_BYTES)) or [[]]
+    def part(start: int):
+        return spark.sparkContext.broadcast(FilterPart(pairs, start, min(part_segments, segments - start)))
+
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // GROUP_BYTES + 1)
     digest = F.xxhash64("text")
     dealt = rows.select("*", digest.alias("digest"), F.pmod(F.xxhash64("doc_id", digest), F.lit(groups)).cast("int").alias("group")).repartition("group")
-    path = work_path(spark, "ngram_scores", fresh=True)
-    for segments in parts:
-        part = spark.sparkContext.broadcast(FilterPart(pairs, segments, 1 << segment_bits))
-        _scored(dealt, counts, part, segment_bits, tokens, words, mix).write.mode("append").parquet(path)
-        part.destroy()  # its scores are written: no later job asks for it
-    passes = spark.read.schema(SCORES).parquet(path)
+    path, probed = (work_path(spark, name, fresh=True) for name in ("ngram_scores", "ngram_part_scores"))
+    shared = part(0)
+    _scored(dealt, counts, shared, part_segments, segment_bits, tokens, words, mix).write.partitionBy("part").parquet(path)
+    shared.destroy()  # its scores are written: no later job asks for it
+    scored = spark.read.schema(SCORES).parquet(path)
+    passes = scored.where("part = 0").select(*COLUMNS[:7], F.lit(1).alias("copies"))
+    for start in range(part_segments, segments, part_segments):
+        shared = part(start)
+        _probed(scored.where(F.col("part") == start // part_segments), shared, mix).write.mode("append").parquet(probed)
+        shared.destroy()
+    if segments > part_segments:
+        passes = passes.unionByName(spark.read.schema(passes.drop("copies").schema).parquet(probed).withColumn("copies", F.lit(0)))
     # equal rows have equal scores: they are summed as one and told apart by number again
     same = passes.groupBy("doc_id", "digest", "held_out", "n_tokens", "n_known").agg(
-        F.max("base_score").alias("base_score"), F.sum("part_score").alias("score"), (F.count(F.lit(1)) / len(parts)).cast("int").alias("copies")
+        F.max("base_score").alias("base_score"), F.sum("part_score").alias("score"), F.sum("copies").cast("int").alias("copies")
     )
     return same.select("*", F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias("_")).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"), "base_score", (F.col("score") / F.col("copies")).alias("score")
