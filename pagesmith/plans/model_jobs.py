@@ -25,10 +25,11 @@ from pagesmith.sources.fetch import Transport, fetch_pages, url_manifest
 
 
 def fetch_manifest_pages(spark: SparkSession, data_dir: str, transport: Transport | None = None,
-                         run_id: str = "run-adhoc", partitions: int | None = None) -> DataFrame:
+                         run_id: str = "run-adhoc", **options) -> DataFrame:
     """Resolve the manifest, fetch every page (browser headers, 30 s timeout) and write
-    each attempt, with status, error and raw HTML, to the fetch log under its run."""
-    attempts = fetch_pages(url_manifest(read_table(spark, data_dir, "manifest")), transport, partitions=partitions)
+    each attempt, with status, error and raw HTML, to the fetch log under its run.
+    ``options`` are those of ``fetch_pages``, such as ``per_host``."""
+    attempts = fetch_pages(url_manifest(read_table(spark, data_dir, "manifest")), transport, **options)
     path = job_path(spark, data_dir, "fetch_log")
     (
         attempts.withColumn("run_id", F.lit(run_id))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+from collections import deque
 from collections.abc import Callable, Iterator
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -63,7 +65,7 @@ def _attempts(rows: list[dict]) -> pd.DataFrame:
     return out
 
 
-def _fetch_partitions(transport: Transport, headers: dict, timeout: float):
+def _fetch_partitions(transport: Transport, headers: dict, timeout: float, in_flight: int):
     def fetched(key: str, url: str) -> dict:
         start = time.monotonic()
         status, html, error = None, None, None
@@ -78,35 +80,52 @@ def _fetch_partitions(transport: Transport, headers: dict, timeout: float):
             "status_code": status, "error": error, "elapsed_ms": int((time.monotonic() - start) * 1000), "html": html,
         }
 
+    def results(pdf: pd.DataFrame, pool: ThreadPoolExecutor) -> Iterator[dict]:
+        """Up to ``in_flight`` requests at once, but one at a time to each host."""
+        waiting: dict[str, deque] = {}
+        for host, key, url in zip(pdf["host"], pdf["source_key"], pdf["url"]):
+            waiting.setdefault(host, deque()).append((key, url))
+        free, under_way = deque(waiting), {}
+        while free or under_way:
+            while free and len(under_way) < in_flight:
+                host = free.popleft()
+                under_way[pool.submit(fetched, *waiting[host].popleft())] = host
+            for done in wait(under_way, return_when=FIRST_COMPLETED).done:
+                host = under_way.pop(done)
+                if waiting[host]:
+                    free.append(host)
+                yield done.result()
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows, held = [], 0
-            for key, url in zip(pdf["source_key"], pdf["url"]):
-                rows.append(fetched(key, url))
-                held += len(rows[-1]["html"] or "")
-                if held >= HELD_CHARS:
+        with ThreadPoolExecutor(in_flight) as pool:
+            for pdf in batches:
+                rows, held = [], 0
+                for row in results(pdf, pool):
+                    rows.append(row)
+                    held += len(row["html"] or "")
+                    if held >= HELD_CHARS:
+                        yield _attempts(rows)
+                        rows, held = [], 0
+                if rows:
                     yield _attempts(rows)
-                    rows, held = [], 0
-            if rows:
-                yield _attempts(rows)
 
     return run
 
 
 def fetch_pages(manifest: DataFrame, transport: Transport | None = None, headers: dict | None = None,
-                timeout: float = 30.0, partitions: int | None = None, host_spread: int = 8) -> DataFrame:
+                timeout: float = 30.0, partitions: int | None = None, per_host: int = 8, in_flight: int = 16) -> DataFrame:
     """GET every manifest URL with browser headers; one row per attempt with status,
     error and HTML. A 4xx/5xx answer or a network failure is recorded, never raised.
 
-    Pages are spread by host and a salt of the URL (``repartition``): a site's pages
-    go to at most ``host_spread`` tasks, so one big site is fetched in parallel without
-    flooding it, and ``partitions`` bounds the requests in flight."""
+    A site's pages are spread over at most ``per_host`` tasks by a salt of the URL, and each
+    task sends one request at a time to a host, so no site gets more than ``per_host`` at
+    once. Each task has up to ``in_flight`` requests to different hosts under way."""
     from pagesmith.session import ship_package
 
     ship_package(manifest.sparkSession)
     headers = dict(BROWSER_HEADERS if headers is None else headers)
-    host = F.lower(F.try_parse_url(F.col("url"), F.lit("HOST")))
-    salt = F.pmod(F.xxhash64("url"), F.lit(host_spread))
-    m = manifest.select("source_key", "url")
-    m = m.repartition(partitions, host, salt) if partitions else m.repartition(host, salt)
-    return m.mapInPandas(_fetch_partitions(transport or http_transport, headers, timeout), FETCH_SCHEMA)
+    host = F.coalesce(F.lower(F.try_parse_url(F.col("url"), F.lit("HOST"))), F.lit(""))
+    m = manifest.select("source_key", "url", host.alias("host"))
+    spread = [F.col("host"), F.pmod(F.xxhash64("url"), F.lit(per_host))]
+    m = m.repartition(partitions, *spread) if partitions else m.repartition(*spread)
+    return m.mapInPandas(_fetch_partitions(transport or http_transport, headers, timeout, in_flight), FETCH_SCHEMA)

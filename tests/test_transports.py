@@ -1,6 +1,8 @@
 """Fetching pages and asking a chat service through transports made up for the test."""
 
 import json
+import os
+import time
 
 from pagesmith.operators.inference import HttpChatBackend, ai_query
 from pagesmith.sources.fetch import fetch_pages
@@ -23,6 +25,21 @@ def test_fetch_records_every_outcome(spark):
     }
 
 
+def test_hosts_are_fetched_side_by_side_but_one_request_at_a_time_each(spark, tmp_path):
+    def transport(url, headers, timeout):
+        host = url.split("/")[2]
+        with open(f"{tmp_path}/{host}", "x"):  # fails while the host has another request
+            time.sleep(0.05)
+        busy = len(os.listdir(tmp_path))
+        os.remove(f"{tmp_path}/{host}")
+        return 200, str(busy)
+
+    pages = spark.createDataFrame([(f"{h}-{i}", f"https://h{h}.example/{i}") for h in range(6) for i in range(5)], "source_key string, url string")
+    rows = fetch_pages(pages, transport, partitions=1, per_host=1, in_flight=4).collect()
+    assert len({r.source_key for r in rows}) == 30 and {r.status_code for r in rows} == {200}
+    assert 2 <= max(int(r.html) for r in rows) <= 4
+
+
 def test_chat_service_request_and_reply(spark, monkeypatch):
     monkeypatch.setenv("CHAT_TOKEN_FOR_TEST", "made-up")
 
