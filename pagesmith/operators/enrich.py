@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesmith.functions.text import collapse_ws
-from pagesmith.operators.lexicon import term_table, word_hits
-from pagesmith.session import checkpointed
+from pagesmith.operators.lexicon import indexed_words, label_hits, term_table, text_key, text_words, with_term_hits
+from pagesmith.session import checkpointed, stored
 
 DEFAULT_ENTITY_TYPES = ["person", "organization", "product", "technology"]
 
@@ -27,31 +27,28 @@ def page_text() -> Column:
     return F.concat_ws("\n", F.col("page_metadata.title"), F.col("content_body.headline"), bodies("\n"))
 
 
-def _keyed(records: DataFrame, text: Column, *cols: Column) -> DataFrame:
-    """Records with a ``key`` naming each (page key, text) pair."""
-    base = records.select(F.col("_pipeline.source_key").alias("source_key"), text.alias("text"), *cols)
-    return base.withColumn("key", F.concat_ws("#", "source_key", F.sha2(F.coalesce("text", F.lit("")), 256)))
+def _with_hits(records: DataFrame, text: Column, terms: DataFrame, ignore_case: bool, index: str | None, *cols: Column) -> DataFrame:
+    """``(source_key, *cols, text, hits)`` per record, with the terms found in ``text``. All
+    term queries share one index of the pages' words, kept at ``index`` if given."""
+    page = records.select(F.col("_pipeline.source_key").alias("source_key"), text.alias("text"), page_text().alias("page"), *cols)
+    rows = stored(page.withColumn("key", text_key(F.col("page"))))
+    pages = rows.select("key", F.col("page").alias("text"))
+    return with_term_hits(rows.drop("page"), terms, ignore_case, indexed_words(pages, index) if index else text_words(pages)).drop("key")
 
 
-def _topics(records: DataFrame, lexicon: DataFrame, text: Column, *extra: Column) -> DataFrame:
+def _topics(records: DataFrame, lexicon: DataFrame, text: Column, index: str | None, *extra: Column) -> DataFrame:
     """``(source_key, *extra, topic, hits)`` per record: the label whose keywords occur most
     often in ``text`` (word-bounded); ties go to the label first in ascending order."""
-    keyed = _keyed(records, text, *extra)
-    hits = word_hits(keyed.select("key", "text").distinct(), term_table(lexicon, "topic", lower=True), False)
-    per = hits.groupBy("key", "label").agg(F.sum("hits").alias("h"))
-    best = per.groupBy("key").agg(F.min(F.struct((-F.col("h")).alias("neg"), F.col("label"))).alias("b"))
-    names = [c for c in keyed.columns if c not in ("source_key", "text", "key")]
-    return keyed.join(best, "key", "left").select(
-        "source_key",
-        *names,
-        F.when(F.col("text") != "", F.col("b.label")).alias("topic"),
-        F.when(F.col("text") != "", F.coalesce(-F.col("b.neg"), F.lit(0))).otherwise(F.lit(0)).cast("int").alias("hits"),
-    )
+    rows = _with_hits(records, text, term_table(lexicon, "topic", lower=True), False, index, *extra)
+    labels = F.array_distinct(F.transform("hits", lambda h: h["label"]))
+    best = F.array_min(F.transform(labels, lambda label: F.struct((-label_hits(label)).alias("neg"), label.alias("label"))))
+    names = [c for c in rows.columns if c not in ("source_key", "text", "hits")]
+    return rows.select("source_key", *names, best["label"].alias("topic"), F.coalesce(-best["neg"], F.lit(0)).cast("int").alias("hits"))
 
 
-def ai_classify_topics(records: DataFrame, lexicon: DataFrame) -> DataFrame:
+def ai_classify_topics(records: DataFrame, lexicon: DataFrame, index: str | None = None) -> DataFrame:
     """Topic of each record from the lexicon's topic keywords, over lower-cased section text."""
-    return _topics(records, lexicon, F.lower(bodies("\n")))
+    return _topics(records, lexicon, F.lower(bodies("\n")), index)
 
 
 def summarize(text: Column, n_words: int) -> Column:
@@ -85,16 +82,14 @@ def caseless_term_table(lexicon: DataFrame, kind: str) -> DataFrame:
     return t.groupBy("label", F.lower("term").alias("_l")).agg(F.min("term").alias("term")).select("label", "term")
 
 
-def ai_extract_entities(records: DataFrame, lexicon: DataFrame, types: list[str] | None = None) -> DataFrame:
+def ai_extract_entities(records: DataFrame, lexicon: DataFrame, types: list[str] | None = None, index: str | None = None) -> DataFrame:
     """Entities of each record as compact JSON keyed by type, from the lexicon's term lists
     (case-insensitive, word-bounded)."""
     types = list(types or DEFAULT_ENTITY_TYPES)
-    keyed = _keyed(records, page_text())
     terms = caseless_term_table(lexicon, "entity").where(F.col("label").isin(types))
-    found = word_hits(keyed.select("key", "text").distinct(), terms, True)
-    per = found.groupBy("key").agg(*[F.array_sort(F.collect_set(F.when(F.col("label") == t, F.col("term")))).alias(t) for t in types])
-    ents = F.struct(*[F.coalesce(F.col(t), F.array().cast("array<string>")).alias(t) for t in types])
-    return keyed.join(per, "key", "left").select("source_key", F.to_json(ents).alias("entities"))
+    rows = _with_hits(records, page_text(), terms, True, index)
+    named = lambda kind: F.array_sort(F.transform(F.filter("hits", lambda h: h["label"] == kind), lambda h: h["term"]))
+    return rows.select("source_key", F.to_json(F.struct(*[named(t).alias(t) for t in types])).alias("entities"))
 
 
 def entity_report(entities: DataFrame, types: list[str] | None = None) -> DataFrame:
@@ -107,22 +102,21 @@ def entity_report(entities: DataFrame, types: list[str] | None = None) -> DataFr
     )
 
 
-def competitor_mentions(records: DataFrame, lexicon: DataFrame) -> DataFrame:
+def competitor_mentions(records: DataFrame, lexicon: DataFrame, index: str | None = None) -> DataFrame:
     """Mentions of each lexicon competitor per record (case-insensitive, word-bounded)."""
-    keyed = _keyed(records, page_text(), F.col("page_metadata.source_url").alias("source_url"))
     terms = caseless_term_table(lexicon.withColumn("label", F.lit("competitor")), "competitor")
-    hits = word_hits(keyed.select("key", "text").distinct(), terms, True)
-    return keyed.join(hits, "key").select(
-        "source_key", "source_url", F.col("term").alias("competitor"), F.col("hits").cast("int").alias("mentions")
+    rows = _with_hits(records, page_text(), terms, True, index, F.col("page_metadata.source_url").alias("source_url"))
+    return rows.select("source_key", "source_url", F.explode("hits").alias("h")).select(
+        "source_key", "source_url", F.col("h.term").alias("competitor"), F.col("h.n").cast("int").alias("mentions")
     )
 
 
-def topic_report(records: DataFrame, lexicon: DataFrame) -> DataFrame:
+def topic_report(records: DataFrame, lexicon: DataFrame, index: str | None = None) -> DataFrame:
     """Topic of every record with the number of records sharing it. The topics are saved
     once; topics are few and hot, so they are counted by a partially aggregated ``groupBy``
     and not through a window."""
     url, title = F.col("page_metadata.source_url").alias("source_url"), F.col("page_metadata.title").alias("title")
-    rows = checkpointed(_topics(records, lexicon, F.lower(bodies("\n")), url, title).drop("hits"))
+    rows = checkpointed(_topics(records, lexicon, F.lower(bodies("\n")), index, url, title).drop("hits"))
     counts = rows.groupBy(F.col("topic").alias("_topic")).agg(F.count(F.lit(1)).alias("n_pages_in_topic"))
     return rows.join(counts, F.col("topic").eqNullSafe(F.col("_topic")), "inner").select(
         "source_key", "source_url", "title", "topic", "n_pages_in_topic"

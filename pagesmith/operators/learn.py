@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesmith.operators.enrich import page_text
-from pagesmith.operators.lexicon import term_table, word_hits
+from pagesmith.operators.lexicon import label_hits, term_table, text_key, with_term_hits
+from pagesmith.session import stored
 
 HOLDOUT_FOLDS = 5
 
@@ -80,12 +81,9 @@ def save(trained: Trained, path: str) -> None:
 def topic_features(records: DataFrame, lexicon: DataFrame, labels: list[str]) -> DataFrame:
     """Per current record: ``source_key`` and one keyword-hit count per topic label, over
     the page's title, headline and section bodies."""
-    staged = records.select(F.col("_pipeline.source_key").alias("source_key"), F.lower(page_text()).alias("_text"))
-    keyed = staged.withColumn("key", F.concat_ws("#", "source_key", F.sha2("_text", 256)))
-    hits = word_hits(keyed.select("key", F.col("_text").alias("text")).distinct(), term_table(lexicon, "topic", lower=True), False)
-    wide = keyed.join(hits.groupBy("key").pivot("label", labels).agg(F.sum("hits")), "key", "left")
-    counts = [F.coalesce(F.col(f"`{label}`"), F.lit(0)).cast("double").alias(f"hits_{i}") for i, label in enumerate(labels)]
-    return wide.select("source_key", *counts)
+    staged = records.select(F.col("_pipeline.source_key").alias("source_key"), F.lower(page_text()).alias("text"))
+    rows = with_term_hits(stored(staged.withColumn("key", text_key(F.col("text")))), term_table(lexicon, "topic", lower=True), False)
+    return rows.select("source_key", *[label_hits(F.lit(label)).cast("double").alias(f"hits_{i}") for i, label in enumerate(labels)])
 
 
 def topic_shares(features: DataFrame, n_labels: int) -> DataFrame:

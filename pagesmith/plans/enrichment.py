@@ -8,15 +8,20 @@ from pagesmith.functions.sql import register_ai_query, register_offline
 from pagesmith.operators import enrich, normalize
 from pagesmith.operators.inference import Backend
 from pagesmith.plans.records import records
-from pagesmith.session import read_table
+from pagesmith.session import job_path, read_table
 
 
 def _lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lexicon")
 
 
+def _index(spark: SparkSession, data_dir: str) -> str:
+    """Where the index of the pages' words is kept; a run adds the pages that are new."""
+    return job_path(spark, data_dir, "page_words")
+
+
 def ai_classify_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.ai_classify_topics(records(spark, data_dir), _lexicon(spark, data_dir))
+    return enrich.ai_classify_topics(records(spark, data_dir), _lexicon(spark, data_dir), _index(spark, data_dir))
 
 
 def ai_summarize(spark: SparkSession, data_dir: str, n_words: int = 100) -> DataFrame:
@@ -24,7 +29,7 @@ def ai_summarize(spark: SparkSession, data_dir: str, n_words: int = 100) -> Data
 
 
 def ai_extract_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.ai_extract_entities(records(spark, data_dir), _lexicon(spark, data_dir))
+    return enrich.ai_extract_entities(records(spark, data_dir), _lexicon(spark, data_dir), index=_index(spark, data_dir))
 
 
 ENRICH_PAGES_SQL = """
@@ -51,11 +56,11 @@ def entity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def competitor_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.competitor_mentions(records(spark, data_dir), _lexicon(spark, data_dir))
+    return enrich.competitor_mentions(records(spark, data_dir), _lexicon(spark, data_dir), _index(spark, data_dir))
 
 
 def topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.topic_report(records(spark, data_dir), _lexicon(spark, data_dir))
+    return enrich.topic_report(records(spark, data_dir), _lexicon(spark, data_dir), _index(spark, data_dir))
 
 
 def topic_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +75,7 @@ def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     from pagesmith.operators import learn
     from pagesmith.operators.lexicon import topic_keywords
-    from pagesmith.session import checkpointed, job_path
+    from pagesmith.session import checkpointed
 
     lex = _lexicon(spark, data_dir)
     topics = sorted(topic_keywords(lex))

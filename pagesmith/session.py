@@ -50,6 +50,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written below the shared folder and read from there: cut lineage, and sizes that
+    the planner knows."""
+    path = work_path(df.sparkSession, "stored", fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in any store that Spark reaches."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
