@@ -41,8 +41,13 @@ def test_listed_rules(spark):
     assert url_rules.judged(pages.limit(0), RULES).collect() == []
 
 
-def test_mined_rules_carry_over(spark):
-    urls = [f"http://s{'abcdefgh'[i % 8]}.example.com/{'en' if i % 2 else 'de'}/{i}" for i in range(400)] + ["http://new.org/en/1", "http://new.org/de/1"]
-    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id int, url string")
-    rows = {r.page_id: r for r in url_rules.judged(pages, RULES).collect()}
-    assert (rows[400].rule, rows[400].verdict, rows[401].verdict) == (None, "block", "allow") and len(rows) == 402
+def test_mined_rules_need_several_domains(spark):
+    """All URLs are made up. Three domains block their casino pages, and one of them its English ones."""
+    listed = [(f"{d}.org/casino/", "block") for d in "abc"] + [("a.org/en/", "block"), ("org/", "allow")]
+    urls = [f"http://{s}.{d}.org/{path}/{i}" for d in "abcde" for s in ("www", "m") for path in ("casino", "en", "news") if d < "d" or path == "news" for i in range(20)]
+    urls += ["http://new.net/casino/1", "http://new.net/en/1", "http://new.net/news/1", "http://new.net/other/1", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    rows = {r.url: r for r in url_rules.judged(pages, listed).collect()}
+    open_urls = {u: r.verdict for u, r in rows.items() if r.rule is None}
+    assert open_urls == {None: "allow", **{f"http://new.net/{path}/1": "block" if path == "casino" else "allow" for path in ("casino", "en", "news", "other")}}
+    assert len(rows) == len(urls)
