@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 #: Marks the verdict among a URL's tokens; no token contains a space.
 VERDICT = "verdict "
+#: Tasks that share pages with the same tokens.
+SHARES = 32
 
 
 def _ascii_lower(text: Column) -> Column:
@@ -106,7 +108,10 @@ def judged(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url", def
     )
     mining = carried_over(mined_rules(examples, min_support, min_confidence), examples, min_domains, min_confidence)
     open_urls = read.where(F.col("_listed").isNull() & (F.size("_tokens") > 0)).select(F.col("_tokens").alias("tokens"))
-    mined = mined_verdicts(open_urls, mining).withColumnRenamed("tokens", "_tokens")
-    return read.join(mined, "_tokens", "left").select(
+    # many pages can have the same tokens: they are dealt to several tasks, each with all verdicts
+    shares = F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("_share")
+    mined = mined_verdicts(open_urls, mining).select(F.col("tokens").alias("_tokens"), "mined", shares)
+    dealt = read.withColumn("_share", F.pmod(F.monotonically_increasing_id(), F.lit(SHARES)).cast("int"))
+    return dealt.join(mined, ["_tokens", "_share"], "left").select(
         *columns, "host", "path", F.col("_listed.rule").alias("rule"), F.coalesce("_listed.verdict", "mined", F.lit(default)).alias("verdict")
     )
