@@ -1,6 +1,7 @@
 """Token counts of documents that are edited, without encoding them anew.
 
 A document's words are the leaves of a segment tree whose nodes sum characters and tokens.
+The leaves are columns beside the text, so they can be stored with it and outlive the run.
 An edit finds its leaves by the character sums, encodes only the text that it touches and
 the word it runs into, and renews the sums above those leaves.
 """
@@ -8,32 +9,46 @@ the word it runs into, and renews the sums above those leaves.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagesmith.llm.batches import texts
+from pagesmith.llm.batches import lists, texts
 from pagesmith.llm.encoder import word_ids
 
 SPACE = " \t\n\r\x0b\x0c"
 EDITS = "array<struct<start:int,end:int,text:string>>"
-COUNTS = "struct<before:bigint,after:bigint,encoded_chars:bigint>"
+#: Characters and tokens of each word of a text, white space after it included.
+LEAVES = "struct<chars:array<int>,tokens:array<int>>"
+EDITED = f"struct<text:string,leaves:{LEAVES},encoded_chars:bigint>"
+#: Words whose token counts a worker keeps while it counts a batch of rows.
+KEPT_COUNTS = 200_000
 _words = re.compile(f"[^{SPACE}]+[{SPACE}]*|[{SPACE}]+").findall
 
 
 class CountedText:
     """A text whose token count follows its edits. Every leaf but the last that has text
-    ends in white space, which no token spans."""
+    ends in white space, which no token spans. With ``leaves``, the characters and tokens of
+    each leaf as ``stored`` gave them, nothing is encoded to begin with."""
 
-    def __init__(self, text: str, count: Callable[[str], int]) -> None:
+    def __init__(self, text: str, count: Callable[[str], int], leaves: tuple[list[int], list[int]] | None = None) -> None:
         import numpy as np
 
         self.count = count
         self.encoded = 0
-        self.leaves: list[str] = _words(text) or [""]
-        level = np.array([(len(x), count(x)) for x in self.leaves], dtype=np.int64)
+        self.touched: set[int] = set()
+        if leaves is None:
+            self.leaves: list[str] = _words(text) or [""]
+            leaves = [len(x) for x in self.leaves], [count(x) for x in self.leaves]
+        else:
+            self.leaves = [text[a:b] for a, b in pairwise(accumulate(leaves[0], initial=0))] or [""]
+        level = np.zeros((len(self.leaves), 2), np.int64)
+        if leaves[0]:
+            level[:, 0], level[:, 1] = leaves
         self.levels = [level]
         while len(level) > 1:
             if len(level) % 2:
@@ -49,6 +64,19 @@ class CountedText:
     def tokens(self) -> int:
         return int(self.levels[-1][0, 1])
 
+    @property
+    def text(self) -> str:
+        return "".join(self.leaves)
+
+    def stored(self) -> tuple[list[int], list[int]]:
+        """Characters and tokens of each leaf; text that edits brought is cut into its words."""
+        chars, tokens = [], []
+        for i, (leaf, n) in enumerate(zip(self.leaves, self.levels[0][:, 1].tolist())):
+            parts = _words(leaf) if i in self.touched else [leaf] if leaf else []
+            chars += map(len, parts)
+            tokens += [n] if len(parts) == 1 else map(self.count, parts)
+        return chars, tokens
+
     def find(self, position: int) -> tuple[int, int]:
         """The leaf that holds the character at ``position``, and the place in it. The end
         of the text belongs to the last leaf that has text."""
@@ -78,39 +106,83 @@ class CountedText:
         self.levels[0][first : last + 1] = 0
         self.levels[0][first] = len(touched), self.count(touched)
         self.encoded += len(touched)
+        self.touched.add(first)
         for below, above in zip(self.levels, self.levels[1:]):
             first, last = first // 2, last // 2
             above[first : last + 1] = below[2 * first : 2 * last + 2].reshape(-1, 2, 2).sum(axis=1)
 
 
-def edited_counts(text: Column | str, edits: Column | str, vocabulary) -> Column:
-    """Tokens ``before`` and ``after`` the edits of a text, and the characters encoded for
-    them. ``edits`` (``array<struct<start,end,text>>``) are applied in order, each to the
-    text that the ones before it left; positions count characters. Null or no edits leave
-    the count as it is; a null text is empty; a null replacement removes; null bounds mean
-    the text's start and end."""
-
-    def run(column: pa.Array, changes: pa.Array) -> pa.Array:
-        words = word_ids(vocabulary.value)
-
-        def count(part: str) -> int:
-            return len(words.encode(part.encode("utf-8"))) // 4
-
-        out = []
-        for value, edits in zip(texts(column), changes.to_pylist()):
-            if not edits:
-                n = count(value)
-                out.append((n, n, 0))
-                continue
-            counted = CountedText(value, count)
-            before = counted.tokens
-            for e in filter(None, edits):
-                counted.edit(e["start"] or 0, counted.chars if e["end"] is None else e["end"], e["text"] or "")
-            out.append((before, counted.tokens, counted.encoded))
-        columns = list(zip(*out)) or [(), (), ()]
-        return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], ["before", "after", "encoded_chars"])
-
-    return F.arrow_udf(run, COUNTS)(text, edits)
+class _Counts(dict):
+    """From a piece of text to its number of tokens."""
+
+    def __init__(self, vocabulary: str) -> None:
+        self.words = word_ids(vocabulary)
+
+    def __missing__(self, part: str) -> int:
+        if len(self) >= KEPT_COUNTS:
+            self.clear()
+        n = self[part] = len(self.words.encode(part.encode("utf-8"))) // 4
+        return n
+
+
+def _as_leaves(chars: list, tokens: list, lengths: list[int], absent: pa.Array | None = None) -> pa.Array:
+    return pa.StructArray.from_arrays([lists(x, lengths, pa.int32()) for x in (chars, tokens)], ["chars", "tokens"], mask=absent)
+
+
+def leaves(text: Column | str, vocabulary) -> Column:
+    """The leaves of a text (``LEAVES``); a null or empty text has none."""
+
+    def run(column: pa.Array) -> pa.Array:
+        counts, chars, tokens, lengths = _Counts(vocabulary.value), array("i"), array("i"), []
+        for value in column:
+            parts = _words(value.as_py() or "")
+            chars.extend(map(len, parts))
+            tokens.extend(map(counts.__getitem__, parts))
+            lengths.append(len(parts))
+        return _as_leaves(chars, tokens, lengths)
+
+    return F.arrow_udf(run, LEAVES)(text)
+
+
+def token_sum(leaves: Column | str) -> Column:
+    """Tokens of a text by its leaves."""
+    tokens = (F.col(leaves) if isinstance(leaves, str) else leaves)["tokens"]
+    return F.aggregate(tokens, F.lit(0).cast("bigint"), lambda total, n: total + n)
+
+
+def edited(counted: DataFrame, edits: str, vocabulary, text: str = "text", leaves: str = "leaves") -> DataFrame:
+    """``counted`` with text and leaves as the edits in column ``edits`` make them, and
+    ``encoded_chars``, the characters encoded for that. The result can be stored and edited
+    again.
+
+    Edits (``array<struct<start,end,text>>``) are applied in order, each to the text that the
+    ones before it left; positions count characters. Null or no edits change nothing; a null
+    text is empty; a null replacement removes; null bounds mean the text's start and end, and
+    bounds beyond it are drawn in. Each row is edited on its own, repeated ones alike."""
+
+    def run(column: pa.Array, chars: pa.Array, tokens: pa.Array, changes: pa.Array) -> pa.Array:
+        counts = _Counts(vocabulary.value)
+        new, sizes, numbers, lengths, encoded = [], array("i"), array("i"), [], []
+        for i, steps in enumerate(changes.to_pylist()):
+            held: tuple = [], []
+            if steps:
+                one = CountedText(column[i].as_py() or "", counts.__getitem__, (chars[i].as_py() or [], tokens[i].as_py() or []))
+                for e in filter(None, steps):
+                    one.edit(e["start"] or 0, one.chars if e["end"] is None else e["end"], e["text"] or "")
+                held = one.stored()
+            new.append(one.text if steps else None)
+            encoded.append(one.encoded if steps else 0)
+            sizes.extend(held[0])
+            numbers.extend(held[1])
+            lengths.append(len(held[0]))
+        absent = pa.array([x is None for x in new], pa.bool_())
+        parts = [pa.array(new, pa.string()), _as_leaves(sizes, numbers, lengths, absent), pa.array(encoded, pa.int64())]
+        return pa.StructArray.from_arrays(parts, ["text", "leaves", "encoded_chars"])
+
+    made = counted.withColumn("_new", F.arrow_udf(run, EDITED)(text, F.col(leaves)["chars"], F.col(leaves)["tokens"], edits))
+    return made.withColumns({
+        text: F.coalesce("_new.text", text), leaves: F.coalesce("_new.leaves", leaves), "encoded_chars": F.col("_new.encoded_chars"),
+    }).drop("_new")
 
 
 #: What stands for personal data in training text: e-mail addresses, IPv4 addresses, and

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pagesmith.llm import bpe, edit_counts, ngram_model, packing, quality, secrets, sentence_pieces, simhash, token_files, url_rules, vector_search
 from pagesmith.llm.encoder import shared_vocabulary
-from pagesmith.session import checkpointed, read_table, ship_package, work_path
+from pagesmith.session import checkpointed, read_table, ship_package, stored, work_path
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,17 +16,18 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def masked_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens of every document before and after its personal data are masked."""
+    """Tokens of every document before and after its personal data are masked. The words'
+    token counts are stored with the texts, and masking works on what is stored."""
     ship_package(spark)
     shared = shared_vocabulary(spark)
-    docs = documents(spark, data_dir).select("doc_id", "text", edit_counts.masking_edits("text").alias("edits"))
-    counts = docs.select("doc_id", F.coalesce(F.size("edits"), F.lit(0)).alias("edits"), edit_counts.edited_counts("text", "edits", shared).alias("n"))
-    return counts.select(
+    counted = stored(documents(spark, data_dir).select("doc_id", "text", edit_counts.leaves("text", shared).alias("leaves")))
+    found = counted.select("*", edit_counts.token_sum("leaves").alias("before"), edit_counts.masking_edits("text").alias("edits"))
+    return edit_counts.edited(found, "edits", shared).select(
         "doc_id",
-        F.greatest("edits", F.lit(0)).alias("n_edits"),
-        F.col("n.before").alias("n_tokens_before"),
-        F.col("n.after").alias("n_tokens"),
-        F.col("n.encoded_chars").alias("encoded_chars"),
+        F.coalesce(F.size("edits"), F.lit(0)).alias("n_edits"),
+        F.col("before").alias("n_tokens_before"),
+        edit_counts.token_sum("leaves").alias("n_tokens"),
+        "encoded_chars",
     )
 
 

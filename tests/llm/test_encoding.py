@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pagesmith.llm import bpe, edit_counts, packing, token_files
 from pagesmith.llm.encoder import WordIds, shared_vocabulary, vocabulary_path
-from pagesmith.session import work_path
+from pagesmith.session import stored, work_path
 
 
 def unpacked(packed):
@@ -82,16 +82,33 @@ def test_edited_texts_count_like_new_ones(tokenizer):
             new = "".join(rnd.choice("xy z'\n") for _ in range(rnd.choice([0, 1, 5])))
             counted.edit(start, end, new)
             text = text[:start] + new + text[end:]
-            assert (counted.chars, counted.tokens) == (len(text), count(text))
+            assert (counted.chars, counted.tokens, counted.text) == (len(text), count(text), text)
+            if rnd.random() < 0.3:  # go on from what would be stored
+                counted = edit_counts.CountedText(text, count, counted.stored())
 
 
 def test_masking_edits(spark, docs, none, tokenizer):
     shared = shared_vocabulary(spark)
     made_up = [(1, "write to jo@example.org or 10.0.0.7, call +49 30 1234567 now"), (2, None)]  # made up for the test
-    rows = spark.createDataFrame(made_up, "doc_id bigint, text string").select("*", edit_counts.masking_edits("text").alias("e"))
-    one, two = rows.select("doc_id", F.size("e").alias("k"), edit_counts.edited_counts("text", "e", shared).alias("n")).orderBy("doc_id").collect()
+    rows = spark.createDataFrame(made_up, "doc_id bigint, text string").select(
+        "*", edit_counts.leaves("text", shared).alias("leaves"), edit_counts.masking_edits("text").alias("e")
+    )
+    one, two = edit_counts.edited(rows, "e", shared).select("*", edit_counts.token_sum("leaves").alias("n")).orderBy("doc_id").collect()
     masked = "write to [EMAIL] or [IP], call [NUMBER] now"
-    assert (one.k, one.n.after) == (3, len(tokenizer.encode(masked, add_special_tokens=False).ids))
-    assert (two.n.before, two.n.after) == (0, 0)
-    same = docs.select(edit_counts.edited_counts("text", F.lit(None).cast(edit_counts.EDITS), shared).alias("n")).collect()
-    assert all(r.n.before == r.n.after for r in same) and none.select(edit_counts.masking_edits("text")).collect() == []
+    assert (one.text, len(one.e), one.n) == (masked, 3, len(tokenizer.encode(masked, add_special_tokens=False).ids))
+    assert (two.text, two.n, two.encoded_chars) == (None, 0, 0)
+    assert none.select(edit_counts.masking_edits("text"), edit_counts.leaves("text", shared)).collect() == []
+
+
+def test_stored_leaves_spare_a_second_edit_the_untouched_text(spark, docs, ids, tokenizer):
+    shared = shared_vocabulary(spark)
+    counted = stored(docs.select("doc_id", "text", edit_counts.leaves("text", shared).alias("leaves")))
+    assert Counter((r.doc_id, r.n) for r in counted.select("doc_id", edit_counts.token_sum("leaves").alias("n")).collect()) == Counter(
+        (i, len(x)) for i, x in ids
+    )
+    insert = lambda at, new: F.array(F.struct(F.lit(at).alias("start"), F.lit(at).alias("end"), F.lit(new).alias("text"))).cast(edit_counts.EDITS)
+    once = stored(edit_counts.edited(counted.withColumn("e", insert(2, "two new words ")), "e", shared).drop("e", "encoded_chars"))
+    twice = edit_counts.edited(once.withColumn("e", insert(5, "X")), "e", shared).select("*", edit_counts.token_sum("leaves").alias("n"))
+    for r in twice.collect():
+        assert r.n == len(tokenizer.encode(r.text, add_special_tokens=False).ids)
+        assert r.encoded_chars <= 20, "only the word that the edit touches"
