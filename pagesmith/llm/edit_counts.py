@@ -9,7 +9,6 @@ the word it runs into, and renews the sums above those leaves.
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Callable
 from itertools import accumulate, pairwise
 
@@ -25,8 +24,6 @@ EDITS = "array<struct<start:int,end:int,text:string>>"
 #: Characters and tokens of each word of a text, white space after it included.
 LEAVES = "struct<chars:array<int>,tokens:array<int>>"
 EDITED = f"struct<text:string,leaves:{LEAVES},encoded_chars:bigint>"
-#: Words whose token counts a worker keeps while it counts a batch of rows.
-KEPT_COUNTS = 200_000
 _words = re.compile(f"[^{SPACE}]+[{SPACE}]*|[{SPACE}]+").findall
 
 
@@ -112,34 +109,40 @@ class CountedText:
             above[first : last + 1] = below[2 * first : 2 * last + 2].reshape(-1, 2, 2).sum(axis=1)
 
 
-class _Counts(dict):
-    """From a piece of text to its number of tokens."""
+def _word_lengths(text: str):
+    """Characters of each of ``_words(text)``."""
+    import numpy as np
 
-    def __init__(self, vocabulary: str) -> None:
-        self.words = word_ids(vocabulary)
+    letters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    space = (letters == 32) | ((letters >= 9) & (letters <= 13))
+    begins = np.flatnonzero(~space[1:] & space[:-1]) + 1
+    return np.diff(np.concatenate([[0], begins, [len(text)]])).astype(np.int32)
 
-    def __missing__(self, part: str) -> int:
-        if len(self) >= KEPT_COUNTS:
-            self.clear()
-        n = self[part] = len(self.words.encode(part.encode("utf-8"))) // 4
-        return n
 
+def _as_leaves(chars: list, tokens: list, absent: pa.Array | None = None) -> pa.Array:
+    """One row of leaves for each pair of number arrays."""
+    import numpy as np
 
-def _as_leaves(chars: list, tokens: list, lengths: list[int], absent: pa.Array | None = None) -> pa.Array:
-    return pa.StructArray.from_arrays([lists(x, lengths, pa.int32()) for x in (chars, tokens)], ["chars", "tokens"], mask=absent)
+    joined = [np.concatenate([np.zeros(0, np.int32), *x]).astype(np.int32) for x in (chars, tokens)]
+    lengths = [len(x) for x in chars]
+    return pa.StructArray.from_arrays([lists(x, lengths, pa.int32()) for x in joined], ["chars", "tokens"], mask=absent)
 
 
 def leaves(text: Column | str, vocabulary) -> Column:
     """The leaves of a text (``LEAVES``); a null or empty text has none."""
 
     def run(column: pa.Array) -> pa.Array:
-        counts, chars, tokens, lengths = _Counts(vocabulary.value), array("i"), array("i"), []
+        import numpy as np
+
+        words = word_ids(vocabulary.value)
+        chars, tokens = [], []
         for value in column:
-            parts = _words(value.as_py() or "")
-            chars.extend(map(len, parts))
-            tokens.extend(map(counts.__getitem__, parts))
-            lengths.append(len(parts))
-        return _as_leaves(chars, tokens, lengths)
+            value = value.as_py() or ""
+            blank = [0] if value and value[0] in SPACE else []  # white space before the first word
+            counts = np.fromiter(map(len, map(words.__getitem__, value.encode("utf-8").split())), np.int32) // 4
+            tokens.append(np.concatenate([np.array(blank, np.int32), counts]))
+            chars.append(_word_lengths(value) if value else counts)
+        return _as_leaves(chars, tokens)
 
     return F.arrow_udf(run, LEAVES)(text)
 
@@ -161,25 +164,27 @@ def edited(counted: DataFrame, edits: str, vocabulary, text: str = "text", leave
     bounds beyond it are drawn in. Each row is edited on its own, repeated ones alike."""
 
     def run(column: pa.Array, chars: pa.Array, tokens: pa.Array, changes: pa.Array) -> pa.Array:
-        counts = _Counts(vocabulary.value)
-        new, sizes, numbers, lengths, encoded = [], array("i"), array("i"), [], []
+        words = word_ids(vocabulary.value)
+        count = lambda part: len(words.encode(part.encode("utf-8"))) // 4
+        new, sizes, numbers, encoded = [], [], [], []
         for i, steps in enumerate(changes.to_pylist()):
             held: tuple = [], []
             if steps:
-                one = CountedText(column[i].as_py() or "", counts.__getitem__, (chars[i].as_py() or [], tokens[i].as_py() or []))
+                one = CountedText(column[i].as_py() or "", count, (chars[i].as_py() or [], tokens[i].as_py() or []))
                 for e in filter(None, steps):
                     one.edit(e["start"] or 0, one.chars if e["end"] is None else e["end"], e["text"] or "")
                 held = one.stored()
             new.append(one.text if steps else None)
             encoded.append(one.encoded if steps else 0)
-            sizes.extend(held[0])
-            numbers.extend(held[1])
-            lengths.append(len(held[0]))
+            sizes.append(held[0])
+            numbers.append(held[1])
         absent = pa.array([x is None for x in new], pa.bool_())
-        parts = [pa.array(new, pa.string()), _as_leaves(sizes, numbers, lengths, absent), pa.array(encoded, pa.int64())]
+        parts = [pa.array(new, pa.string()), _as_leaves(sizes, numbers, absent), pa.array(encoded, pa.int64())]
         return pa.StructArray.from_arrays(parts, ["text", "leaves", "encoded_chars"])
 
-    made = counted.withColumn("_new", F.arrow_udf(run, EDITED)(text, F.col(leaves)["chars"], F.col(leaves)["tokens"], edits))
+    # only what has edits goes to Python
+    sent = [F.when(F.size(edits) > 0, F.col(c)) for c in (text, f"{leaves}.chars", f"{leaves}.tokens")]
+    made = counted.withColumn("_new", F.arrow_udf(run, EDITED)(*sent, edits))
     return made.withColumns({
         text: F.coalesce("_new.text", text), leaves: F.coalesce("_new.leaves", leaves), "encoded_chars": F.col("_new.encoded_chars"),
     }).drop("_new")
