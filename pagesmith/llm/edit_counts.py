@@ -9,14 +9,15 @@ the word it runs into, and renews the sums above those leaves.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pagesmith.llm.batches import lists, texts
+from pagesmith.llm.batches import by_bytes, lists, texts
 from pagesmith.llm.encoder import word_ids
 
 SPACE = " \t\n\r\x0b\x0c"
@@ -128,23 +129,27 @@ def _as_leaves(chars: list, tokens: list, absent: pa.Array | None = None) -> pa.
     return pa.StructArray.from_arrays([lists(x, lengths, pa.int32()) for x in joined], ["chars", "tokens"], mask=absent)
 
 
-def leaves(text: Column | str, vocabulary) -> Column:
-    """The leaves of a text (``LEAVES``); a null or empty text has none."""
+def with_leaves(docs: DataFrame, vocabulary, text: str = "text", leaves: str = "leaves") -> DataFrame:
+    """``docs`` with the leaves of a text column (``LEAVES``) as column ``leaves``, in place of
+    any of that name; a null or empty text has none."""
+    docs = docs.drop(leaves)
 
-    def run(column: pa.Array) -> pa.Array:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import numpy as np
 
         words = word_ids(vocabulary.value)
-        chars, tokens = [], []
-        for value in column:
-            value = value.as_py() or ""
-            blank = [0] if value and value[0] in SPACE else []  # white space before the first word
-            counts = np.fromiter(map(len, map(words.__getitem__, value.encode("utf-8").split())), np.int32) // 4
-            tokens.append(np.concatenate([np.array(blank, np.int32), counts]))
-            chars.append(_word_lengths(value) if value else counts)
-        return _as_leaves(chars, tokens)
-
-    return F.arrow_udf(run, LEAVES)(text)
+        for whole in batches:
+            for batch in by_bytes(whole, text):
+                chars, tokens = [], []
+                for value in texts(batch.column(text)):
+                    blank = [0] if value and value[0] in SPACE else []  # white space before the first word
+                    counts = np.fromiter(map(len, map(words.__getitem__, value.encode("utf-8").split())), np.int32) // 4
+                    tokens.append(np.concatenate([np.array(blank, np.int32), counts]))
+                    chars.append(_word_lengths(value) if value else counts)
+                yield pa.RecordBatch.from_arrays([*batch.columns, _as_leaves(chars, tokens)], names=[*batch.schema.names, leaves])
+
+    kind = StructType.fromDDL(f"{leaves} {LEAVES}")
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, *kind.fields]))
 
 
 def token_sum(leaves: Column | str) -> Column:

@@ -20,7 +20,7 @@ def masked_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     token counts are stored with the texts, and masking works on what is stored."""
     ship_package(spark)
     shared = shared_vocabulary(spark)
-    counted = stored(documents(spark, data_dir).select("doc_id", "text", edit_counts.leaves("text", shared).alias("leaves")))
+    counted = stored(edit_counts.with_leaves(documents(spark, data_dir).select("doc_id", "text"), shared))
     found = counted.select("*", edit_counts.token_sum("leaves").alias("before"), edit_counts.masking_edits("text").alias("edits"))
     return edit_counts.edited(found, "edits", shared).select(
         "doc_id",

@@ -90,19 +90,17 @@ def test_edited_texts_count_like_new_ones(tokenizer):
 def test_masking_edits(spark, docs, none, tokenizer):
     shared = shared_vocabulary(spark)
     made_up = [(1, "write to jo@example.org or 10.0.0.7, call +49 30 1234567 now"), (2, None)]  # made up for the test
-    rows = spark.createDataFrame(made_up, "doc_id bigint, text string").select(
-        "*", edit_counts.leaves("text", shared).alias("leaves"), edit_counts.masking_edits("text").alias("e")
-    )
+    rows = edit_counts.with_leaves(spark.createDataFrame(made_up, "doc_id bigint, text string"), shared).withColumn("e", edit_counts.masking_edits("text"))
     one, two = edit_counts.edited(rows, "e", shared).select("*", edit_counts.token_sum("leaves").alias("n")).orderBy("doc_id").collect()
     masked = "write to [EMAIL] or [IP], call [NUMBER] now"
     assert (one.text, len(one.e), one.n) == (masked, 3, len(tokenizer.encode(masked, add_special_tokens=False).ids))
     assert (two.text, two.n, two.encoded_chars) == (None, 0, 0)
-    assert none.select(edit_counts.masking_edits("text"), edit_counts.leaves("text", shared)).collect() == []
+    assert edit_counts.with_leaves(none, shared).select(edit_counts.masking_edits("text"), "leaves").collect() == []
 
 
 def test_stored_leaves_spare_a_second_edit_the_untouched_text(spark, docs, ids, tokenizer):
     shared = shared_vocabulary(spark)
-    counted = stored(docs.select("doc_id", "text", edit_counts.leaves("text", shared).alias("leaves")))
+    counted = stored(edit_counts.with_leaves(docs, shared))
     assert Counter((r.doc_id, r.n) for r in counted.select("doc_id", edit_counts.token_sum("leaves").alias("n")).collect()) == Counter(
         (i, len(x)) for i, x in ids
     )
