@@ -1,6 +1,7 @@
 """Token counts of documents that are edited, without encoding them anew.
 
-A document's words are the leaves of a segment tree whose nodes sum characters and tokens.
+Short runs of a document's words are the leaves of a segment tree whose nodes sum characters
+and tokens.
 The leaves are columns beside the text, so they can be stored with it and outlive the run.
 An edit finds its leaves by the character sums, encodes only the text that it touches and
 the word it runs into, and renews the sums above those leaves.
@@ -22,10 +23,25 @@ from pagesmith.llm.encoder import word_ids
 
 SPACE = " \t\n\r\x0b\x0c"
 EDITS = "array<struct<start:int,end:int,text:string>>"
-#: Characters and tokens of each word of a text, white space after it included.
+#: Characters and tokens of each leaf of a text.
 LEAVES = "struct<chars:array<int>,tokens:array<int>>"
-EDITED = f"struct<text:string,leaves:{LEAVES},encoded_chars:bigint>"
-_words = re.compile(f"[^{SPACE}]+[{SPACE}]*|[{SPACE}]+").findall
+#: A leaf ends with the word that reaches a multiple of so many characters.
+LEAF_CHARS = 64
+
+
+def cut(text: str):
+    """Where the leaves of a text that is not empty begin, and where its words do. White space
+    belongs to the word before it; at the start of the text it counts as a word."""
+    import numpy as np
+
+    letters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    space = (letters == 32) | ((letters >= 9) & (letters <= 13))
+    words = np.concatenate([[0], np.flatnonzero(~space[1:] & space[:-1]) + 1])
+    return words[np.diff(words // LEAF_CHARS, prepend=-1) > 0], words
+
+
+def _parts(text: str) -> list[str]:
+    return [text[a:b] for a, b in pairwise([*cut(text)[0].tolist(), len(text)])] if text else []
 
 
 class CountedText:
@@ -40,7 +56,7 @@ class CountedText:
         self.encoded = 0
         self.touched: set[int] = set()
         if leaves is None:
-            self.leaves: list[str] = _words(text) or [""]
+            self.leaves: list[str] = _parts(text) or [""]
             leaves = [len(x) for x in self.leaves], [count(x) for x in self.leaves]
         else:
             self.leaves = [text[a:b] for a, b in pairwise(accumulate(leaves[0], initial=0))] or [""]
@@ -67,10 +83,10 @@ class CountedText:
         return "".join(self.leaves)
 
     def stored(self) -> tuple[list[int], list[int]]:
-        """Characters and tokens of each leaf; text that edits brought is cut into its words."""
+        """Characters and tokens of each leaf; those that edits made long are cut."""
         chars, tokens = [], []
         for i, (leaf, n) in enumerate(zip(self.leaves, self.levels[0][:, 1].tolist())):
-            parts = _words(leaf) if i in self.touched else [leaf] if leaf else []
+            parts = _parts(leaf) if i in self.touched else [leaf] if leaf else []
             chars += map(len, parts)
             tokens += [n] if len(parts) == 1 else map(self.count, parts)
         return chars, tokens
@@ -110,23 +126,13 @@ class CountedText:
             above[first : last + 1] = below[2 * first : 2 * last + 2].reshape(-1, 2, 2).sum(axis=1)
 
 
-def _word_lengths(text: str):
-    """Characters of each of ``_words(text)``."""
-    import numpy as np
-
-    letters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    space = (letters == 32) | ((letters >= 9) & (letters <= 13))
-    begins = np.flatnonzero(~space[1:] & space[:-1]) + 1
-    return np.diff(np.concatenate([[0], begins, [len(text)]])).astype(np.int32)
-
-
-def _as_leaves(chars: list, tokens: list, absent: pa.Array | None = None) -> pa.Array:
+def _as_leaves(chars: list, tokens: list) -> pa.Array:
     """One row of leaves for each pair of number arrays."""
     import numpy as np
 
     joined = [np.concatenate([np.zeros(0, np.int32), *x]).astype(np.int32) for x in (chars, tokens)]
     lengths = [len(x) for x in chars]
-    return pa.StructArray.from_arrays([lists(x, lengths, pa.int32()) for x in joined], ["chars", "tokens"], mask=absent)
+    return pa.StructArray.from_arrays([lists(x, lengths, pa.int32()) for x in joined], ["chars", "tokens"])
 
 
 def with_leaves(docs: DataFrame, vocabulary, text: str = "text", leaves: str = "leaves") -> DataFrame:
@@ -142,10 +148,15 @@ def with_leaves(docs: DataFrame, vocabulary, text: str = "text", leaves: str = "
             for batch in by_bytes(whole, text):
                 chars, tokens = [], []
                 for value in texts(batch.column(text)):
-                    blank = [0] if value and value[0] in SPACE else []  # white space before the first word
-                    counts = np.fromiter(map(len, map(words.__getitem__, value.encode("utf-8").split())), np.int32) // 4
-                    tokens.append(np.concatenate([np.array(blank, np.int32), counts]))
-                    chars.append(_word_lengths(value) if value else counts)
+                    if not value:
+                        chars.append([])
+                        tokens.append([])
+                        continue
+                    begins, each = cut(value)
+                    counts = np.zeros(len(each), np.int32)
+                    counts[int(value[0] in SPACE) :] = np.fromiter(map(len, map(words.__getitem__, value.encode("utf-8").split())), np.int32) // 4
+                    tokens.append(np.add.reduceat(counts, np.searchsorted(each, begins)))
+                    chars.append(np.diff(begins, append=len(value)))
                 yield pa.RecordBatch.from_arrays([*batch.columns, _as_leaves(chars, tokens)], names=[*batch.schema.names, leaves])
 
     kind = StructType.fromDDL(f"{leaves} {LEAVES}")
@@ -158,41 +169,42 @@ def token_sum(leaves: Column | str) -> Column:
     return F.aggregate(tokens, F.lit(0).cast("bigint"), lambda total, n: total + n)
 
 
-def edited(counted: DataFrame, edits: str, vocabulary, text: str = "text", leaves: str = "leaves") -> DataFrame:
-    """``counted`` with text and leaves as the edits in column ``edits`` make them, and
-    ``encoded_chars``, the characters encoded for that. The result can be stored and edited
-    again.
+def edited(counted: DataFrame, edits: str | Callable[[str], list[dict]], vocabulary, text: str = "text", leaves: str = "leaves") -> DataFrame:
+    """``counted`` with text and leaves as ``edits`` make them, the number of edits
+    (``n_edits``) and the characters encoded for them (``encoded_chars``). The result can be
+    stored and edited again.
 
-    Edits (``array<struct<start,end,text>>``) are applied in order, each to the text that the
-    ones before it left; positions count characters. Null or no edits change nothing; a null
-    text is empty; a null replacement removes; null bounds mean the text's start and end, and
-    bounds beyond it are drawn in. Each row is edited on its own, repeated ones alike."""
+    ``edits`` names a column (``EDITS``) or is a function that finds a text's edits. They are
+    applied in order, each to the text that the ones before it left; positions count
+    characters. Null or no edits change nothing; a null text is empty; a null replacement
+    removes; null bounds mean the text's start and end, and bounds beyond it are drawn in.
+    Each row is edited on its own, repeated ones alike."""
+    counted = counted.drop("n_edits", "encoded_chars")
+    others = [f for f in counted.schema.fields if f.name not in (text, leaves)]
 
-    def run(column: pa.Array, chars: pa.Array, tokens: pa.Array, changes: pa.Array) -> pa.Array:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_ids(vocabulary.value)
         count = lambda part: len(words.encode(part.encode("utf-8"))) // 4
-        new, sizes, numbers, encoded = [], [], [], []
-        for i, steps in enumerate(changes.to_pylist()):
-            held: tuple = [], []
-            if steps:
-                one = CountedText(column[i].as_py() or "", count, (chars[i].as_py() or [], tokens[i].as_py() or []))
-                for e in filter(None, steps):
-                    one.edit(e["start"] or 0, one.chars if e["end"] is None else e["end"], e["text"] or "")
-                held = one.stored()
-            new.append(one.text if steps else None)
-            encoded.append(one.encoded if steps else 0)
-            sizes.append(held[0])
-            numbers.append(held[1])
-        absent = pa.array([x is None for x in new], pa.bool_())
-        parts = [pa.array(new, pa.string()), _as_leaves(sizes, numbers, absent), pa.array(encoded, pa.int64())]
-        return pa.StructArray.from_arrays(parts, ["text", "leaves", "encoded_chars"])
-
-    # only what has edits goes to Python
-    sent = [F.when(F.size(edits) > 0, F.col(c)) for c in (text, f"{leaves}.chars", f"{leaves}.tokens")]
-    made = counted.withColumn("_new", F.arrow_udf(run, EDITED)(*sent, edits))
-    return made.withColumns({
-        text: F.coalesce("_new.text", text), leaves: F.coalesce("_new.leaves", leaves), "encoded_chars": F.col("_new.encoded_chars"),
-    }).drop("_new")
+        for whole in batches:
+            for batch in by_bytes(whole, text):
+                values, held = batch.column(text).to_pylist(), batch.column(leaves).to_pylist()
+                steps = batch.column(edits).to_pylist() if isinstance(edits, str) else [edits(v or "") for v in values]
+                encoded = [0] * len(values)
+                for i, todo in enumerate(steps):
+                    if not todo:
+                        continue
+                    one = CountedText(values[i] or "", count, (held[i]["chars"], held[i]["tokens"]))
+                    for e in filter(None, todo):
+                        one.edit(e["start"] or 0, one.chars if e["end"] is None else e["end"], e["text"] or "")
+                    values[i], encoded[i] = one.text, one.encoded
+                    held[i] = dict(zip(("chars", "tokens"), one.stored()))
+                new = _as_leaves([h["chars"] for h in held], [h["tokens"] for h in held])
+                numbers = [pa.array([len(x or []) for x in steps], pa.int32()), pa.array(encoded, pa.int64())]
+                columns = [*[batch.column(f.name) for f in others], pa.array(values, pa.string()), new, *numbers]
+                yield pa.RecordBatch.from_arrays(columns, names=[*[f.name for f in others], text, leaves, "n_edits", "encoded_chars"])
+
+    added = StructType.fromDDL(f"{text} string, {leaves} {LEAVES}, n_edits int, encoded_chars bigint")
+    return counted.mapInArrow(run, StructType([*others, *added.fields]))
 
 
 #: What stands for personal data in training text: e-mail addresses, IPv4 addresses, and
@@ -204,19 +216,14 @@ MASKS = (
 )
 
 
-def masking_edits(text: Column | str) -> Column:
-    """The edits that mask personal data in a text (see ``MASKS``); null for none."""
-    find = re.compile("|".join(f"({pattern})" for pattern, _ in MASKS)).finditer
+_personal = re.compile("|".join(f"({pattern})" for pattern, _ in MASKS)).finditer
 
-    def run(column: pa.Array) -> pa.Array:
-        rows = []
-        for value in texts(column):
-            shift, edits = 0, []
-            for m in find(value) if "@" in value or any(map(value.__contains__, "0123456789")) else ():
-                mask = MASKS[m.lastindex - 1][1]
-                edits.append({"start": m.start() + shift, "end": m.end() + shift, "text": mask})
-                shift += len(mask) - len(m[0])
-            rows.append(edits or None)
-        return pa.array(rows, type=pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("text", pa.string())])))
 
-    return F.arrow_udf(run, EDITS)(text)
+def masking_edits(text: str) -> list[dict]:
+    """The edits that mask personal data in a text (see ``MASKS``)."""
+    shift, edits = 0, []
+    for m in _personal(text):
+        mask = MASKS[m.lastindex - 1][1]
+        edits.append({"start": m.start() + shift, "end": m.end() + shift, "text": mask})
+        shift += len(mask) - len(m[0])
+    return edits

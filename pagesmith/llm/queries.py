@@ -21,14 +21,9 @@ def masked_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ship_package(spark)
     shared = shared_vocabulary(spark)
     counted = stored(edit_counts.with_leaves(documents(spark, data_dir).select("doc_id", "text"), shared))
-    found = counted.select("*", edit_counts.token_sum("leaves").alias("before"), edit_counts.masking_edits("text").alias("edits"))
-    return edit_counts.edited(found, "edits", shared).select(
-        "doc_id",
-        F.coalesce(F.size("edits"), F.lit(0)).alias("n_edits"),
-        F.col("before").alias("n_tokens_before"),
-        edit_counts.token_sum("leaves").alias("n_tokens"),
-        "encoded_chars",
-    )
+    before = counted.withColumn("n_tokens_before", edit_counts.token_sum("leaves"))
+    masked = edit_counts.edited(before, edit_counts.masking_edits, shared)
+    return masked.select("doc_id", "n_edits", "n_tokens_before", edit_counts.token_sum("leaves").alias("n_tokens"), "encoded_chars")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ def test_edited_texts_count_like_new_ones(tokenizer):
     count = lambda t: len(tokenizer.encode(t, add_special_tokens=False).ids)
     rnd = random.Random(2)
     for _ in range(300):
-        text = "".join(rnd.choice("ab c\n d'é.") for _ in range(rnd.randint(0, 40)))
+        text = "".join(rnd.choice("ab c\n d'é.") for _ in range(rnd.choice([0, 9, 40, 400])))
         counted = edit_counts.CountedText(text, count)
         for _ in range(5):
             start = rnd.randint(0, len(text) + 2)
@@ -90,12 +90,12 @@ def test_edited_texts_count_like_new_ones(tokenizer):
 def test_masking_edits(spark, docs, none, tokenizer):
     shared = shared_vocabulary(spark)
     made_up = [(1, "write to jo@example.org or 10.0.0.7, call +49 30 1234567 now"), (2, None)]  # made up for the test
-    rows = edit_counts.with_leaves(spark.createDataFrame(made_up, "doc_id bigint, text string"), shared).withColumn("e", edit_counts.masking_edits("text"))
-    one, two = edit_counts.edited(rows, "e", shared).select("*", edit_counts.token_sum("leaves").alias("n")).orderBy("doc_id").collect()
+    rows = edit_counts.with_leaves(spark.createDataFrame(made_up, "doc_id bigint, text string"), shared)
+    one, two = edit_counts.edited(rows, edit_counts.masking_edits, shared).select("*", edit_counts.token_sum("leaves").alias("n")).orderBy("doc_id").collect()
     masked = "write to [EMAIL] or [IP], call [NUMBER] now"
-    assert (one.text, len(one.e), one.n) == (masked, 3, len(tokenizer.encode(masked, add_special_tokens=False).ids))
+    assert (one.text, one.n_edits, one.n) == (masked, 3, len(tokenizer.encode(masked, add_special_tokens=False).ids))
     assert (two.text, two.n, two.encoded_chars) == (None, 0, 0)
-    assert edit_counts.with_leaves(none, shared).select(edit_counts.masking_edits("text"), "leaves").collect() == []
+    assert edit_counts.edited(edit_counts.with_leaves(none, shared), edit_counts.masking_edits, shared).collect() == []
 
 
 def test_stored_leaves_spare_a_second_edit_the_untouched_text(spark, docs, ids, tokenizer):
@@ -105,8 +105,8 @@ def test_stored_leaves_spare_a_second_edit_the_untouched_text(spark, docs, ids,
         (i, len(x)) for i, x in ids
     )
     insert = lambda at, new: F.array(F.struct(F.lit(at).alias("start"), F.lit(at).alias("end"), F.lit(new).alias("text"))).cast(edit_counts.EDITS)
-    once = stored(edit_counts.edited(counted.withColumn("e", insert(2, "two new words ")), "e", shared).drop("e", "encoded_chars"))
-    twice = edit_counts.edited(once.withColumn("e", insert(5, "X")), "e", shared).select("*", edit_counts.token_sum("leaves").alias("n"))
+    once = stored(edit_counts.edited(counted.withColumn("e", insert(2, "two new words ")), "e", shared).drop("e"))
+    twice = edit_counts.edited(once.withColumn("e", insert(5, "X")), "e", shared).withColumn("n", edit_counts.token_sum("leaves"))
     for r in twice.collect():
         assert r.n == len(tokenizer.encode(r.text, add_special_tokens=False).ids)
-        assert r.encoded_chars <= 20, "only the word that the edit touches"
+        assert r.encoded_chars <= 2 * edit_counts.LEAF_CHARS, "only the words about the edit"
