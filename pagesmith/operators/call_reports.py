@@ -169,3 +169,30 @@ def logged_enrichment(calls: DataFrame, payloads: DataFrame, lexicon: DataFrame)
         newest("entities", F.col("answer"), _is_json_object(F.col("answer"))).alias("entities"),
     )
     return found.where(F.coalesce("topic", "summary", "entities").isNotNull())
+
+
+def answer_reuse(calls: DataFrame, payloads: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """Per endpoint and operation: calls with a logged payload, those whose very request the
+    endpoint had answered before they were made, and what reusing the answers would have saved.
+
+    The first answer to each request is found by partial aggregation on a digest of its
+    body, so a request that fills much of the log stays cheap."""
+    logged = calls.join(
+        payloads.select("request_id", F.sha2("request_body", 256).alias("body"), F.col("response_body").isNotNull().alias("answered")), "request_id"
+    )
+    ended = F.unix_micros("ts") + F.col("latency_ms") * 1000
+    first = logged.where((F.col("status_code") == 200) & F.col("answered")).groupBy("endpoint", "body").agg(F.min(ended).alias("known_from"))
+    known = F.coalesce(F.col("known_from") < F.unix_micros("ts"), F.lit(False))
+    spent = {c: F.when(known, F.coalesce(c, F.lit(0))).otherwise(0).cast("bigint") for c in ("input_tokens", "output_tokens")}
+    totals = logged.join(first, ["endpoint", "body"], "left").groupBy("endpoint", "operation").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if(known).alias("reusable"),
+        F.count_if(known & ~F.col("status_code").eqNullSafe(F.lit(200))).alias("failures_avoided"),
+        *[F.sum(v).alias(c) for c, v in spent.items()],
+    )
+    cost = F.col("input_tokens") * F.col("input_micros") + F.col("output_tokens") * F.col("output_micros")
+    prices = endpoints.select("endpoint", "input_micros", "output_micros")
+    return totals.join(F.broadcast(prices), "endpoint", "left").select(
+        "endpoint", "operation", "calls", "reusable", "failures_avoided",
+        (F.col("input_tokens") + F.col("output_tokens")).alias("tokens_saved"), cost.cast("bigint").alias("micros_saved"),
+    )

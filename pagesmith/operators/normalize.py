@@ -164,3 +164,26 @@ def web_content_raw(records: DataFrame) -> DataFrame:
         F.coalesce(F.transform("content_body.quotes", lambda q: q["text"]), F.array().cast("array<string>")).alias("quotes"),
         F.to_json(record, {"ignoreNullFields": "false"}).alias("raw_json"),
     )
+
+
+def record_contents(records: DataFrame) -> DataFrame:
+    """One row per record: its page's main fields and how many parts of each kind it has."""
+
+    def number(path: str, counts: Column | None = None) -> Column:
+        n = F.when(F.col(path).isNotNull() & (F.lit(True) if counts is None else counts), F.size(path))
+        return F.coalesce(n, F.lit(0))
+
+    return records.select(
+        F.col("_pipeline.source_key").alias("source_key"),
+        F.col("_pipeline.run_id").alias("run_id"),
+        "extracted_at",
+        F.col("page_metadata.source_url").alias("url"),
+        F.col("page_metadata.title").alias("title"),
+        F.col("page_metadata.content_type").alias("content_type"),
+        F.col("content_body.headline").alias("headline"),
+        number("authors").alias("n_authors"),
+        number("content_body.sections").alias("n_sections"),
+        number("content_body.quotes").alias("n_quotes"),
+        number("ebook_structure.chapters", F.col("page_metadata.content_type") == "ebook_toc").alias("n_chapters"),
+        number("calls_to_action").alias("n_ctas"),
+    )

@@ -1,13 +1,18 @@
-"""Extraction by markup rules scored against records that people reviewed."""
+"""Extracted records judged: against records that people reviewed, and by the rules of the
+extraction schema."""
 
 from __future__ import annotations
 
+from urllib.parse import urljoin
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from pagesmith.functions.text import collapse_ws
 from pagesmith.operators.fields import article_text, rules_record
+from pagesmith.schema import CONTENT_TYPES, MEDIA_TYPES, RECORD_FIELDS, RECORD_SCHEMA
 
 _METADATA = ["title", "language", "meta_description", "publish_date", "read_time", "categories", "tags", "content_type"]
 _LISTS = ["authors", "calls_to_action", "related_content", "embedded_media"]
@@ -70,6 +75,16 @@ def field_accuracy(reviews: DataFrame, fetches: DataFrame) -> DataFrame:
     both = found.withColumn("made", made).select(
         _fields("given", _reviewed_article("given")).alias("given"), _fields("made", F.col("article")).alias("made")
     )
+    found = both.select(F.col("given.content_type").alias("content_type"), F.explode(_compared(both)).alias("r"))
+    return (
+        found.groupBy(F.col("r.field").alias("field"), "content_type")
+        .agg(F.count(F.lit(1)).alias("reviewed"), F.count_if("r.same").alias("correct"))
+        .withColumn("accuracy", F.col("correct") / F.col("reviewed"))
+    )
+
+
+def _compared(both: DataFrame) -> Column:
+    """For each field of the structs ``given`` and ``made`` whether they agree."""
     right = [
         F.struct(
             F.lit(f.name).alias("field"),
@@ -77,9 +92,85 @@ def field_accuracy(reviews: DataFrame, fetches: DataFrame) -> DataFrame:
         )
         for f in both.schema["given"].dataType.fields
     ]
+    return F.array(*right)
+
+
+def _resolved(url: Column, base: Column) -> Column:
+    """An address as a browser on page ``base`` reads it; one that cannot be read stays."""
+
+    def run(urls: pa.Array, bases: pa.Array) -> pa.Array:
+        def full(url: str | None, base: str | None) -> str | None:
+            try:
+                return url and urljoin(base or "", url.strip())
+            except ValueError:
+                return url
+
+        return pa.array(map(full, urls.to_pylist(), bases.to_pylist()), pa.string())
+
+    return F.arrow_udf(run, "string")(url, base)
+
+
+def record_accuracy(reviews: DataFrame, fetches: DataFrame, made: DataFrame) -> DataFrame:
+    """Per model endpoint and record field: pairs of a review and a model's record of the same
+    page and run, pairs that agree, and their share.
+
+    ``made`` holds staged records; identical ones count once. Third-party services are
+    compared as a set and privacy policy links as full addresses."""
+    seen = fetches.select("fetch_id", "run_id", "url").distinct()
+    given = reviews.select("fetch_id", "source_key", F.struct(*RECORD_FIELDS).alias("given")).join(seen, "fetch_id")
+    records = made.distinct().select(
+        F.col("_pipeline.source_key").alias("source_key"), F.col("_pipeline.run_id").alias("run_id"),
+        F.col("_pipeline.model_endpoint").alias("endpoint"), F.struct(*RECORD_FIELDS).alias("made"),
+    )
+    pairs = given.join(records, ["source_key", "run_id"]).withColumns({
+        f"{side}_link": _resolved(F.col(f"{side}.compliance.privacy_policy_url"), F.col("url")) for side in ("given", "made")
+    })
+
+    def fields(side: str) -> Column:
+        services = F.array_sort(F.array_distinct(_plain(F.col(f"{side}.compliance.third_party_services"), ArrayType(StringType()))))
+        found = _fields(side, _reviewed_article(side))
+        return found.withField("third_party_services", services).withField("privacy_policy_url", F.col(f"{side}_link"))
+
+    both = pairs.select("endpoint", fields("given").alias("given"), fields("made").alias("made"))
     return (
-        both.select(F.col("given.content_type").alias("content_type"), F.explode(F.array(*right)).alias("r"))
-        .groupBy(F.col("r.field").alias("field"), "content_type")
-        .agg(F.count(F.lit(1)).alias("reviewed"), F.count_if("r.same").alias("correct"))
-        .withColumn("accuracy", F.col("correct") / F.col("reviewed"))
+        both.select("endpoint", F.explode(_compared(both)).alias("r"))
+        .groupBy("endpoint", F.col("r.field").alias("field"))
+        .agg(F.count(F.lit(1)).alias("compared"), F.count_if("r.same").alias("correct"))
+        .withColumn("accuracy", F.col("correct") / F.col("compared"))
+    )
+
+
+#: What the extraction prompt demands of single values; null is always allowed.
+_VALUE_RULES = {
+    "page_metadata.language": lambda v: F.rlike(v, F.lit(r"^[a-z]{2}\z")),
+    "page_metadata.publish_date": lambda v: F.rlike(v, F.lit(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")) & v.try_cast("date").isNotNull(),
+    "page_metadata.content_type": lambda v: v.isin(CONTENT_TYPES),
+    "embedded_media.media_type": lambda v: v.isin(MEDIA_TYPES),
+}
+
+
+def _breaks(value: Column, dtype: DataType, path: str) -> Column | None:
+    """What breaks the schema in a value and below it, as an array; null if nothing can."""
+    broken = lambda v: F.array(F.struct(F.lit(path).alias("field"), v.cast("string").alias("value")))
+    none = F.array().cast("array<struct<field:string,value:string>>")
+    if isinstance(dtype, StructType):
+        parts = [b for f in dtype.fields if (b := _breaks(value[f.name], f.dataType, f"{path}.{f.name}".lstrip("."))) is not None]
+        return F.when(value.isNotNull(), F.concat(*parts)).otherwise(none) if parts else None
+    if isinstance(dtype, ArrayType):
+        within = _breaks(F.lit(None).cast(dtype.elementType), dtype.elementType, path)
+        below = none if within is None else F.flatten(F.transform(value, lambda x: _breaks(x, dtype.elementType, path)))
+        return F.when(value.isNull(), broken(F.lit(None))).otherwise(below)
+    if path in _VALUE_RULES:
+        return F.when(value.isNotNull() & ~_VALUE_RULES[path](value), broken(value)).otherwise(none)
+    return None
+
+
+def schema_breaks(records: DataFrame) -> DataFrame:
+    """Each distinct value of a page's record that breaks the extraction schema: a language,
+    date or type written otherwise than the prompt demands, and null in place of a list.
+    Of records that share the value, the greatest endpoint name is given."""
+    whole = F.struct(*RECORD_FIELDS)
+    found = records.select("_pipeline", F.explode(_breaks(whole, RECORD_SCHEMA, "")).alias("b"))
+    return found.groupBy(F.col("_pipeline.source_key").alias("source_key"), F.col("b.field").alias("field"), F.col("b.value").alias("value")).agg(
+        F.max("_pipeline.model_endpoint").alias("model_endpoint")
     )

@@ -53,9 +53,34 @@ def enrichment_from_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(found, "enrichment_from_audit")
 
 
+def answer_reuse_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls that repeated an answered request, and what reusing the logged answers would have saved."""
+    log = calls(spark, data_dir, ["endpoint", "operation", "status_code", "ts", "latency_ms", "input_tokens", "output_tokens"])
+    return call_reports.answer_reuse(log, payloads(spark, data_dir, ["request_body", "response_body"]), endpoints(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------------------
 # SQL stating what each job returns (DuckDB, with the raw tables as views).
 
+REUSABLE_ANSWERS_SQL = """
+WITH logged AS (
+  SELECT c.*, p.request_body, p.response_body
+  FROM (SELECT DISTINCT * FROM model_calls) c JOIN (SELECT DISTINCT * FROM call_payloads) p USING (request_id)),
+judged AS (
+  SELECT *, coalesce(input_tokens, 0) AS i, coalesce(output_tokens, 0) AS o, EXISTS (
+    SELECT 1 FROM logged b
+    WHERE b.endpoint = a.endpoint AND b.request_body = a.request_body AND b.request_id <> a.request_id
+      AND b.status_code = 200 AND b.response_body IS NOT NULL AND b.ts + to_milliseconds(b.latency_ms) < a.ts) AS known
+  FROM logged a)
+SELECT j.endpoint, operation, count(*) AS calls, count(*) FILTER (WHERE known) AS reusable,
+       count(*) FILTER (WHERE known AND status_code IS DISTINCT FROM 200) AS failures_avoided,
+       CAST(coalesce(sum(i + o) FILTER (WHERE known), 0) AS BIGINT) AS tokens_saved,
+       CAST(coalesce(sum(i) FILTER (WHERE known), 0) * any_value(e.input_micros)
+            + coalesce(sum(o) FILTER (WHERE known), 0) * any_value(e.output_micros) AS BIGINT) AS micros_saved
+FROM judged j LEFT JOIN endpoints e ON e.endpoint = j.endpoint
+GROUP BY j.endpoint, operation
+"""
+
 LATENCY_BY_OPERATION_SQL = """
 WITH c AS (
   SELECT operation, endpoint, CAST(timezone('UTC', ts) AS DATE) AS day, latency_ms,

@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesmith.operators import normalize, reports
-from pagesmith.session import read_table
+from pagesmith.operators.inference import parse_replies
+from pagesmith.operators.review import record_accuracy, schema_breaks
+from pagesmith.plans.replies import read_staging, stage_replies, write_quarantine
+from pagesmith.schema import STAGED_SCHEMA
+from pagesmith.session import job_path, read_table, stored
 from pagesmith.sources.catalog import DEFAULT_NAMESPACE, save_table, save_tables
-from pagesmith.sources.staging import current_records
+from pagesmith.sources.staging import current_records, extraction_time, record_digest
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +73,39 @@ def publish_extracted_tables(spark: SparkSession, data_dir: str, namespace: str
     return out
 
 
+def schema_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of current records that break the schema the extraction prompt demands."""
+    return schema_breaks(records(spark, data_dir))
+
+
+def staged_and_replied(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The staging table's records and those of all accepted model replies. Rejected replies
+    go to the quarantine table of job ``name``."""
+    parsed = parse_replies(read_table(spark, data_dir, "model_replies"))
+    write_quarantine(parsed, job_path(spark, data_dir, f"{name}_quarantine"))
+    staging = job_path(spark, data_dir, f"{name}_staging")
+    stage_replies(parsed, staging)
+    old = read_table(spark, data_dir, "staged_records").select(*[f.name for f in STAGED_SCHEMA.fields])
+    return old.unionByName(read_staging(spark, staging))
+
+
+def refresh_extracted_tables(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Rebuild the six output tables from the staging area and the newest model replies, and
+    return each current record with the number of its parts.
+
+    Tables are replaced in whole by new folders: queries that began before go on reading the
+    old rows, and a rerun without new replies gives the same tables."""
+    current = stored(current_records(staged_and_replied(spark, data_dir, "refresh")))
+    save_tables({n: f(current) for n, f in normalize.OUTPUT_TABLES.items()}, namespace)
+    return normalize.record_contents(current)
+
+
+def endpoint_record_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of each model endpoint's records per field, on pages that people reviewed."""
+    made = staged_and_replied(spark, data_dir, "endpoint_accuracy")
+    return record_accuracy(read_table(spark, data_dir, "reviewed_records"), read_table(spark, data_dir, "fetches"), made)
+
+
 def _narrow_records(spark: SparkSession, data_dir: str, *cols) -> DataFrame:
     """Current records resolved once and cut to the columns a two-sided query needs,
     checkpointed so both sides of its join read them instead of resolving twice."""
@@ -141,14 +178,12 @@ def latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page key: the run, time and endpoint of its current record, and how many rows,
     distinct versions and tied current versions it has.
 
-    One pass: whole-row ``distinct`` collapses copies map-side, then a ``groupBy`` per key
+    Copies are told by a digest, so no whole record is shuffled; a ``groupBy`` per key then
     keeps counts and the newest (time, run, endpoint) as partial aggregates."""
-    from pagesmith.sources.staging import extraction_time
-
     staged = read_table(spark, data_dir, "staged_records")
     key = F.col("_pipeline.source_key")
     rows = staged.groupBy(key.alias("source_key")).agg(F.count(F.lit(1)).alias("n_rows"))
-    versions = staged.distinct().withColumn("extracted_at", extraction_time())
+    versions = staged.select("_pipeline", extraction_time().alias("extracted_at"), record_digest().alias("digest")).distinct()
     newest = F.struct(F.col("extracted_at").alias("t"), F.col("_pipeline.run_id").alias("r"))
     per = versions.groupBy(key.alias("source_key")).agg(
         F.count(F.lit(1)).alias("n_versions"),

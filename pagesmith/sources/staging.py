@@ -22,6 +22,13 @@ def extraction_time() -> Column:
     return utc_text_time(F.col("_pipeline.extraction_timestamp"))
 
 
+def record_digest() -> Column:
+    """A record's digest, the same for identical records only. Removing copies by it needs no
+    shuffle of whole records where a report reads few of their columns."""
+    fields = [F.col(f.name) for f in STAGED_SCHEMA.fields]
+    return F.sha2(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), 256)
+
+
 def current_records(staged: DataFrame) -> DataFrame:
     """Per ``_pipeline.source_key``, the records with the greatest extraction time, then
     the greatest run id. Byte-identical records count once; distinct records that are
@@ -43,7 +50,7 @@ def current_records(staged: DataFrame) -> DataFrame:
         & F.col("_pipeline.run_id").eqNullSafe(F.col("_nv.r")),
         "inner",
     )
-    return joined.drop("_nk", "_nv").dropDuplicates()
+    return joined.drop("_nk", "_nv").withColumn("_copy", record_digest()).dropDuplicates(["_copy"]).drop("_copy")
 
 
 def load_staged(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:

@@ -64,6 +64,7 @@ CASES = [
     (call_reports.payload_audit_coverage, call_reports.PAYLOAD_COVERAGE_SQL),
     (call_reports.model_swap_report, call_reports.ENDPOINT_SWAPS_SQL),
     (call_reports.record_provenance, call_reports.RECORD_PROVENANCE_SQL),
+    (call_reports.answer_reuse_savings, call_reports.REUSABLE_ANSWERS_SQL),
     (call_reports.enrichment_from_audit, call_reports.LOGGED_ENRICHMENT_SQL),
     (usage_stream.usage_stream_minutely, usage_stream.MINUTE_USAGE_SQL),
     (usage_stream.rate_limit_alerts_stream, usage_stream.CAP_BREACHES_SQL),
