@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from pagesmith.functions.html import decode_entities
 from pagesmith.functions.text import collapse_ws
 from pagesmith.operators.fields import article_text, rules_record
 from pagesmith.schema import CONTENT_TYPES, MEDIA_TYPES, RECORD_FIELDS, RECORD_SCHEMA
+from pagesmith.sources.archive import is_good_fetch
 
 _METADATA = ["title", "language", "meta_description", "publish_date", "read_time", "categories", "tags", "content_type"]
 _LISTS = ["authors", "calls_to_action", "related_content", "embedded_media"]
@@ -174,3 +176,57 @@ def schema_breaks(records: DataFrame) -> DataFrame:
     return found.groupBy(F.col("_pipeline.source_key").alias("source_key"), F.col("b.field").alias("field"), F.col("b.value").alias("value")).agg(
         F.max("_pipeline.model_endpoint").alias("model_endpoint")
     )
+
+
+#: Parts of a record whose text must be the page's own wording, and fields in them that need not be.
+_COPIED = ("authors", "content_body", "ebook_structure", "calls_to_action", "related_content")
+_NOT_COPIED = ("cta_url", "url", "content_type")
+
+
+def _texts(value: Column, dtype: DataType, path: str) -> Column | None:
+    """All text in a value with its path, as an array; null if the type holds none."""
+    if isinstance(dtype, StringType):
+        return F.array(F.struct(F.lit(path).alias("field"), value.alias("value")))
+    if isinstance(dtype, StructType):
+        parts = [_texts(value[f.name], f.dataType, f"{path}.{f.name}") for f in dtype.fields if f.name not in _NOT_COPIED]
+        return F.concat(*[p for p in parts if p is not None])
+    if isinstance(dtype, ArrayType):
+        return F.coalesce(F.flatten(F.transform(value, lambda x: _texts(x, dtype.elementType, path))), F.array())
+    return None
+
+
+def _squeezed(text: Column) -> Column:
+    return F.regexp_replace(text, r"(?U)\s+", "")
+
+
+def invented_text(records: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Text of each page's record that the page, as last fetched before the extraction, does
+    not contain; white space is ignored. ``page_cut`` tells that the HTML has no end, so the
+    text may have been lost with it. Records without such a fetch are left out.
+
+    ``records`` has ``extracted_at``. The fetch is chosen on narrow columns; only then is its
+    HTML joined."""
+    good = fetches.where(is_good_fetch())
+    texts = [_texts(F.col(part), RECORD_SCHEMA[part].dataType, part) for part in _COPIED]
+    title = F.array(F.struct(F.lit("page_metadata.title").alias("field"), F.col("page_metadata.title").alias("value")))
+    kept = records.select(
+        F.col("_pipeline.source_key").alias("source_key"), "extracted_at",
+        F.array_distinct(F.filter(F.concat(title, *texts), lambda t: t["value"].isNotNull())).alias("texts"),
+    )
+    seen = (
+        kept.select("source_key", "extracted_at").distinct()
+        .join(good.select("source_key", "fetched_at", "fetch_id"), "source_key")
+        .where(F.col("fetched_at") <= F.col("extracted_at"))
+        .groupBy("source_key", "extracted_at").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("f"))
+        .select("source_key", "extracted_at", "f.*")
+    )
+    html = good.select("source_key", "fetched_at", "fetch_id", "html")
+    both = kept.join(seen.join(html, ["source_key", "fetched_at", "fetch_id"]), ["source_key", "extracted_at"])
+    shown = F.regexp_replace("html", r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)", " ")
+    page = _squeezed(decode_entities(F.regexp_replace(shown, r"(?s)<[^>]*>", "")))
+    # as a lambda's argument the page's text is made once, not for each value
+    missing = F.transform(F.array(page), lambda p: F.filter("texts", lambda t: ~F.contains(p, _squeezed(t["value"]))))
+    cut = ~F.rlike("html", F.lit(r"(?i)</html\s*>"))
+    return both.select("source_key", F.explode(F.flatten(missing)).alias("t"), "fetch_id", cut.alias("page_cut")).select(
+        "source_key", "t.field", "t.value", "fetch_id", "page_cut"
+    ).distinct()

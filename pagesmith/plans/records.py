@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pagesmith.operators import normalize, reports
 from pagesmith.operators.inference import parse_replies
-from pagesmith.operators.review import record_accuracy, schema_breaks
+from pagesmith.operators.review import invented_text, record_accuracy, schema_breaks
 from pagesmith.plans.replies import read_staging, stage_replies, write_quarantine
 from pagesmith.schema import STAGED_SCHEMA
 from pagesmith.session import job_path, read_table, stored
@@ -78,6 +78,12 @@ def schema_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_breaks(records(spark, data_dir))
 
 
+def verbatim_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text of current records that the fetched page does not contain: extraction must copy
+    text and invent none."""
+    return invented_text(records(spark, data_dir), read_table(spark, data_dir, "fetches"))
+
+
 def staged_and_replied(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The staging table's records and those of all accepted model replies. Rejected replies
     go to the quarantine table of job ``name``."""

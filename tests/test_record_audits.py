@@ -2,9 +2,10 @@
 
 import json
 
-from pagesmith.operators.review import record_accuracy, schema_breaks
+from pagesmith.operators.review import invented_text, record_accuracy, schema_breaks
 from pagesmith.plans import records, replies
 from pagesmith.schema import RECORD_SCHEMA, STAGED_SCHEMA
+from pagesmith.sources.staging import current_records
 from tests.compare import rows
 
 
@@ -67,3 +68,21 @@ def test_refresh_takes_replies_in_and_can_be_repeated(spark, small_dir, odd_dir)
         again = records.refresh_extracted_tables(spark, data_dir, "refreshed")
         assert rows(again.toPandas()) == rows(first.toPandas())
         assert rows(pages.toPandas()) == before == rows(spark.table("refreshed.extracted_pages").toPandas())
+
+
+def test_invented_text(spark):
+    page = "<HTML><title>Plan &amp; go</title><script>Secret</script><h1>Big\u00a0<b>news</b></h1><p>One</p><!-- Hidden </html>"
+    record = FULL | {
+        "page_metadata": {"title": "Plan & go", "meta_description": "made up"},
+        "content_body": {"headline": "Big news", "sections": [{"heading": "one", "key_points": ["One", "Secret", None]}, {"heading": "Hidden"}]},
+        "calls_to_action": [{"cta_text": "", "cta_url": "https://nowhere.example/"}],
+    }
+    fetches = spark.createDataFrame(
+        [(1, "k", "2023-12-30", 200, "old"), (2, "k", "2023-12-31", 200, page), (3, "k", "2023-12-31", 500, page), (4, "k", "2024-01-02", 200, "new")],
+        "fetch_id long, source_key string, at string, status_code int, html string",
+    ).selectExpr("*", "CAST(at AS timestamp) AS fetched_at")
+    found = invented_text(current_records(staged(spark, [record | {"_pipeline": lineage("k")}, record | {"_pipeline": lineage("never fetched")}])), fetches)
+    assert {tuple(r) for r in found.collect()} == {
+        ("k", "content_body.sections.heading", "one", 2, False), ("k", "content_body.sections.heading", "Hidden", 2, False),
+        ("k", "content_body.sections.key_points", "Secret", 2, False),
+    }
