@@ -10,12 +10,17 @@ never fills a band bucket.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagesmith.functions.batches import made_in_pieces
 from pagesmith.operators.components import component_roots
 from pagesmith.operators.enrich import bodies
+from pagesmith.session import stored
 from pagesmith.sources.staging import extraction_time
 
 SHINGLE_WORDS = 5
@@ -31,13 +36,9 @@ def page_texts(staged: DataFrame) -> DataFrame:
         F.col("_pipeline.run_id").alias("r"),
         F.lower(bodies(" ")).alias("text"),
     )
-    best = rec.groupBy("source_key").agg(
-        F.max(F.struct("t", "r")).alias("tr")
-    )
-    top = rec.join(best, "source_key").where(
-        F.struct("t", "r").eqNullSafe(F.col("tr"))
-    )
-    return top.groupBy("source_key").agg(F.min("text").alias("text"))
+    # no join: the planner takes long texts for short ones and would broadcast them
+    tied = rec.where(F.col("source_key").isNotNull()).groupBy("source_key", "t", "r").agg(F.min("text").alias("text"))
+    return tied.groupBy("source_key").agg(F.max_by("text", F.struct("t", "r")).alias("text"))
 
 
 def shingle_set(text: str | None, n: int = SHINGLE_WORDS) -> list[int]:
@@ -53,8 +54,10 @@ def shingle_set(text: str | None, n: int = SHINGLE_WORDS) -> list[int]:
     return sorted(out)
 
 
-def _shingle_batch(texts: pd.Series) -> pd.Series:
-    return pd.Series([shingle_set(None if t is None else str(t)) for t in texts])
+def _shingle_sets(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    import numpy as np
+
+    return made_in_pieces(texts, lambda t: np.array(shingle_set(t), dtype=np.int64), pa.list_(pa.int64()), lambda sh: sh.nbytes)
 
 
 def shingled(texts: DataFrame) -> DataFrame:
@@ -62,22 +65,23 @@ def shingled(texts: DataFrame) -> DataFrame:
     from pagesmith.session import ship_package
 
     ship_package(texts.sparkSession)
-    hashes = F.pandas_udf(_shingle_batch, "array<bigint>")
+    # not deterministic, so that the filter does not make all shingles a second time
+    hashes = F.arrow_udf(_shingle_sets, "array<bigint>").asNondeterministic()
     return texts.select("source_key", hashes("text").alias("sh")).where(F.size("sh") > 0)
 
 
+def stored_shingles(texts: DataFrame) -> DataFrame:
+    """``shingled`` pages with a ``digest`` of their shingle set, written once. The planner then
+    knows how large the sets are, and does not broadcast them."""
+    return stored(shingled(texts).withColumn("digest", F.sha2(F.to_json("sh"), 256)))
+
+
 def copy_groups(sh: DataFrame) -> DataFrame:
     """Pages with identical shingle sets: ``(source_key, rep, group_size)`` where ``rep``
-    is the smallest key of the group. Partially aggregated, so a huge group of copies is
-    reduced map-side and never gathered into one list."""
-    gid = F.xxhash64(F.col("sh"))
-    keyed = sh.select("source_key", gid.alias("gid"), F.size("sh").alias("n"), "sh")
-    groups = keyed.groupBy("gid", "sh").agg(
-        F.min("source_key").alias("rep"), F.count(F.lit(1)).alias("group_size")
-    )
-    return keyed.join(groups.select("gid", "rep", "group_size", F.col("sh").alias("_sh")), "gid").where(
-        F.col("sh") == F.col("_sh")
-    ).select("source_key", "rep", "group_size")
+    is the smallest key of the group. Sets are told by their digests and partially
+    aggregated, so a huge group of copies is reduced map-side and never gathered into one list."""
+    groups = sh.groupBy("digest").agg(F.min("source_key").alias("rep"), F.count(F.lit(1)).alias("group_size"))
+    return sh.select("source_key", "digest").join(groups, "digest").select("source_key", "rep", "group_size")
 
 
 _MASK = (1 << 64) - 1
@@ -137,9 +141,7 @@ def near_duplicate_pairs(texts: DataFrame, threshold: float = 0.8, bands: int =
     """Pairs ``key_a < key_b`` whose shingle sets have Jaccard similarity >= ``threshold``
     (the true value, as ``similarity``). With the default banding a pair at 0.8 is
     missed with probability about 5e-8, at 0.9 about 1e-15."""
-    from pagesmith.session import checkpointed
-
-    sh = checkpointed(shingled(texts))
+    sh = stored_shingles(texts)
     groups = copy_groups(sh)
     reps = sh.join(groups.where(F.col("source_key") == F.col("rep")).select("source_key"), "source_key")
     rep_pairs = verified_pairs(reps, candidate_pairs(reps, bands, rows), threshold)
@@ -164,12 +166,10 @@ def duplicate_clusters(texts: DataFrame, threshold: float = 0.8, bands: int = 32
     representative graph are found in about as many joins as a chain's length has digits in
     base two, so no pair list within a group and
     no whole component is ever gathered in one place."""
-    from pagesmith.session import checkpointed
-
-    sh = checkpointed(shingled(texts))
+    sh = stored_shingles(texts)
     groups = copy_groups(sh)
     reps = sh.join(groups.where(F.col("source_key") == F.col("rep")).select("source_key"), "source_key")
-    edges = verified_pairs(reps, candidate_pairs(reps, bands, rows), threshold).select("a", "b")
+    edges = stored(verified_pairs(reps, candidate_pairs(reps, bands, rows), threshold).select("a", "b"))
     roots = component_roots(edges).withColumnRenamed("node", "rep")
     members = groups.join(roots, "rep", "left").select("source_key", F.coalesce("root", "rep").alias("cluster_key"))
     sizes = members.groupBy("cluster_key").agg(F.count(F.lit(1)).alias("cluster_size"))

@@ -4,7 +4,9 @@ with a large group of exact copies, near copies, a chain and unrelated pages."""
 import itertools
 import random
 
-from pagesmith.operators.similarity import duplicate_clusters, near_duplicate_pairs, shingle_set
+import pytest
+
+from pagesmith.operators.similarity import duplicate_clusters, near_duplicate_pairs, shingle_set, stored_shingles
 
 
 def _texts():
@@ -65,3 +67,21 @@ def test_clusters(spark):
     got = {r.source_key: (r.cluster_key, r.cluster_size) for r in duplicate_clusters(df).collect()}
     assert got == expected
     assert got["copy05"] == ("copy00", 13)
+
+
+@pytest.fixture
+def long_texts(spark, tmp_path):
+    """Texts that Parquet keeps in few bytes, though each has thousands of shingles."""
+    words = "concat_ws(' ', transform(sequence(1, 4000), i -> concat('w', (id * i) % 4001)))"
+    spark.range(1, 101).selectExpr("concat('k', id) AS source_key", f"{words} AS text", "repeat('other ', 100) AS other").repartition(1).write.parquet(f"{tmp_path}/t")
+    return spark.read.parquet(f"{tmp_path}/t").select("source_key", "text")
+
+
+def _planned_bytes(df):
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def test_planner_knows_the_size_of_shingle_sets(spark, long_texts):
+    sets = stored_shingles(long_texts)
+    held = sum(8 * r.n for r in sets.selectExpr("size(sh) AS n").collect())
+    assert held > 3_000_000 and _planned_bytes(sets.select("source_key", "sh")) > held / 2
