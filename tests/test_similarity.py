@@ -85,3 +85,13 @@ def test_planner_knows_the_size_of_shingle_sets(spark, long_texts):
     sets = stored_shingles(long_texts)
     held = sum(8 * r.n for r in sets.selectExpr("size(sh) AS n").collect())
     assert held > 3_000_000 and _planned_bytes(sets.select("source_key", "sh")) > held / 2
+
+
+def test_pairs_do_not_broadcast_shingle_sets(spark, long_texts):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")  # the sets hold three times as much
+    try:
+        plan = near_duplicate_pairs(long_texts)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
