@@ -57,3 +57,12 @@ def test_parse_replies_gives_records(spark):
     assert rows[1].accepted and rows[1].record.page_metadata.title == "T"
     assert rows[2].accepted and rows[2].record.page_metadata.title == "T"
     assert not rows[3].accepted and rows[3].reject_reason == "not_json" and rows[3].record is None
+
+
+def _python_steps(df):
+    return df._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython")
+
+
+def test_accepted_records_are_checked_once(spark):
+    replies = spark.range(3).selectExpr("id AS request_id", "'{}' AS reply")
+    assert _python_steps(parse_replies(replies).where("accepted").select("request_id", "record")) == 1
