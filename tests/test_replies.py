@@ -66,3 +66,8 @@ def _python_steps(df):
 def test_accepted_records_are_checked_once(spark):
     replies = spark.range(3).selectExpr("id AS request_id", "'{}' AS reply")
     assert _python_steps(parse_replies(replies).where("accepted").select("request_id", "record")) == 1
+
+
+def test_rejected_replies_are_checked_once(spark):
+    replies = spark.range(3).selectExpr("id AS request_id", "'{}' AS reply")
+    assert _python_steps(parse_replies(replies).where("NOT accepted").select("request_id", "reject_reason")) == 1
