@@ -26,6 +26,12 @@ from pagesmith.sources.staging import extraction_time
 SHINGLE_WORDS = 5
 
 
+def _merged(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFrame:
+    """Join by shuffle and merge. A broadcast would pass through the driver, which then needs
+    memory for each side that the planner takes for a small one."""
+    return left.join(right.hint("merge"), on)
+
+
 def page_texts(staged: DataFrame) -> DataFrame:
     """``(source_key, text)``: section bodies of the key's newest record joined by spaces
     and lower-cased; among distinct tied records the smallest text is used."""
@@ -81,7 +87,12 @@ def copy_groups(sh: DataFrame) -> DataFrame:
     is the smallest key of the group. Sets are told by their digests and partially
     aggregated, so a huge group of copies is reduced map-side and never gathered into one list."""
     groups = sh.groupBy("digest").agg(F.min("source_key").alias("rep"), F.count(F.lit(1)).alias("group_size"))
-    return sh.select("source_key", "digest").join(groups, "digest").select("source_key", "rep", "group_size")
+    return _merged(sh.select("source_key", "digest"), groups, "digest").select("source_key", "rep", "group_size")
+
+
+def representatives(sh: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pages of ``sh`` that stand for their group of copies."""
+    return _merged(sh, groups.where(F.col("source_key") == F.col("rep")).select("source_key"), "source_key")
 
 
 _MASK = (1 << 64) - 1
@@ -124,14 +135,14 @@ def candidate_pairs(reps: DataFrame, bands: int, rows: int) -> DataFrame:
     banded = reps.select("source_key", F.posexplode(keys("sh")).alias("band", "bucket"))
     a = banded.select(F.col("source_key").alias("a"), "band", "bucket")
     b = banded.select(F.col("source_key").alias("b"), "band", "bucket")
-    return a.join(b, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    return _merged(a, b, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
 
 
 def verified_pairs(reps: DataFrame, cands: DataFrame, threshold: float) -> DataFrame:
     """Candidates with true Jaccard similarity at least ``threshold``."""
     left = reps.select(F.col("source_key").alias("a"), F.col("sh").alias("sa"))
     right = reps.select(F.col("source_key").alias("b"), F.col("sh").alias("sb"))
-    j = cands.join(left, "a").join(right, "b")
+    j = _merged(_merged(cands, left, "a"), right, "b")
     inter = F.size(F.array_intersect("sa", "sb"))
     union = F.size("sa") + F.size("sb") - inter
     return j.select("a", "b", (inter / union).alias("similarity")).where(F.col("similarity") >= threshold)
@@ -143,13 +154,13 @@ def near_duplicate_pairs(texts: DataFrame, threshold: float = 0.8, bands: int =
     missed with probability about 5e-8, at 0.9 about 1e-15."""
     sh = stored_shingles(texts)
     groups = copy_groups(sh)
-    reps = sh.join(groups.where(F.col("source_key") == F.col("rep")).select("source_key"), "source_key")
+    reps = representatives(sh, groups)
     rep_pairs = verified_pairs(reps, candidate_pairs(reps, bands, rows), threshold)
     members = groups.select("source_key", "rep")
     ma = members.select(F.col("source_key").alias("ka"), F.col("rep").alias("a"))
     mb = members.select(F.col("source_key").alias("kb"), F.col("rep").alias("b"))
-    across = rep_pairs.join(ma, "a").join(mb, "b").select("ka", "kb", "similarity")
-    within = ma.join(mb, ma["a"] == mb["b"]).where(F.col("ka") < F.col("kb")).select(
+    across = _merged(_merged(rep_pairs, ma, "a"), mb, "b").select("ka", "kb", "similarity")
+    within = _merged(ma, mb.withColumnRenamed("b", "a"), "a").where(F.col("ka") < F.col("kb")).select(
         "ka", "kb", F.lit(1.0).alias("similarity")
     )
     both = across.unionByName(within)
@@ -168,7 +179,7 @@ def duplicate_clusters(texts: DataFrame, threshold: float = 0.8, bands: int = 32
     no whole component is ever gathered in one place."""
     sh = stored_shingles(texts)
     groups = copy_groups(sh)
-    reps = sh.join(groups.where(F.col("source_key") == F.col("rep")).select("source_key"), "source_key")
+    reps = representatives(sh, groups)
     edges = stored(verified_pairs(reps, candidate_pairs(reps, bands, rows), threshold).select("a", "b"))
     roots = component_roots(edges).withColumnRenamed("node", "rep")
     members = groups.join(roots, "rep", "left").select("source_key", F.coalesce("root", "rep").alias("cluster_key"))

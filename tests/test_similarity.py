@@ -95,3 +95,11 @@ def test_pairs_do_not_broadcast_shingle_sets(spark, long_texts):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_pairs_need_no_driver_memory_for_joins(spark):
+    texts = [(f"k{i}", " ".join(f"w{i // 2}x{j}" for j in range(40)) + " end" * (i % 2)) for i in range(8)]
+    pairs = near_duplicate_pairs(spark.createDataFrame(texts, "source_key string, text string"))
+    assert {(r.key_a, r.key_b) for r in pairs.collect()} == {(f"k{i}", f"k{i + 1}") for i in range(0, 8, 2)}
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
